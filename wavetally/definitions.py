@@ -1,0 +1,16 @@
+"""Plain SQL statements of what the ready-made queries return.
+
+Each lies in the `sql` folder beside its query and is named after it. They are written for DuckDB,
+over views named after the source tables, and favour being obviously right over being fast. The
+tests hold the Spark jobs to them.
+"""
+
+import inspect
+from collections.abc import Callable
+from pathlib import Path
+
+
+def sql_definition(query: Callable) -> str | None:
+    """The SQL statement of a query's result, or None for an estimate or other inexact result."""
+    path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
+    return path.read_text(encoding="utf-8") if path.exists() else None
