@@ -2,23 +2,25 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wavetally.functions.aggregates import latest
 from wavetally.functions.text import clean_text
-from wavetally.models.training import fit_logistic, with_probability
+from wavetally.models.training import LogisticModel, train_logistic, with_probability
 from wavetally.operators.filters import filter_before
 from wavetally.plans.daily import dated
 from wavetally.plans.journal.cancellations import is_cancellation
 from wavetally.vocabulary import DEACTIVATED, FAILED, PAUSED, PAYER_STATES, SUSPENDED
 
 HORIZON_DAYS = 7
-FEATURES = ("state", "failed_days", "paused_days", "size", "suspended", "deactivated", "grave")
+
+_STATE_FLAGS = {f"is_{state}": state for state in PAYER_STATES}
+FEATURES = (*_STATE_FLAGS, "failed_days", "paused_days", "size", "suspended", "deactivated", "grave")
 
 _MAX_COUNTED_DAYS = 3
 _GRAVE_SEVERITY = 2
+_REGULARISATION = 0.002
 
 
 def known_state(state: Column) -> Column:
@@ -67,18 +69,17 @@ def payer_days(journal: DataFrame, services: DataFrame, split_day: date) -> Data
         }
     )
     at_risk = days.where("state IS NOT NULL AND NOT ever_cancelled").select("*", "findings.*")
-    return at_risk.select("id_platce", "report_day", *FEATURES, "label")
+    flags = {name: F.col("state") == state for name, state in _STATE_FLAGS.items()}
+    return at_risk.withColumns(flags).select("id_platce", "report_day", *FEATURES, "label")
 
 
-def train(days: DataFrame, split_day: date, model_path: str) -> PipelineModel:
+def train(days: DataFrame, split_day: date, model_path: str) -> LogisticModel:
     """Learn from the `payer_days` whose whole horizon lies before the split, and save the model."""
     settled = days.where(F.col("report_day") < split_day - timedelta(days=HORIZON_DAYS))
-    model = fit_logistic(settled, FEATURES, regularisation=1e-4)
-    model.save(model_path)
-    return model
+    return train_logistic(settled, FEATURES, _REGULARISATION, model_path)
 
 
-def score(model: PipelineModel, days: DataFrame, split_day: date) -> DataFrame:
+def score(model: LogisticModel, days: DataFrame, split_day: date) -> DataFrame:
     """The `risk` of each payer that is among the `payer_days` on the eve of the split."""
     current = days.where(F.col("report_day") == split_day - timedelta(days=1)).drop("label")
-    return with_probability(model, current, "risk").select("id_platce", "risk")
+    return with_probability(model, current, FEATURES, "risk").select("id_platce", "risk")

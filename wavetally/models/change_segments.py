@@ -1,13 +1,12 @@
 """A short list of rules that say where the differences between snapshots concentrate."""
 
-from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wavetally.functions.aggregates import count_total
-from wavetally.functions.values import all_of, filled
+from wavetally.functions.values import filled
 from wavetally.plans.daily import daily_services, day_over_day, snapshot_days
 from wavetally.plans.snapshots.changes import content_columns
 from wavetally.workspace import materialize
@@ -16,37 +15,40 @@ _SERVICE_ATTRIBUTES = ("wave_id", "service_type", "tariff", "service_state")
 ATTRIBUTES = ("report_day", *_SERVICE_ATTRIBUTES)
 KINDS = ("new_services", "missing_services", "changed_services")
 
+_REST = "all others"
+
 # The log-likelihood that each condition has to earn; chance alone almost never reaches it.
 _GAIN_PER_CONDITION = 12
 
 
-def change_segments(services: DataFrame, max_rules: int = 8, max_conditions: int = 3) -> DataFrame:
-    """Rules such as "report_day = 2026-03-01 and service_type = TV", strongest first.
+def change_segments(services: DataFrame, max_rules: int = 6, max_conditions: int = 3) -> DataFrame:
+    """Rules such as `report_day = '2026-03-01' and service_type = 'TV'`, strongest first.
 
     Every service is compared with itself in the previous snapshot. Each rule is the segment whose
     rate of differences stands out most among the comparisons that no earlier rule covers, and a
     last row holds the rest, so the rows add up. The search runs on counts per attribute values.
     """
-    cells = materialize(_comparisons_per_cell(services), "segments")
+    cells = _comparisons_per_cell(services).withColumn("rules", _rules_of_cell(max_conditions))
+    cells = materialize(cells, "segments")
     compared, differing = cells.agg(count_total("compared"), count_total("differing")).first()
 
-    rules: list[Column] = []
-    rest, rest_compared, rest_differing = cells, compared, differing
+    rules: list[str] = []
+    rest_compared, rest_differing = compared, differing
     while len(rules) < max_rules and rest_differing:
-        best = _best_segment(rest, rest_compared, rest_differing, max_conditions)
+        rest = cells.where(~F.arrays_overlap("rules.rule", F.lit(rules).cast("array<string>")))
+        best = _best_segment(rest, rest_compared, rest_differing)
         if best is None:
             break
-        covers = all_of(F.col(name).eqNullSafe(F.lit(best[name])) for name in best["conditions"])
-        rules.append(F.when(covers, _rule(len(rules) + 1, best["rule"])))
-        rest = rest.where(~covers)
+        rules.append(best["rule"])
         rest_compared -= best["compared"]
         rest_differing -= best["differing"]
 
-    first_rule = F.coalesce(*rules, _rule(len(rules) + 1, "all others"))
+    listed = F.lit([*rules, _REST])
+    first_rule = F.array_intersect(listed, F.array_append("rules.rule", _REST))[0]
     rate = F.col("differing") / F.col("compared")
     return (
-        cells.withColumn("first_rule", first_rule)
-        .groupBy("first_rule.rule_no", "first_rule.rule")
+        cells.withColumn("rule", first_rule)
+        .groupBy(F.array_position(listed, F.col("rule")).alias("rule_no"), "rule")
         .agg(*(F.sum(name).alias(name) for name in ("compared", "differing", *KINDS)))
         .withColumn("difference_rate", rate)
         .withColumn("lift", F.try_divide(rate * compared, F.lit(differing)))
@@ -54,10 +56,6 @@ def change_segments(services: DataFrame, max_rules: int = 8, max_conditions: int
     )
 
 
-def _rule(number: int, text: str) -> Column:
-    return F.struct(F.lit(number).cast("bigint").alias("rule_no"), F.lit(text).alias("rule"))
-
-
 def _comparisons_per_cell(services: DataFrame) -> DataFrame:
     """Counts per combination of attributes, which are taken from before the change."""
     daily = daily_services(services, content_columns(services))
@@ -74,33 +72,41 @@ def _comparisons_per_cell(services: DataFrame) -> DataFrame:
     )
 
 
-def _best_segment(cells: DataFrame, compared: int, differing: int, max_conditions: int) -> Row | None:
-    """The segment that most raises the likelihood when it is given a rate of its own."""
-    shapes: Sequence[tuple[str, ...]] = [
-        shape for size in range(1, max_conditions + 1) for shape in combinations(ATTRIBUTES, size)
+def _rules_of_cell(max_conditions: int) -> Column:
+    """Every rule that a combination of attributes satisfies, with its number of `conditions`."""
+    conditions = [
+        F.coalesce(
+            F.concat(F.lit(f"{name} = "), F.quote(F.col(name).cast("string"))),
+            F.lit(f"{name} is null"),
+        )
+        for name in ATTRIBUTES
     ]
-    used = {name: F.grouping(name) == 0 for name in ATTRIBUTES}
-    texts = (F.when(used[name], _condition_text(name)) for name in ATTRIBUTES)
-    segments = cells.groupingSets(shapes, *ATTRIBUTES).agg(
-        F.array_compact(F.array(*(F.when(used[n], n) for n in ATTRIBUTES))).alias("conditions"),
-        F.concat_ws(" and ", *texts).alias("rule"),
-        F.sum("compared").alias("compared"),
-        F.sum("differing").alias("differing"),
+    return F.array(
+        *(
+            F.struct(F.concat_ws(" and ", *chosen).alias("rule"), F.lit(size).alias("conditions"))
+            for size in range(1, max_conditions + 1)
+            for chosen in combinations(conditions, size)
+        )
+    )
+
+
+def _best_segment(cells: DataFrame, compared: int, differing: int) -> Row | None:
+    """The segment that most raises the likelihood when it is given a rate of its own."""
+    segments = (
+        cells.select(F.inline("rules"), "compared", "differing")
+        .groupBy("rule", "conditions")
+        .agg(F.sum("compared").alias("compared"), F.sum("differing").alias("differing"))
     )
     inside, hits = F.col("compared"), F.col("differing")
     gain = (
         _log_likelihood(hits, inside)
         + _log_likelihood(differing - hits, compared - inside)
         - _log_likelihood(F.lit(differing), F.lit(compared))
-        - F.size("conditions") * _GAIN_PER_CONDITION
+        - F.col("conditions") * _GAIN_PER_CONDITION
     )
-    stands_out = (hits / inside > differing / compared) & (gain > 0)
-    return segments.where(stands_out).orderBy(gain.desc(), "rule").first()
-
-
-def _condition_text(name: str) -> Column:
-    equals = F.concat(F.lit(f"{name} = "), F.col(name).cast("string"))
-    return F.coalesce(equals, F.lit(f"{name} is null"))
+    above_average = segments.where(hits / inside > differing / compared).withColumn("gain", gain)
+    best = above_average.orderBy(F.desc("gain"), "rule").first()
+    return best if best and best["gain"] > 0 else None
 
 
 def _log_likelihood(hits: Column, trials: Column) -> Column:

@@ -1,12 +1,11 @@
 """Whether a missing payer and a new payer are the same one, learnt from the clerks' verdicts."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavetally.functions.text import clean_text
 from wavetally.functions.values import filled
-from wavetally.models.training import fit_logistic, with_probability
+from wavetally.models.training import LogisticModel, train_logistic, with_probability
 from wavetally.operators.joins import join_lookup
 from wavetally.vocabulary import REFERENCES
 
@@ -14,6 +13,8 @@ _TEXTS = (*REFERENCES, "tariff")
 _EXACT = ("wave_id", "fee", "active_from")
 FEATURES = (*(f"same_{name}" for name in (*_TEXTS, *_EXACT)), "name_likeness")
 
+_REGULARISATION = 0.03
+
 
 def describe_pairs(pairs: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
     """Add to pairs of `old_platce_id` and `new_platce_id` how alike the two payers are.
@@ -34,17 +35,15 @@ def describe_pairs(pairs: DataFrame, old: DataFrame, new: DataFrame) -> DataFram
     return joined.withColumns(dict(zip(FEATURES, values, strict=True))).drop("old", "new")
 
 
-def train(described_reviews: DataFrame, model_path: str) -> PipelineModel:
+def train(described_reviews: DataFrame, model_path: str) -> LogisticModel:
     """Learn from the decided reviews and save the model."""
     decided = described_reviews.where(filled("same_payer")).withColumn("label", F.col("same_payer"))
-    model = fit_logistic(decided, FEATURES, regularisation=0.003)
-    model.save(model_path)
-    return model
+    return train_logistic(decided, FEATURES, _REGULARISATION, model_path)
 
 
-def score(model: PipelineModel, described_pairs: DataFrame) -> DataFrame:
+def score(model: LogisticModel, described_pairs: DataFrame) -> DataFrame:
     """The pairs with the chance that each is one payer, as `score`."""
-    return with_probability(model, described_pairs, "score").drop(*FEATURES)
+    return with_probability(model, described_pairs, FEATURES, "score").drop(*FEATURES)
 
 
 def _profiles(export: DataFrame, pairs: DataFrame, side: str) -> DataFrame:

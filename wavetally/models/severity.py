@@ -5,13 +5,13 @@ The grade follows thresholds and combinations of attributes, which is what a tre
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.feature import FeatureHasher, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavetally.functions.text import clean_text
 from wavetally.functions.values import filled
-from wavetally.models.training import feature_hasher, weighted_examples
+from wavetally.models.training import weighted_examples
 from wavetally.vocabulary import REFERENCES
 
 _CATEGORIES = ("service_state", "status_reason", "service_type")
@@ -19,6 +19,7 @@ FEATURES = (*_CATEGORIES, "fee_step", "has_fee", "further_services", "incomplete
 
 # Fees are placed on a logarithmic scale with steps of about 1 %.
 _FEE_STEPS_PER_E = 100
+_HASH_SLOTS = 512
 
 
 def train(services: DataFrame, model_path: str, max_depth: int = 9) -> PipelineModel | None:
@@ -34,7 +35,9 @@ def train(services: DataFrame, model_path: str, max_depth: int = 9) -> PipelineM
         labelCol="grade_no", weightCol="weight", maxDepth=max_depth, maxBins=128, seed=0
     )
     names = IndexToString(inputCol="prediction", outputCol="grade", labels=grades.labels)
-    model = Pipeline(stages=[feature_hasher(FEATURES), tree, names]).fit(grades.transform(examples))
+    # Hashing needs no vocabulary, so null and unseen attributes can be scored.
+    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=_HASH_SLOTS)
+    model = Pipeline(stages=[hasher, tree, names]).fit(grades.transform(examples))
     model.save(model_path)
     return model
 

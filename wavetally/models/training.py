@@ -7,18 +7,15 @@ many passes run on the counts and give the model that the rows would.
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegressionModel as LogisticModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavetally.sources.tables import literal_table
 from wavetally.workspace import materialize
 
-HASHED_FEATURES = 1024
-
 # Half an imagined example of each outcome keeps a model defined when the history has none.
 _PRIOR = ((0.0, 0.5), (1.0, 0.5))
 
@@ -29,23 +26,32 @@ def weighted_examples(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return materialize(counted.orderBy(*features, "label"), "examples")
 
 
-def feature_hasher(features: Sequence[str]) -> FeatureHasher:
-    """An encoder that needs no vocabulary, and so accepts null and unseen values."""
-    return FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
-
+def train_logistic(
+    rows: DataFrame, features: Sequence[str], regularisation: float, model_path: str
+) -> LogisticModel:
+    """Fit a logistic regression of the boolean `label` on numeric or boolean features.
 
-def fit_logistic(rows: DataFrame, features: Sequence[str], regularisation: float) -> PipelineModel:
-    """A logistic regression of the boolean `label` on the features."""
+    The model is saved, and returned as loaded from there, so it scores now as it will later.
+    """
     examples = weighted_examples(rows.withColumn("label", F.col("label").cast("double")), features)
     prior = literal_table(rows.sparkSession, _PRIOR, "label double, weight double")
     regression = LogisticRegression(
-        weightCol="weight", regParam=regularisation, standardization=False, maxIter=50, tol=1e-5
+        weightCol="weight", regParam=regularisation, maxIter=30, tol=1e-5
     )
-    pipeline = Pipeline(stages=[feature_hasher(features), regression])
-    return pipeline.fit(examples.unionByName(prior, allowMissingColumns=True))
+    encoded = _with_vector(examples.unionByName(prior, allowMissingColumns=True), features)
+    regression.fit(encoded).save(model_path)
+    return LogisticModel.load(model_path)
+
+
+def with_probability(
+    model: LogisticModel, rows: DataFrame, features: Sequence[str], name: str
+) -> DataFrame:
+    """The rows with the model's probability of a true label, to six places."""
+    scored = model.transform(_with_vector(rows, features))
+    probability = vector_to_array(F.col("probability"))[1]
+    return scored.select(*rows.columns, F.round(probability, 6).alias(name))
 
 
-def with_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
-    """The rows with a logistic model's probability of a true label, to six places."""
-    probability = F.round(vector_to_array(F.col("probability"))[1], 6)
-    return model.transform(rows).select(*rows.columns, probability.alias(name))
+def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    numbers = (F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in features)
+    return rows.withColumn("features", array_to_vector(F.array(*numbers)))

@@ -1,5 +1,6 @@
 """Choosing and aligning columns when the layout of a table is known only at run time."""
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -21,15 +22,19 @@ class IgnoreRules:
 
     def ignores(self, name: str) -> bool:
         """Whether the column of this name is left out."""
-        upper = name.upper()
-        return any(upper == whole.upper() for whole in self.names) or any(
-            part.upper() in upper for part in self.contains
-        )
+        return not re.fullmatch(self.kept_pattern, name.upper(), re.DOTALL)
 
     def ignores_header(self, header: Column) -> Column:
         """The same test for names that are data, such as the headers of many workbooks."""
         return name_matches(header, self.names, self.contains)
 
+    @property
+    def kept_pattern(self) -> str:
+        """A regular expression for the upper-cased names that are not left out."""
+        wholes = (rf"(?!{re.escape(name.upper())}\Z)" for name in self.names)
+        parts = (f"(?!.*{re.escape(part.upper())})" for part in self.contains)
+        return "".join([*wholes, *parts, ".*"])
+
     def plus(self, *names: str) -> "IgnoreRules":
         """These rules with further whole names."""
         return IgnoreRules((*self.names, *names), self.contains)

@@ -6,12 +6,13 @@ rather than multiplied, however many rows it has.
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wavetally.functions.values import any_of, as_text, comparable, filled, named, values_differ
+from wavetally.functions.values import as_text, comparable, filled, named, values_differ
 from wavetally.operators.columns import (
     TABLE_BOOKKEEPING,
     IgnoreRules,
@@ -38,7 +39,7 @@ class CellPair:
     old_type: T.DataType
     new_type: T.DataType
 
-    @property
+    @cached_property
     def differs(self) -> Column:
         """Whether the two values differ."""
         return values_differ(self.old, self.new, self.old_type, self.new_type)
@@ -105,10 +106,9 @@ def unpivot_pairs(aligned: DataFrame, kept: Iterable[Column | str]) -> DataFrame
 
 
 def changed_cells(aligned: DataFrame, kept: Iterable[Column | str]) -> DataFrame:
-    """Like `unpivot_pairs`, for the differing cells only. Unchanged pairs are never unfolded."""
-    pairs = cell_pairs(aligned)
-    records = [F.when(pair.differs, pair.record) for pair in pairs] or [F.lit(None).cast(_CELL)]
-    return unfold(aligned.where(any_of(pair.differs for pair in pairs)), kept, records)
+    """Like `unpivot_pairs`, for the differing cells only. No other value is turned into text."""
+    records = [F.when(pair.differs, pair.record) for pair in cell_pairs(aligned)]
+    return unfold(aligned, kept, records or [F.lit(None).cast(_CELL)])
 
 
 def diff_rows(

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wavetally.functions.aggregates import latest
+from wavetally.functions.aggregates import REPORT_ORDER
 from wavetally.functions.values import named
 from wavetally.operators.filters import filter_since
 
@@ -28,8 +28,8 @@ def earliest_by(rows: DataFrame, keys: Sequence[str], column: str, name: str) ->
 
 def latest_by(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The keys and `columns` of each group's last reported row."""
-    newest = rows.groupBy(*keys).agg(latest(*columns).alias("_row"))
-    return newest.select(*keys, *(F.col("_row")[name].alias(name) for name in columns))
+    newest = top_per_group(rows, keys, [F.desc(name) for name in REPORT_ORDER], size=1)
+    return newest.select(*keys, *map(named, columns))
 
 
 def top_per_group(

@@ -80,16 +80,17 @@ def with_neighbours(
 ) -> DataFrame:
     """Add each row's `position` within its key, and the values `before` and `after` it.
 
-    Those are the nearest non-null `value` on either side, in `order`. Rows of the `hot_keys` are
-    spread over many tasks; the result does not depend on which keys are named.
+    Those are the nearest non-null `value` on either side, in `order`. Rows that tie in the order
+    must be copies, and count once. Rows of the `hot_keys` are spread over many tasks; the result
+    does not depend on which keys are named.
     """
     valued = rows.withColumn("_value", value)
-    whole_key = Window.partitionBy(key).orderBy(*ascending(*order))
     if not hot_keys:
-        return valued.withColumns(_neighbours(whole_key)).drop("_value")
+        return _windowed_neighbours(valued, key, order).drop("_value")
     is_hot = filled(key) & F.col(key).isin(list(hot_keys))
-    ordinary = valued.where(~is_hot).withColumns(_neighbours(whole_key))
-    return ordinary.unionByName(_sliced_neighbours(valued.where(is_hot), key, order)).drop("_value")
+    ordinary = _windowed_neighbours(valued.where(~is_hot), key, order)
+    hot = _sliced_neighbours(valued.where(is_hot).distinct(), key, order)
+    return ordinary.unionByName(hot).drop("_value")
 
 
 def join_as_of(
@@ -103,9 +104,9 @@ def join_as_of(
 ) -> DataFrame:
     """Attach to each row, as the struct `name`, its key's last event at or before its time.
 
-    Both tables have the columns `key`, `time` and `tie_breaker`, and no repeated rows. They are
-    merged into one timeline per key, so no row is ever paired with more than one event. A null
-    key or time matches nothing.
+    Both tables have the columns `key`, `time` and `tie_breaker`; rows equal in all three are
+    copies and count once. The tables are merged into one timeline per key, so no row is ever
+    paired with more than one event. A null key or time matches nothing.
     """
     placed = filled(key, time)
     timeline = rows.where(placed).withColumn("_is_row", F.lit(True)).unionByName(
@@ -117,7 +118,7 @@ def join_as_of(
     order = [time, "_is_row", tie_breaker]
     matched = with_neighbours(timeline, key, order, F.col("_event"), hot_keys).where("_is_row")
     return matched.select(*rows.columns, F.col("before").alias(name)).unionByName(
-        rows.where(~placed), allowMissingColumns=True
+        rows.where(~placed).distinct(), allowMissingColumns=True
     )
 
 
@@ -129,6 +130,13 @@ def _neighbours(window: WindowSpec) -> dict[str, Column]:
     }
 
 
+def _windowed_neighbours(valued: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    whole_key = Window.partitionBy(key).orderBy(*ascending(*order))
+    is_original = F.row_number().over(whole_key) == F.rank().over(whole_key)
+    originals = valued.withColumn("_original", is_original).where("_original").drop("_original")
+    return originals.withColumns(_neighbours(whole_key))
+
+
 def _sliced_neighbours(valued: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     sliced = _with_slices(materialize(sort_ascending(valued, key, *order), "slices"))
     index_if_valued = F.when(filled("_value"), F.col(_INDEX))

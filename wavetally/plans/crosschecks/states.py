@@ -84,8 +84,8 @@ def payer_state_as_of(
     events = by_service_payer(journal).select("report_id", "report_date", "platce_id", "stav")
     payers = rows.select("platce_id").union(events.select("platce_id"))
     matched = join_as_of(
-        rows.distinct(),
-        events.distinct(),
+        rows,
+        events,
         key="platce_id",
         time="report_date",
         tie_breaker="report_id",

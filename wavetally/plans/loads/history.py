@@ -18,7 +18,7 @@ VERSIONED = ("wave_id", "platce_id", "service_state", "tariff", "fee")
 def service_versions(sightings: DataFrame, hot_services: Sequence[int] = ()) -> DataFrame:
     """One row per run of a service's reports that agree in the versioned columns."""
     values = F.struct(*VERSIONED)
-    reports = with_neighbours(sightings.distinct(), "service_id", REPORT_ORDER, values, hot_services)
+    reports = with_neighbours(sightings, "service_id", REPORT_ORDER, values, hot_services)
     starts = reports.where(~values.eqNullSafe(F.col("before"))).select(*sightings.columns)
     begins_at = F.col("report_date")
     return with_neighbours(starts, "service_id", REPORT_ORDER, begins_at, hot_services).select(

@@ -48,7 +48,8 @@ class JournalStore:
     """A stored copy of the journal, by report day, and the `quarantine` of unusable lines."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.journal = StoredTable(spark, f"{path}/journal", F.to_date("report_date"))
+        day = F.to_date("report_date")
+        self.journal = StoredTable(spark, f"{path}/journal", day, clustered=True)
         self.quarantine = KeyedTable(spark, f"{path}/quarantine", LINE_KEY)
 
     def start_from(self, journal: DataFrame) -> None:

@@ -21,6 +21,7 @@ from wavetally.sources.workbooks import (
     cell_under,
     cell_value,
     decode_sheets,
+    headers_named,
     is_data_row,
     read_file_tree,
 )
@@ -69,7 +70,8 @@ def wave_workbook_totals(spark: SparkSession, export: str) -> DataFrame:
     def value(header: str, data_type: T.DataType):
         return cell_value(cell_under(F.col("cells"), header), data_type)
 
-    rows = decode_sheets(files, [DETAIL_SHEET, SUMMARY_SHEET])
+    measured = headers_named("platce_id", "fee", "note")
+    rows = decode_sheets(files, [DETAIL_SHEET, SUMMARY_SHEET], measured)
     totals = rows.groupBy("folder", "sheet").agg(
         F.count_if(is_data_row()).alias("data_rows"),
         F.count_distinct(value("platce_id", T.LongType())).alias("payers"),

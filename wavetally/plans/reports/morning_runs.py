@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from wavetally.functions.dates import midnight, previous_day, run_stamp
 from wavetally.functions.values import filled
 from wavetally.operators.filters import Waves, filter_since, filter_state, filter_waves, parse_waves
-from wavetally.operators.joins import only_in
+from wavetally.operators.joins import join_lookup
 from wavetally.plans.reports.services import without_cancelled
 from wavetally.sources.stored import StoredTable
 from wavetally.sources.tables import literal_table
 from wavetally.vocabulary import DETAIL_SHEET, ONE_SIDED_SHEET, SUMMARY_SHEET
+from wavetally.workspace import materialize
 
 RUN_HOUR = 8
 RUNS_PER_PASS = 31
@@ -35,8 +36,8 @@ class MorningRuns:
         self._waves = parse_waves(waves)
         self._run_hour = run_hour
         run_time = run_stamp(midnight(F.col("run_day")) + self._since_midnight())
-        self.summary = StoredTable(spark, f"{out_dir}/{SUMMARY_SHEET}", run_time)
-        self.detail = StoredTable(spark, f"{out_dir}/{DETAIL_SHEET}", run_time)
+        self.summary = StoredTable(spark, f"{out_dir}/{SUMMARY_SHEET}", run_time, clustered=True)
+        self.detail = StoredTable(spark, f"{out_dir}/{DETAIL_SHEET}", run_time, clustered=True)
         self.changes = StoredTable(spark, f"{out_dir}/{ONE_SIDED_SHEET}", run_time)
         self.ledger = StoredTable(spark, f"{out_dir}/ledger", F.year("run_day"))
         self._setup = {"waves": self._waves, "run_hour": run_hour}
@@ -96,6 +97,7 @@ class MorningRuns:
         """The waves' rows, once for each run that sees them as current: mostly one or two."""
         candidates = _run_days(self._first_run(), F.date_add("report_date", 1), days)
         per_run = filter_waves(rows, self._waves).select(F.explode(candidates).alias("run_day"), "*")
+        # `runs` has one row per day of this pass.
         return (
             per_run.join(F.broadcast(runs), "run_day")
             .where(F.col("report_date") >= midnight(F.col("cutoff")))
@@ -146,7 +148,12 @@ def _new_and_missing(earlier: DataFrame, detail: DataFrame, runs: DataFrame) ->
     steps = F.broadcast(runs.where(filled("previous_run")).drop("cutoff"))
     now = detail.join(steps, "run_day", "semi")
     before = earlier.withColumnRenamed("run_day", "previous_run").join(steps, "previous_run")
+    candidates = now.withColumn("kind", F.lit("new")).unionByName(
+        before.drop("previous_run").withColumn("kind", F.lit("missing"))
+    )
+    # The payers are settled on three columns first, so that whole rows need not be shuffled.
     keys = ["platce_id", "run_day"]
-    new = only_in(now, before, keys).withColumn("kind", F.lit("new"))
-    missing = only_in(before, now, keys).withColumn("kind", F.lit("missing"))
-    return new.unionByName(missing.drop("previous_run"))
+    is_new = F.col("kind") == "new"
+    payers = candidates.groupBy(*keys).agg((F.min(is_new) == F.max(is_new)).alias("one_sided"))
+    one_sided = materialize(payers.where("one_sided"), "payers")
+    return join_lookup(candidates, one_sided, keys, "semi", nulls_match=True)

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavetally.functions.values import any_of, filled, named
+from wavetally.functions.values import filled, named
 from wavetally.operators.columns import drop_ignored, other_columns, unfold
 from wavetally.operators.diff import cell_pairs, changed_cells, diff_cells
 from wavetally.operators.filters import filter_days
@@ -57,7 +57,7 @@ def change_log(daily: DataFrame, days: DataFrame) -> DataFrame:
     )
     known_as = F.coalesce("old_row", "new_row")
     return unfold(
-        aligned.where(~on_both | any_of(pair.differs for pair in pairs)),
+        aligned.where("old_row IS DISTINCT FROM new_row"),
         [
             "report_day",
             "previous_day",
@@ -95,7 +95,7 @@ def top_value_changes(
     """
     daily = daily_services(services, columns).withColumn("new_row", F.struct(*columns))
     steps = daily.withColumn("old_row", F.lag("new_row").over(over_days("service_id")))
-    changes = changed_cells(steps.where(filled("old_row")), ["report_day"])
+    changes = changed_cells(steps.where("old_row != new_row"), ["report_day"])
     counted = changes.groupBy(*changes.columns).agg(F.count("*").alias("services"))
     order = [F.desc("services"), *ascending("old_value", "new_value")]
     return top_per_group(counted, ["report_day", "sloupec"], order, size).select(

@@ -1,6 +1,6 @@
 """Daily figures for the teams that run the waves: volumes, fees and what to look at first."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wavetally.functions.aggregates import MONEY_TOTAL, money_total
@@ -14,19 +14,50 @@ _LEVELS = {"day": "report_day", "wave": "wave_id", "type": "service_type", "stat
 
 
 def wave_rollup(services: DataFrame) -> DataFrame:
-    """Services, payers and monthly fees per day, with subtotals by wave, service type and state."""
+    """Services, payers and monthly fees per day, with subtotals by wave, service type and state.
+
+    Distinct payers do not add up, so a plain rollup would shuffle every payer once per level.
+    Instead each payer is credited, for every level, to just one of its finest groups there. The
+    credits do add up, and only the small table of finest groups is rolled up.
+    """
     columns = list(_LEVELS.values())
-    daily = daily_services(services, [*columns[1:], "platce_id", "fee"])
-    rolled_up = sum(F.grouping(column).cast("int") for column in columns)
-    level = F.element_at(F.lit(list(_LEVELS)), len(columns) - rolled_up)
-    groupings = [columns[:depth] for depth in range(1, len(columns) + 1)]
-    totals = daily.groupingSets(groupings, *columns).agg(
-        level.alias("level"),
-        F.count("*").alias("services"),
-        F.count_distinct("platce_id").alias("payers"),
-        money_total("fee").alias("fee_total"),
+    groupings = {level: columns[:depth] for depth, level in enumerate(_LEVELS, 1)}
+    holdings = (
+        daily_services(services, [*columns[1:], "platce_id", "fee"])
+        .groupBy("platce_id", *columns)
+        .agg(F.count("*").alias("services"), F.sum("fee").alias("fee"))
+    )
+    payer_day = Window.partitionBy("platce_id", "report_day").orderBy(*columns[1:])
+    credits, is_first = {}, F.row_number().over(payer_day) == 1
+    for level, column in _LEVELS.items():
+        is_first |= ~F.col(column).eqNullSafe(F.lag(column).over(payer_day))
+        credits[level] = is_first & filled("platce_id")
+    finest = (
+        holdings.withColumns(credits)
+        .groupBy(*columns)
+        .agg(
+            F.sum("services").alias("services"),
+            F.sum("fee").alias("fee"),
+            *(F.count_if(level).alias(level) for level in _LEVELS),
+        )
+    )
+    subtotals = [
+        F.struct(
+            F.lit(level).alias("level"),
+            *(F.when(F.lit(name in grouped), F.col(name)).alias(name) for name in columns),
+            F.col(level).alias("payers"),
+        )
+        for level, grouped in groupings.items()
+    ]
+    return (
+        unfold(finest, ["services", "fee"], subtotals)
+        .groupBy("level", *columns)
+        .agg(
+            F.sum("services").alias("services"),
+            F.sum("payers").alias("payers"),
+            money_total("fee").alias("fee_total"),
+        )
     )
-    return totals.select("level", *columns, "services", "payers", "fee_total")
 
 
 def severity_worklist(services: DataFrame, size: int = 20) -> DataFrame:

@@ -4,7 +4,6 @@ Layouts differ from folder to folder and a column may mix kinds of cell, so rows
 lists of cells rather than as typed columns.
 """
 
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,7 +15,9 @@ from wavetally.operators.columns import SHEET_BOOKKEEPING, IgnoreRules
 from wavetally.operators.joins import join_lookup
 from wavetally.plans.workbooks import PAYER_HEADER
 from wavetally.plans.workbooks.archive import folder_inventory
+from wavetally.sources import xlsx
 from wavetally.sources.reports import mark_complete, run_name
+from wavetally.sources.workbook_sink import sheet_cell, text_cells, write_cell_rows
 from wavetally.sources.workbooks import (
     FILE_KEY,
     cell_text,
@@ -25,7 +26,6 @@ from wavetally.sources.workbooks import (
     decode_sheets,
     is_data_row,
     read_file_tree,
-    task_count,
 )
 from wavetally.vocabulary import (
     CHANGES_SHEET,
@@ -36,104 +36,161 @@ from wavetally.vocabulary import (
 )
 from wavetally.workspace import materialize
 
+REPORTS_FOLDER = "reports"
 FAULTS_TABLE = "faulty_folders"
 
+_CONTEXT_HEADERS = [name.upper() for name in REFERENCES]
+
+
+def compare_folder_tree(
+    spark: SparkSession, root: str, out_dir: str, run_at: datetime | None = None
+) -> str:
+    """Compare the workbooks of `root` and of each folder below it, and save the reports."""
+    return FolderComparison(read_file_tree(spark, root)).save(out_dir, run_at)
+
 
-@dataclass(frozen=True)
 class FolderComparison:
-    """The outcome for an archive. A folder in `faults` has no rows in the other two tables."""
+    """The Detail sheets of each folder's two workbooks, compared by payer.
+
+    A folder is faulty if it has another number of workbooks ('file_count'), if one of them lacks a
+    Detail sheet with whole-number payers ('unreadable'), or if a shared payer repeats
+    ('ambiguous'). It is then named as such and holds up no other folder.
+    """
 
-    one_sided: DataFrame
-    changes: DataFrame
-    faults: DataFrame
+    def __init__(self, files: DataFrame, ignore: IgnoreRules = SHEET_BOOKKEEPING):
+        self._folders = materialize(folder_inventory(files).select("folder", "old_file"), "folders")
+        paired = join_lookup(files, self._folders.where(filled("old_file")), ["folder"]).select(
+            *FILE_KEY, (F.col("file_name") == F.col("old_file")).alias("is_old"), "file_bytes"
+        )
+        decoded = decode_sheets(paired, headers=ignore.kept_pattern)
+        self._rows = materialize(_rows_to_report(_keyed_rows(decoded)), "sheet-rows")
+        self._sound = self._rows.where(~filled("fault"))
+
+    def faults(self) -> DataFrame:
+        """Each faulty `folder` with the `kind` of its fault."""
+        faulty = self._rows.where(filled("fault")).select("folder", F.col("fault").alias("kind"))
+        miscounted = self._folders.where(~filled("old_file")).select("folder", F.lit("file_count"))
+        return faulty.distinct().union(miscounted)
 
     def findings(self) -> DataFrame:
-        """All three tables as one list, told apart by `kind`."""
-        payer = F.col(PAYER_HEADER).alias("platce_id")
-        changed = self.changes.select(
+        """All faults, 'new' and 'missing' rows and 'changed' cells, with values as text."""
+        changed = self._changed_cells().select(
             "folder",
             F.lit("changed").alias("kind"),
-            payer,
-            F.col(COLUMN_HEADER).alias("sloupec"),
-            "old_value",
-            "new_value",
+            "platce_id",
+            F.col("old.header").alias("sloupec"),
+            cell_text(F.col("old")).alias("old_value"),
+            cell_text(F.col("new")).alias("new_value"),
         )
-        return changed.unionByName(
-            self.one_sided.select("folder", "kind", payer), allowMissingColumns=True
-        ).unionByName(self.faults, allowMissingColumns=True)
+        side = F.when(F.col("is_old"), "missing").otherwise("new")
+        one_sided = self._one_sided().select("folder", side.alias("kind"), "platce_id")
+        rows = changed.unionByName(one_sided, allowMissingColumns=True)
+        return rows.unionByName(self.faults(), allowMissingColumns=True)
 
     def save(self, out_dir: str, run_at: datetime | None = None) -> str:
-        """Save both sheets with a subfolder per compared folder, and return the run's folder."""
-        spark = self.faults.sparkSession
-        report = f"{out_dir}/{run_name(spark, out_dir, 'folder_comparison', run_at)}"
-        for sheet, rows in ((ONE_SIDED_SHEET, self.one_sided), (CHANGES_SHEET, self.changes)):
-            by_folder = rows.repartition(task_count(spark), "folder")
-            by_folder.write.partitionBy("folder").parquet(f"{report}/{sheet}")
-        self.faults.write.parquet(f"{report}/{FAULTS_TABLE}")
-        mark_complete(spark, report)
-        return report
-
+        """Save a workbook per compared folder, in a tree like the archive's, and the faults.
+
+        Each has its folder's own headers, and cells keep their kind. Returns the run's folder.
+        """
+        spark = self._rows.sparkSession
+        name = run_name(spark, out_dir, "folder_comparison", run_at)
+        run = f"{out_dir}/{name}"
+        layouts = self._layouts()
+        headers = (F.array(text_cells(F.col(sheet))) for sheet in ("row_headers", "cell_headers"))
+        write_cell_rows(
+            books=layouts.select("folder", F.array(*headers).alias("openings")),
+            rows=materialize(self._report_rows(layouts), "report-rows"),
+            sheets=[ONE_SIDED_SHEET, CHANGES_SHEET],
+            path=f"{run}/{REPORTS_FOLDER}",
+            stem=name,
+        )
+        self.faults().write.parquet(f"{run}/{FAULTS_TABLE}")
+        mark_complete(spark, run)
+        return run
+
+    def _one_sided(self) -> DataFrame:
+        return self._sound.where("is_data AND NOT shared")
+
+    def _changed_cells(self) -> DataFrame:
+        old, new = F.col("old"), F.col("new")
+        first_of_its_header = F.array_position("cells.header", old["header"]) == F.col("index") + 1
+        same_value = old["value"].eqNullSafe(new["value"]) | (cell_text(old) == cell_text(new))
+        return (
+            self._sound.where("is_data AND shared")
+            .select("*", F.posexplode("cells").alias("index", "old"))
+            .withColumn("new", cell_under(F.col("new_cells"), old["header"]))
+            .where(~(old["kind"].eqNullSafe(new["kind"]) & same_value) & first_of_its_header)
+        )
 
-def compare_folder_tree(
-    spark: SparkSession, root: str, out_dir: str, run_at: datetime | None = None
-) -> str:
-    """Compare the workbooks of `root` and of each folder below it, and save the reports."""
-    return compare_folders(read_file_tree(spark, root)).save(out_dir, run_at)
+    def _layouts(self) -> DataFrame:
+        """Per compared folder, the headers of its report's two sheets."""
+        sheet = F.struct("file_name", F.col("cells.header").alias("headers"))
+        pairs = (
+            self._sound.where("NOT is_data")
+            .groupBy("folder")
+            .agg(F.min(sheet).alias("old"), F.max(sheet).alias("new"))
+        )
+        in_rows = F.concat(F.lit([PAYER_HEADER]), "old.headers", F.lit([SOURCE_HEADER]), "new.headers")
+        in_cells = F.concat(
+            F.lit([PAYER_HEADER, *_CONTEXT_HEADERS, COLUMN_HEADER]),
+            F.array("old.file_name", "new.file_name"),
+        )
+        return pairs.select(
+            "folder", F.array_distinct(in_rows).alias("row_headers"), in_cells.alias("cell_headers")
+        )
 
+    def _report_rows(self, layouts: DataFrame) -> DataFrame:
+        def own_cell(header: Column) -> Column:
+            source = sheet_cell(xlsx.TEXT, F.col("file_name"))
+            found = _without_header(cell_under(F.col("cells"), header))
+            return F.when(header == SOURCE_HEADER, source).otherwise(found)
+
+        change = F.array(
+            *(own_cell(F.lit(header)) for header in (PAYER_HEADER, *_CONTEXT_HEADERS)),
+            sheet_cell(xlsx.TEXT, F.col("old.header")),
+            _without_header(F.col("old")),
+            _without_header(F.col("new")),
+        )
+        origin = [*FILE_KEY, "row_no"]
+        changes = self._changed_cells().select(
+            *origin, "index", F.lit(CHANGES_SHEET).alias("sheet"), change.alias("cells")
+        )
+        whole_rows = join_lookup(self._one_sided(), layouts, ["folder"]).select(
+            *origin, F.lit(0), F.lit(ONE_SIDED_SHEET), F.transform("row_headers", own_cell)
+        )
+        as_in_source = Window.partitionBy("folder", "sheet").orderBy("file_name", "row_no", "index")
+        return changes.union(whole_rows).select(
+            "folder", "sheet", F.row_number().over(as_in_source).alias("row_no"), "cells"
+        )
 
-def compare_folders(files: DataFrame, ignore: IgnoreRules = SHEET_BOOKKEEPING) -> FolderComparison:
-    """Compare the Detail sheets of each folder's two workbooks by payer.
 
-    A folder is faulty if it has another number of workbooks ('file_count'), if one of them lacks a
-    Detail sheet with whole-number payers ('unreadable'), or if a shared payer repeats
-    ('ambiguous').
-    """
-    folders = materialize(folder_inventory(files).select("folder", "old_file"), "folders")
-    paired = join_lookup(files, folders.where(filled("old_file")), ["folder"]).select(
-        *FILE_KEY, (F.col("file_name") == F.col("old_file")).alias("is_old"), "file_bytes"
-    )
-    rows = materialize(_rows_to_report(_keyed_rows(decode_sheets(paired), ignore)), "sheet-rows")
-    miscounted = folders.where(~filled("old_file")).select("folder", F.lit("file_count"))
-    faulty = rows.where(filled("fault")).select("folder", F.col("fault").alias("kind")).distinct()
-    sound = rows.where(~filled("fault"))
-    return FolderComparison(
-        one_sided=_whole_rows(sound.where("NOT shared")),
-        changes=_changed_cells(sound.where("shared")),
-        faults=faulty.union(miscounted),
-    )
+def _without_header(cell: Column) -> Column:
+    return sheet_cell(cell["kind"], cell["value"])
 
 
-def _keyed_rows(decoded: DataFrame, ignore: IgnoreRules) -> DataFrame:
-    """Each row's payer and its compared cells, as text that is equal when the values are."""
+def _keyed_rows(decoded: DataFrame) -> DataFrame:
     key_cell = cell_under(F.col("cells"), PAYER_HEADER)
     payer = cell_value(key_cell, T.LongType())
-
-    def is_compared(cell: Column, index: Column) -> Column:
-        header = cell["header"]
-        is_first = F.array_position(F.col("headers"), header) == index + 1
-        return is_first & (header != PAYER_HEADER) & ~ignore.ignores_header(header)
-
-    compared = F.transform(
-        F.filter("cells", is_compared), lambda cell: cell.withField("value", cell_text(cell))
-    )
-    return decoded.withColumn("headers", F.col("cells.header")).select(
+    return decoded.select(
         *FILE_KEY,
+        "row_no",
         "is_old",
         is_data_row().alias("is_data"),
         (key_cell.isNull() | (key_cell["kind"].isNotNull() & payer.isNull())).alias("unreadable"),
-        payer.alias(PAYER_HEADER),
-        compared.alias("cells"),
+        payer.alias("platce_id"),
+        "cells",
     )
 
 
 def _rows_to_report(rows: DataFrame) -> DataFrame:
-    """One-sided rows, changed old rows with their `new_cells`, and rows that name a `fault`.
+    """Header rows with their folder's `fault`, and the one-sided and changed rows of sound folders.
 
-    Only folders with two workbooks get here, and the file format limits the length of a sheet, so
-    these windows are bounded however lopsided the archive is.
+    A changed row is the old one, with its `new_cells`. Only folders with two workbooks get here,
+    and the file format limits the length of a sheet, so these windows are bounded however lopsided
+    the archive is.
     """
     is_old, is_data = F.col("is_old"), F.col("is_data")
-    payer_rows = Window.partitionBy("folder", PAYER_HEADER)
+    payer_rows = Window.partitionBy("folder", "platce_id")
     counted = rows.repartition("folder").withColumns(
         {
             "old_rows": F.count_if(is_data & is_old).over(payer_rows),
@@ -142,41 +199,12 @@ def _rows_to_report(rows: DataFrame) -> DataFrame:
         }
     )
     shared = F.least("old_rows", "new_rows") > 0
-    pairable = shared & filled(PAYER_HEADER)
+    pairable = shared & filled("platce_id")
     repeats = pairable & (F.greatest("old_rows", "new_rows") > 1)
     folder_rows = Window.partitionBy("folder")
     fault = F.when(F.bool_or("unreadable").over(folder_rows), "unreadable").when(
         F.bool_or(repeats).over(folder_rows), "ambiguous"
     )
     may_differ = pairable & is_old & (F.col("cells") != F.col("new_cells"))
-    reported = F.when(filled("fault"), ~is_data).otherwise(is_data & (~shared | may_differ))
+    reported = ~is_data | (~filled("fault") & (~shared | may_differ))
     return counted.withColumns({"shared": shared, "fault": fault}).where(reported)
-
-
-def _whole_rows(rows: DataFrame) -> DataFrame:
-    return rows.select(
-        "folder",
-        F.when(F.col("is_old"), "missing").otherwise("new").alias("kind"),
-        PAYER_HEADER,
-        F.map_from_arrays("cells.header", "cells.value").alias("cells"),
-        F.col("file_name").alias(SOURCE_HEADER),
-    )
-
-
-def _changed_cells(rows: DataFrame) -> DataFrame:
-    old = F.col("old_cell")
-    new = cell_under(F.col("new_cells"), old["header"])
-    same = old["kind"].eqNullSafe(new["kind"]) & old["value"].eqNullSafe(new["value"])
-    context = [name.upper() for name in REFERENCES]
-    return (
-        rows.withColumn("old_cell", F.explode("cells"))
-        .where(~same)
-        .select(
-            "folder",
-            PAYER_HEADER,
-            *(cell_under(F.col("cells"), name)["value"].alias(name) for name in context),
-            old["header"].alias(COLUMN_HEADER),
-            old["value"].alias("old_value"),
-            new["value"].alias("new_value"),
-        )
-    )

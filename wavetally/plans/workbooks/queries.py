@@ -28,6 +28,6 @@ def workbook_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_workbook_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the two workbooks of every folder, save the reports and give all findings."""
-    outcome = folders.compare_folders(read_table(spark, data_dir, WORKBOOK_FILES))
+    outcome = folders.FolderComparison(read_table(spark, data_dir, WORKBOOK_FILES))
     outcome.save(new_folder(spark, "comparisons"))
     return outcome.findings()

@@ -35,12 +35,17 @@ class StoredTable:
 
     An update may record `progress`, such as the number of a finished batch. It is saved in the
     same step as the rows, so a restarted job can tell exactly what has been applied.
+
+    Rows are shuffled before they are written, which gathers small parts into few files and spreads
+    a large part over many tasks. `clustered` saves that shuffle for rows that already come part by
+    part, as the days of a source do.
     """
 
-    def __init__(self, spark: SparkSession, path: str, *part_by: Column):
+    def __init__(self, spark: SparkSession, path: str, *part_by: Column, clustered: bool = False):
         self._spark = spark
         self._path = path
         self._part = part_name(*part_by)
+        self._clustered = clustered
         self._notes = SharedPath(spark, f"{path}/versions")
         notes = [name for name in self._notes.names() if name.endswith(".json")]
         self._current = (
@@ -134,9 +139,10 @@ class StoredTable:
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         update = uuid4().hex
-        # Rebalancing gathers small parts into few files and spreads a large part over many tasks.
-        balanced = rows.withColumn(_PART, self._part).hint("rebalance", _PART)
-        balanced.write.partitionBy(_PART).parquet(self._folder(update))
+        placed = rows.withColumn(_PART, self._part)
+        if not self._clustered:
+            placed = placed.hint("rebalance", _PART)
+        placed.write.partitionBy(_PART).parquet(self._folder(update))
         return self._parts_in(update)
 
     def _parts_in(self, update: str) -> dict[str, list[str]]:

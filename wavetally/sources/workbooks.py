@@ -4,7 +4,9 @@ An archive is a table of files: `folder`, `file_name`, `modified_at` and `file_b
 decode the files in parallel; headers, types and dates are then worked out by Spark expressions.
 """
 
+import re
 from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,25 +20,20 @@ from wavetally.vocabulary import DETAIL_SHEET
 
 WORKBOOK_ENDINGS = (".xls", ".xlsx")
 FILE_KEY = ("folder", "file_name")
-HEADER_ROW = 1
+ROOT_FOLDER = "."
+SECONDS_PER_DAY = 86_400
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _SHEET_ROW = (
-    "struct<sheet: string, row_no: bigint, problem: string, "
+    "struct<row_no: bigint, problem: string, "
     "cells: array<struct<header: string, kind: string, value: string>>>"
 )
 _ARROW_CELL = pa.struct({"header": pa.string(), "kind": pa.string(), "value": pa.string()})
 _ARROW_SHEET_ROW = pa.struct(
-    {
-        "sheet": pa.string(),
-        "row_no": pa.int64(),
-        "problem": pa.string(),
-        "cells": pa.list_(_ARROW_CELL),
-    }
+    {"row_no": pa.int64(), "problem": pa.string(), "cells": pa.list_(_ARROW_CELL)}
 )
 _ROWS_PER_BATCH = 10_000
 
-_SECONDS_PER_DAY = 86_400
 # The day numbers of 0001-01-01 and of the last second of 9999-12-31.
 _CALENDAR_DAYS = (-693_593, 2_958_465.99999)
 
@@ -65,7 +62,7 @@ def _as_archive(found: DataFrame, root: str) -> DataFrame:
     path = path_below(SharedPath(found.sparkSession, root))
     folder = null_if_empty(F.regexp_extract(path, r"(?s)\A(.*)/", 1))
     return found.select(
-        F.coalesce(folder, F.lit(".")).alias("folder"),
+        F.coalesce(folder, F.lit(ROOT_FOLDER)).alias("folder"),
         F.substring_index(path, "/", -1).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.col("content").alias("file_bytes"),
@@ -100,55 +97,55 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_tasks, spark.sparkContext.defaultParallelism)
 
 
-def decode_sheets(files: DataFrame, sheets: Sequence[str] = (DETAIL_SHEET,)) -> DataFrame:
+def decode_sheets(
+    files: DataFrame, sheets: Sequence[str] = (DETAIL_SHEET,), headers: str = ".*"
+) -> DataFrame:
     """The rows of the named sheets in all workbooks, after the archive's columns but the bytes.
 
     `cells` has one entry per header, in column order, with the `header` and, unless the cell is
-    empty, its `kind` and `value`. Every readable sheet gives its header row, with `row_no` 1, and
-    the later rows that have a filled cell. Any other gives a single row that names the `problem`.
+    empty, its `kind` and `value`. Spark cannot prune columns inside a file, so `headers` does: it
+    is a pattern that a header must match in upper case.
+
+    Every readable sheet gives its header row, with `row_no` 1, and the later rows that have a
+    filled cell. Any other gives a single row that names the `problem`.
     """
-    carried = files.drop("file_bytes").schema
+    wanted = re.compile(headers, re.DOTALL)
 
     def decode_sheet(content: bytes, sheet: str) -> list[pa.Array]:
-        headers, chunks, rows = {}, [], []
-        for row_no, cells in xlsx.read_rows(content, sheet):
-            if row_no == HEADER_ROW:
-                headers = {at: value for at, (kind, value) in cells.items() if kind == xlsx.TEXT}
-                continue
-            under = [(header, *cells.get(at, (None, None))) for at, header in headers.items()]
-            rows.append((sheet, row_no, None, under))
-            if len(rows) == _ROWS_PER_BATCH:
-                chunks.append(pa.array(rows, _ARROW_SHEET_ROW))
-                rows = []
-        rows.append((sheet, HEADER_ROW, None, [(name, None, None) for name in headers.values()]))
-        return [*chunks, pa.array(rows, _ARROW_SHEET_ROW)]
-
-    def decode_or_explain(content: bytes, sheet: str) -> list[pa.Array]:
+        rows = ((no, None, cells) for no, cells in xlsx.read_sheet(content, sheet, wanted))
         try:
-            return decode_sheet(content, sheet)
+            return [pa.array(chunk, _ARROW_SHEET_ROW) for chunk in batched(rows, _ROWS_PER_BATCH)]
         except MemoryError:
             raise
         except Exception as error:
             # Damaged bytes fail in the zip, deflate and XML layers with unrelated exception types.
-            problem = f"{type(error).__name__}: {error}"
-            return [pa.array([(sheet, None, problem, [])], _ARROW_SHEET_ROW)]
+            return [pa.array([(None, f"{type(error).__name__}: {error}", [])], _ARROW_SHEET_ROW)]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels = batch.drop_columns("file_bytes")
             for index, content in enumerate(batch["file_bytes"]):
-                for sheet in sheets:
-                    for rows in decode_or_explain(content.as_py(), sheet):
-                        yield labels.take(pa.repeat(index, len(rows))).append_column("row", rows)
+                for rows in decode_sheet(content.as_py(), batch["sheet"][index].as_py()):
+                    yield labels.take(pa.repeat(index, len(rows))).append_column("row", rows)
 
-    spread = files.where(is_workbook()).repartition(task_count(files.sparkSession), *FILE_KEY)
+    work = (
+        files.where(is_workbook())
+        .withColumn("sheet", F.explode(F.lit(list(sheets))))
+        .repartition(task_count(files.sparkSession), *FILE_KEY, "sheet")
+    )
+    carried = work.drop("file_bytes").schema
     schema = T.StructType([*carried, T.StructField("row", T.DataType.fromDDL(_SHEET_ROW))])
-    return spread.mapInArrow(decode, schema).select(*carried.names, "row.*")
+    return work.mapInArrow(decode, schema).select(*carried.names, "row.*")
+
+
+def headers_named(*names: str) -> str:
+    """The `headers` pattern for these names, in any letter case."""
+    return "|".join(re.escape(name.upper()) for name in names)
 
 
 def is_data_row() -> Column:
     """Whether a decoded row lies below the headers."""
-    return F.coalesce(F.col("row_no") > HEADER_ROW, F.lit(False))
+    return F.coalesce(F.col("row_no") > xlsx.HEADER_ROW, F.lit(False))
 
 
 def cell_under(cells: Column, header: Column | str, headers: Column | None = None) -> Column:
@@ -182,7 +179,7 @@ def cell_text(cell: Column) -> Column:
 
 def _cell_time(day_number: Column) -> Column:
     days = day_number.try_cast("double")
-    seconds = F.when(days.between(*_CALENDAR_DAYS), F.floor(days * _SECONDS_PER_DAY + 0.5))
+    seconds = F.when(days.between(*_CALENDAR_DAYS), F.floor(days * SECONDS_PER_DAY + 0.5))
     return F.lit(xlsx.DAY_ZERO).cast("timestamp_ntz") + seconds * F.expr("INTERVAL 1 SECOND")
 
 
@@ -210,9 +207,9 @@ def read_sheets(
     With a schema it has those columns. Without one it has a row per filled cell, which suits an
     archive whose files differ in layout.
     """
-    decoded = decode_sheets(files.select(*FILE_KEY, "file_bytes"), [sheet])
-    place = [*FILE_KEY, "row_no"]
+    files, place = files.select(*FILE_KEY, "file_bytes"), [*FILE_KEY, "row_no"]
     if schema is not None:
-        return typed_rows(decoded, schema, place)
+        return typed_rows(decode_sheets(files, [sheet], headers_named(*schema.names)), schema, place)
+    decoded = decode_sheets(files, [sheet])
     cells = decoded.select(*place, F.explode("cells").alias("cell")).where("cell.kind IS NOT NULL")
     return cells.select(*place, "cell.header", "cell.kind", cell_text(F.col("cell")).alias("value"))

@@ -28,7 +28,9 @@ class CancellationAlerts(StreamingJob):
     def __init__(self, spark: SparkSession, path: str, hours: int = ALERT_HOURS):
         self._seconds = hours * 3600
         super().__init__(path, StoredTable(spark, f"{path}/alerts", self._period()))
-        self._seen = StoredTable(spark, f"{path}/seen", self._period(), F.col("side"))
+        self._seen = StoredTable(
+            spark, f"{path}/seen", self._period(), F.col("side"), clustered=True
+        )
 
     def prepare(self, services: DataFrame, journal: DataFrame) -> DataFrame:
         active = filter_state(services, ACTIVE, "service_state").select(

@@ -8,7 +8,7 @@ from wavetally.operators.joins import join_lookup
 from wavetally.operators.sequences import find_hot_keys, with_neighbours
 from wavetally.plans.workbooks import PAYER_HEADER
 from wavetally.sources.stored import KeyedTable
-from wavetally.sources.workbooks import FILE_KEY, cell_under, decode_sheets
+from wavetally.sources.workbooks import FILE_KEY, cell_under, decode_sheets, headers_named
 from wavetally.streaming.job import StreamingJob, append_once
 from wavetally.workspace import materialize
 
@@ -31,9 +31,10 @@ class WorkbookInbox(StreamingJob):
 
     def prepare(self, files: DataFrame) -> DataFrame:
         cell = cell_under(F.col("cells"), PAYER_HEADER)
-        return decode_sheets(files.select(*FILE_KEY, "file_bytes")).select(
+        no_payers = F.when(cell.isNull(), f"no {PAYER_HEADER} header")
+        return decode_sheets(files, headers=headers_named(PAYER_HEADER)).select(
             *FILE_KEY,
-            F.coalesce("problem", F.when(cell.isNull(), f"no {PAYER_HEADER} header")).alias("problem"),
+            F.coalesce("problem", no_payers).alias("problem"),
             F.concat(cell["kind"], F.lit(" "), cell["value"]).alias("payer"),
         )
 
