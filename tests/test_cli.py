@@ -25,14 +25,17 @@ def run(spark, data_root, tmp_path, capsys):
 
 
 def test_the_service_report_can_be_a_workbook(run):
-    saved = run(f"service-report --data {{data}} {WAVES} --as-of 15-03-2026 --out {{tmp}} --format xlsx")
+    command = "service-report --data {data} --as-of 15-03-2026 --out {tmp} --format xlsx"
+    saved = run(f"{command} {WAVES}")
     book = read_workbook((saved / f"{saved.name}.xlsx").read_bytes())
     assert list(book) == ["Detail", "Souhrn", "SQL_dotazy"]
     assert 1 < len(book["Detail"]) < len(book["Souhrn"])
 
 
 def test_a_report_can_read_a_database(spark, run, embedded_database, tmp_path):
-    journal = journal_of(spark, entry(1, 7, "03-01"), entry(2, 7, "03-01", "nový"), entry(3, 8, None))
+    journal = journal_of(
+        spark, entry(1, 7, "03-01"), entry(2, 7, "03-01", "nový"), entry(3, 8, None)
+    )
     journal.fillna("-").toDF(*map(str.upper, journal.columns)).write.option(
         "createTableColumnTypes", "STAV VARCHAR(20)"
     ).jdbc(embedded_database, "denik")
@@ -53,7 +56,8 @@ def test_a_single_comparison_needs_exactly_two_workbooks(run, tmp_path):
 
     (tmp_path / "in" / "b.xlsx").write_bytes(workbook(["PLATCE_ID"], [2]))
     [report] = run(command).rglob("*.xlsx")
-    assert read_workbook(report.read_bytes())["Nové_Chybějící"][1:] == [[1, "a.xlsx"], [2, "b.xlsx"]]
+    one_sided = read_workbook(report.read_bytes())["Nové_Chybějící"]
+    assert one_sided[1:] == [[1, "a.xlsx"], [2, "b.xlsx"]]
 
 
 def test_journal_files_reach_the_journal_and_the_cancellations(spark, run, tmp_path):
@@ -94,7 +98,8 @@ def test_exports_are_compared_by_the_given_rules(spark, run):
     exports = "{data}/detail_old.parquet {data}/detail_new.parquet"
     saved = run(f"compare-exports {exports} --ignore fee --ignore-containing _ --out {{tmp}}")
     changed = read_report(spark, str(saved), "Rozdíly").select("Sloupec").distinct().collect()
-    assert {"tariff"} <= {name for (name,) in changed} <= {"tariff", "paperless", "note", "zavaznost"}
+    compared = {"tariff", "paperless", "note", "zavaznost"}
+    assert {"tariff"} <= {name for (name,) in changed} <= compared
 
 
 def test_bad_arguments_end_the_run(run):

@@ -12,7 +12,8 @@ ROWS = [(key, " Ž ", at("03-08 02:30:00.000001")) for key in (None, -5, 1, 1, 2
 
 def test_a_list_can_be_bound_twice(spark):
     sql = "select id from range(9) where id in (:ids) or id - 5 in (:ids) or id = :id"
-    assert values(bound_query(spark, sql, {"ids": ["1", "2", "1"], "id": 0}), "id") == [0, 1, 2, 6, 7]
+    rows = bound_query(spark, sql, {"ids": ["1", "2", "1"], "id": 0})
+    assert values(rows, "id") == [0, 1, 2, 6, 7]
 
 
 def test_parameters_are_only_ever_values(spark):

@@ -56,7 +56,9 @@ def test_cells_compare_across_number_types_and_against_absent_columns(old, new):
 def test_a_number_never_equals_its_text(old):
     as_text = old.withColumn("fee", F.col("fee").cast("string"))
     changes = diff_cells(old, as_text, KEY, context=[])
-    assert bag(changes) == bag([(1, "fee", "100", "100"), (3, "fee", "5", "5"), (4, "fee", "1", "1")])
+    assert bag(changes) == bag(
+        [(1, "fee", "100", "100"), (3, "fee", "5", "5"), (4, "fee", "1", "1")]
+    )
 
 
 def test_a_repeated_shared_key_is_set_aside(old, new):

@@ -30,7 +30,9 @@ def test_payer_estimates_are_close(spark, large_dir, large_duck):
     assert bag(row[:2] for row in estimates) == bag(payers)
     for wave, day, *estimated in estimates:
         for estimate, span in zip(estimated, (1, 7, 1000)):
-            seen = (ids for (w, d), ids in payers.items() if w == wave and 0 <= (day - d).days < span)
+            seen = (
+                ids for (w, d), ids in payers.items() if w == wave and 0 <= (day - d).days < span
+            )
             assert estimate == pytest.approx(len(set().union(*seen)), rel=0.03, abs=1)
 
 
@@ -67,7 +69,9 @@ def test_sampled_rates_are_close_and_do_not_depend_on_row_order(spark, large_dir
     exact = {row.sloupec: row for row in agreement.column_agreement(old, new).collect()}
     sampled = agreement.sampled_change_rate(old, new).collect()
 
-    assert bag(agreement.sampled_change_rate(old.repartition(3), new.orderBy("fee"))) == bag(sampled)
+    assert bag(
+        agreement.sampled_change_rate(old.repartition(3), new.orderBy("fee"))
+    ) == bag(sampled)
     assert {row.sloupec for row in sampled} == exact.keys()
     for column, size, rate in sampled:
         pairs, truth = sum(exact[column][1:6]), exact[column].change_rate

@@ -25,7 +25,9 @@ def test_the_report_is_labelled_with_the_exports_names(spark, paths, tmp_path):
     saved = compare_exports(spark, *paths, str(tmp_path / "out"), ["id"], IgnoreRules(("SEEN",)))
     one_sided, changes = (read_report(spark, saved.path, s) for s in ("Nové_Chybějící", "Rozdíly"))
 
-    assert bag(one_sided) == bag([(3, "a", "monday.v1"), (None, "a", "monday.v1"), (4, "b", "friday")])
+    assert bag(one_sided) == bag(
+        [(3, "a", "monday.v1"), (None, "a", "monday.v1"), (4, "b", "friday")]
+    )
     assert changes.columns == ["id", "cu_ref_no", "ca_ref_no", "Sloupec", "monday.v1", "friday"]
     assert bag(saved.findings(spark).select("kind", "id", "old_value")) == bag(
         [

@@ -18,7 +18,7 @@ from wavetally.sources.text_files import read_lines
 
 def test_any_text_survives_csv(spark, tmp_path):
     draw = random.Random(6)
-    alphabet = ['"', '"', ",", "\\", "\r", "\n", "\r\n", " ", "\t", "#", "a", "😀", "\0", chr(0xFEFF)]
+    alphabet = [*'"",\\\r\n', "\r\n", *" \t#a😀\0", chr(0xFEFF)]
     texts = [None, "", "null", "NA", "\\N", "x" * 5000]
     texts += ["".join(draw.choices(alphabet, k=draw.randrange(1, 6))) for _ in range(3000)]
     written = table(spark, "a string, b string", zip(texts, reversed(texts)))

@@ -32,7 +32,9 @@ def findings_by_hand(sheets: list) -> list[tuple]:
     ]
 
 
-def test_the_sample_archive_compares_as_by_hand(spark, archive_dir, sample_workbooks, sample_sheets):
+def test_the_sample_archive_compares_as_by_hand(
+    spark, archive_dir, sample_workbooks, sample_sheets
+):
     expected = [
         (folder, *finding, *[None] * (5 - len(finding)))
         for folder, files in groupby(sample_workbooks, lambda file: file[0])

@@ -69,7 +69,8 @@ def test_names_match_in_any_case(spark):
     def matches(name):
         return text.name_matches(name, ["ZÁVAŽNOST"], contains=["dalsich"], suffixes=[".XLS"])
 
-    expected = {"závažnost": True, "zavaznost": False, "X_DALSICH": True, "a.xls": True, "xls": False}
+    expected = {"závažnost": True, "X_DALSICH": True, "a.xls": True}
+    expected |= {"zavaznost": False, "xls": False}
     assert results(spark, matches, "string", expected) == expected
 
 

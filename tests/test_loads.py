@@ -80,7 +80,8 @@ def test_a_reloaded_day_replaces_its_rows_and_its_quarantine(spark, tmp_path):
 
     assert bag(store.day(date(2026, 3, 1))) == bag(services_of(spark, twice))
     assert values(store.day(date(2026, 3, 2)), "platce_id") == [4]
-    assert store.quarantine().select("platce_id", "outcome", "copies").collect() == [(1, "repeat", 2)]
+    quarantine = store.quarantine().select("platce_id", "outcome", "copies")
+    assert quarantine.collect() == [(1, "repeat", 2)]
 
 
 def test_a_logged_day_without_changes_any_more_is_cleared(spark, tmp_path):

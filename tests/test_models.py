@@ -80,7 +80,9 @@ def test_without_graded_rows_nothing_is_predicted(spark, tmp_path):
 def test_match_scores_agree_with_later_verdicts(spark, large_dir, large_duck):
     later = "SELECT review_id, same_payer FROM reviewed_pairs WHERE reviewed_at >= '2026-03-09'"
     verdicts = dict(large_duck.sql(later).fetchall())
-    scores = dict(queries.rekey_match_model(spark, large_dir).select("review_id", "score").collect())
+    scores = dict(
+        queries.rekey_match_model(spark, large_dir).select("review_id", "score").collect()
+    )
 
     assert scores.keys() == verdicts.keys()
     decided = {review: verdict for review, verdict in verdicts.items() if verdict is not None}
@@ -89,7 +91,9 @@ def test_match_scores_agree_with_later_verdicts(spark, large_dir, large_duck):
 
 def test_without_verdicts_every_pair_is_a_toss_up(spark, data_dir, tmp_path):
     reviews, old, new = read_tables(spark, data_dir, REVIEWS, OLD_EXPORT, NEW_EXPORT)
-    blanks = {"same_payer": F.lit(None).cast("boolean"), "old_platce_id": F.lit(None).cast("bigint")}
+    blanks = {
+        "same_payer": F.lit(None).cast("boolean"), "old_platce_id": F.lit(None).cast("bigint")
+    }
     described = rekey_match.describe_pairs(reviews.withColumns(blanks), old, new)
     scored = rekey_match.score(rekey_match.train(described, str(tmp_path / "m")), described)
     assert values(scored, "score") == [0.5] * reviews.count()
@@ -135,7 +139,9 @@ def test_planted_causes_come_out_as_rules(spark):
         wave, kind = number % 3, ("TV", "INET")[number % 2]
         for day in range(1, 5 if wave == 0 else 6):
             note = "new price list" if kind == "TV" and day >= 3 else None
-            rows.append(service(1, wave, f"03-0{day}", service_id=number, service_type=kind, note=note))
+            rows.append(
+                service(1, wave, f"03-0{day}", service_id=number, service_type=kind, note=note)
+            )
 
     rules = change_segments(services_of(spark, *rows))
     assert bag(rules.select("rule_no", "rule", "missing_services", "changed_services")) == bag(

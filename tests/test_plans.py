@@ -1,16 +1,19 @@
 """The properties of the physical plans on which large runs depend."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import settings
+from tests.support import service, services_of, settings
+from wavetally.functions.dates import report_day
 from wavetally.operators.joins import exclude_not_in, join_lookup
 from wavetally.plans.daily import daily_services
 from wavetally.plans.exports.queries import diff_cells
 from wavetally.plans.reports.queries import first_cancellation, service_detail
+from wavetally.plans.reports.services import service_summary
 from wavetally.sources.queries import bound_query
 from wavetally.sources.tables import SERVICES, read_table
 
@@ -33,6 +36,13 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
     assert "loaded_at" not in plan
 
 
+def test_a_table_partitioned_by_day_is_read_only_from_the_cutoff_on(spark, tmp_path):
+    rows = services_of(spark, service(1, 7, "03-14"), service(2, 7, "03-15"))
+    rows.select("*", report_day()).write.partitionBy("report_day").parquet(str(tmp_path / "days"))
+    summary = service_summary(spark.read.parquet(str(tmp_path / "days")), "7", date(2026, 3, 15))
+    assert re.search(r"PartitionFilters: \[[^]]*report_day#\d+ >= 2026-03-15", plan_of(summary))
+
+
 def test_bound_lists_reach_both_scans(spark, data_dir):
     assert plan_of(bound_query(spark, data_dir)).count("In(wave_id, [") == 2
 
@@ -74,7 +84,8 @@ def test_a_hot_key_is_split_even_when_the_lookup_is_an_aggregate(spark, how):
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
     with settings(spark, NO_BROADCAST | in_miniature):
-        joined = join_lookup(rows, rows.groupBy("key").count(), ["key"], how)
+        even_keys = rows.where("key % 2 = 0").groupBy("key").count()
+        joined = join_lookup(rows, even_keys, ["key"], how)
         summary = joined.groupBy("key").agg(F.max(F.hash("*")))
         summary.collect()
     assert "skew=true" in plan_of(summary)

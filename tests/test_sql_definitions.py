@@ -5,7 +5,9 @@ import pytest
 from tests.support import bag
 from wavetally.catalog import ready_made_queries, sql_definition
 
-EXACT_QUERIES = {name: query for name, query in ready_made_queries().items() if sql_definition(query)}
+EXACT_QUERIES = {
+    name: query for name, query in ready_made_queries().items() if sql_definition(query)
+}
 
 
 @pytest.mark.parametrize("query", EXACT_QUERIES.values(), ids=EXACT_QUERIES)

@@ -1,4 +1,4 @@
-"""Streams end with the batch result, however the rows are cut up and whenever the job is stopped."""
+"""Streams end with the batch result, however rows are cut up and whenever the job stops."""
 
 import random
 from datetime import date
@@ -64,7 +64,11 @@ class Feed:
         (queries.stream_snapshot_diff, [SERVICES], (SnapshotDiff,)),
         (queries.stream_load_monitor, [SERVICES], (LoadMonitor,)),
         (queries.stream_cancellation_alerts, [SERVICES, JOURNAL], (CancellationAlerts,)),
-        (queries.stream_service_detail, [SERVICES, JOURNAL], (LiveDetail, REPORT_WAVES, REPORT_DAY)),
+        (
+            queries.stream_service_detail,
+            [SERVICES, JOURNAL],
+            (LiveDetail, REPORT_WAVES, REPORT_DAY),
+        ),
     ],
 )
 def test_order_batches_and_stops_do_not_matter(spark, duck, data_dir, tmp_path, query, tables, job):

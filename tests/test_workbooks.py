@@ -26,7 +26,9 @@ def files_of(spark, **contents: bytes):
 
 
 def test_every_way_of_storing_a_cell_is_read(spark):
-    shared = "<si><t>A</t></si><si><r><t> ri</t></r><r><t>ch_x000D_</t></r><rPh><t>no</t></rPh></si>"
+    shared = (
+        "<si><t>A</t></si><si><r><t> ri</t></r><r><t>ch_x000D_</t></r><rPh><t>no</t></rPh></si>"
+    )
     stored = {
         't="s"><v>1</v>': ("text", " rich\r"),
         't="inlineStr"><is><t>007</t></is>': ("text", "007"),
@@ -134,10 +136,12 @@ def test_headers_of_the_sample_archive_are_surveyed(spark, archive_dir, sample_s
 
 def test_written_cells_keep_their_kind_and_text_is_no_formula(spark, tmp_path):
     row = [7, Decimal("-0.10"), 2.5, True, at("03-08 02:30:01"), "=1+1", ' <a&"b">\r\n😀 ', None]
-    schema = "a int, b decimal(5,2), c double, d boolean, e timestamp_ntz, f string, g string, h int"
+    schema = (
+        "a int, b decimal(5,2), c double, d boolean, e timestamp_ntz, f string, g string, h int"
+    )
     wide = spark.range(1).select(*(F.lit(number).alias(f"c{number}") for number in range(55)))
-    sheets = {"Č & D": table(spark, schema, [row]), "Empty": table(spark, "x int", []), "Wide": wide}
-    write_workbooks(sheets, str(tmp_path), "book")
+    sheets = {"Č & D": table(spark, schema, [row]), "Empty": table(spark, "x int", [])}
+    write_workbooks(sheets | {"Wide": wide}, str(tmp_path), "book")
 
     assert read_workbook((tmp_path / "book.xlsx").read_bytes()) == {
         "Č & D": [list("abcdefgh"), row],

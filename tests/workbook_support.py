@@ -20,7 +20,9 @@ _STYLES = (
 )
 
 
-def raw_workbook(rows_xml: str, shared: str = "", sheet: str = "Detail", options: str = "") -> bytes:
+def raw_workbook(
+    rows_xml: str, shared: str = "", sheet: str = "Detail", options: str = ""
+) -> bytes:
     """A workbook around the given XML, whose sheet comes second and has an unusual part name."""
 
     def links(**targets: str) -> str:
@@ -114,4 +116,5 @@ def report_text(value) -> str | None:
 
 def is_ignored(header: str) -> bool:
     """Whether a comparison of workbooks leaves this column out."""
-    return header.upper() in ("REPORT_ID", "REPORT_DATE", "ZÁVAŽNOST") or "DALSICH" in header.upper()
+    name = header.upper()
+    return name in ("REPORT_ID", "REPORT_DATE", "ZÁVAŽNOST") or "DALSICH" in name

@@ -16,7 +16,9 @@ from wavetally.vocabulary import DEACTIVATED, FAILED, PAUSED, PAYER_STATES, SUSP
 HORIZON_DAYS = 7
 
 _STATE_FLAGS = {f"is_{state}": state for state in PAYER_STATES}
-FEATURES = (*_STATE_FLAGS, "failed_days", "paused_days", "size", "suspended", "deactivated", "grave")
+FEATURES = (
+    *_STATE_FLAGS, "failed_days", "paused_days", "size", "suspended", "deactivated", "grave"
+)
 
 _MAX_COUNTED_DAYS = 3
 _GRAVE_SEVERITY = 2

@@ -55,7 +55,9 @@ def _open_days(journal: DataFrame) -> DataFrame:
     entries = (
         dated(journal, "id_platce")
         .groupBy("id_platce", "report_day")
-        .agg(latest("wave_id", "stav").alias("last"), F.bool_or(F.col("stav") == DONE).alias("done"))
+        .agg(
+            latest("wave_id", "stav").alias("last"), F.bool_or(F.col("stav") == DONE).alias("done")
+        )
     )
     state = F.when(F.bool_or("done").over(history), _FINISHED).otherwise(
         known_state(F.col("last.stav"))

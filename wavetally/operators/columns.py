@@ -41,9 +41,9 @@ class IgnoreRules:
 
 
 # Bookkeeping that changes with every load: row number, report time, severity and the columns about
-# a payer's further services. Tables spell the severity without accents and add an arrival time.
+# a payer's further services. Tables spell severity without accents and add arrival time and day.
 SHEET_BOOKKEEPING = IgnoreRules(("REPORT_ID", "REPORT_DATE", "ZÁVAŽNOST"), contains=("DALSICH",))
-TABLE_BOOKKEEPING = SHEET_BOOKKEEPING.plus("ZAVAZNOST", "LOADED_AT")
+TABLE_BOOKKEEPING = SHEET_BOOKKEEPING.plus("ZAVAZNOST", "LOADED_AT", "REPORT_DAY")
 
 
 def find_field(schema: T.StructType, name: str) -> T.StructField | None:

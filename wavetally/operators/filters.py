@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,18 +37,26 @@ def filter_waves(rows: DataFrame, waves: Waves, column: str = "wave_id") -> Data
 
 def filter_since(rows: DataFrame, cutoff: date, column: str = "report_date") -> DataFrame:
     """Rows dated from the cutoff's midnight on, those dated in the future included."""
+    if _has_day_column(rows, column):
+        rows = rows.where(F.col("report_day") >= cutoff)
     return rows.where(F.col(column) >= midnight(cutoff))
 
 
 def filter_before(rows: DataFrame, day: date, column: str = "report_date") -> DataFrame:
     """Rows dated before the day's midnight."""
+    if _has_day_column(rows, column):
+        rows = rows.where(F.col("report_day") < day)
     return rows.where(F.col(column) < midnight(day))
 
 
 def filter_days(rows: DataFrame, first: date, last: date, column: str = "report_date") -> DataFrame:
     """Rows dated from the start of `first` to the end of `last`."""
-    day_after = midnight(F.date_add(F.lit(last), 1))
-    return filter_since(rows, first, column).where(F.col(column) < day_after)
+    return filter_before(filter_since(rows, first, column), last + timedelta(days=1), column)
+
+
+def _has_day_column(rows: DataFrame, column: str) -> bool:
+    """A table partitioned by `report_day` skips whole folders if the filter names that too."""
+    return column == "report_date" and "report_day" in rows.columns
 
 
 def filter_state(rows: DataFrame, state: str = CANCELLED, column: str = "stav") -> DataFrame:

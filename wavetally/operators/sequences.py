@@ -22,6 +22,9 @@ MAX_HOT_KEYS = 10_000
 _SLICE = "_slice"
 _INDEX = "_index"
 
+# Spark names its files part-<task>-<job id>-c<file of the task>.
+_FILE_NAME = r"part-(\d+)-.*[-.]c(\d+)\."
+
 
 def ascending(*names: str) -> list[Column]:
     """Ascending sort keys with nulls last, as the source database orders them."""
@@ -170,10 +173,8 @@ def _with_slices(saved: DataFrame) -> DataFrame:
 
 
 def _across_slices(within: Sequence[str]) -> WindowSpec:
-    """Files in written order. Spark names them part-<task>-<job id>-c<file of the task>."""
-    task, file_of_task = (
-        F.regexp_extract(_SLICE, r"part-(\d+)-.*[-.]c(\d+)\.", group).cast("int") for group in (1, 2)
-    )
+    """The window over a group's files, in the order in which they were written."""
+    task, file_of_task = (F.regexp_extract(_SLICE, _FILE_NAME, at).cast("int") for at in (1, 2))
     return Window.partitionBy(*within).orderBy(task, file_of_task)
 
 

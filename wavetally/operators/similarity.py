@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from wavetally.functions.values import filled
 
 
-def within_one_edit(left: DataFrame, right: DataFrame, left_text: str, right_text: str) -> DataFrame:
+def within_one_edit(
+    left: DataFrame, right: DataFrame, left_text: str, right_text: str
+) -> DataFrame:
     """Every pair of distinct values of two text columns with an edit distance of 0 or 1.
 
     Two such texts become equal when at most one character is dropped from each, so they meet in

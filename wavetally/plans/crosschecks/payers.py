@@ -47,7 +47,9 @@ def source_mismatches(services: DataFrame, journal: DataFrame) -> DataFrame:
         F.bool_or(has_services & has_entries & wave.isNotNull()).alias("common_wave"),
     )
     problem = (
-        F.when(~has_entries, "no_journal").when(~has_services, "no_services").otherwise("other_wave")
+        F.when(~has_entries, "no_journal")
+        .when(~has_services, "no_services")
+        .otherwise("other_wave")
     )
     # At most one row per calendar day is broadcast.
     mismatched = payers.where("NOT common_wave").join(F.broadcast(complete_days), "report_day")

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wavetally.plans.crosschecks import payers, states
+from wavetally.plans.crosschecks import follow_up, payers, states
+from wavetally.presets import REPORT_DAY
 from wavetally.sources.tables import JOURNAL, SERVICES, read_tables
 
 
@@ -29,3 +30,15 @@ def source_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 def reference_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payers with varying customer references or shared accounts."""
     return payers.reference_conflicts(*read_tables(spark, data_dir, SERVICES, JOURNAL))
+
+
+def overdue_deactivations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The services of cancelled payers that should have ended by the report day."""
+    services, journal = read_tables(spark, data_dir, SERVICES, JOURNAL)
+    return follow_up.overdue_deactivations(services, journal, REPORT_DAY)
+
+
+def unfinished_migrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payers that count as done on the report day but have a service that does not work."""
+    services, journal = read_tables(spark, data_dir, SERVICES, JOURNAL)
+    return follow_up.unfinished_migrations(services, journal, REPORT_DAY)

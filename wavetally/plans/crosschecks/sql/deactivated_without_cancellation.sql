@@ -5,7 +5,9 @@ WITH latest AS (
             OVER (PARTITION BY service_id) AS first_deactivated
     FROM service_snapshots
     WHERE service_id IS NOT NULL AND report_date IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY service_id ORDER BY report_date DESC, report_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY service_id ORDER BY report_date DESC, report_id DESC
+    ) = 1
 )
 SELECT
     service_id, wave_id, platce_id, service_type, status_reason, first_deactivated,

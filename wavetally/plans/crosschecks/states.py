@@ -12,6 +12,7 @@ from wavetally.operators.sequences import HOT_KEY_ROWS, find_hot_keys, join_as_o
 from wavetally.plans.daily import dated
 from wavetally.plans.journal.cancellations import is_cancellation
 from wavetally.vocabulary import ACTIVE, DEACTIVATED
+from wavetally.workspace import materialize
 
 
 def by_service_payer(journal: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def active_after_cancellation(services: DataFrame, journal: DataFrame) -> DataFr
     active = dated(filter_state(services, ACTIVE, "service_state"), "service_id", "platce_id")
     on_a_later_day = F.col("report_day") > F.to_date("cancelled_at")
     return (
-        join_lookup(active, cancelled, ["platce_id"], also=on_a_later_day)
+        join_lookup(active, materialize(cancelled, "cancelled"), ["platce_id"], also=on_a_later_day)
         .groupBy("service_id", "platce_id", "cancelled_at")
         .agg(
             F.count_distinct("report_day").alias("active_days"),

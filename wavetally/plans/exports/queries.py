@@ -10,7 +10,7 @@ from wavetally.vocabulary import REFERENCES, SOURCE_HEADER
 from wavetally.workspace import new_folder
 
 EXPORTS = (OLD_EXPORT, NEW_EXPORT)
-RETYPED_COLUMNS = (*REFERENCES, "payer_name", "service_state", "tariff", "note", "fee", "speed_mbps")
+HAND_TYPED = (*REFERENCES, "payer_name", "service_state", "tariff", "note", "fee", "speed_mbps")
 
 
 def compare_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def change_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tolerant_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which changed names, references and amounts are real and which are only cosmetic."""
-    return agreement.tolerant_diff(*read_tables(spark, data_dir, *EXPORTS), RETYPED_COLUMNS)
+    return agreement.tolerant_diff(*read_tables(spark, data_dir, *EXPORTS), HAND_TYPED)
 
 
 def repeated_key_report(spark: SparkSession, data_dir: str) -> DataFrame:

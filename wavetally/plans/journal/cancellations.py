@@ -9,6 +9,7 @@ from wavetally.operators.filters import filter_state
 from wavetally.operators.joins import join_lookup
 from wavetally.plans.daily import dated, over_days
 from wavetally.vocabulary import ACCOUNT, CANCELLED
+from wavetally.workspace import materialize
 
 
 def is_cancellation() -> Column:
@@ -23,13 +24,14 @@ def _means_cancellation() -> Column:
 def reversed_cancellations(journal: DataFrame) -> DataFrame:
     """Accounts that the reports list as cancelled although a live state was reported afterwards."""
     rows = journal.where(filled("id_platce", "report_date"))
-    cancelled = (
+    cancelled = materialize(
         filter_state(rows)
         .groupBy(*ACCOUNT)
         .agg(
             F.min("report_date").alias("start_storno_date"),
             F.max("report_date").alias("last_cancelled"),
-        )
+        ),
+        "cancelled",
     )
     live = rows.where(~_means_cancellation())
     afterwards = F.col("report_date") > F.col("start_storno_date")

@@ -1,9 +1,12 @@
 """How payers advance through the states of a migration, and between its waves."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wavetally.functions.values import filled
+from wavetally.operators.filters import filter_before
 from wavetally.plans.daily import daily_entries, over_days
 from wavetally.vocabulary import CANCELLED, DONE, FAILED
 
@@ -37,6 +40,22 @@ def wave_progress(journal: DataFrame, waves: DataFrame) -> DataFrame:
     )
 
 
+def stalled_payers(journal: DataFrame, as_of: date, min_days: int = 7) -> DataFrame:
+    """Unfinished payers, reported on `as_of`, whose state is at least `min_days` old."""
+    history = over_days("id_platce")
+    entries = daily_entries(filter_before(journal, as_of + timedelta(days=1)), ["wave_id", "stav"])
+    state = F.struct("stav")
+    changed_on = F.when(~state.eqNullSafe(F.lag(state).over(history)), F.col("report_day"))
+    finished = F.coalesce(F.col("stav").isin(DONE, CANCELLED), F.lit(False))
+    return (
+        entries.withColumn("in_state_since", changed_on)
+        .withColumn("in_state_since", F.max("in_state_since").over(history))
+        .withColumn("days_in_state", F.datediff("report_day", "in_state_since").cast("bigint"))
+        .where((F.col("report_day") == as_of) & ~finished & (F.col("days_in_state") >= min_days))
+        .drop("report_day")
+    )
+
+
 def payer_state_periods(journal: DataFrame) -> DataFrame:
     """Each unbroken run of a payer's daily entries in one state.
 

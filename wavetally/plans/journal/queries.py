@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wavetally.plans.journal import cancellations, identity, progress
+from wavetally.presets import REPORT_DAY
 from wavetally.sources.tables import JOURNAL, WAVES, read_table, read_tables
 
 
@@ -11,6 +12,11 @@ def wave_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return progress.wave_progress(*read_tables(spark, data_dir, JOURNAL, WAVES))
 
 
+def stalled_payers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unfinished payers that have been in one state for a week or more on the report day."""
+    return progress.stalled_payers(read_table(spark, data_dir, JOURNAL), REPORT_DAY)
+
+
 def payer_state_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each payer stayed in each state."""
     return progress.payer_state_periods(read_table(spark, data_dir, JOURNAL))

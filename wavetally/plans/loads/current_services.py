@@ -54,6 +54,9 @@ def upsert_by_arrival(services: DataFrame, store: KeyedTable, batch_days: int =
         if finished.get(batch_name) != size:
             batch = filter_days(services, first_day, last_day, "loaded_at")
             upsert_services(batch, store, batches={**finished, batch_name: size})
+    if not store.exists:
+        # Nothing has arrived yet, and an empty table says so better than a missing one.
+        upsert_services(services, store)
 
 
 def _newest(rows: DataFrame) -> DataFrame:

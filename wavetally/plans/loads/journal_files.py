@@ -66,7 +66,9 @@ class JournalStore:
         """
         parsed = materialize(parse_lines(lines), "parsed-lines")
         faulty = parsed.where(filled("fault"))
-        self.quarantine.upsert(faulty.select(*LINE_KEY, "line_text", F.col("fault").alias("reason")))
+        self.quarantine.upsert(
+            faulty.select(*LINE_KEY, "line_text", F.col("fault").alias("reason"))
+        )
         judged = materialize(self._judge(parsed.where(~filled("fault"))), "judged-lines")
         self._add(judged.where("status = 'added'"), loaded_at or datetime.now())
         return judged.union(faulty.select(*LINE_KEY, "fault", *ENTRY))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wavetally.functions.aggregates import count_total
 from wavetally.functions.dates import report_day
 from wavetally.functions.values import any_of, named
+from wavetally.operators.columns import other_columns
 from wavetally.operators.joins import join_lookup
 from wavetally.plans.daily import dated, over_days
 from wavetally.sources.tables import literal_table
@@ -40,7 +41,8 @@ def _value_columns(counts: DataFrame) -> list[str]:
 
 def column_profile(services: DataFrame) -> DataFrame:
     """Per day and column, the rows, the nulls, the exact distinct values and the longest text."""
-    counts = value_counts(services.select("*", report_day()), ["report_day"], services.columns)
+    columns = other_columns(services, ["report_day"])
+    counts = value_counts(services.withColumn("report_day", report_day()), ["report_day"], columns)
     has_value = any_of(named(name).isNotNull() for name in _value_columns(counts))
     return counts.groupBy("report_day", "sloupec").agg(
         F.sum("rows").alias("row_count"),

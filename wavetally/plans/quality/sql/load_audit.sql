@@ -6,7 +6,8 @@ WITH dated AS (
 days AS (
     SELECT
         wave_id,
-        unnest(generate_series(min(report_day), max(report_day), INTERVAL 1 DAY))::DATE AS report_day
+        unnest(generate_series(min(report_day), max(report_day), INTERVAL 1 DAY))::DATE
+            AS report_day
     FROM dated
     GROUP BY wave_id
 ),

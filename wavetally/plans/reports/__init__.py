@@ -1 +1 @@
-"""The daily service and cancellation reports, and the jobs that repeat, explain and hand them out."""
+"""The service and cancellation reports, and the jobs that repeat, explain and hand them out."""

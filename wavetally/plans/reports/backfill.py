@@ -25,7 +25,8 @@ def backfill_detail(services: DataFrame, journal: DataFrame, store: StoredTable)
     versions, with every wave; other days stay.
     """
     services, journal = dated(services, "wave_id"), dated(journal, "wave_id")
-    sheets = materialize(services.groupBy(*_SHEET).agg(F.count("*").alias("summary_rows")), "sheets")
+    sheets = services.groupBy(*_SHEET).agg(F.count("*").alias("summary_rows"))
+    sheets = materialize(sheets, "sheets")
     days = tuple(str(day) for (day,) in sheets.select("report_day").distinct().collect())
 
     def stored_parts() -> list[str]:

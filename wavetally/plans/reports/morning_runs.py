@@ -12,7 +12,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavetally.functions.dates import midnight, previous_day, run_stamp
+from wavetally.functions.dates import midnight, run_stamp
 from wavetally.functions.values import filled
 from wavetally.operators.filters import Waves, filter_since, filter_state, filter_waves, parse_waves
 from wavetally.operators.joins import join_lookup
@@ -96,7 +96,8 @@ class MorningRuns:
     def _current_per_run(self, rows: DataFrame, runs: DataFrame, days: Sequence[date]) -> DataFrame:
         """The waves' rows, once for each run that sees them as current: mostly one or two."""
         candidates = _run_days(self._first_run(), F.date_add("report_date", 1), days)
-        per_run = filter_waves(rows, self._waves).select(F.explode(candidates).alias("run_day"), "*")
+        selected = filter_waves(rows, self._waves)
+        per_run = selected.select(F.explode(candidates).alias("run_day"), "*")
         # `runs` has one row per day of this pass.
         return (
             per_run.join(F.broadcast(runs), "run_day")

@@ -37,7 +37,9 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     waves = F.array_distinct(F.col("wave_items").try_cast("array<bigint>"))
     return (
         requests.select(
-            "request_id", split_id_list(F.col("wave_list")).alias("wave_items"), as_of.alias("as_of")
+            "request_id",
+            split_id_list(F.col("wave_list")).alias("wave_items"),
+            as_of.alias("as_of"),
         )
         .withColumn("fault", fault)
         .withColumn("waves", F.when(F.col("fault").isNull(), waves))
@@ -62,7 +64,9 @@ def check_requests(requests: DataFrame, waves: DataFrame) -> DataFrame:
     )
 
 
-def size_requested_reports(requests: DataFrame, services: DataFrame, journal: DataFrame) -> DataFrame:
+def size_requested_reports(
+    requests: DataFrame, services: DataFrame, journal: DataFrame
+) -> DataFrame:
     """The cutoff and the sizes of Souhrn and Detail for every well-formed request.
 
     No service row is matched against the requests. Souhrn adds up counts per wave and day, and
@@ -116,11 +120,9 @@ def _cancelled_rows(asked: DataFrame, services: DataFrame, journal: DataFrame) -
         .distinct()
         .withColumn("wave_id", F.explode("waves"))
     )
-    payer_days = (
-        join_lookup(services, cancellations.select("platce_id"), ["platce_id"], "semi")
-        .groupBy("platce_id", "wave_id", "report_day")
-        .count()
-    )
+    # Spark moves this semi join below the aggregation whenever it can broadcast the payers.
+    all_payer_days = services.groupBy("platce_id", "wave_id", "report_day").count()
+    payer_days = join_lookup(all_payer_days, cancellations, ["platce_id"], "semi")
     is_current = F.expr("report_day >= cutoff")
     return (
         join_lookup(cancelled, payer_days, ["platce_id", "wave_id"], "left", also=is_current)

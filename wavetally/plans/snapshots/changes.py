@@ -43,7 +43,7 @@ def compare_days(
 
 def content_columns(services: DataFrame) -> list[str]:
     """The columns that describe a service: all but its id and the bookkeeping."""
-    return other_columns(drop_ignored(services), ["service_id", "report_day"])
+    return other_columns(drop_ignored(services), ["service_id"])
 
 
 def change_log(daily: DataFrame, days: DataFrame) -> DataFrame:
@@ -131,10 +131,10 @@ def flapping_values(services: DataFrame, columns: Sequence[str] = EXPECTED_STABL
 
 def service_gaps(services: DataFrame) -> DataFrame:
     """Each time a service was absent from snapshots and came back. Days without a load are free."""
-    daily = with_calendar(daily_services(services, ["wave_id", "platce_id"]), snapshot_days(services))
+    daily = daily_services(services, ["wave_id", "platce_id"])
     history = over_days("service_id")
     missed = F.lead("day_no").over(history) - F.col("day_no") - 1
-    return daily.select(
+    return with_calendar(daily, snapshot_days(services)).select(
         "service_id",
         F.col("report_day").alias("last_seen"),
         F.lead("report_day").over(history).alias("back_on"),

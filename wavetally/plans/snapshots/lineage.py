@@ -28,7 +28,9 @@ def service_lineage(services: DataFrame) -> DataFrame:
     )
     walks = follow_to_root(known.where(filled("parent")))
     replacements = join_lookup(walks, originals.select("root", "reported"), ["root"], "left")
-    status = F.when(F.col("reported"), "complete").when(filled("root"), "dangling").otherwise("loop")
+    status = (
+        F.when(F.col("reported"), "complete").when(filled("root"), "dangling").otherwise("loop")
+    )
     return replacements.unionByName(originals).select(
         F.col("node").alias("service_id"),
         F.col("root").alias("root_id"),

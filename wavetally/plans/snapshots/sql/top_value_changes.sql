@@ -7,7 +7,8 @@ WITH daily AS (
     ) = 1
 ),
 pairs AS (
-    SELECT report_day, daily AS n, lag(daily) OVER (PARTITION BY service_id ORDER BY report_day) AS o
+    SELECT
+        report_day, daily AS n, lag(daily) OVER (PARTITION BY service_id ORDER BY report_day) AS o
     FROM daily
     QUALIFY o IS NOT NULL
 ),
@@ -24,7 +25,9 @@ cells AS (
     )
 ),
 counted AS (
-    SELECT *, count(*) AS services FROM cells WHERE old_value IS DISTINCT FROM new_value GROUP BY ALL
+    SELECT *, count(*) AS services FROM cells
+    WHERE old_value IS DISTINCT FROM new_value
+    GROUP BY ALL
 )
 SELECT
     report_day,

@@ -17,7 +17,8 @@ from wavetally.plans.workbooks import PAYER_HEADER
 from wavetally.plans.workbooks.archive import folder_inventory
 from wavetally.sources import xlsx
 from wavetally.sources.reports import mark_complete, run_name
-from wavetally.sources.workbook_sink import sheet_cell, text_cells, write_cell_rows
+from wavetally.sources.sheet_xml import row_of_cells, row_of_texts, sheet_cell
+from wavetally.sources.workbook_sink import write_rendered_rows
 from wavetally.sources.workbooks import (
     FILE_KEY,
     cell_text,
@@ -96,8 +97,8 @@ class FolderComparison:
         name = run_name(spark, out_dir, "folder_comparison", run_at)
         run = f"{out_dir}/{name}"
         layouts = self._layouts()
-        headers = (F.array(text_cells(F.col(sheet))) for sheet in ("row_headers", "cell_headers"))
-        write_cell_rows(
+        headers = (F.array(row_of_texts(F.col(name))) for name in ("row_headers", "cell_headers"))
+        write_rendered_rows(
             books=layouts.select("folder", F.array(*headers).alias("openings")),
             rows=materialize(self._report_rows(layouts), "report-rows"),
             sheets=[ONE_SIDED_SHEET, CHANGES_SHEET],
@@ -130,7 +131,9 @@ class FolderComparison:
             .groupBy("folder")
             .agg(F.min(sheet).alias("old"), F.max(sheet).alias("new"))
         )
-        in_rows = F.concat(F.lit([PAYER_HEADER]), "old.headers", F.lit([SOURCE_HEADER]), "new.headers")
+        in_rows = F.concat(
+            F.lit([PAYER_HEADER]), "old.headers", F.lit([SOURCE_HEADER]), "new.headers"
+        )
         in_cells = F.concat(
             F.lit([PAYER_HEADER, *_CONTEXT_HEADERS, COLUMN_HEADER]),
             F.array("old.file_name", "new.file_name"),
@@ -160,7 +163,10 @@ class FolderComparison:
         )
         as_in_source = Window.partitionBy("folder", "sheet").orderBy("file_name", "row_no", "index")
         return changes.union(whole_rows).select(
-            "folder", "sheet", F.row_number().over(as_in_source).alias("row_no"), "cells"
+            "folder",
+            "sheet",
+            F.row_number().over(as_in_source).alias("row_no"),
+            row_of_cells(F.col("cells")).alias("xml"),
         )
 
 

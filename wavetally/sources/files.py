@@ -40,6 +40,12 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._storage.listStatus(self._path))
 
+    def create_folder(self) -> None:
+        """Create an empty folder here. One that already has entries is refused."""
+        if self.names():
+            raise FileExistsError(f"{self} is not empty")
+        self._storage.mkdirs(self._path)
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._storage.open(self._path)) as stream:

@@ -17,11 +17,11 @@ from (
     where wave_id in (:waves) and report_date >= to_date(:since, 'dd-MM-yyyy')
     group by wave_id, platce_id
 ) s
-where s.platce_id in (
+join (
     select distinct id_platce
     from payer_journal
     where wave_id in (:waves) and report_date >= to_date(:since, 'dd-MM-yyyy') and stav = :state
-)
+) j on j.id_platce = s.platce_id
 """
 FAILED_IN_MARCH_WAVES = {
     "since": "09-03-2026",

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from wavetally.operators.joins import only_in
 from wavetally.sources.files import SharedPath
+from wavetally.workspace import materialize, scratch_scope
 
 NULL_PART = "none"
 
@@ -117,12 +118,10 @@ class StoredTable:
         if not self.exists:
             self.replace(changes, **progress)
             return
-        changes.persist()
-        try:
+        with scratch_scope():
+            changes = materialize(changes, "changes")
             touched = self.parts_of(changes)
             self.replace(combine(self.read(touched), changes), touched, **progress)
-        finally:
-            changes.unpersist()
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses, for the storage's retention policy to remove."""
@@ -141,7 +140,9 @@ class StoredTable:
         update = uuid4().hex
         placed = rows.withColumn(_PART, self._part)
         if not self._clustered:
-            placed = placed.hint("rebalance", _PART)
+            # Rebalancing needs adaptive execution, which Spark turns off in stateful streams.
+            adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+            placed = placed.hint("rebalance", _PART) if adaptive else placed.repartition(_PART)
         placed.write.partitionBy(_PART).parquet(self._folder(update))
         return self._parts_in(update)
 

@@ -21,7 +21,6 @@ from wavetally.vocabulary import DETAIL_SHEET
 WORKBOOK_ENDINGS = (".xls", ".xlsx")
 FILE_KEY = ("folder", "file_name")
 ROOT_FOLDER = "."
-SECONDS_PER_DAY = 86_400
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _SHEET_ROW = (
@@ -179,7 +178,7 @@ def cell_text(cell: Column) -> Column:
 
 def _cell_time(day_number: Column) -> Column:
     days = day_number.try_cast("double")
-    seconds = F.when(days.between(*_CALENDAR_DAYS), F.floor(days * SECONDS_PER_DAY + 0.5))
+    seconds = F.when(days.between(*_CALENDAR_DAYS), F.floor(days * xlsx.SECONDS_PER_DAY + 0.5))
     return F.lit(xlsx.DAY_ZERO).cast("timestamp_ntz") + seconds * F.expr("INTERVAL 1 SECOND")
 
 
@@ -209,7 +208,8 @@ def read_sheets(
     """
     files, place = files.select(*FILE_KEY, "file_bytes"), [*FILE_KEY, "row_no"]
     if schema is not None:
-        return typed_rows(decode_sheets(files, [sheet], headers_named(*schema.names)), schema, place)
+        decoded = decode_sheets(files, [sheet], headers_named(*schema.names))
+        return typed_rows(decoded, schema, place)
     decoded = decode_sheets(files, [sheet])
     cells = decoded.select(*place, F.explode("cells").alias("cell")).where("cell.kind IS NOT NULL")
     return cells.select(*place, "cell.header", "cell.kind", cell_text(F.col("cell")).alias("value"))

@@ -30,7 +30,7 @@ class StreamingJob(ABC):
         """Bring the stored tables up to date with one batch."""
 
     def start(self, *sources: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start the job. It looks for files `every` so often, or else stops once it has caught up."""
+        """Start the job. It looks for files `every` so often, or else stops when caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*sources)

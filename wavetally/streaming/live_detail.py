@@ -58,7 +58,8 @@ class LiveDetail(StreamingJob):
         tallies = self._tallies.read()
         load_has_begun = not tallies.where("fresh AND kind != 'cancellation'").isEmpty()
         current = tallies.where("fresh") if load_has_begun else tallies
-        services, cancelled = (filter_state(current, k, "kind") for k in ("service", "cancellation"))
+        services = current.where("kind = 'service'")
+        cancelled = current.where("kind = 'cancellation'")
         view = (
             exclude_not_in(services, cancelled, "platce_id", "platce_id")
             .groupBy("wave_id", "platce_id")

@@ -13,6 +13,7 @@ PAYER_STATES = (NEW, VERIFIED, PLANNED, RUNNING, DONE, FAILED, PAUSED, CANCELLED
 
 # Service states in the snapshots' `service_state` column.
 ACTIVE = "ACTIVE"
+PENDING = "PENDING"
 SUSPENDED = "SUSPENDED"
 DEACTIVATED = "DEACTIVATED"
 
