@@ -25,7 +25,6 @@ def spark(tmp_path_factory):
             # The inputs are tiny, so start-up work outweighs what it would save.
             "spark.sql.codegen.wholeStage": "false",
             "spark.driver.extraJavaOptions": QUICK_START_JVM,
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
         },

@@ -1,9 +1,13 @@
 """Bound SQL, and the JDBC source against the embedded Derby engine that ships with Spark."""
 
+from dataclasses import replace
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, bag, table, values
+from tests.support import at, bag, settings, table, values
+from wavetally.operators.filters import filter_since
 from wavetally.sources.bound_sql import bound_query
 from wavetally.sources.jdbc import Database, jdbc_scan
 
@@ -62,6 +66,20 @@ def test_the_database_filters_and_the_password_stays_hidden(spark, database, cap
     assert database.password not in printed
 
 
+@pytest.mark.parametrize("zoneless", ["true", "false"])
+def test_clock_times_are_kept_and_filtered_by_the_database(spark, database, capsys, zoneless):
+    source = replace(database, properties={"preferTimestampNTZ": zoneless})
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}):
+        assert bag(jdbc_scan(spark, source, table="entries")) == bag(ROWS)
+
+    jvm_zone = spark._jvm.java.util.TimeZone.getDefault().getID()
+    with settings(spark, {"spark.sql.session.timeZone": jvm_zone}):
+        recent = filter_since(jdbc_scan(spark, source, table="entries"), date(2026, 3, 8), "seen")
+        recent.explain()
+        assert bag(recent) == bag(ROWS)
+    assert "*GreaterThanOrEqual(SEEN,2026-03-08" in capsys.readouterr().out
+
+
 def test_an_empty_source_can_be_split(spark, database):
     nothing = "select * from entries where id = 0"
     assert jdbc_scan(spark, database, query=nothing, split_by="id").isEmpty()

@@ -10,6 +10,7 @@ import pytest
 from tests.support import bag, service, services_of
 from wavetally.plans.exports import agreement
 from wavetally.plans.quality import queries
+from wavetally.plans.quality.estimates import distinct_payers, payer_sketches, snapshot_overlap
 from wavetally.plans.snapshots.fingerprints import fingerprints
 from wavetally.plans.snapshots.queries import fingerprint_compare
 from wavetally.sources.tables import NEW_EXPORT, OLD_EXPORT, read_tables
@@ -36,6 +37,24 @@ def test_payer_estimates_are_close(spark, large_dir, large_duck):
             assert estimate == pytest.approx(len(set().union(*seen)), rel=0.03, abs=1)
 
 
+def test_large_estimates_do_not_depend_on_order_or_repeats(spark):
+    rows = spark.range(0, 120_000, 1, 1).selectExpr(
+        "id div 3 AS platce_id",
+        "id div 2 + id % 2 * 20000 AS service_id",
+        "7 AS wave_id",
+        "make_timestamp_ntz(2026, 3, 1 + id % 2, 0, 0, 0) AS report_date",
+    )
+    again = rows.union(rows).repartition(3)
+    payers, overlap = (
+        [bag(estimate(table)) for table in (rows, again)]
+        for estimate in (lambda t: distinct_payers(payer_sketches(t)), snapshot_overlap)
+    )
+    assert payers[0] == payers[1]
+    assert overlap[0] == overlap[1]
+    assert min(payers[0])[2:] == pytest.approx([40_000] * 3, rel=0.03)
+    assert min(overlap[0])[2:] == pytest.approx([40_000, 20_000, 20_000], abs=2_000)
+
+
 def test_overlap_estimates_are_close(spark, large_dir, large_duck):
     rows = "SELECT report_date::DATE, service_id FROM service_snapshots"
     services = sets_by_key(large_duck.sql(f"FROM ({rows}) WHERE COLUMNS(*) IS NOT NULL"), 1)

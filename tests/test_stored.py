@@ -27,6 +27,15 @@ def test_parts_are_replaced_emptied_and_read_alone(spark, tmp_path):
     assert len(stored.read(["b/*", "unknown"]).inputFiles()) == 1
 
 
+def test_many_appends_are_gathered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wavetally.sources.stored.MAX_FOLDERS_PER_PART", 3)
+    stored, appended = by_key(spark, tmp_path), [("a", 1), ("a", 1), ("a", 2), ("b", 3)]
+    for row in appended:
+        stored.append(rows(spark, row))
+    assert bag(stored.read()) == bag(appended)
+    assert (len(stored.read().inputFiles()), stored.last_written) == (2, ["b"])
+
+
 def test_an_empty_table_keeps_its_columns(spark, tmp_path):
     stored = by_key(spark, tmp_path)
     with pytest.raises(FileNotFoundError):

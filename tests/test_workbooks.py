@@ -1,4 +1,4 @@
-"""Reading and writing workbooks, and the surveys of an archive."""
+"""Reading and writing workbooks, and taking stock of an archive."""
 
 from collections import Counter, defaultdict
 from datetime import date, datetime
@@ -124,7 +124,7 @@ def test_the_sample_archive_is_typed(spark, archive_dir, sample_sheets):
     assert bag(queries.workbook_archive_ingest(spark, archive_dir).select(columns)) == bag(expected)
 
 
-def test_headers_of_the_sample_archive_are_surveyed(spark, archive_dir, sample_sheets):
+def test_headers_of_the_sample_archive_are_counted(spark, archive_dir, sample_sheets):
     counts = defaultdict(Counter)
     for sheet in sample_sheets.values():
         for header, *cells in zip(*sheet):

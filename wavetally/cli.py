@@ -234,7 +234,7 @@ def _arguments() -> dict[str, dict]:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
-    parser = ArgumentParser(prog="wavetally", description=__doc__)
+    parser = ArgumentParser(prog="wavetally", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(required=True, metavar="job")
     arguments = _arguments()
     for command, names in _COMMANDS.items():

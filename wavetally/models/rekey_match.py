@@ -11,8 +11,10 @@ from wavetally.vocabulary import REFERENCES
 
 _TEXTS = (*REFERENCES, "tariff")
 _EXACT = ("wave_id", "fee", "active_from")
-FEATURES = (*(f"same_{name}" for name in (*_TEXTS, *_EXACT)), "name_likeness")
+FEATURES = (*(f"same_{name}" for name in (*_TEXTS, *_EXACT)), "name_likeness", "near_name")
 
+# Names this alike differ by a typing mistake or two; unrelated names hardly ever are.
+_NEAR_NAME = 0.8
 _REGULARISATION = 0.03
 
 
@@ -25,13 +27,10 @@ def describe_pairs(pairs: DataFrame, old: DataFrame, new: DataFrame) -> DataFram
     joined = pairs
     for side, export in (("old", old), ("new", new)):
         joined = join_lookup(joined, _profiles(export, pairs, side), [f"{side}_platce_id"], "left")
-    agreements = (
-        F.coalesce((F.col(f"old.{name}") == F.col(f"new.{name}")).cast("double"), F.lit(0.0))
-        for name in (*_TEXTS, *_EXACT)
-    )
+    agreements = (F.col(f"old.{name}") == F.col(f"new.{name}") for name in (*_TEXTS, *_EXACT))
     longer = F.greatest(F.length("old.payer_name"), F.length("new.payer_name"))
     likeness = F.round(1 - F.levenshtein("old.payer_name", "new.payer_name") / longer, 1)
-    values = (*agreements, F.coalesce(likeness, F.lit(0.0)))
+    values = (*agreements, likeness, likeness >= _NEAR_NAME)
     return joined.withColumns(dict(zip(FEATURES, values, strict=True))).drop("old", "new")
 
 

@@ -47,7 +47,7 @@ def exclude_not_in(
     Spark's own NOT IN always broadcasts the list. Here the list goes through an ordinary anti
     join, and the two null rules need only one flag per list.
     """
-    listed = other.select(*within, F.col(other_key).alias(key)).distinct()
+    listed = other.select(*within, F.col(other_key).alias(key))
     null_key = F.col(key).isNull()
     flags = listed.groupBy(*within).agg(F.bool_or(null_key).alias("_lists_null"))
     if within:
@@ -56,7 +56,7 @@ def exclude_not_in(
         lists_null = flags.scalar()
         list_is_empty = lists_null.isNull()
         decided = rows.where(list_is_empty | ~(lists_null | null_key))
-    return join_lookup(decided, listed, [key, *within], "anti")
+    return join_lookup(decided, listed.distinct(), [key, *within], "anti")
 
 
 def only_in(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -15,8 +15,8 @@ from wavetally.functions.values import filled, named
 from wavetally.operators.joins import join_lookup
 from wavetally.workspace import materialize
 
-# One task sorts and scans this many rows of a key in about a second.
-HOT_KEY_ROWS = 500_000
+# One task sorts and scans this many rows of a key in well under a second.
+HOT_KEY_ROWS = 200_000
 MAX_HOT_KEYS = 10_000
 
 _SLICE = "_slice"

@@ -34,7 +34,8 @@ def distinct_payers(sketches: DataFrame) -> DataFrame:
 
     def payers_since(first_day: int) -> Column:
         merged = F.hll_union_agg("sketch").over(history.rangeBetween(first_day, Window.currentRow))
-        return F.hll_sketch_estimate(merged)
+        # Until a sketch has been merged with another, its estimate depends on the row order.
+        return F.hll_sketch_estimate(F.hll_union(merged, F.col("sketch")))
 
     return sketches.select(
         "wave_id",

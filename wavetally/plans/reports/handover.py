@@ -71,7 +71,8 @@ def wave_workbook_totals(spark: SparkSession, export: str) -> DataFrame:
         return cell_value(cell_under(F.col("cells"), header), data_type)
 
     measured = headers_named("platce_id", "fee", "note")
-    rows = decode_sheets(files, [DETAIL_SHEET, SUMMARY_SHEET], measured)
+    readable = F.assert_true(~filled("problem"), F.concat_ws(": ", "folder", "problem")).isNull()
+    rows = decode_sheets(files, [DETAIL_SHEET, SUMMARY_SHEET], measured).where(readable)
     totals = rows.groupBy("folder", "sheet").agg(
         F.count_if(is_data_row()).alias("data_rows"),
         F.count_distinct(value("platce_id", T.LongType())).alias("payers"),

@@ -22,6 +22,7 @@ from wavetally.sources.files import SharedPath
 from wavetally.workspace import materialize, scratch_scope
 
 NULL_PART = "none"
+MAX_FOLDERS_PER_PART = 64
 
 _PART = "stored_part"
 
@@ -102,8 +103,10 @@ class StoredTable:
         self._publish(rows.schema, {**kept, **written}, written, progress)
 
     def append(self, rows: DataFrame, **progress) -> None:
-        """Add rows without rewriting any."""
+        """Add rows. Only a part that many appends have scattered is rewritten, to gather it."""
         parts, written = dict(self._current["parts"]), self._write(rows)
+        if scattered := [part for part in parts if len(parts[part]) >= MAX_FOLDERS_PER_PART]:
+            parts |= self._write(self.read(scattered))
         for part, folders in written.items():
             parts[part] = [*parts.get(part, []), *folders]
         self._publish(rows.schema, parts, written, progress)
