@@ -8,7 +8,18 @@ from tests.odd_rows import write_tables_with_odd_rows
 from tests.workbook_support import read_workbook
 from wavetally.session import build_session
 
-QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# The inputs are tiny, so compiling code and checksumming files would take longer than the work.
+QUICK_START = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+    ),
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
 
 
 @pytest.fixture(scope="session")
@@ -22,11 +33,9 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # A zone with daylight saving shows any accidental conversion of the zoneless times.
             "spark.sql.session.timeZone": "America/New_York",
-            # The inputs are tiny, so start-up work outweighs what it would save.
-            "spark.sql.codegen.wholeStage": "false",
-            "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
+            **QUICK_START,
         },
     )
     yield session
@@ -48,7 +57,7 @@ def data_dir(data_root, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def large_dir(data_root) -> str:
-    """Tables that are large enough to judge estimates and models on."""
+    """Tables that are large enough to measure estimates and models on."""
     return str(data_root / "sf0.1")
 
 
@@ -62,13 +71,6 @@ def large_duck(large_dir):
     return _views_of(large_dir)
 
 
-def _views_of(folder: str) -> duckdb.DuckDBPyConnection:
-    connection = duckdb.connect()
-    for table in Path(folder).glob("*.parquet"):
-        connection.read_parquet(str(table)).create_view(table.stem)
-    return connection
-
-
 @pytest.fixture(scope="session")
 def embedded_database(spark, tmp_path_factory) -> str:
     """The URL of an in-memory database inside the session's own process. It is no server."""
@@ -98,3 +100,10 @@ def sample_sheets(sample_workbooks) -> dict[tuple[str, str], list[list]]:
     """The rows of each readable Detail sheet, as the tests' own reader sees them."""
     books = {file: read_workbook(content) for file, content in sample_workbooks.items()}
     return {file: book["Detail"] for file, book in books.items() if "Detail" in book}
+
+
+def _views_of(folder: str) -> duckdb.DuckDBPyConnection:
+    connection = duckdb.connect()
+    for table in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
+    return connection
