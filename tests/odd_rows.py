@@ -101,8 +101,14 @@ def write_tables_with_odd_rows(source: Path, target: Path, seed: int = 0) -> Non
         if row["id_platce"] is None and row["stav"] == "storno":
             row["wave_id"] = 7
     lines = [";".join(map(draw.choice, _LINE_FIELDS)) for _ in range(400)]
+    services = rows(_SERVICE, 400, "report_id")
+    # One payer that counts as done although its services do not work.
+    on_last_day = {"platce_id": 50, "id_platce": 50, "report_date": at("03-15")}
+    entries[0] |= on_last_day | {"stav": "hotovo"}
+    for number, state in enumerate(["PENDING", " suspended", "ACTIVE"]):
+        services[number] |= on_last_day | {"service_id": 50 + number, "service_state": state}
     added = {
-        "service_snapshots": with_copies(rows(_SERVICE, 400, "report_id")),
+        "service_snapshots": with_copies(services),
         "payer_journal": with_copies(entries),
         "detail_old": with_copies(rows(_OLD_EXPORT, 110, "report_id")),
         "detail_new": with_copies(rows(_NEW_EXPORT, 110, "report_id")),

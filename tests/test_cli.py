@@ -76,10 +76,13 @@ def test_journal_files_reach_the_journal_and_the_cancellations(spark, run, tmp_p
         ("history-csv --out {tmp}", "wave=202602160001/*.csv"),
         ("query wave_moves --out {tmp} --format csv", "result/*.csv"),
         ("watch live-detail --as-of 15-03-2026 --store {tmp} " + WAVES, "view/versions/*.json"),
+        (
+            "morning-runs --first 02-03-2026 --until 03-03-2026 --store {tmp} " + WAVES,
+            "*=20260303_080000",
+        ),
         *(
             (f"{job} --first 02-03-2026 --last 03-03-2026 --store {{tmp}}", made)
             for job, made in {
-                f"morning-runs {WAVES}": "*=20260303_080000",
                 "store-snapshots": "*=2026-03-03.stored",
                 "store-detail": "*=2026-03-03.202602160001",
                 "store-changes": "*=2026-03-03",

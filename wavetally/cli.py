@@ -4,7 +4,7 @@ import inspect
 import tomllib
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from wavetally.plans.loads import current_services, journal_files
 from wavetally.plans.loads.history import ServiceHistory
 from wavetally.plans.loads.snapshot_store import SnapshotStore
 from wavetally.plans.reports import backfill, cancellations, handover, services
-from wavetally.plans.reports.morning_runs import MorningRuns
+from wavetally.plans.reports.morning_runs import RUN_HOUR, MorningRuns
 from wavetally.plans.snapshots import changes
 from wavetally.plans.workbooks import archive, folders
 from wavetally.session import build_session
@@ -97,7 +97,7 @@ def history_csv(spark: SparkSession, args: Namespace) -> str:
 def morning_runs(spark: SparkSession, args: Namespace) -> str:
     """Hold the morning reports of some days that the ledger does not list yet."""
     runs = MorningRuns(spark, args.store, args.waves)
-    runs.catch_up(*_both_sources(spark, args), args.first, args.last)
+    runs.catch_up(*_both_sources(spark, args), args.first, args.until)
     return args.store
 
 
@@ -192,7 +192,7 @@ _COMMANDS: dict[Command, str] = {
     wave_catalog: "--data --out",
     wave_workbooks: "--data --as-of --out",
     history_csv: "--data --out",
-    morning_runs: "--data --waves --first --last --store",
+    morning_runs: "--data --waves --first --until --store",
     compare_exports: "old new --keys --ignore --ignore-containing --strict --out --format",
     compare_workbooks: "folder --single --out",
     ingest_workbooks: "folder --out",
@@ -209,6 +209,7 @@ _COMMANDS: dict[Command, str] = {
 
 def _arguments() -> dict[str, dict]:
     a_day = {"type": day, "default": date.today(), "metavar": "DD-MM-YYYY"}
+    last_morning = (datetime.now() - timedelta(hours=RUN_HOUR)).date()
     return {
         "old": {"help": "the earlier export"},
         "new": {"help": "the later export"},
@@ -223,6 +224,7 @@ def _arguments() -> dict[str, dict]:
         "--as-of": {**a_day, "help": "the day of the report; by default today"},
         "--first": {**a_day, "help": "the first day; by default today"},
         "--last": {**a_day, "help": "the last day; by default today"},
+        "--until": {**a_day, "default": last_morning, "help": "by default the last run now due"},
         "--keys": {"nargs": "+", "default": PAYER_KEY, "help": "the columns that pair rows"},
         "--ignore": {"nargs": "*", "default": TABLE_BOOKKEEPING.names, "metavar": "COLUMN"},
         "--ignore-containing": {"nargs": "*", "default": TABLE_BOOKKEEPING.contains},

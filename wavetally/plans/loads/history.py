@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from wavetally.functions.aggregates import REPORT_ORDER
 from wavetally.functions.values import filled
+from wavetally.operators.grouping import earliest_by
 from wavetally.operators.joins import join_lookup
 from wavetally.operators.sequences import HOT_KEY_ROWS, find_hot_keys, with_neighbours
-from wavetally.sources.stored import KeyedTable
-from wavetally.workspace import materialize
+from wavetally.sources.stored import KeyedTable, StoredTable
+from wavetally.workspace import materialize, scratch_scope
 
 VERSIONED = ("wave_id", "platce_id", "service_state", "tariff", "fee")
 
+_SIGHTING = ("service_id", *REPORT_ORDER, *VERSIONED)
+
 
 def service_versions(sightings: DataFrame, hot_services: Sequence[int] = ()) -> DataFrame:
     """One row per run of a service's reports that agree in the versioned columns."""
@@ -31,36 +34,45 @@ def service_versions(sightings: DataFrame, hot_services: Sequence[int] = ()) ->
 
 
 class ServiceHistory:
-    """The stored `versions`, and the narrow log of sightings that they are derived from.
+    """The stored `versions`, and a narrow log, by day, of the sightings that they condense.
 
     The log is needed because a late row can cut a version in two, and only the reports that the
-    version absorbed can tell where its second half begins.
+    version absorbed can tell where its second half begins. A merge reads it only as far back as
+    its oldest news; before that, each version stands in for its reports.
     """
 
     def __init__(self, spark: SparkSession, path: str, hot_key_rows: int = HOT_KEY_ROWS):
         self.versions = KeyedTable(spark, f"{path}/versions", ["service_id"])
-        self._log = KeyedTable(spark, f"{path}/sightings", ["service_id"])
+        self._log = StoredTable(spark, f"{path}/log", F.to_date("report_date"), clustered=True)
         self._hot_key_rows = hot_key_rows
 
     def merge(self, arrivals: DataFrame) -> None:
         """Take in further service rows, of any age, and revise the services that they affect."""
-        sightings = arrivals.where(filled("service_id", "report_date")).select(
-            "service_id", *REPORT_ORDER, *VERSIONED
-        )
+        sightings = arrivals.where(filled("service_id", "report_date")).select(*_SIGHTING)
         self._log.append(sightings)
-        if self.versions.exists:
-            affected = materialize(self._affected_by(sightings), "affected-services")
-            logged = join_lookup(self._log.read_near(affected), affected, ["service_id"], "semi")
-        else:
-            logged = self._log.read()
-        hot_services = find_hot_keys(logged, "service_id", self._hot_key_rows)
-        self.versions.upsert(service_versions(logged, hot_services))
+        with scratch_scope():
+            relevant = self._around(sightings) if self.versions.exists else self._log.read()
+            hot_services = find_hot_keys(relevant, "service_id", self._hot_key_rows)
+            self.versions.upsert(service_versions(relevant, hot_services))
+
+    def _around(self, sightings: DataFrame) -> DataFrame:
+        """All that is needed to rebuild the services for which the logged `sightings` are news."""
+        news = materialize(self._first_news(sightings), "news")
+        (first_day,) = news.agg(F.min(F.to_date("news_from"))).first()
+        days = [day for day in self._log.parts if first_day and day >= str(first_day)]
+        since = F.col("report_date") >= F.col("news_from")
+        starts = self.versions.read().withColumnsRenamed(
+            {"valid_from": "report_date", "version_no": "report_id"}
+        )
+        earlier = join_lookup(starts.select(*_SIGHTING), news, ["service_id"], "semi", also=~since)
+        later = join_lookup(self._log.read(days), news, ["service_id"], "semi", also=since)
+        return earlier.union(later)
 
-    def _affected_by(self, sightings: DataFrame) -> DataFrame:
-        """Services with news. Most rows of a load only confirm the version that is in force."""
+    def _first_news(self, sightings: DataFrame) -> DataFrame:
+        """Per service, when its news begin. Most rows only confirm the version that is in force."""
         keys = ["service_id", *VERSIONED]
         claims = sightings.groupBy(*keys).agg(F.min("report_date").alias("claimed_from"))
         in_force = self.versions.read().where("valid_to IS NULL").select(*keys, "valid_from")
         confirms = F.col("claimed_from") > F.col("valid_from")
         news = join_lookup(claims, in_force, keys, "anti", nulls_match=True, also=confirms)
-        return news.select("service_id").distinct()
+        return earliest_by(news, ["service_id"], "claimed_from", "news_from")

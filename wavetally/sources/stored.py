@@ -184,10 +184,6 @@ class KeyedTable(StoredTable):
         buckets = self.progress.setdefault("buckets", wanted)
         self._part = part_name(F.pmod(F.xxhash64(*keys), F.lit(buckets)))
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just the buckets in which the keys of `rows` can lie."""
-        return self.read(self.parts_of(rows))
-
     def upsert(self, rows: DataFrame, **progress) -> None:
         """Make `rows` the only stored rows of their keys. Null is a key like any other."""
         self.merge(

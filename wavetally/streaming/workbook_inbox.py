@@ -7,7 +7,7 @@ from wavetally.functions.values import filled
 from wavetally.operators.joins import join_lookup
 from wavetally.operators.sequences import find_hot_keys, with_neighbours
 from wavetally.plans.workbooks import PAYER_HEADER
-from wavetally.sources.stored import KeyedTable
+from wavetally.sources.stored import KeyedTable, StoredTable
 from wavetally.sources.workbooks import FILE_KEY, cell_under, decode_sheets, headers_named
 from wavetally.streaming.job import StreamingJob, append_once
 from wavetally.workspace import materialize
@@ -17,13 +17,14 @@ class WorkbookInbox(StreamingJob):
     """Per workbook: its payers, and how many are new or missing against its predecessor.
 
     The predecessor is the next lower name, not the previous arrival, so an export that comes late
-    also revises the row of its successor. Each file is decoded once; its payers are kept.
+    also revises the row of its successor. Each file is decoded once. Its payers are kept under
+    its batch, so a comparison reads only the batches in which its two files came.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(path, KeyedTable(spark, f"{path}/comparisons", FILE_KEY))
         self._files = KeyedTable(spark, f"{path}/files", ["folder"])
-        self._payers = KeyedTable(spark, f"{path}/payers", ["folder"])
+        self._payers = StoredTable(spark, f"{path}/payers", F.col("batch_no"), clustered=True)
 
     def unreadable(self) -> DataFrame:
         """The workbooks that could not be used, each with its `problem`."""
@@ -39,42 +40,42 @@ class WorkbookInbox(StreamingJob):
         )
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        rows = materialize(batch.distinct(), "inbox-rows")
-        files = rows.groupBy(*FILE_KEY, "problem").agg(F.count("payer").alias("payers"))
+        rows = materialize(batch.distinct(), "inbox-rows").withColumn("batch_no", F.lit(batch_no))
+        files = rows.groupBy(*FILE_KEY, "problem", "batch_no").agg(F.count("payer").alias("payers"))
         append_once(self._payers, rows.where(filled("payer")).drop("problem"), batch_no)
-        append_once(self._files, files.withColumn("batch_no", F.lit(batch_no)), batch_no)
+        append_once(self._files, files, batch_no)
 
         revised = materialize(self._links_changed_by(batch_no), "inbox-links")
-        shared = F.when(filled("previous_file"), F.coalesce("shared", F.lit(0)))
+        counts = self._shared_payers(revised.where(filled("before")))
+        shared = F.when(filled("before"), F.coalesce("shared", F.lit(0)))
         self.table.upsert(
-            revised.join(self._shared_payers(revised), list(FILE_KEY), "left").select(
+            revised.join(counts, list(FILE_KEY), "left").select(
                 *FILE_KEY,
                 "payers",
-                "previous_file",
+                F.col("before.file_name").alias("previous_file"),
                 (F.col("payers") - shared).alias("new_payers"),
-                (F.col("previous_payers") - shared).alias("missing_payers"),
+                (F.col("before.payers") - shared).alias("missing_payers"),
             )
         )
 
     def _links_changed_by(self, batch_no: int) -> DataFrame:
-        """The batch's workbooks and their successors, each with its predecessor."""
+        """The batch's workbooks and their successors, each with the workbook `before` it."""
         usable = self._files.read(self._files.last_written).where(~filled("problem"))
         summary = F.struct("file_name", "payers", "batch_no")
         hot_folders = find_hot_keys(usable, "folder")
         linked = with_neighbours(usable, "folder", ["file_name"], summary, hot_folders)
-        return linked.where(F.greatest("batch_no", "before.batch_no") == batch_no).select(
-            *FILE_KEY,
-            "payers",
-            F.col("before.file_name").alias("previous_file"),
-            F.col("before.payers").alias("previous_payers"),
-        )
+        changed = linked.where(F.greatest("batch_no", "before.batch_no") == batch_no)
+        return changed.select(*FILE_KEY, "payers", summary.alias("itself"), "before")
 
     def _shared_payers(self, links: DataFrame) -> DataFrame:
-        payers = self._payers.read_near(links)
-        previous_payers = payers.withColumnRenamed("file_name", "previous_file")
+        sides = links.select(
+            "folder", F.col("file_name").alias("later_file"), F.inline(F.array("itself", "before"))
+        )
+        payers = self._payers.read(self._payers.parts_of(sides)).drop("batch_no")
         return (
-            join_lookup(payers, links, FILE_KEY)
-            .join(previous_payers, ["payer", "folder", "previous_file"], "semi")
-            .groupBy(*FILE_KEY)
-            .agg(F.count("*").alias("shared"))
+            join_lookup(payers, sides, FILE_KEY)
+            .groupBy("payer", "folder", "later_file")
+            .count()
+            .groupBy("folder", F.col("later_file").alias("file_name"))
+            .agg(F.count_if(F.col("count") == 2).alias("shared"))
         )
