@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, table, values
-from wavetally.operators.diff import ambiguous_keys, diff_cells, diff_rows
+from wavetally.operators.diff import diff_cells, diff_rows, diff_tables
 
 KEY = ["platce_id"]
 SHARED = "PLATCE_ID bigint, CU_REF_NO string, Report_ID int, `Závažnost` int, pocet_dalsich int"
@@ -63,13 +63,13 @@ def test_a_number_never_equals_its_text(old):
 
 def test_a_repeated_shared_key_is_set_aside(old, new):
     new = with_copy(new, 2)
-    assert values(ambiguous_keys(old, new, KEY), "platce_id") == [2]
+    assert values(diff_tables(old, new, KEY).ambiguous, "platce_id") == [2]
     assert bag(diff_cells(old, new, KEY)) == bag(CHANGES[2:])
 
 
 def test_a_repeated_one_sided_key_is_listed_twice(old, new):
     old = with_copy(old, 4)
-    assert ambiguous_keys(old, new, KEY).isEmpty()
+    assert diff_tables(old, new, KEY).ambiguous.isEmpty()
     assert values(diff_rows(old, new, KEY), "platce_id") == [4, 4, 5]
 
 
@@ -86,6 +86,21 @@ def test_a_table_does_not_differ_from_itself(new):
     assert diff_cells(new.select(*KEY), new.select(*KEY), KEY).isEmpty()
 
 
+@pytest.mark.parametrize("keys", [KEY, ["cu_ref_no", "net.state"]], ids=["one key", "two keys"])
+def test_a_whole_comparison_equals_its_parts(old, new, keys):
+    old, new = with_copy(with_copy(old, 4), 2, new_key=False), with_copy(new, 1)
+    diff = diff_tables(old, new, keys)
+    assert diff.one_sided.columns == diff_rows(old, new, keys).columns
+    assert bag(diff.one_sided) == bag(diff_rows(old, new, keys))
+    assert bag(diff.changes) == bag(diff_cells(old, new, keys))
+
+
+def test_tables_of_nothing_but_keys_are_compared(old, new):
+    diff = diff_tables(old.select(*KEY), new.select(*KEY), KEY)
+    assert bag(diff.one_sided) == bag([(4, "old"), (5, "new")])
+    assert diff.changes.isEmpty()
+
+
 def test_swapping_the_sides_swaps_the_values(old, new):
     old, new = old.drop("old_only"), new.drop("new_only")
     backward = diff_cells(new, old, KEY).select(*KEY, "sloupec", "new_value", "old_value")
@@ -94,8 +109,10 @@ def test_swapping_the_sides_swaps_the_values(old, new):
 
 def test_a_wide_table_is_compared(spark):
     wide = spark.range(3).select("id", *(F.col("id").alias(f"c{number}") for number in range(120)))
-    changes = diff_cells(wide, wide.withColumn("c77", F.lit(1)), ["id"], context=[])
-    assert bag(changes) == bag([(0, "c77", "0", "1"), (2, "c77", "2", "1")])
+    sides = wide, wide.withColumn("c77", F.lit(1))
+    expected = bag([(0, "c77", "0", "1"), (2, "c77", "2", "1")])
+    assert bag(diff_cells(*sides, ["id"], context=[])) == expected
+    assert bag(diff_tables(*sides, ["id"], context=[]).changes) == expected
 
 
 def test_an_absent_or_retyped_key_is_refused(old, new):

@@ -65,10 +65,10 @@ def test_a_days_last_row_is_chosen_before_the_shuffle_too(spark, data_dir):
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .* Partial", plan)
 
 
-def test_a_cell_comparison_shuffles_each_side_once_and_stays_in_the_jvm(spark, data_dir):
+def test_a_cell_comparison_shuffles_once_and_stays_in_the_jvm(spark, data_dir):
     with settings(spark, NO_BROADCAST):
         plan = plan_of(diff_cells(spark, data_dir))
-    assert shuffles_in(plan) == 2
+    assert shuffles_in(plan) == 1
     assert "Python" not in plan
 
 

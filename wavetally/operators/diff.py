@@ -1,7 +1,7 @@
 """Keyed comparison of two tables whose columns and types may have drifted apart.
 
-Each side is reduced to one row per key before the join. A key that repeats is therefore counted
-rather than multiplied, however many rows it has.
+The tables meet in one aggregation by key instead of a join. A key that repeats is therefore counted
+rather than multiplied, and is reduced before the shuffle however many rows it has.
 """
 
 from collections.abc import Iterable, Sequence
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wavetally.functions.values import as_text, comparable, filled, named, values_differ
+from wavetally.functions.values import any_of, as_text, comparable, filled, named, values_differ
 from wavetally.operators.columns import (
     TABLE_BOOKKEEPING,
     IgnoreRules,
@@ -23,8 +23,9 @@ from wavetally.operators.columns import (
     unfold,
     union_by_name,
 )
-from wavetally.operators.joins import only_in
+from wavetally.operators.joins import join_lookup, only_in
 from wavetally.vocabulary import REFERENCES
+from wavetally.workspace import materialize
 
 _CELL = "struct<sloupec: string, old_value: string, new_value: string>"
 
@@ -54,6 +55,15 @@ class CellPair:
         )
 
 
+@dataclass(frozen=True)
+class TableDiff:
+    """A whole comparison: one-sided rows, changed cells and the shared keys that repeat."""
+
+    one_sided: DataFrame
+    changes: DataFrame
+    ambiguous: DataFrame
+
+
 def compared_part(
     rows: DataFrame, keys: Sequence[str], ignore: IgnoreRules = TABLE_BOOKKEEPING
 ) -> DataFrame:
@@ -69,13 +79,7 @@ def align_on_key(
 
     `ambiguous` marks a key that repeats on either side, whose rows cannot be paired.
     """
-    _check_keys(old, new, keys)
-    old_rows = _row_per_key(compared_part(old, keys, ignore), keys, "old")
-    new_rows = _row_per_key(compared_part(new, keys, ignore), keys, "new")
-    ambiguous = (F.col("old_rows") > 1) | (F.col("new_rows") > 1)
-    return old_rows.join(new_rows, list(keys)).select(
-        *map(named, keys), "old_row", "new_row", ambiguous.alias("ambiguous")
-    )
+    return _aligned(_by_key(*_compared_parts(old, new, keys, ignore), keys), keys)
 
 
 def unique_pairs(
@@ -119,8 +123,7 @@ def diff_rows(
     ignore: IgnoreRules = TABLE_BOOKKEEPING,
 ) -> DataFrame:
     """Whole rows whose key only one table has, with that table's label in `Zdroj`."""
-    _check_keys(old, new, keys)
-    old, new = compared_part(old, keys, ignore), compared_part(new, keys, ignore)
+    old, new = _compared_parts(old, new, keys, ignore)
     return union_by_name(
         tag_source(only_in(old, new, keys), labels[0]),
         tag_source(only_in(new, old, keys), labels[1]),
@@ -136,17 +139,50 @@ def diff_cells(
 ) -> DataFrame:
     """One row per changed cell, with the key and the old row's `context` columns.
 
-    Keys that repeat are left out; `ambiguous_keys` lists them.
+    Keys that repeat are left out; `diff_tables` lists them.
     """
-    pairs = unique_pairs(old, new, keys, ignore)
-    key_names = {key.lower() for key in keys}
-    shown = cell_pairs(pairs, [name for name in context if name.lower() not in key_names])
-    return changed_cells(pairs, [*map(named, keys), *(pair.old.alias(pair.name) for pair in shown)])
+    return _changes_in_context(unique_pairs(old, new, keys, ignore), keys, context)
 
 
-def ambiguous_keys(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The non-null keys that both tables have and at least one of them repeats."""
-    return align_on_key(old, new, keys).where("ambiguous").select(*map(named, keys))
+def diff_tables(
+    old: DataFrame,
+    new: DataFrame,
+    keys: Sequence[str],
+    labels: tuple[str, str] = ("old", "new"),
+    context: Sequence[str] = REFERENCES,
+    ignore: IgnoreRules = TABLE_BOOKKEEPING,
+) -> TableDiff:
+    """The results of `diff_rows` and `diff_cells`, and the ambiguous keys, for a single shuffle.
+
+    Only the keys with a finding are kept. The tables are read again just for the rare one-sided
+    keys that have several rows.
+    """
+    old, new = _compared_parts(old, new, keys, ignore)
+    by_key = _by_key(old, new, keys)
+    one_sided = F.least("old_rows", "new_rows") == 0
+    changed = any_of(pair.differs for pair in cell_pairs(by_key))
+    findings = materialize(by_key.where(one_sided | _repeats() | changed), "findings")
+    repeated = materialize(findings.where(one_sided & _repeats()), "repeated-keys")
+
+    def whole_rows(rows: DataFrame, side: str, label: str) -> DataFrame:
+        single = findings.where(one_sided & (F.col(f"{side}_rows") == 1))
+        unpacked = single.select(*map(named, keys), f"{side}_row.*")
+        several = join_lookup(rows, repeated, keys, "semi", nulls_match=True)
+        return tag_source(several.union(unpacked.select(*map(named, rows.columns))), label)
+
+    aligned = _aligned(findings, keys)
+    return TableDiff(
+        one_sided=union_by_name(*map(whole_rows, (old, new), ("old", "new"), labels)),
+        changes=_changes_in_context(aligned.where("NOT ambiguous"), keys, context),
+        ambiguous=aligned.where("ambiguous").select(*map(named, keys)),
+    )
+
+
+def _compared_parts(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], ignore: IgnoreRules
+) -> tuple[DataFrame, DataFrame]:
+    _check_keys(old, new, keys)
+    return compared_part(old, keys, ignore), compared_part(new, keys, ignore)
 
 
 def _check_keys(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> None:
@@ -164,15 +200,38 @@ def _check_keys(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> None:
             )
 
 
-def _row_per_key(rows: DataFrame, keys: Sequence[str], side: str) -> DataFrame:
-    values = F.struct(*map(named, other_columns(rows, keys)))
-    return (
-        rows.where(filled(*keys))
-        .groupBy(*map(named, keys))
-        .agg(F.count("*").alias(f"{side}_rows"), F.first(values).alias(f"{side}_row"))
+def _by_key(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key of either table, each side's number of rows and any one of them."""
+
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        # A struct needs a field, even if the table has nothing but its keys.
+        values = list(map(named, other_columns(rows, keys))) or [F.lit(None).cast("string")]
+        return rows.select(*map(named, keys), F.struct(*values).alias(name))
+
+    both = packed(old, "old_row").unionByName(packed(new, "new_row"), allowMissingColumns=True)
+    return both.groupBy(*map(named, keys)).agg(
+        F.count("old_row").alias("old_rows"),
+        F.count("new_row").alias("new_rows"),
+        F.first("old_row", ignorenulls=True).alias("old_row"),
+        F.first("new_row", ignorenulls=True).alias("new_row"),
     )
 
 
+def _repeats() -> Column:
+    return F.greatest("old_rows", "new_rows") > 1
+
+
+def _aligned(by_key: DataFrame, keys: Sequence[str]) -> DataFrame:
+    shared = by_key.where(filled(*keys) & (F.least("old_rows", "new_rows") > 0))
+    return shared.select(*map(named, keys), "old_row", "new_row", _repeats().alias("ambiguous"))
+
+
+def _changes_in_context(pairs: DataFrame, keys: Sequence[str], context: Sequence[str]) -> DataFrame:
+    key_names = {key.lower() for key in keys}
+    shown = cell_pairs(pairs, [name for name in context if name.lower() not in key_names])
+    return changed_cells(pairs, [*map(named, keys), *(pair.old.alias(pair.name) for pair in shown)])
+
+
 def _field_or_null(aligned: DataFrame, side: str, name: str) -> tuple[Column, T.DataType]:
     field = find_field(aligned.schema[side].dataType, name)
     if field is None:

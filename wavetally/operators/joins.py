@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wavetally.functions.values import all_of, filled, named
 from wavetally.operators.grouping import distinct_keys
+from wavetally.workspace import materialize
 
 
 def join_lookup(
@@ -51,6 +52,8 @@ def exclude_not_in(
     null_key = F.col(key).isNull()
     flags = listed.groupBy(*within).agg(F.bool_or(null_key).alias("_lists_null"))
     if within:
+        # Measured first, or the rows would be shuffled for a table that turns out to be tiny.
+        flags = materialize(flags, "list-flags")
         decided = join_lookup(rows, flags, within, "anti", also=F.col("_lists_null") | null_key)
     else:
         lists_null = flags.scalar()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wavetally.functions.values import named
 from wavetally.operators.columns import TABLE_BOOKKEEPING, IgnoreRules, select_or_null
-from wavetally.operators.diff import ambiguous_keys, diff_cells, diff_rows
+from wavetally.operators.diff import diff_tables
 from wavetally.plans.exports import PAYER_KEY
 from wavetally.sources.files import SharedPath
 from wavetally.sources.reports import read_report, write_report
@@ -80,17 +80,17 @@ def compare_exports(
     run fails on them before it saves anything.
     """
     old, new = read_export(spark, old_path), read_export(spark, new_path)
-    ambiguous = ambiguous_keys(old, new, keys)
-    if strict and (examples := ambiguous.take(_EXAMPLES_IN_ERROR)):
-        raise AmbiguousKeysError(f"shared keys repeat, such as {[tuple(key) for key in examples]}")
     labels = _labels(old_path, new_path)
-    changes = diff_cells(old, new, keys, ignore=ignore).withColumnsRenamed(
+    diff = diff_tables(old, new, keys, labels, ignore=ignore)
+    if strict and (examples := diff.ambiguous.take(_EXAMPLES_IN_ERROR)):
+        raise AmbiguousKeysError(f"shared keys repeat, such as {[tuple(key) for key in examples]}")
+    changes = diff.changes.withColumnsRenamed(
         {"sloupec": COLUMN_HEADER, "old_value": labels[0], "new_value": labels[1]}
     )
     sheets = {
-        ONE_SIDED_SHEET: diff_rows(old, new, keys, labels, ignore),
+        ONE_SIDED_SHEET: diff.one_sided,
         CHANGES_SHEET: changes,
-        AMBIGUOUS_SHEET: ambiguous,
+        AMBIGUOUS_SHEET: diff.ambiguous,
     }
     return Comparison(write_report(sheets, out_dir, "comparison", run_at, file_format), labels)
 

@@ -21,7 +21,7 @@ class LoadMonitor(StreamingJob):
     def __init__(self, spark: SparkSession, path: str, late_after_hours: int = LATE_AFTER_HOURS):
         arrival_day = F.to_date("hour_start")
         super().__init__(path, StoredTable(spark, f"{path}/hours", arrival_day))
-        self._arrivals = StoredTable(spark, f"{path}/arrivals", arrival_day)
+        self._arrivals = StoredTable(spark, f"{path}/arrivals", arrival_day, clustered=True)
         self._late_after_seconds = late_after_hours * 3600
 
     def prepare(self, services: DataFrame) -> DataFrame:
@@ -35,12 +35,11 @@ class LoadMonitor(StreamingJob):
         )
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        deliveries = batch.groupBy(*batch.columns).agg(F.count("*").alias("deliveries"))
-        append_once(self._arrivals, deliveries, batch_no)
+        append_once(self._arrivals, batch, batch_no)
         rows = (
             self._arrivals.read(self._arrivals.last_written)
             .groupBy(*batch.columns)
-            .agg(F.sum("deliveries").alias("deliveries"))
+            .agg(F.count("*").alias("deliveries"))
         )
         self.table.replace(
             rows.groupBy("wave_id", "hour_start").agg(

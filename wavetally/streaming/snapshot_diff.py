@@ -5,12 +5,12 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavetally.functions.aggregates import REPORT_ORDER
+from wavetally.functions.values import filled
 from wavetally.plans.daily import daily_services
 from wavetally.plans.snapshots.changes import change_log, change_log_store, content_columns
 from wavetally.sources.stored import StoredTable
 from wavetally.sources.tables import literal_table
-from wavetally.streaming.job import StreamingJob
+from wavetally.streaming.job import StreamingJob, append_once
 
 
 class SnapshotDiff(StreamingJob):
@@ -22,23 +22,20 @@ class SnapshotDiff(StreamingJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(path, change_log_store(spark, f"{path}/differences"))
-        self.snapshots = StoredTable(spark, f"{path}/snapshots", F.col("report_day"))
+        day = F.to_date("report_date")
+        self.snapshots = StoredTable(spark, f"{path}/snapshots", day, clustered=True)
 
     def prepare(self, services: DataFrame) -> DataFrame:
-        return services
+        return services.where(filled("service_id", "report_date"))
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        columns = [*REPORT_ORDER, *content_columns(batch)]
-        self.snapshots.merge(
-            daily_services(batch, columns),
-            lambda stored, new: daily_services(stored.unionByName(new), columns),
-        )
+        append_once(self.snapshots, batch, batch_no)
         touched = set(self.snapshots.last_written)
         compared = [pair for pair in pairwise(self.snapshots.parts) if touched.intersection(pair)]
         needed = sorted({day for pair in compared for day in pair})
         revised = [day for _, day in compared]
 
-        daily = self.snapshots.read(needed).drop(*REPORT_ORDER)
+        daily = daily_services(self.snapshots.read(needed), content_columns(batch))
         days = literal_table(daily.sparkSession, zip(needed), "report_day date")
         is_revised = F.col("report_day").cast("string").isin(revised)
         self.table.replace(change_log(daily, days).where(is_revised), revised)
