@@ -1,8 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import bag, table, values
 from wavetally.operators.filters import parse_waves
-from wavetally.operators.joins import common_keys, exclude_not_in, join_lookup, only_in
+from wavetally.operators.joins import common_keys, exclude_not_in, join_lookup, join_salted, only_in
 
 
 def keys(spark, *ids):
@@ -39,6 +40,15 @@ def test_null_is_no_common_key_and_finds_no_lookup_row(spark):
     assert values(join_lookup(rows, other, ["id"]), "id") == [1, 1]
 
 
+def test_a_salted_join_spreads_a_frequent_key_and_loses_no_pair(spark):
+    left = table(spark, "a bigint, id bigint", enumerate([1] * 200 + [2, 3, None]))
+    right = table(spark, "b bigint, id bigint", enumerate([1] * 20 + [2, 4, None]))
+    joined = join_salted(left, right, ["id"], rows_per_salt=5)
+
+    assert bag(joined) == bag(left.join(right, "id"))
+    assert max(bag(joined.select(F.spark_partition_id())).values()) < 4_000 / 2
+
+
 def test_wave_lists_forgive_padding_blanks_and_repeats():
     assert parse_waves(" 2, ,1,\t2,") == parse_waves([1, "2"]) == [1, 2]
 

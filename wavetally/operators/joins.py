@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from wavetally.functions.values import all_of, filled, named
 from wavetally.operators.grouping import distinct_keys
+from wavetally.session import task_count
 from wavetally.workspace import materialize
 
+ROWS_PER_SALT = 1_000
+
 
 def join_lookup(
     rows: DataFrame,
@@ -37,6 +40,28 @@ def join_lookup(
     return rows.join(lookup.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def join_salted(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT
+) -> DataFrame:
+    """An inner join for keys that can be frequent on both sides. `left` has no repeated rows.
+
+    Adaptive execution goes by the size of a join's input, which says nothing about such a key's
+    output. So each key's left rows are salted into lots of about `rows_per_salt`, and its right
+    rows go to every lot. An ordinary key has one lot and nothing is copied.
+    """
+    lots = left.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_lots"))
+    one_lot = F.pmod(F.xxhash64(*map(named, left.columns)), F.col("_lots"))
+    every_lot = F.explode(F.sequence(F.lit(0), F.col("_lots") - 1))
+    left, right = (
+        join_lookup(side, lots, keys)
+        .withColumn("_salt", salt)
+        .drop("_lots")
+        .repartition(task_count(side.sparkSession), *keys, "_salt")
+        for side, salt in ((left, one_lot), (right, every_lot))
+    )
+    return left.join(right, [*keys, "_salt"]).drop("_salt")
+
+
 def exclude_not_in(
     rows: DataFrame, other: DataFrame, key: str, other_key: str, within: Sequence[str] = ()
 ) -> DataFrame:

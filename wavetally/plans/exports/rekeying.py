@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wavetally.functions.text import clean_text
 from wavetally.functions.values import filled
-from wavetally.operators.joins import join_lookup
+from wavetally.operators.joins import join_lookup, join_salted
 from wavetally.operators.similarity import within_one_edit
 from wavetally.workspace import materialize
 
@@ -14,7 +14,7 @@ def rekeyed_payer_candidates(old: DataFrame, new: DataFrame) -> DataFrame:
     """Every pair of a missing and a new payer with the same account or almost the same name.
 
     Payers with several rows are left out, since they have no one name or account. Both kinds of
-    match are equi-joins, and the only pairs of payers ever formed are those of the result.
+    match go through one equi-join, which forms no pair of payers but those of the result.
     """
     lone = materialize(_lone_payers(old, new), "lone-payers")
     missing, arrived = (
@@ -24,10 +24,15 @@ def rekeyed_payer_candidates(old: DataFrame, new: DataFrame) -> DataFrame:
         for side in ("old", "new")
     )
     same_account = F.coalesce(F.col("old_account") == F.col("new_account"), F.lit(False))
-    by_account = missing.join(arrived, F.col("old_account") == F.col("new_account"))
     close_names = within_one_edit(missing, arrived, "old_name", "new_name")
-    by_name = join_lookup(missing, close_names, ["old_name"]).join(arrived, "new_name")
-    return by_account.unionByName(by_name.where(~same_account)).select(
+    seeking_names = join_lookup(missing, close_names, ["old_name"])
+    sought = _keyed(missing, "account", "old_account").union(
+        _keyed(seeking_names, "name", "new_name").drop("new_name")
+    )
+    offered = _keyed(arrived, "account", "new_account").union(_keyed(arrived, "name", "new_name"))
+    pairs = join_salted(materialize(sought, "sought"), offered, ["match_on", "match_value"])
+    # A pair that matches both ways is kept only as an account match.
+    return pairs.where((F.col("match_on") == "account") | ~same_account).select(
         "old_platce_id",
         "new_platce_id",
         same_account.alias("same_account"),
@@ -35,6 +40,10 @@ def rekeyed_payer_candidates(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _keyed(payers: DataFrame, match_on: str, column: str) -> DataFrame:
+    return payers.withColumns({"match_on": F.lit(match_on), "match_value": F.col(column)})
+
+
 def _lone_payers(old: DataFrame, new: DataFrame) -> DataFrame:
     """The payers with a single row in both exports together, and which `side` has it."""
     old_rows, new_rows = (

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wavetally.functions.text import name_matches, null_if_empty
+from wavetally.session import task_count
 from wavetally.sources import xlsx
 from wavetally.sources.files import SharedPath, path_below
 from wavetally.vocabulary import DETAIL_SHEET
@@ -90,12 +91,6 @@ def list_workbooks(files: DataFrame, expect: int | None = None) -> DataFrame:
     return workbooks
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to give work that costs far more than its size in bytes suggests."""
-    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_tasks, spark.sparkContext.defaultParallelism)
-
-
 def decode_sheets(
     files: DataFrame, sheets: Sequence[str] = (DETAIL_SHEET,), headers: str = ".*"
 ) -> DataFrame:
