@@ -49,7 +49,7 @@ def test_a_report_can_read_a_database(spark, run, embedded_database, tmp_path):
 
 def test_a_single_comparison_needs_exactly_two_workbooks(run, tmp_path):
     (tmp_path / "in").mkdir()
-    command = "compare-workbooks {tmp}/in --single --out {tmp}/out"
+    command = "compare-folders {tmp}/in --single --out {tmp}/out"
     (tmp_path / "in" / "a.xlsx").write_bytes(workbook(["PLATCE_ID"], [1]))
     with pytest.raises(ValueError, match="expected 2 workbooks"):
         run(command)
@@ -60,6 +60,27 @@ def test_a_single_comparison_needs_exactly_two_workbooks(run, tmp_path):
     assert one_sided[1:] == [[1, "a.xlsx"], [2, "b.xlsx"]]
 
 
+def test_two_named_workbooks_are_compared_in_the_given_order(run, tmp_path):
+    (tmp_path / "z.xlsx").write_bytes(workbook(["PLATCE_ID", "FEE"], [1, 10]))
+    (tmp_path / "a.xlsx").write_bytes(workbook(["PLATCE_ID", "FEE"], [1, 20]))
+    (tmp_path / "no_key.xlsx").write_bytes(workbook(["FEE"], [20]))
+
+    [report] = run("compare-workbooks {tmp}/z.xlsx {tmp}/a.xlsx --out {tmp}/out").rglob("*.xlsx")
+    changes = read_workbook(report.read_bytes())["Rozdíly"]
+    assert [row[3:] for row in changes] == [["Sloupec", "z.xlsx", "a.xlsx"], ["FEE", 10, 20]]
+    with pytest.raises(ValueError, match="unreadable"):
+        run("compare-workbooks {tmp}/z.xlsx {tmp}/no_key.xlsx --out {tmp}/out")
+
+
+def test_a_folder_of_workbooks_is_ingested_and_watched(spark, run, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.xlsx").write_bytes(workbook(["PLATCE_ID"], [1], [2]))
+    saved = run("ingest-workbooks {tmp}/in --out {tmp}/out")
+    store = run("watch-inbox {tmp}/in --store {tmp}/store")
+    assert read_report(spark, str(saved), "Detail").count() == 2
+    assert StoredTable(spark, str(store / "comparisons")).read().first().payers == 2
+
+
 def test_journal_files_reach_the_journal_and_the_cancellations(spark, run, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.csv").write_text("header\n1;;;7;16-03-2026;storno\n")

@@ -110,6 +110,11 @@ def compare_exports(spark: SparkSession, args: Namespace) -> str:
 
 
 def compare_workbooks(spark: SparkSession, args: Namespace) -> str:
+    """Compare the Detail sheets of two workbooks."""
+    return folders.compare_workbook_pair(spark, args.old, args.new, args.out)
+
+
+def compare_folders(spark: SparkSession, args: Namespace) -> str:
     """Compare the two workbooks of a folder, and those of every folder below it."""
     if args.single:
         list_workbooks(read_file_tree(spark, args.folder), expect=2)
@@ -194,7 +199,8 @@ _COMMANDS: dict[Command, str] = {
     history_csv: "--data --out",
     morning_runs: "--data --waves --first --until --store",
     compare_exports: "old new --keys --ignore --ignore-containing --strict --out --format",
-    compare_workbooks: "folder --single --out",
+    compare_workbooks: "old new --out",
+    compare_folders: "folder --single --out",
     ingest_workbooks: "folder --out",
     ingest_journal: "folder --data --store",
     store_snapshots: "--data --first --last --store",

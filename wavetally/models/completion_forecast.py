@@ -37,6 +37,7 @@ def completion_forecast(journal: DataFrame, split_day: date, days: int = 7) -> D
         for state, chance in zip(_STATES, np.linalg.matrix_power(rates, ahead)[:, -1], strict=True)
     ]
     schema = "state string, forecast_day date, chance decimal(10,9)"
+    # One row per state and forecast day, whatever the size of the journal.
     chance_by_state = F.broadcast(literal_table(journal.sparkSession, chances, schema))
     return (
         counts.where(filled("wave_id"))

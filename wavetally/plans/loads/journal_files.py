@@ -69,11 +69,11 @@ class JournalStore:
         self.quarantine.upsert(
             faulty.select(*LINE_KEY, "line_text", F.col("fault").alias("reason"))
         )
-        judged = materialize(self._judge(parsed.where(~filled("fault"))), "judged-lines")
+        judged = materialize(self._classify(parsed.where(~filled("fault"))), "judged-lines")
         self._add(judged.where("status = 'added'"), loaded_at or datetime.now())
         return judged.union(faulty.select(*LINE_KEY, "fault", *ENTRY))
 
-    def _judge(self, valid: DataFrame) -> DataFrame:
+    def _classify(self, valid: DataFrame) -> DataFrame:
         place = F.struct(*LINE_KEY)
         same_days = self.journal.read(self.journal.parts_of(valid))
         sightings = valid.select(*ENTRY, place.alias("place")).unionByName(

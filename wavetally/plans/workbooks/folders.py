@@ -4,6 +4,7 @@ Layouts differ from folder to folder and a column may mix kinds of cell, so rows
 lists of cells rather than as typed columns.
 """
 
+import posixpath
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -50,18 +51,40 @@ def compare_folder_tree(
     return FolderComparison(read_file_tree(spark, root)).save(out_dir, run_at)
 
 
+def compare_workbook_pair(
+    spark: SparkSession, old_path: str, new_path: str, out_dir: str, run_at: datetime | None = None
+) -> str:
+    """Compare two workbooks that may lie anywhere, and save the report. A fault fails the run."""
+    old_name, new_name = map(posixpath.basename, (old_path, new_path))
+    if old_name == new_name:
+        old_name, new_name = f"old_{old_name}", f"new_{new_name}"
+    old, new = (
+        read_file_tree(spark, path).withColumn("file_name", F.lit(name))
+        for path, name in ((old_path, old_name), (new_path, new_name))
+    )
+    comparison = FolderComparison(old.union(new), old_file=old_name)
+    if fault := comparison.faults().first():
+        raise ValueError(f"{old_name} and {new_name} cannot be compared: {fault['kind']}")
+    return comparison.save(out_dir, run_at)
+
+
 class FolderComparison:
     """The Detail sheets of each folder's two workbooks, compared by payer.
 
     A folder is faulty if it has another number of workbooks ('file_count'), if one of them lacks a
     Detail sheet with whole-number payers ('unreadable'), or if a shared payer repeats
     ('ambiguous'). It is then named as such and holds up no other folder.
+
+    The workbook with the lower name is the old one, unless `old_file` names it.
     """
 
-    def __init__(self, files: DataFrame, ignore: IgnoreRules = SHEET_BOOKKEEPING):
+    def __init__(
+        self, files: DataFrame, ignore: IgnoreRules = SHEET_BOOKKEEPING, old_file: str | None = None
+    ):
         self._folders = materialize(folder_inventory(files).select("folder", "old_file"), "folders")
+        is_old = F.col("file_name") == (old_file or F.col("old_file"))
         paired = join_lookup(files, self._folders.where(filled("old_file")), ["folder"]).select(
-            *FILE_KEY, (F.col("file_name") == F.col("old_file")).alias("is_old"), "file_bytes"
+            *FILE_KEY, is_old.alias("is_old"), "file_bytes"
         )
         decoded = decode_sheets(paired, headers=ignore.kept_pattern)
         self._rows = materialize(_rows_to_report(_keyed_rows(decoded)), "sheet-rows")
@@ -129,7 +152,7 @@ class FolderComparison:
         pairs = (
             self._sound.where("NOT is_data")
             .groupBy("folder")
-            .agg(F.min(sheet).alias("old"), F.max(sheet).alias("new"))
+            .agg(F.max_by(sheet, "is_old").alias("old"), F.min_by(sheet, "is_old").alias("new"))
         )
         in_rows = F.concat(
             F.lit([PAYER_HEADER]), "old.headers", F.lit([SOURCE_HEADER]), "new.headers"

@@ -32,6 +32,9 @@ STREAM_SCHEMAS = {SERVICES: SERVICE_SCHEMA, JOURNAL: JOURNAL_SCHEMA, WORKBOOK_FI
 # A backlog is worked off in batches of this size, so that a failure never repeats all of it.
 STREAM_BATCH_BYTES = 256 << 30
 
+# A file may be copied in with its old modification time, so a stream treats no age as too great.
+ANY_FILE_AGE = "36500d"
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a table lies in a data folder."""
@@ -55,7 +58,7 @@ def stream_table(
     reader = spark.readStream.schema(STREAM_SCHEMAS[table])
     # A stream takes a table that is a single file only if its path is a pattern.
     pattern = table_path(data_dir, "{" + table + "}")
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE).parquet(pattern)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

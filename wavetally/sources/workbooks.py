@@ -17,6 +17,7 @@ from wavetally.functions.text import name_matches, null_if_empty
 from wavetally.session import task_count
 from wavetally.sources import xlsx
 from wavetally.sources.files import SharedPath, path_below
+from wavetally.sources.tables import ANY_FILE_AGE
 from wavetally.vocabulary import DETAIL_SHEET
 
 WORKBOOK_ENDINGS = (".xls", ".xlsx")
@@ -51,9 +52,8 @@ def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
 def stream_file_tree(spark: SparkSession, root: str, files_per_batch: int = 100_000) -> DataFrame:
     """The same archive as a stream of the files that are there and that arrive later."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    # An export may be copied in with its old modification time, so no age is too great.
     reader = reader.options(
-        recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
+        recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE
     )
     return _as_archive(reader.load(root), root)
 
