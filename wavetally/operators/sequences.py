@@ -6,7 +6,8 @@ slice carries positions and neighbours over the cuts. Since the slices are files
 task finds the same rows in the same places.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from wavetally.workspace import materialize
 HOT_KEY_ROWS = 200_000
 MAX_HOT_KEYS = 10_000
 
+AddNeighbours = Callable[[DataFrame, Column], DataFrame]
+
 _SLICE = "_slice"
 _INDEX = "_index"
 
@@ -87,13 +90,26 @@ def with_neighbours(
     must be copies, and count once. Rows of the `hot_keys` are spread over many tasks; the result
     does not depend on which keys are named.
     """
-    valued = rows.withColumn("_value", value)
+    return along_sequences(rows, key, order, hot_keys, lambda part, add: add(part, value))
+
+
+def along_sequences(
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    hot_keys: Sequence,
+    job: Callable[[DataFrame, AddNeighbours], DataFrame],
+) -> DataFrame:
+    """Run a `job` that needs neighbours several times, and set the hot keys apart only once.
+
+    The job gets some of the keys' rows and a function that does `with_neighbours` for them.
+    """
+    windowed, sliced = (partial(add, key, order) for add in (_add_in_window, _add_in_slices))
     if not hot_keys:
-        return _windowed_neighbours(valued, key, order).drop("_value")
+        return job(rows, windowed)
     is_hot = filled(key) & F.col(key).isin(list(hot_keys))
-    ordinary = _windowed_neighbours(valued.where(~is_hot), key, order)
-    hot = _sliced_neighbours(valued.where(is_hot).distinct(), key, order)
-    return ordinary.unionByName(hot).drop("_value")
+    ordinary, hot = rows.where(~is_hot), rows.where(is_hot).distinct()
+    return job(ordinary, windowed).unionByName(job(hot, sliced))
 
 
 def join_as_of(
@@ -133,15 +149,16 @@ def _neighbours(window: WindowSpec) -> dict[str, Column]:
     }
 
 
-def _windowed_neighbours(valued: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def _add_in_window(key: str, order: Sequence[str], rows: DataFrame, value: Column) -> DataFrame:
     whole_key = Window.partitionBy(key).orderBy(*ascending(*order))
     is_original = F.row_number().over(whole_key) == F.rank().over(whole_key)
-    originals = valued.withColumn("_original", is_original).where("_original").drop("_original")
-    return originals.withColumns(_neighbours(whole_key))
+    originals = rows.withColumn("_original", is_original).where("_original").drop("_original")
+    return originals.withColumn("_value", value).withColumns(_neighbours(whole_key)).drop("_value")
 
 
-def _sliced_neighbours(valued: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    sliced = _with_slices(materialize(sort_ascending(valued, key, *order), "slices"))
+def _add_in_slices(key: str, order: Sequence[str], rows: DataFrame, value: Column) -> DataFrame:
+    saved = materialize(sort_ascending(rows, key, *order), "slices")
+    sliced = _with_slices(saved).withColumn("_value", value)
     index_if_valued = F.when(filled("_value"), F.col(_INDEX))
     slices = sliced.groupBy(key, _SLICE).agg(
         F.count("*").alias("_rows"),
@@ -159,7 +176,7 @@ def _sliced_neighbours(valued: DataFrame, key: str, order: Sequence[str]) -> Dat
     inside = sliced.withColumns(_neighbours(Window.partitionBy(key, _SLICE).orderBy(_INDEX)))
     # The slices are sorted by key, so `carried` has at most one row per file and one per hot key.
     return inside.join(F.broadcast(carried), [key, _SLICE]).select(
-        *map(named, valued.columns),
+        *map(named, rows.columns),
         (F.col("position") + F.col("_offset")).alias("position"),
         F.coalesce("before", "_before_slice").alias("before"),
         F.coalesce("after", "_after_slice").alias("after"),

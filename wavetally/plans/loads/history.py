@@ -9,7 +9,12 @@ from wavetally.functions.aggregates import REPORT_ORDER
 from wavetally.functions.values import filled
 from wavetally.operators.grouping import earliest_by
 from wavetally.operators.joins import join_lookup
-from wavetally.operators.sequences import HOT_KEY_ROWS, find_hot_keys, with_neighbours
+from wavetally.operators.sequences import (
+    HOT_KEY_ROWS,
+    AddNeighbours,
+    along_sequences,
+    find_hot_keys,
+)
 from wavetally.sources.stored import KeyedTable, StoredTable
 from wavetally.workspace import materialize, scratch_scope
 
@@ -20,11 +25,14 @@ _SIGHTING = ("service_id", *REPORT_ORDER, *VERSIONED)
 
 def service_versions(sightings: DataFrame, hot_services: Sequence[int] = ()) -> DataFrame:
     """One row per run of a service's reports that agree in the versioned columns."""
+    return along_sequences(sightings, "service_id", REPORT_ORDER, hot_services, _versions)
+
+
+def _versions(sightings: DataFrame, add_neighbours: AddNeighbours) -> DataFrame:
     values = F.struct(*VERSIONED)
-    reports = with_neighbours(sightings, "service_id", REPORT_ORDER, values, hot_services)
-    starts = reports.where(~values.eqNullSafe(F.col("before"))).select(*sightings.columns)
+    starts = add_neighbours(sightings, values).where(~values.eqNullSafe(F.col("before")))
     begins_at = F.col("report_date")
-    return with_neighbours(starts, "service_id", REPORT_ORDER, begins_at, hot_services).select(
+    return add_neighbours(starts.select(*_SIGHTING), begins_at).select(
         "service_id",
         F.col("position").alias("version_no"),
         *VERSIONED,
