@@ -120,6 +120,12 @@ def test_upserts_resume_with_the_unfinished_batch_and_late_rows_do_not_win(spark
     assert stored.collect() == [(2, None, at("03-01"))]
 
 
+def test_no_arrivals_give_an_empty_table(spark, tmp_path):
+    store = current_services.current_services_store(spark, str(tmp_path))
+    current_services.upsert_by_arrival(services_of(spark), store)
+    assert store.read().isEmpty()
+
+
 def test_a_late_row_cuts_a_version_in_two_even_after_a_stop(spark, tmp_path):
     def sightings(tariff: str, *days: int):
         rows = (service(1, 7, f"03-0{day}", service_id=1, tariff=tariff) for day in days)

@@ -34,7 +34,9 @@ class Feed:
             Path(table_path(self.folder, table)).mkdir()
 
     def deliver(self, table: str, rows) -> "Feed":
-        pq.write_table(rows, f"{table_path(self.folder, table)}/{uuid4().hex}.parquet")
+        incomplete = Path(table_path(self.folder, table), "_incomplete")
+        pq.write_table(rows, incomplete)
+        incomplete.rename(incomplete.with_name(f"{uuid4().hex}.parquet"))
         return self
 
     def run(self, job=None):
@@ -86,6 +88,24 @@ def test_order_batches_and_stops_do_not_matter(spark, duck, data_dir, tmp_path,
     assert bag(result.select(expected.columns)) == bag(expected.fetchall())
 
 
+def test_a_running_job_takes_a_backlog_in_batches_and_then_new_files(spark, tmp_path):
+    feed = Feed(spark, tmp_path, [JOURNAL], PayerStates)
+    for row in (entry(1, 7, "03-02", "hotovo"), entry(1, 7, "03-01", "storno")):
+        feed.deliver(JOURNAL, journal_of(spark, row).toArrow())
+    job = feed.new_job()
+    running = job.start(stream_table(spark, feed.folder, JOURNAL, batch_bytes=1), every="1 second")
+    try:
+        running.processAllAvailable()
+        feed.deliver(JOURNAL, journal_of(spark, entry(2, 7, "03-01", None)).toArrow())
+        running.processAllAvailable()
+    finally:
+        running.stop()
+
+    states = job.table.read().select("id_platce", "stav", "ever_cancelled")
+    assert bag(states) == bag([(1, "hotovo", True), (2, None, False)])
+    assert job.table.version == 3
+
+
 def test_a_late_day_revises_its_successor_and_a_correction_clears_both(spark, tmp_path):
     feed = Feed(spark, tmp_path, [SERVICES], SnapshotDiff)
 
@@ -111,6 +131,8 @@ def test_the_live_view_follows_cancellations_and_the_cutoff(spark, tmp_path):
     assert payers_after(JOURNAL, journal_of(spark, entry(2, 7, "03-14"))) == [1]
     assert payers_after(SERVICES, services_of(spark, service(9, 8, "03-15"))) == []
     assert payers_after(SERVICES, services_of(spark, service(2, 7, "03-15"))) == [2]
+    with pytest.raises(ValueError, match="other parameters"):
+        feed.run(LiveDetail(spark, f"{tmp_path}/job", "7", date(2026, 3, 16)))
 
 
 def test_an_alert_window_includes_both_its_ends(spark, tmp_path):

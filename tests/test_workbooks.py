@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from tests.support import at, bag, entry, journal_of, many_small_files, service, services_of, table
 from tests.workbook_support import is_ignored, raw_workbook, read_workbook, report_text, workbook
 from wavetally.plans.reports import handover
+from wavetally.plans.reports.queries import wave_workbooks_export
 from wavetally.plans.workbooks import archive, queries
 from wavetally.sources import queries as source_queries
 from wavetally.sources.reports import read_report
@@ -177,6 +178,18 @@ def test_a_full_sheet_continues_in_order_in_further_files(spark, tmp_path):
     assert [row[0] for sheet in sheets for row in sheet[1:]] == list(range(99, -1, -1))
 
 
+def test_no_rows_give_no_files_and_a_used_folder_is_refused(spark, tmp_path):
+    assert write_workbooks({"S": spark.range(0)}, str(tmp_path / "out"), "b", by="id").isEmpty()
+    assert read_file_tree(spark, str(tmp_path / "out")).isEmpty()
+    with pytest.raises(FileExistsError):
+        write_workbooks({"S": spark.range(1)}, str(tmp_path), "b")
+
+
+def test_a_repeated_header_counts_once_per_workbook_and_all_its_cells_count(spark):
+    files = files_of(spark, a=workbook(["A", "A", 5], ["x", 1, 2]), b=workbook(["A"]))
+    assert archive.header_drift(files).collect() == [("A", 2, 1, 0, 0, 1, False)]
+
+
 def test_no_group_name_leads_out_of_the_target_folder(spark, tmp_path):
     groups = table(spark, "name string", zip(["../up", "/root", "a//b", "a/b", "", ".."]))
     write_workbooks({"S": groups}, str(tmp_path / "out"), "b", by="name")
@@ -209,3 +222,25 @@ def test_each_wave_gets_its_own_report(spark, tmp_path):
     assert list(last) == ["Detail", "Souhrn", "SQL_dotazy"]
     assert last["Detail"] == [services.columns]
     assert [row[0] for row in last["SQL_dotazy"]] == ["Dotaz", "Detail", "Souhrn"]
+
+
+def test_the_written_files_of_all_waves_add_up_to_the_tables(spark, duck, data_dir):
+    expected = duck.sql("""
+        SELECT
+            wave_id,
+            sheet,
+            count(*) FILTER (kept),
+            count(DISTINCT platce_id) FILTER (kept),
+            coalesce(sum(fee) FILTER (kept), 0),
+            coalesce(sum(length(note)) FILTER (kept), 0)
+        FROM (
+            SELECT *, sheet = 'Souhrn' OR platce_id NOT IN (
+                SELECT id_platce FROM payer_journal j
+                WHERE j.wave_id = s.wave_id AND stav = 'storno' AND j.report_date >= '2026-03-15'
+            ) AS kept
+            FROM (SELECT *, unnest(['Detail', 'Souhrn']) AS sheet FROM service_snapshots) s
+            WHERE wave_id IS NOT NULL AND report_date >= '2026-03-15'
+        )
+        GROUP BY wave_id, sheet
+    """)
+    assert bag(wave_workbooks_export(spark, data_dir).drop("location")) == bag(expected.fetchall())

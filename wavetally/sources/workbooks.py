@@ -178,8 +178,8 @@ def _cell_time(day_number: Column) -> Column:
 
 
 def typed_rows(decoded: DataFrame, schema: T.StructType, kept: Sequence[str]) -> DataFrame:
-    """Data rows as the `kept` columns and one column per field, found by header in any case."""
-    rows = decoded.where(is_data_row()).withColumn(
+    """Decoded rows as the `kept` columns and a column per field, found by header in any case."""
+    rows = decoded.withColumn(
         "upper_headers", F.transform("cells.header", lambda header: F.upper(header))
     )
     found = [
@@ -204,7 +204,7 @@ def read_sheets(
     files, place = files.select(*FILE_KEY, "file_bytes"), [*FILE_KEY, "row_no"]
     if schema is not None:
         decoded = decode_sheets(files, [sheet], headers_named(*schema.names))
-        return typed_rows(decoded, schema, place)
+        return typed_rows(decoded.where(is_data_row()), schema, place)
     decoded = decode_sheets(files, [sheet])
     cells = decoded.select(*place, F.explode("cells").alias("cell")).where("cell.kind IS NOT NULL")
     return cells.select(*place, "cell.header", "cell.kind", cell_text(F.col("cell")).alias("value"))

@@ -27,7 +27,7 @@ class CancellationAlerts(StreamingJob):
 
     def __init__(self, spark: SparkSession, path: str, hours: int = ALERT_HOURS):
         self._seconds = hours * 3600
-        super().__init__(path, StoredTable(spark, f"{path}/alerts", self._period()))
+        super().__init__(path, StoredTable(spark, f"{path}/alerts", self._period()), hours=hours)
         self._seen = StoredTable(
             spark, f"{path}/seen", self._period(), F.col("side"), clustered=True
         )

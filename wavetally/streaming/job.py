@@ -1,10 +1,12 @@
 """What all streaming jobs share: one folder for checkpoint and tables, and safe restarts."""
 
+import json
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wavetally.sources.files import SharedPath
 from wavetally.sources.stored import StoredTable
 from wavetally.workspace import scratch_scope
 
@@ -12,13 +14,15 @@ from wavetally.workspace import scratch_scope
 class StreamingJob(ABC):
     """A stream that maintains the stored `table`. Given the same folder again, it resumes.
 
-    After a stop Spark repeats the unfinished batch, so `apply` must be safe to repeat.
+    After a stop Spark repeats the unfinished batch, so `apply` must be safe to repeat. What is
+    stored depends on the job's `parameters`, so it refuses to resume with others.
     """
 
     output_mode = "append"
 
-    def __init__(self, path: str, table: StoredTable):
-        self._checkpoint = f"{path}/checkpoint"
+    def __init__(self, path: str, table: StoredTable, **parameters):
+        self._path = path
+        self._parameters = json.dumps(parameters, default=str, sort_keys=True)
         self.table = table
 
     @abstractmethod
@@ -31,11 +35,12 @@ class StreamingJob(ABC):
 
     def start(self, *sources: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the job. It looks for files `every` so often, or else stops when caught up."""
+        self._claim_folder(sources[0].sparkSession)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*sources)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self._checkpoint)
+            .option("checkpointLocation", f"{self._path}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(self._run_batch)
             .start()
@@ -46,6 +51,13 @@ class StreamingJob(ABC):
         self.start(*sources).awaitTermination()
         return self.table.read()
 
+    def _claim_folder(self, spark: SparkSession) -> None:
+        note = SharedPath(spark, f"{self._path}/parameters.json")
+        if not note.exists():
+            note.create_text(self._parameters)
+        elif (recorded := note.read_text()) != self._parameters:
+            raise ValueError(f"{self._path} was started with other parameters: {recorded}")
+
     def _run_batch(self, batch: DataFrame, batch_no: int) -> None:
         with scratch_scope():
             self.apply(batch, batch_no)

@@ -19,8 +19,8 @@ class FirstCancellations(StreamingJob):
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, path: str, waves: Waves):
-        super().__init__(path, KeyedTable(spark, f"{path}/accounts", ACCOUNT))
         self._waves = parse_waves(waves)
+        super().__init__(path, KeyedTable(spark, f"{path}/accounts", ACCOUNT), waves=self._waves)
 
     def prepare(self, journal: DataFrame) -> DataFrame:
         return cancelled_accounts(filter_waves(journal, self._waves))

@@ -27,10 +27,10 @@ class LiveDetail(StreamingJob):
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, path: str, waves: Waves, as_of: date):
-        super().__init__(path, KeyedTable(spark, f"{path}/view", ["platce_id"]))
+        self._waves, self._as_of = parse_waves(waves), as_of
+        view = KeyedTable(spark, f"{path}/view", ["platce_id"])
+        super().__init__(path, view, waves=self._waves, as_of=as_of)
         self._tallies = KeyedTable(spark, f"{path}/tallies", _TALLY_KEY)
-        self._waves = parse_waves(waves)
-        self._as_of = as_of
 
     def prepare(self, services: DataFrame, journal: DataFrame) -> DataFrame:
         fallback_day = self._as_of - timedelta(days=1)

@@ -20,7 +20,8 @@ class LoadMonitor(StreamingJob):
 
     def __init__(self, spark: SparkSession, path: str, late_after_hours: int = LATE_AFTER_HOURS):
         arrival_day = F.to_date("hour_start")
-        super().__init__(path, StoredTable(spark, f"{path}/hours", arrival_day))
+        hours = StoredTable(spark, f"{path}/hours", arrival_day)
+        super().__init__(path, hours, late_after_hours=late_after_hours)
         self._arrivals = StoredTable(spark, f"{path}/arrivals", arrival_day, clustered=True)
         self._late_after_seconds = late_after_hours * 3600
 
