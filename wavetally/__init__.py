@@ -1,3 +1,10 @@
 """Reconciliation jobs for a customer migration that runs in waves, written for Apache Spark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the functions that they use with them, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -13,17 +13,17 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-import wavetally
+from wavetally import functions, models, operators, plans, sources, streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 
 def ready_made_queries() -> dict[str, Query]:
-    """The public functions of every `queries` module, by name. Each takes `(spark, data_dir)`."""
-    modules = pkgutil.walk_packages(wavetally.__path__, f"{wavetally.__name__}.")
+    """The reconciliation queries by name. Each takes `(spark, data_dir)`."""
     return {
         name: function
-        for module in modules
+        for package in (functions, models, operators, plans, sources, streaming)
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
         if module.name.endswith(".queries")
         for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
         if function.__module__ == module.name and not name.startswith("_")
