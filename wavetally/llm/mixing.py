@@ -44,8 +44,9 @@ class Margin:
 
 @dataclass(frozen=True)
 class Mixture:
-    """Each document's `probability`, and the largest share by which a target is still missed."""
+    """A document's `attributes` and `probability`, and the largest share that a target misses."""
 
+    attributes: Sequence[Column]
     probability: Column
     miss: float
 
@@ -116,7 +117,7 @@ def fit_mixture(docs: DataFrame, margins: Sequence[Margin], tokens: Column, keep
         F.get(F.lit(own.tolist()), _code(attribute, values))
         for own, attribute, values in zip(factors, attributes, targeted)
     )
-    return Mixture(F.least(product, F.lit(1.0)), miss)
+    return Mixture(attributes, F.least(product, F.lit(1.0)), miss)
 
 
 def rake(
