@@ -3,7 +3,6 @@
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import (
     Interrupted,
@@ -102,15 +101,14 @@ def test_upserts_resume_with_the_unfinished_batch_and_late_rows_do_not_win(spark
         service(2, 7, "03-03", service_id=1, tariff=None),
         service(3, 7, "03-01", service_id=1, tariff="late", loaded_at=at("03-04")),
     )
-    breaks_on_second = F.when(F.col("platce_id") == 2, F.raise_error("stop")).otherwise("x")
-    services.write.parquet(str(tmp_path / "source"))
-    failing = spark.read.parquet(str(tmp_path / "source")).withColumn("tariff", breaks_on_second)
 
     def reopened():
         return current_services.current_services_store(spark, str(tmp_path / "store"))
 
-    with pytest.raises(Exception, match="stop"):
-        current_services.upsert_by_arrival(failing, reopened())
+    stopping = reopened()
+    stopping.append = interrupt
+    with pytest.raises(Interrupted):
+        current_services.upsert_by_arrival(services, stopping)
     assert reopened().version == 1
     current_services.upsert_by_arrival(services, reopened())
     assert reopened().version == 3
@@ -120,6 +118,28 @@ def test_upserts_resume_with_the_unfinished_batch_and_late_rows_do_not_win(spark
     assert stored.collect() == [(2, None, at("03-01"))]
 
 
+def test_another_batch_of_the_same_day_and_size_is_stored_too(spark, tmp_path):
+    store = current_services.current_services_store(spark, str(tmp_path))
+    for service_id in (1, 2):
+        arrival = service(1, 7, "03-14", service_id=service_id)
+        current_services.upsert_by_arrival(services_of(spark, arrival), store)
+    assert values(store.read(), "service_id") == [1, 2]
+
+
+def test_many_batches_read_their_source_only_twice(spark, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    week = services_of(spark, *(service(1, 7, f"03-0{day}", service_id=day) for day in range(1, 6)))
+    store = current_services.current_services_store(spark, str(tmp_path))
+    current_services.upsert_by_arrival(week.mapInArrow(counted, week.schema), store)
+    assert (store.version, store.read().count(), rows_read.value) == (5, 5, 10)
+
+
 def test_no_arrivals_give_an_empty_table(spark, tmp_path):
     store = current_services.current_services_store(spark, str(tmp_path))
     current_services.upsert_by_arrival(services_of(spark), store)

@@ -26,7 +26,7 @@ def test_stopped_runs_are_finished_and_finished_ones_are_left_alone(spark, tmp_p
     reopened().catch_up(services, journal, FIRST, SECOND)
     finished_files = set(reopened().detail.read().inputFiles())
     stopped = reopened()
-    stopped.ledger.append = interrupt
+    stopped.ledger.upsert = interrupt
     with pytest.raises(Interrupted):
         stopped.catch_up(services, journal, FIRST, FOURTH)
     reopened().catch_up(services, journal, FIRST, FOURTH)
@@ -48,3 +48,15 @@ def test_stopped_runs_are_finished_and_finished_ones_are_left_alone(spark, tmp_p
     assert finished_files < set(runs.detail.read().inputFiles())
     with pytest.raises(ValueError, match="holds the runs for"):
         MorningRuns(spark, str(tmp_path), "8")
+
+
+def test_a_morning_that_is_made_up_revises_the_run_after_it(spark, tmp_path):
+    services = services_of(spark, service(1, 7, "03-01"), service(2, 7, "03-02"), service(1, 7, "03-03"))
+    runs = MorningRuns(spark, str(tmp_path), "7")
+    for first, last in [(THIRD, THIRD), (FIRST, FIRST), (FIRST, THIRD)]:
+        ledger = runs.catch_up(services, journal_of(spark), first, last)
+
+    assert bag(ledger.select("run_day", "new_rows", "missing_rows")) == bag(
+        [(FIRST, None, None), (SECOND, 1, 1), (THIRD, 1, 1)]
+    )
+    assert runs.changes.read().count() == 4

@@ -1,3 +1,4 @@
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -6,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, table
 from wavetally.sources.files import SharedPath
-from wavetally.sources.stored import KeyedTable, StoredTable
+from wavetally.sources.keyed import KeyedTable
+from wavetally.sources.stored import StoredTable
 from wavetally.workspace import materialize, scratch_scope, shared_folder
 
 
@@ -61,16 +63,38 @@ def test_a_writer_that_missed_an_update_is_refused(spark, tmp_path):
         second.append(rows(spark, ("a", 2)))
 
 
-def test_an_upsert_rewrites_only_its_buckets_and_deletes_nothing(spark, tmp_path):
-    original = [(None, 0), *((str(number), number) for number in range(30))]
-    KeyedTable(spark, str(tmp_path), ["key"], buckets=5).upsert(rows(spark, *original))
-    stored = KeyedTable(spark, str(tmp_path), ["key"], buckets=3)
-    before = stored.read()
-    stored.upsert(rows(spark, (None, -1)))
+def keyed(spark, folder, **options) -> KeyedTable:
+    return KeyedTable(spark, str(folder), ["key"], **options)
 
-    assert bag(stored.read()) == bag([(None, -1), *original[1:]])
-    assert bag(before) == bag(original)
-    assert (len(stored.parts), len(stored.superseded_folders())) == (5, 1)
+
+def test_a_small_upsert_writes_little_and_deletes_nothing(spark, tmp_path):
+    def stored_bytes() -> int:
+        return sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+
+    original = spark.range(200_000).selectExpr("id AS key", "xxhash64(id) AS value")
+    keyed(spark, tmp_path).upsert(original)
+    before, bytes_before = keyed(spark, tmp_path).read(), stored_bytes()
+    keyed(spark, tmp_path).upsert(spark.range(0, 200_000, 1_000).selectExpr("id AS key", "0L AS value"))
+
+    stored = keyed(spark, tmp_path)
+    assert stored.read().agg(F.count("*"), F.count_if(F.col("value") == 0)).first() == (200_000, 200)
+    assert stored_bytes() < 1.01 * bytes_before and not stored.superseded_folders()
+    assert before.exceptAll(original).isEmpty()
+
+
+@pytest.mark.parametrize("fold_at_share", [0, 2.5, 1_000])
+def test_keys_have_the_rows_of_their_last_update_whenever_changes_are_folded_in(
+    spark, tmp_path, monkeypatch, fold_at_share
+):
+    monkeypatch.setattr("wavetally.sources.keyed.FOLD_AT_SHARE", fold_at_share)
+    draw, expected = random.Random(4), []
+    for update in range(6):
+        written = [(key, update) for key in draw.choices([None, *"abcd"], k=3)]
+        removed = [(key, None) for key in draw.choices([None, *"abcd"], k=1)]
+        keyed(spark, tmp_path).upsert(rows(spark, *written), removed=rows(spark, *removed))
+        expected = [row for row in expected if row[0] not in dict(written + removed)] + written
+        assert bag(keyed(spark, tmp_path).read()) == bag(expected)
+    assert bool(keyed(spark, tmp_path).superseded_folders()) == (fold_at_share < 1_000)
 
 
 def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):

@@ -9,7 +9,8 @@ from wavetally.functions.values import filled
 from wavetally.operators.columns import tag_source, union_by_name
 from wavetally.operators.joins import join_lookup, only_in
 from wavetally.plans.exports import PAYER_KEY
-from wavetally.sources.stored import KeyedTable, StoredTable
+from wavetally.sources.keyed import KeyedTable
+from wavetally.sources.stored import StoredTable
 from wavetally.vocabulary import SOURCE_HEADER
 from wavetally.workspace import materialize
 
@@ -48,9 +49,10 @@ class ExportCopy:
             return only_in(rows.select(*self._keys, *self._tracked), unusable, self._keys)
 
         if not self.table.exists:
-            self.table.replace(usable(old))
+            self.table.reset(usable(old))
         plan = materialize(self._plan(usable(self.table.read()), usable(new)), "sync-plan")
-        self.table.merge(plan.where("action != 'keep'"), self._apply)
+        written = plan.where(F.col("action").isin("insert", "update")).drop("action")
+        self.table.upsert(written, removed=plan.where("action = 'delete'"))
         return plan.select(*self._keys, "action").join(self.table.read(), self._keys, "left")
 
     def _unusable_keys(self, old: DataFrame, new: DataFrame) -> DataFrame:
@@ -68,7 +70,3 @@ class ExportCopy:
         )
         paired = before.join(after, self._keys, "full")
         return paired.select(*self._keys, action.alias("action"), "after.*")
-
-    def _apply(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        written = changes.where("action != 'delete'").drop("action")
-        return only_in(stored, changes, self._keys).unionByName(written)

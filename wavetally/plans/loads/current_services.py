@@ -1,14 +1,12 @@
 """The latest known row of every service, kept up to date as loads arrive."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavetally.functions.aggregates import latest
 from wavetally.functions.values import filled
-from wavetally.operators.filters import filter_days
-from wavetally.sources.stored import KeyedTable
+from wavetally.sources.keyed import KeyedTable
+from wavetally.workspace import materialize, scratch_scope
 
 KEPT = (
     "report_id",
@@ -27,7 +25,7 @@ KEPT = (
 
 def current_services_store(spark: SparkSession, path: str) -> KeyedTable:
     """One stored row per service: its last reported values and when it was `first_seen`."""
-    return KeyedTable(spark, path, ["service_id"])
+    return KeyedTable(spark, path, ["service_id"], combine=_newest)
 
 
 def upsert_services(batch: DataFrame, store: KeyedTable, **progress) -> None:
@@ -36,24 +34,28 @@ def upsert_services(batch: DataFrame, store: KeyedTable, **progress) -> None:
     The later report wins, not the later arrival, so batches may come in any order and repeatedly.
     """
     usable = batch.where(filled("service_id", "report_date"))
-    changes = _newest(usable.withColumn("first_seen", F.col("report_date")))
-    store.merge(changes, lambda stored, new: _newest(stored.unionByName(new)), **progress)
+    store.upsert(_newest(usable.withColumn("first_seen", F.col("report_date"))), **progress)
 
 
 def upsert_by_arrival(services: DataFrame, store: KeyedTable, batch_days: int = 1) -> None:
     """Merge `services` in batches of `batch_days` days of arrival, oldest first.
 
-    The store remembers the size of each finished batch. A later call skips those, unless rows have
-    been added to them since, and so resumes where a stopped one left off.
+    The store remembers a digest of each finished batch's row numbers. A later call skips exactly
+    those batches, and so resumes where a stopped one left off. However many batches there are, the
+    source is read twice: for the digests, and to lay out the unfinished batches in folders.
     """
     arrival_day = F.to_date("loaded_at")
     batch_start = F.date_sub(arrival_day, F.pmod(F.unix_date(arrival_day), F.lit(batch_days)))
-    for first_day, size in sorted(services.groupBy(batch_start).count().collect()):
-        last_day = first_day + timedelta(days=batch_days - 1)
-        finished, batch_name = store.progress.get("batches", {}), f"{first_day}/{last_day}"
-        if finished.get(batch_name) != size:
-            batch = filter_days(services, first_day, last_day, "loaded_at")
-            upsert_services(batch, store, batches={**finished, batch_name: size})
+    rows = services.select("service_id", *KEPT, batch_start.alias("batch"))
+    digest = F.sum(F.xxhash64("report_id").cast("decimal(38,0)")).cast("string")
+    finished = store.progress.get("batches", {})
+    digests = sorted(rows.groupBy("batch").agg(digest).collect())
+    pending = {batch: digest for batch, digest in digests if finished.get(str(batch)) != digest}
+    with scratch_scope():
+        laid_out = materialize(rows.where(F.col("batch").isin(*pending)), "batches", "batch")
+        for batch, digest in pending.items():
+            finished = finished | {str(batch): digest}
+            upsert_services(laid_out.where(F.col("batch") == batch), store, batches=finished)
     if not store.exists:
         # Nothing has arrived yet, and an empty table says so better than a missing one.
         upsert_services(services, store)

@@ -15,7 +15,8 @@ from wavetally.operators.sequences import (
     along_sequences,
     find_hot_keys,
 )
-from wavetally.sources.stored import KeyedTable, StoredTable
+from wavetally.sources.keyed import KeyedTable
+from wavetally.sources.stored import StoredTable
 from wavetally.workspace import materialize, scratch_scope
 
 VERSIONED = ("wave_id", "platce_id", "service_state", "tariff", "fee")

@@ -12,7 +12,8 @@ from wavetally.operators.grouping import earliest_by
 from wavetally.operators.joins import join_lookup
 from wavetally.operators.sequences import number_rows
 from wavetally.plans.reports.cancellations import FIRST_CANCELLED, cancelled_accounts
-from wavetally.sources.stored import KeyedTable, StoredTable
+from wavetally.sources.keyed import KeyedTable
+from wavetally.sources.stored import StoredTable
 from wavetally.vocabulary import ACCOUNT
 from wavetally.workspace import materialize
 
@@ -103,7 +104,9 @@ class JournalStore:
 
 def cancellation_store(spark: SparkSession, path: str) -> KeyedTable:
     """The stored first cancellation of every account."""
-    return KeyedTable(spark, path, ACCOUNT)
+    return KeyedTable(
+        spark, path, ACCOUNT, lambda rows: earliest_by(rows, ACCOUNT, FIRST_CANCELLED, FIRST_CANCELLED)
+    )
 
 
 def merge_cancellations(entries: DataFrame, store: KeyedTable) -> None:
@@ -111,12 +114,7 @@ def merge_cancellations(entries: DataFrame, store: KeyedTable) -> None:
 
     A date can only move earlier, so the history need not be read again and a repeat is harmless.
     """
-    store.merge(
-        cancelled_accounts(entries),
-        lambda stored, new: earliest_by(
-            stored.unionByName(new), ACCOUNT, FIRST_CANCELLED, FIRST_CANCELLED
-        ),
-    )
+    store.upsert(cancelled_accounts(entries))
 
 
 def cancellation_updates(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from wavetally.functions.values import filled
 from wavetally.operators.filters import Waves, filter_since, filter_state, filter_waves, parse_waves
 from wavetally.operators.joins import join_lookup
 from wavetally.plans.reports.services import without_cancelled
+from wavetally.sources.keyed import KeyedTable
 from wavetally.sources.stored import StoredTable
 from wavetally.sources.tables import literal_table
 from wavetally.vocabulary import DETAIL_SHEET, ONE_SIDED_SHEET, SUMMARY_SHEET
@@ -39,7 +40,7 @@ class MorningRuns:
         self.summary = StoredTable(spark, f"{out_dir}/{SUMMARY_SHEET}", run_time, clustered=True)
         self.detail = StoredTable(spark, f"{out_dir}/{DETAIL_SHEET}", run_time, clustered=True)
         self.changes = StoredTable(spark, f"{out_dir}/{ONE_SIDED_SHEET}", run_time)
-        self.ledger = StoredTable(spark, f"{out_dir}/ledger", F.year("run_day"))
+        self.ledger = KeyedTable(spark, f"{out_dir}/ledger", ["run_day"])
         self._setup = {"waves": self._waves, "run_hour": run_hour}
         if self.ledger.progress.get("setup", self._setup) != self._setup:
             raise ValueError(f"{out_dir} holds the runs for {self.ledger.progress['setup']}")
@@ -66,27 +67,35 @@ class MorningRuns:
         return self.ledger.read().where(F.col("run_day").between(first_day, last_day))
 
     def _hold(self, services: DataFrame, journal: DataFrame, days: list[date]) -> None:
-        """Save the runs' sheets, then enter them in the ledger. Repeating this replaces them."""
+        """Save the runs' sheets, then enter them in the ledger. Repeating this replaces them.
+
+        A finished run that now has one of these as its predecessor is compared anew.
+        """
         services, journal = (filter_since(rows, days[0] - _DAY) for rows in (services, journal))
         all_days = sorted([*self.finished_days(), *days])
-        previous = {day: before for before, day in pairwise(all_days) if day in days}
+        previous = {day: before for before, day in pairwise(all_days) if {before, day} & {*days}}
         fresh = self._fresh_days(services, days)
-        runs = literal_table(
-            self._spark,
-            [(day, day if day in fresh else day - _DAY, previous.get(day)) for day in days],
-            "run_day date, cutoff date, previous_run date",
-        )
-        parts = self._parts(days)
-        self.summary.replace(self._current_per_run(services, runs, days), parts)
-        cancellations = self._current_per_run(filter_state(journal), runs, days)
+        cutoffs = {day: day if day in fresh else day - _DAY for day in days}
+        held, parts = self._runs(cutoffs, previous), self._parts(days)
+        self.summary.replace(self._current_per_run(services, held, days), parts)
+        cancellations = self._current_per_run(filter_state(journal), held, days)
         detail = without_cancelled(self.summary.read(parts), cancellations, ["run_day"])
         self.detail.replace(detail, parts)
+
+        if successors := previous.keys() - days:
+            entries = self.ledger.read().where(F.col("run_day").isin(*successors))
+            cutoffs |= dict(entries.select("run_day", "cutoff").collect())
+        runs, parts = self._runs(cutoffs, previous), self._parts(list(cutoffs))
         earlier_detail = self.detail.read(self._parts(list(previous.values())))
         self.changes.replace(_new_and_missing(earlier_detail, self.detail.read(parts), runs), parts)
-        self.ledger.append(
+        self.ledger.upsert(
             self._ledger_entries(runs, parts), setup=self._setup, days=list(map(str, all_days))
         )
 
+    def _runs(self, cutoffs: dict[date, date], previous: dict[date, date]) -> DataFrame:
+        runs = [(day, cutoff, previous.get(day)) for day, cutoff in cutoffs.items()]
+        return literal_table(self._spark, runs, "run_day date, cutoff date, previous_run date")
+
     def _fresh_days(self, services: DataFrame, days: Sequence[date]) -> set[date]:
         """The run days on which that day's load, of any wave, had begun to arrive."""
         spans = services.select(self._first_run(), F.to_date("report_date").alias("day")).distinct()

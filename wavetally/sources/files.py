@@ -40,6 +40,10 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._storage.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._storage.getContentSummary(self._path).getLength()
+
     def create_folder(self) -> None:
         """Create an empty folder here. One that already has entries is refused."""
         if self.names():

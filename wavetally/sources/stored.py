@@ -9,7 +9,7 @@ Nothing is deleted. Each table expects one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -17,9 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wavetally.operators.joins import only_in
 from wavetally.sources.files import SharedPath
-from wavetally.workspace import materialize, scratch_scope
 
 NULL_PART = "none"
 MAX_FOLDERS_PER_PART = 64
@@ -87,13 +85,7 @@ class StoredTable:
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The table's rows, or those of some parts without touching the files of the others."""
-        if not self.exists:
-            raise FileNotFoundError(f"nothing has been stored in {self._path}")
-        stored = self._current["parts"]
-        wanted = stored if parts is None else sorted(stored.keys() & set(parts))
-        folders = [self._folder(folder) for part in wanted for folder in stored[part]]
-        schema = T.StructType.fromJson(self._current["schema"])
-        return self._spark.read.schema(schema).parquet(*folders)
+        return self._read(parts)
 
     def replace(self, rows: DataFrame, parts: Iterable[str] = (), **progress) -> None:
         """Replace the parts into which `rows` fall. Other named `parts` become empty."""
@@ -106,25 +98,15 @@ class StoredTable:
         """Add rows. Only a part that many appends have scattered is rewritten, to gather it."""
         parts, written = dict(self._current["parts"]), self._write(rows)
         if scattered := [part for part in parts if len(parts[part]) >= MAX_FOLDERS_PER_PART]:
-            parts |= self._write(self.read(scattered))
+            parts |= self._write(self._read(scattered))
         for part, folders in written.items():
             parts[part] = [*parts.get(part, []), *folders]
         self._publish(rows.schema, parts, written, progress)
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], **progress
-    ) -> None:
-        """Rewrite just the parts that `changes` touch, as `combine(stored rows, changes)`.
-
-        The first changes that a table gets are stored as they are.
-        """
-        if not self.exists:
-            self.replace(changes, **progress)
-            return
-        with scratch_scope():
-            changes = materialize(changes, "changes")
-            touched = self.parts_of(changes)
-            self.replace(combine(self.read(touched), changes), touched, **progress)
+    def size_of(self, part: str) -> int:
+        """The bytes that a part takes on storage."""
+        folders = self._current["parts"].get(part, [])
+        return sum(SharedPath(self._spark, self._folder(folder)).size() for folder in folders)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses, for the storage's retention policy to remove."""
@@ -139,6 +121,15 @@ class StoredTable:
     def _folder(self, folder: str) -> str:
         return f"{self._path}/data/{folder}"
 
+    def _read(self, parts: Iterable[str] | None) -> DataFrame:
+        if not self.exists:
+            raise FileNotFoundError(f"nothing has been stored in {self._path}")
+        stored = self._current["parts"]
+        wanted = stored if parts is None else sorted(stored.keys() & set(parts))
+        folders = [self._folder(folder) for part in wanted for folder in stored[part]]
+        schema = T.StructType.fromJson(self._current["schema"])
+        return self._spark.read.schema(schema).parquet(*folders)
+
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         update = uuid4().hex
         placed = rows.withColumn(_PART, self._part)
@@ -166,26 +157,3 @@ class StoredTable:
         }
         (self._notes / f"{note['version']:012d}.json").create_text(json.dumps(note))
         self._current = note
-
-
-class KeyedTable(StoredTable):
-    """A stored table whose parts are hash buckets of a key, so a small update rewrites little.
-
-    A new table gets as many buckets as the cluster has cores, unless told otherwise, and keeps
-    that number for life.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int | None = None
-    ):
-        super().__init__(spark, path)
-        self.keys = list(keys)
-        wanted = buckets or spark.sparkContext.defaultParallelism
-        buckets = self.progress.setdefault("buckets", wanted)
-        self._part = part_name(F.pmod(F.xxhash64(*keys), F.lit(buckets)))
-
-    def upsert(self, rows: DataFrame, **progress) -> None:
-        """Make `rows` the only stored rows of their keys. Null is a key like any other."""
-        self.merge(
-            rows, lambda stored, new: only_in(stored, new, self.keys).unionByName(new), **progress
-        )

@@ -8,7 +8,7 @@ from wavetally.functions.values import filled
 from wavetally.operators.filters import Waves, filter_waves, parse_waves
 from wavetally.plans.journal.cancellations import is_cancellation
 from wavetally.plans.reports.cancellations import cancelled_accounts
-from wavetally.sources.stored import KeyedTable
+from wavetally.sources.keyed import KeyedTable
 from wavetally.streaming.job import StreamingJob
 from wavetally.vocabulary import ACCOUNT
 

@@ -7,21 +7,32 @@ from pyspark.sql import functions as F
 
 from wavetally.functions.aggregates import money_total
 from wavetally.functions.dates import midnight
+from wavetally.functions.values import filled
 from wavetally.operators.filters import Waves, filter_since, filter_state, parse_waves
-from wavetally.operators.joins import exclude_not_in
+from wavetally.operators.joins import join_lookup, only_in
 from wavetally.plans.reports.services import current_rows
-from wavetally.sources.stored import KeyedTable
+from wavetally.sources.keyed import KeyedTable
 from wavetally.streaming.job import StreamingJob
+from wavetally.workspace import materialize
 
 _TALLY_KEY = ("platce_id", "wave_id", "kind", "fresh")
 
+# The tallies that bear on other payers than their own.
+_SIGNS = {
+    "fresh_load": "kind != 'cancellation' AND fresh",
+    "cancellation": "kind = 'cancellation'",
+    "fresh_cancellation": "kind = 'cancellation' AND fresh",
+    "cancellation_without_payer": "kind = 'cancellation' AND platce_id IS NULL",
+    "fresh_cancellation_without_payer": "kind = 'cancellation' AND platce_id IS NULL AND fresh",
+}
+
 
 class LiveDetail(StreamingJob):
     """The rows and fees of each payer in the Detail sheet of some waves.
 
     The cutoff is unknown until the day's first row arrives, and one cancellation can empty the
-    sheet. So the stream tallies both candidate days per payer, and after each batch the view is
-    derived anew from those tallies, never from the rows.
+    sheet. So the stream tallies both candidate days per payer. A batch revises only its own payers,
+    and the whole view is derived anew just when such an event is seen for the first time.
     """
 
     output_mode = "update"
@@ -54,15 +65,31 @@ class LiveDetail(StreamingJob):
         )
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        self._tallies.upsert(batch)
+        changed = materialize(batch, "tallies")
+        self._tallies.upsert(changed)
+        before = self.table.progress.get("seen")
+        flags = changed.agg(*(F.bool_or(F.expr(sign)).alias(name) for name, sign in _SIGNS.items()))
+        seen = sorted({*(before or []), *(name for name, on in flags.first().asDict().items() if on)})
         tallies = self._tallies.read()
-        load_has_begun = not tallies.where("fresh AND kind != 'cancellation'").isEmpty()
-        current = tallies.where("fresh") if load_has_begun else tallies
-        services = current.where("kind = 'service'")
-        cancelled = current.where("kind = 'cancellation'")
-        view = (
-            exclude_not_in(services, cancelled, "platce_id", "platce_id")
-            .groupBy("wave_id", "platce_id")
-            .agg(F.sum("rows").alias("service_rows"), money_total("fee").alias("fee_total"))
-        )
-        self.table.replace(view, self.table.parts)
+        if seen != before:
+            self.table.reset(_view(tallies, seen), seen=seen)
+        else:
+            payers = changed.select("platce_id").distinct()
+            theirs = join_lookup(tallies, payers, ["platce_id"], "semi", nulls_match=True)
+            self.table.upsert(_view(theirs, seen), removed=payers)
+
+
+def _view(tallies: DataFrame, seen: list[str]) -> DataFrame:
+    """The view's rows for the payers whose tallies these are."""
+    since = "fresh_" if "fresh_load" in seen else ""
+    current = tallies.where("fresh") if since else tallies
+    services = current.where("kind = 'service'")
+    if f"{since}cancellation_without_payer" in seen:
+        services = services.limit(0)
+    elif f"{since}cancellation" in seen:
+        services = services.where(filled("platce_id"))
+    return (
+        only_in(services, current.where("kind = 'cancellation'"), ["platce_id"])
+        .groupBy("wave_id", "platce_id")
+        .agg(F.sum("rows").alias("service_rows"), money_total("fee").alias("fee_total"))
+    )

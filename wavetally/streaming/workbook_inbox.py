@@ -7,11 +7,14 @@ from wavetally.functions.values import filled
 from wavetally.operators.joins import join_lookup
 from wavetally.operators.sequences import find_hot_keys, with_neighbours
 from wavetally.plans.workbooks import PAYER_HEADER
-from wavetally.sources.stored import KeyedTable, StoredTable
+from wavetally.sources.keyed import KeyedTable
+from wavetally.sources.stored import StoredTable
 from wavetally.sources.workbooks import FILE_KEY, cell_under, decode_sheets, headers_named
 from wavetally.streaming.job import StreamingJob, append_once
 from wavetally.workspace import materialize
 
+FOLDER_BUCKETS = 16
+
 
 class WorkbookInbox(StreamingJob):
     """Per workbook: its payers, and how many are new or missing against its predecessor.
@@ -23,7 +26,8 @@ class WorkbookInbox(StreamingJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(path, KeyedTable(spark, f"{path}/comparisons", FILE_KEY))
-        self._files = KeyedTable(spark, f"{path}/files", ["folder"])
+        folder_bucket = F.pmod(F.xxhash64("folder"), F.lit(FOLDER_BUCKETS))
+        self._files = StoredTable(spark, f"{path}/files", folder_bucket)
         self._payers = StoredTable(spark, f"{path}/payers", F.col("batch_no"), clustered=True)
 
     def unreadable(self) -> DataFrame:

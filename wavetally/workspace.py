@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +24,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wavetally-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='wavetally-')}"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -32,16 +37,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/wavetally/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, *folder_by: str) -> DataFrame:
     """Compute `rows` once into the shared folder and continue from the written table.
 
     This cuts the lineage in a way that survives lost executors. It also shows the optimizer the
     true size of an intermediate result, so that it is broadcast exactly when it is small enough.
     The table is scratch data and goes away with its `scratch_scope`, or else with the application.
+    A filter on the `folder_by` columns reads only the files with those values.
     """
     spark = rows.sparkSession
     folder = SharedPath(spark, new_folder(spark, label))
-    rows.write.parquet(str(folder))
+    rows.write.partitionBy(*folder_by).parquet(str(folder))
     folder.discard_on_exit()
     _made_in_scope.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(str(folder))
