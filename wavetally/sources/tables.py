@@ -5,6 +5,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wavetally.sources.files import SharedPath
+
 SERVICE_SCHEMA = (
     "report_id bigint, report_date timestamp_ntz, loaded_at timestamp_ntz, wave_id bigint, "
     "platce_id bigint, cu_ref_no string, ca_ref_no string, service_id bigint, replaces_id bigint, "
@@ -54,11 +56,16 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, batch_bytes: int = STREAM_BATCH_BYTES
 ) -> DataFrame:
-    """A source table as a stream of the files that it has and that arrive in it later."""
-    reader = spark.readStream.schema(STREAM_SCHEMAS[table])
+    """A source table as a stream of the files that it has and that arrive in it later.
+
+    It has the declared columns, also if its files lie in partition folders such as `report_day=`.
+    """
+    reader = spark.readStream.schema(STREAM_SCHEMAS[table]).options(
+        maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True
+    )
     # A stream takes a table that is a single file only if its path is a pattern.
-    pattern = table_path(data_dir, "{" + table + "}")
-    return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE).parquet(pattern)
+    is_folder = SharedPath(spark, table_path(data_dir, table)).is_folder()
+    return reader.parquet(table_path(data_dir, table if is_folder else "{" + table + "}"))
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
