@@ -1,6 +1,7 @@
 import random
 from datetime import date, datetime
 
+import numpy as np
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,7 +83,7 @@ def test_tuple_text_is_what_python_prints(spark):
     assert results(spark, text.tuple_text, "bigint", [5]) == {5: "(5,)"}
 
 
-def test_floats_of_everyday_size_have_no_exponent(spark):
-    numbers = [100.0, 20.5, 12345678.9, -1e15, 0.0005]
+def test_floats_of_any_size_have_no_exponent(spark):
+    numbers = [100.0, 20.5, 12345678.9, -1e15, 0.0005, 5e-5, -1.25e-300, 1e16, 1.5e300, 1e7, 0.0]
     found = results(spark, lambda value: as_text(value, T.DoubleType()), "double", numbers)
-    assert found == {number: repr(number) for number in numbers}
+    assert found == {number: np.format_float_positional(number, trim="0") for number in numbers}

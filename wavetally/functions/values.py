@@ -57,10 +57,17 @@ def values_differ(old: Column, new: Column, old_type: T.DataType, new_type: T.Da
 
 
 def as_text(value: Column, data_type: T.DataType) -> Column:
-    """A cell as report text. Floating numbers of everyday size come without an exponent."""
+    """A cell as report text. Floating numbers of any size come in plain digits, like 100.0."""
     text = nan_to_null(value, data_type).cast("string")
     if not isinstance(data_type, _FLOATING):
         return text
-    padded = text.cast("decimal(38,22)").cast("string")
-    everyday = text.contains("E") & (F.abs(value) >= 1e-4) & (F.abs(value) < 1e16)
-    return F.when(everyday, F.regexp_replace(padded, r"(?<!\.)0+\z", "")).otherwise(text)
+    return F.when(text.contains("E"), _without_exponent(text)).otherwise(text)
+
+
+def _without_exponent(text: Column) -> Column:
+    digits = F.regexp_replace(text, r"\A-|\.|0*E.*", "")
+    exponent = F.substring_index(text, "E", -1).try_cast("int")
+    padded = F.concat(digits, F.repeat(F.lit("0"), exponent + 2 - F.length(digits)))
+    large = F.overlay(padded, F.lit("."), exponent + 2, 0)
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    return F.concat(F.regexp_extract(text, r"\A-?", 0), F.when(exponent < 0, small).otherwise(large))
