@@ -6,15 +6,15 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavetally.functions.aggregates import latest, money_total
+from wavetally.functions.aggregates import latest, money_total, report_row
 from wavetally.functions.values import filled
-from wavetally.operators.filters import filter_before, filter_days
+from wavetally.operators.filters import filter_before, filter_since
 from wavetally.operators.grouping import latest_by
 from wavetally.operators.joins import join_lookup
 from wavetally.plans.crosschecks.states import by_service_payer
 from wavetally.plans.journal.cancellations import is_cancellation
 from wavetally.plans.reports.services import effective_cutoff
-from wavetally.vocabulary import CANCELLED, DEACTIVATED, DONE, PENDING, SUSPENDED
+from wavetally.vocabulary import CANCELLED, DEACTIVATED, DONE, PAYER_STATES, PENDING, SUSPENDED
 
 # Internet runs until the end of the month in which it is cancelled; other services end at once.
 MONTH_END_TYPES = ("INET",)
@@ -28,9 +28,10 @@ def overdue_deactivations(
 ) -> DataFrame:
     """Current services that should have ended by now, because their payer is still cancelled.
 
-    Each comes with the day on which it was due to end, counted from the first cancellation.
+    Each comes with the day on which it was due to end. That is counted from the cancellation in
+    force: the first after which the payer was not reported in a live state again.
     """
-    cancelled = _payers_as_of(journal, as_of).where(F.col("stav") == CANCELLED)
+    cancelled = _cancellations_in_force(_journal_as_of(journal, as_of))
     running = _services_as_of(services, as_of).where(~F.col("state").eqNullSafe(DEACTIVATED))
     due_on = F.when(
         F.col("service_type").isin(*month_end_types), F.last_day("cancelled_on")
@@ -64,24 +65,34 @@ def unfinished_migrations(services: DataFrame, journal: DataFrame, as_of: date)
             money_total(F.when(state.isin(PENDING, SUSPENDED), F.col("fee"))).alias("fee_at_stake"),
         )
     )
-    done = _payers_as_of(journal, as_of).where(F.col("stav") == DONE)
+    done = _last_states(_journal_as_of(journal, as_of)).where(F.col("stav") == DONE)
     return payers.where("pending + suspended > 0").join(done, "platce_id", "semi")
 
 
 def _services_as_of(services: DataFrame, as_of: date) -> DataFrame:
-    """The last row of each service in the current load, with its `state` in upper case."""
-    current = filter_days(services, effective_cutoff(services, as_of), as_of)
+    """The last row of each service in the load current on that day, with `state` in upper case."""
+    reported = filter_before(services, as_of + timedelta(days=1))
+    current = filter_since(reported, effective_cutoff(reported, as_of))
     rows = current.where(filled("service_id")).withColumn("state", F.upper(F.trim("service_state")))
     return latest_by(rows, ["service_id"], ["wave_id", "platce_id", "service_type", "state", "fee"])
 
 
-def _payers_as_of(journal: DataFrame, as_of: date) -> DataFrame:
-    """Each payer's last state up to the end of the day, and the day of its first cancellation."""
-    return (
-        filter_before(by_service_payer(journal), as_of + timedelta(days=1))
-        .groupBy("platce_id")
-        .agg(
-            latest("stav")["stav"].alias("stav"),
-            F.min(F.when(is_cancellation(), F.to_date("report_date"))).alias("cancelled_on"),
-        )
+def _journal_as_of(journal: DataFrame, as_of: date) -> DataFrame:
+    return filter_before(by_service_payer(journal), as_of + timedelta(days=1))
+
+
+def _last_states(entries: DataFrame) -> DataFrame:
+    """Each payer's last state, and the place in report order of its last live one."""
+    is_live = F.col("stav").isin(*PAYER_STATES) & ~is_cancellation()
+    return entries.groupBy("platce_id").agg(
+        latest("stav")["stav"].alias("stav"), F.max(F.when(is_live, report_row())).alias("last_live")
+    )
+
+
+def _cancellations_in_force(entries: DataFrame) -> DataFrame:
+    still_cancelled = _last_states(entries).where(F.col("stav") == CANCELLED).drop("stav")
+    stands = F.col("last_live").isNull() | (report_row() > F.col("last_live"))
+    standing = join_lookup(
+        entries.where(is_cancellation()), still_cancelled, ["platce_id"], "semi", also=stands
     )
+    return standing.groupBy("platce_id").agg(F.min(F.to_date("report_date")).alias("cancelled_on"))

@@ -1,7 +1,7 @@
 WITH settled AS (
     SELECT if(count(*) > 0, DATE '2026-03-15', DATE '2026-03-15' - 1) AS cutoff
     FROM service_snapshots
-    WHERE report_date >= DATE '2026-03-15'
+    WHERE report_date::DATE = DATE '2026-03-15'
 ),
 services AS (
     SELECT *, upper(trim(service_state, ' ')) AS state
