@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wavetally.functions.dates import seconds_between
 from wavetally.plans.daily import dated
+from wavetally.session import task_count
 from wavetally.sources.stored import StoredTable
 from wavetally.workspace import materialize
 
@@ -61,6 +62,7 @@ def snapshot_overlap(services: DataFrame) -> DataFrame:
     later_days = F.filter("days", lambda day: day > F.col("old_day"))
     pairs = (
         days.withColumn("old_day", F.explode("days"))
+        .repartition(task_count(services.sparkSession), "old_day")
         .withColumn("new_day", F.explode(later_days))
         .join(sketches.toDF("old_day", "old"), "old_day")
         .join(sketches.toDF("new_day", "new"), "new_day")
