@@ -2,9 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wavetally.plans.crosschecks import follow_up, payers, states
+from wavetally.operators.filters import filter_before, filter_since
+from wavetally.plans.crosschecks import follow_up, payers, signoff, states
+from wavetally.plans.crosschecks.cases import DiscrepancyRegister
 from wavetally.presets import REPORT_DAY
-from wavetally.sources.tables import JOURNAL, SERVICES, read_tables
+from wavetally.sources.reports import read_report
+from wavetally.sources.tables import JOURNAL, NEW_EXPORT, SERVICES, read_tables
+from wavetally.workspace import new_folder
 
 
 def deactivated_without_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +46,19 @@ def unfinished_migrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payers that count as done on the report day but have a service that does not work."""
     services, journal = read_tables(spark, data_dir, SERVICES, JOURNAL)
     return follow_up.unfinished_migrations(services, journal, REPORT_DAY)
+
+
+def migration_signoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the closing report, with the new export as the plan, and read back its payers."""
+    tables = read_tables(spark, data_dir, NEW_EXPORT, JOURNAL, SERVICES)
+    report = signoff.save_signoff(*tables, new_folder(spark, "signoff"))
+    return read_report(spark, report, signoff.PAYERS_TABLE)
+
+
+def discrepancy_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the cases known before the report day, then merge in all that arrived later."""
+    tables = read_tables(spark, data_dir, SERVICES, JOURNAL)
+    register = DiscrepancyRegister(spark, new_folder(spark, "discrepancies"))
+    for arrived in (filter_before, filter_since):
+        register.merge(*(arrived(rows, REPORT_DAY, "loaded_at") for rows in tables))
+    return register.read()
