@@ -4,10 +4,11 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import entry, journal_of
+from tests.support import bag, entry, journal_of, service, services_of
 from tests.workbook_support import read_workbook, workbook
 from wavetally.cli import main
-from wavetally.sources.reports import read_report
+from wavetally.plans.exports.comparison import Comparison
+from wavetally.sources.reports import REPORT_FORMATS, read_report
 from wavetally.sources.stored import StoredTable
 
 WAVES = "--waves 202602160001,202603020001"
@@ -44,7 +45,41 @@ def test_a_report_can_read_a_database(spark, run, embedded_database, tmp_path):
         'payer_journal = { table = "denik", split_by = "report_id" }\n'
     )
     saved = run("cancellation-report --data {tmp}/source.toml --waves 7 --out {tmp}")
-    assert [row.id_platce for row in read_report(spark, str(saved), "Storna").collect()] == [1]
+    assert [row.ID_PLATCE for row in read_report(spark, str(saved), "Sheet1").collect()] == [1]
+
+
+@pytest.mark.parametrize("file_format", REPORT_FORMATS)
+def test_two_service_reports_compare_alike_in_every_format(spark, run, tmp_path, file_format):
+    def report(day: str, *services: tuple) -> Path:
+        rows = (service(p, 7, f"03-{day}", service_id=s, note=note) for p, s, note in services)
+        services_of(spark, *rows).write.parquet(f"{tmp_path}/{day}/service_snapshots.parquet")
+        journal_of(spark).write.parquet(f"{tmp_path}/{day}/payer_journal.parquet")
+        options = f"--waves 7 --as-of {day}-03-2026 --format {file_format}"
+        return run(f"service-report --data {{tmp}}/{day} --out {{tmp}}/reports {options}")
+
+    old = report("14", (1, 1, "same"), (1, 2, "a"), (1, 3, ""), (1, 4, None), *[(2, 6, None)] * 2)
+    new = report("15", (1, 1, "same"), (1, 2, "b"), (1, 3, None), (1, 5, None), (2, 6, None))
+    options = "--keys platce_id SERVICE_ID --out {tmp}/out"
+    saved = run(f"compare-exports {old} {new} {options}")
+    findings = Comparison(str(saved), (old.name, new.name)).findings(spark)
+    assert bag(findings.select("service_id", "kind", "old_value", "new_value")) == bag(
+        [
+            (2, "changed", "a", "b"),
+            (3, "changed", "", None),
+            (4, "missing", None, None),
+            (5, "new", None, None),
+            (6, "ambiguous", None, None),
+        ]
+    )
+    if file_format == "xlsx":
+        files = " ".join(f"{folder}/{folder.name}.xlsx" for folder in (old, new))
+        [compared] = run(f"compare-workbooks {files} {options}").rglob("*.xlsx")
+        book = read_workbook(compared.read_bytes())
+        assert {sheet: [row[:2] for row in rows] for sheet, rows in book.items()} == {
+            "Nové_Chybějící": [["platce_id", "service_id"], [1, 4], [1, 5]],
+            "Rozdíly": [["platce_id", "service_id"], [1, 2]],
+            "Nejednoznačné": [["platce_id", "service_id"], [2, 6]],
+        }
 
 
 def test_a_single_comparison_needs_exactly_two_workbooks(run, tmp_path):
@@ -77,6 +112,8 @@ def test_a_folder_of_workbooks_is_ingested_and_watched(spark, run, tmp_path):
     (tmp_path / "in" / "a.xlsx").write_bytes(workbook(["PLATCE_ID"], [1], [2]))
     saved = run("ingest-workbooks {tmp}/in --out {tmp}/out")
     store = run("watch-inbox {tmp}/in --store {tmp}/store")
+    manifest = run("scan-archive {tmp}/in --store {tmp}/manifest")
+    assert StoredTable(spark, str(manifest / "changes")).read().first().change == "added"
     assert read_report(spark, str(saved), "Detail").count() == 2
     assert StoredTable(spark, str(store / "comparisons")).read().first().payers == 2
 
@@ -94,6 +131,7 @@ def test_journal_files_reach_the_journal_and_the_cancellations(spark, run, tmp_p
     [
         ("wave-catalog --out {tmp}", "waves.txt"),
         ("wave-workbooks --as-of 15-03-2026 --out {tmp}", "202602160001/*.xlsx"),
+        ("sign-off {data}/detail_new.parquet --out {tmp}", "totals/*.parquet"),
         ("history-csv --out {tmp}", "wave=202602160001/*.csv"),
         ("query wave_moves --out {tmp} --format csv", "result/*.csv"),
         ("watch live-detail --as-of 15-03-2026 --store {tmp} " + WAVES, "view/versions/*.json"),
@@ -107,6 +145,7 @@ def test_journal_files_reach_the_journal_and_the_cancellations(spark, run, tmp_p
                 "store-snapshots": "*=2026-03-03.stored",
                 "store-detail": "*=2026-03-03.202602160001",
                 "store-changes": "*=2026-03-03",
+                "merge-discrepancies": "cases/versions/*.json",
                 "merge-arrivals": "history/versions/data",
             }.items()
         ),

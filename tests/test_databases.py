@@ -2,12 +2,15 @@
 
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, bag, settings, table, values
+from tests.support import at, bag, entry, journal_of, settings, table, values
+from tests.workbook_support import read_workbook
 from wavetally.operators.filters import filter_since
+from wavetally.plans.reports.from_database import DatabaseReports
 from wavetally.sources.bound_sql import bound_query
 from wavetally.sources.jdbc import Database, jdbc_scan
 
@@ -83,3 +86,37 @@ def test_clock_times_are_kept_and_filtered_by_the_database(spark, database, caps
 def test_an_empty_source_can_be_split(spark, database):
     nothing = "select * from entries where id = 0"
     assert jdbc_scan(spark, database, query=nothing, split_by="id").isEmpty()
+
+
+def test_an_extract_of_the_last_rows_fills_every_connection(spark, database):
+    spark.range(1_000).selectExpr("id AS ID", "id div 100 AS LOT").write.jdbc(database.url, "loads")
+    for where in ("LOT = 9", F.col("lot") == 9):
+        rows = jdbc_scan(spark, database, table="loads", where=where, split_by="id")
+        sizes = values(rows.groupBy(F.spark_partition_id()).count(), "count")
+        assert (len(sizes), sum(sizes)) == (4, 100) and min(sizes) > 20
+
+
+def test_reports_from_a_database_keep_its_headers(spark, database, tmp_path):
+    schema = "Row_No bigint, REPORT_DATE timestamp_ntz, Wave_ID bigint, PLATCE_ID bigint, `ČÍSLO` int"
+    days = {1: "03-14", 2: "03-14", 3: "03-14", 4: "03-13"}
+    services = table(spark, schema, [(payer, at(day), 7, payer, 5) for payer, day in days.items()])
+    cancelled = entry(1, 7, "03-14"), entry(2, 7, "03-14", "storno "), entry(3, 7, "03-01")
+    journal = journal_of(spark, entry(9, 7, None), *cancelled, entry(2, 8, "03-14"))
+    services.write.jdbc(database.url, "sluzby")
+    journal.toDF(*map(str.upper, journal.columns)).write.jdbc(database.url, "stavy")
+    tables = {"service_snapshots": {"table": "sluzby", "split_by": '"Row_No"'}}
+    reports = DatabaseReports(spark, database, tables | {"payer_journal": {"table": "stavy"}})
+
+    def book_in(folder: str) -> dict:
+        return read_workbook(next(Path(folder).glob("*.xlsx")).read_bytes())
+
+    report = reports.save_service_report("7", date(2026, 3, 15), str(tmp_path))
+    headers, *rows = book_in(report.path)["Detail"]
+    assert (report.cutoff, headers) == (date(2026, 3, 14), services.columns)
+    assert sorted(row[3] for row in rows) == [2, 3]
+    assert book_in(reports.save_cancellation_report("7", str(tmp_path)))["Sheet1"] == [
+        ["ID_PLATCE", "CU_REF_NO", "CA_REF_NO", "START_STORNO_DATE"],
+        [3, None, None, at("03-01")],
+        [1, None, None, at("03-14")],
+        [9, None, None, None],
+    ]

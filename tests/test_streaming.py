@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 from uuid import uuid4
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,7 +15,7 @@ from tests.workbook_support import workbook
 from wavetally.catalog import sql_definition
 from wavetally.presets import REPORT_DAY, REPORT_WAVES
 from wavetally.sources.tables import JOURNAL, SERVICES, stream_table, table_path
-from wavetally.sources.workbooks import stream_file_tree
+from wavetally.sources.trees import WatchedTree
 from wavetally.streaming import queries
 from wavetally.streaming.alerts import CancellationAlerts
 from wavetally.streaming.journal import FirstCancellations, PayerStates
@@ -33,12 +34,18 @@ class Feed:
         for table in tables:
             Path(table_path(self.folder, table)).mkdir()
 
-    def deliver(self, table: str, rows) -> "Feed":
-        incomplete = Path(table_path(self.folder, table), "_incomplete")
+    def deliver(self, table: str, rows, subfolder: str = "") -> "Feed":
+        incomplete = Path(table_path(self.folder, table), subfolder, "_incomplete")
+        incomplete.parent.mkdir(exist_ok=True)
         pq.write_table(rows, incomplete)
         incomplete.rename(incomplete.with_name(f"{uuid4().hex}.parquet"))
         return self
 
+    def deliver_by_day(self, table: str, rows) -> None:
+        days = pc.strftime(rows["report_date"], "%Y-%m-%d").fill_null("__HIVE_DEFAULT_PARTITION__")
+        for day in days.unique():
+            self.deliver(table, rows.filter(pc.equal(days, day)), f"report_day={day}")
+
     def run(self, job=None):
         sources = (stream_table(self.spark, self.folder, table) for table in self.tables)
         return (job or self.new_job()).catch_up(*sources)
@@ -58,7 +65,7 @@ class Feed:
             self.run(job)
 
 
-@pytest.mark.parametrize(
+for_each_table_stream = pytest.mark.parametrize(
     ("query", "tables", "job"),
     [
         (queries.stream_first_cancellation, [JOURNAL], (FirstCancellations, REPORT_WAVES)),
@@ -73,6 +80,9 @@ class Feed:
         ),
     ],
 )
+
+
+@for_each_table_stream
 def test_order_batches_and_stops_do_not_matter(spark, duck, data_dir, tmp_path, query, tables, job):
     feed = Feed(spark, tmp_path, tables, *job)
     for piece in range(3):
@@ -88,6 +98,24 @@ def test_order_batches_and_stops_do_not_matter(spark, duck, data_dir, tmp_path,
     assert bag(result.select(expected.columns)) == bag(expected.fetchall())
 
 
+@for_each_table_stream
+def test_day_folders_are_streamed_with_a_null_day_and_a_late_day(
+    spark, duck, data_dir, tmp_path, query, tables, job
+):
+    feed = Feed(spark, tmp_path, tables, *job)
+    for late in (False, True):
+        for table in tables:
+            rows = pq.read_table(table_path(data_dir, table))
+            on_late_day = pc.equal(pc.day(rows["report_date"]), 13).fill_null(False)
+            feed.deliver_by_day(table, rows.filter(pc.equal(on_late_day, late)))
+        if late:
+            feed.run_until_stopped(after_storing=False)
+        result = feed.run()
+
+    expected = duck.sql(sql_definition(query))
+    assert bag(result.select(expected.columns)) == bag(expected.fetchall())
+
+
 def test_a_running_job_takes_a_backlog_in_batches_and_then_new_files(spark, tmp_path):
     feed = Feed(spark, tmp_path, [JOURNAL], PayerStates)
     for row in (entry(1, 7, "03-02", "hotovo"), entry(1, 7, "03-01", "storno")):
@@ -131,6 +159,9 @@ def test_the_live_view_follows_cancellations_and_the_cutoff(spark, tmp_path):
     assert payers_after(JOURNAL, journal_of(spark, entry(2, 7, "03-14"))) == [1]
     assert payers_after(SERVICES, services_of(spark, service(9, 8, "03-15"))) == []
     assert payers_after(SERVICES, services_of(spark, service(2, 7, "03-15"))) == [2]
+    assert payers_after(JOURNAL, journal_of(spark, entry(5, 7, "03-15"))) == [2]
+    assert payers_after(JOURNAL, journal_of(spark, entry(2, 7, "03-15"))) == []
+    assert feed.new_job().table.last_written == ["changes"]
     with pytest.raises(ValueError, match="other parameters"):
         feed.run(LiveDetail(spark, f"{tmp_path}/job", "7", date(2026, 3, 16)))
 
@@ -153,7 +184,8 @@ def test_an_older_export_that_arrives_late_revises_its_successor(spark, tmp_path
         for name, content in files.items():
             (inbox / "f" / f"{name}.xlsx").write_bytes(content)
         job = WorkbookInbox(spark, str(tmp_path / "job"))
-        return bag(job.catch_up(stream_file_tree(spark, str(inbox))).drop("folder"))
+        files = WatchedTree(spark, str(inbox), str(tmp_path / "arrivals")).stream()
+        return bag(job.catch_up(files).drop("folder"))
 
     def export(*payers) -> bytes:
         return workbook(["PLATCE_ID", "NOTE"], *([payer, "x"] for payer in payers))

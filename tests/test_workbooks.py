@@ -17,8 +17,9 @@ from wavetally.plans.workbooks import archive, queries
 from wavetally.sources import queries as source_queries
 from wavetally.sources.reports import read_report
 from wavetally.sources.tables import FILE_SCHEMA
+from wavetally.sources.trees import list_tree
 from wavetally.sources.workbook_sink import write_workbooks
-from wavetally.sources.workbooks import list_workbooks, read_file_tree, read_sheets
+from wavetally.sources.workbooks import list_workbooks, read_sheets
 
 
 def files_of(spark, **contents: bytes):
@@ -94,7 +95,7 @@ def test_a_tree_is_listed_with_relative_folders(spark, tmp_path):
     for name in ("a.xlsx", "wave=1/ž +/B.XLS", "wave=1/c.txt"):
         (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_bytes(b"123")
-    files = read_file_tree(spark, str(root))
+    files = list_tree(spark, str(root))
 
     listed = list_workbooks(files, expect=2).drop("modified_at")
     assert bag(listed) == bag([(".", "a.xlsx", 3), ("wave=1/ž +", "B.XLS", 3)])
@@ -154,7 +155,7 @@ def test_written_cells_keep_their_kind_and_text_is_no_formula(spark, tmp_path):
 def test_text_that_xml_cannot_hold_survives(spark, tmp_path):
     texts = table(spark, "note string", zip(["\0\x07", "_x0041_", "_x005F\x01", chr(0xFFFF)]))
     write_workbooks({"Detail": texts}, str(tmp_path), "book")
-    assert bag(read_sheets(read_file_tree(spark, str(tmp_path))).select("value")) == bag(texts)
+    assert bag(read_sheets(list_tree(spark, str(tmp_path))).select("value")) == bag(texts)
 
 
 def test_a_whole_export_survives_workbooks(spark, duck, data_dir):
@@ -178,9 +179,34 @@ def test_a_full_sheet_continues_in_order_in_further_files(spark, tmp_path):
     assert [row[0] for sheet in sheets for row in sheet[1:]] == list(range(99, -1, -1))
 
 
+def test_files_roll_over_by_bytes_even_where_a_few_rows_are_long(spark, tmp_path):
+    notes = [f"{number} {'x' * (4_000 if number < 12 else 100)}" for number in range(120)]
+    rows = table(spark, "note string", zip(notes)).coalesce(1)
+    files = write_workbooks({"S": rows}, str(tmp_path), "b", rows_per_sheet=100, bytes_per_sheet=8_000)
+    names = ["b.xlsx", *(f"part{number}_b.xlsx" for number in range(2, files.count() + 1))]
+    sheets = [read_workbook((tmp_path / name).read_bytes())["S"][1:] for name in names]
+    assert [note for sheet in sheets for (note,) in sheet] == notes
+    assert max(len(str(sheet)) for sheet in sheets) <= 4 * 8_000
+
+
+def test_a_long_shared_sheet_reaches_every_group_whole(spark, tmp_path):
+    sheets = {"Own": table(spark, "team int", [(1,), (2,)]), "Legend": spark.range(1_000)}
+    write_workbooks(sheets, str(tmp_path), "b", by="team", rows_per_sheet=600)
+    for team in (1, 2):
+        books = [read_workbook(file.read_bytes()) for file in sorted((tmp_path / str(team)).iterdir())]
+        assert [row for book in books for row in book["Own"][1:]] == [[team]]
+        assert [row for book in books for (row,) in book["Legend"][1:]] == list(range(1_000))
+
+
+def test_a_sheet_too_long_to_hold_is_still_read_whole(spark, monkeypatch):
+    monkeypatch.setattr("wavetally.sources.workbooks.MAX_HELD_BYTES", 0)
+    files = files_of(spark, a=workbook(["A"], ["x"], ["y"]), b=b"-")
+    assert sorted(read_sheets(files).select("value").collect()) == [("x",), ("y",)]
+
+
 def test_no_rows_give_no_files_and_a_used_folder_is_refused(spark, tmp_path):
     assert write_workbooks({"S": spark.range(0)}, str(tmp_path / "out"), "b", by="id").isEmpty()
-    assert read_file_tree(spark, str(tmp_path / "out")).isEmpty()
+    assert list_tree(spark, str(tmp_path / "out")).isEmpty()
     with pytest.raises(FileExistsError):
         write_workbooks({"S": spark.range(1)}, str(tmp_path), "b")
 

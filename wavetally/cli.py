@@ -13,20 +13,25 @@ from wavetally.catalog import ready_made_queries
 from wavetally.functions.dates import STRFTIME_DAY
 from wavetally.operators.columns import TABLE_BOOKKEEPING, IgnoreRules
 from wavetally.operators.filters import filter_days, parse_waves
+from wavetally.plans.crosschecks.cases import DiscrepancyRegister
+from wavetally.plans.crosschecks.signoff import save_signoff
 from wavetally.plans.exports import PAYER_KEY, comparison
 from wavetally.plans.loads import current_services, journal_files
 from wavetally.plans.loads.history import ServiceHistory
 from wavetally.plans.loads.snapshot_store import SnapshotStore
 from wavetally.plans.reports import backfill, cancellations, handover, services
+from wavetally.plans.reports.from_database import DatabaseReports
 from wavetally.plans.reports.morning_runs import RUN_HOUR, MorningRuns
 from wavetally.plans.snapshots import changes
 from wavetally.plans.workbooks import archive, folders
+from wavetally.plans.workbooks.manifest import ArchiveManifest
 from wavetally.session import build_session
 from wavetally.sources.jdbc import Database, jdbc_scan
 from wavetally.sources.reports import REPORT_FORMATS, write_report
 from wavetally.sources.tables import JOURNAL, SERVICES, WAVES, read_table, stream_table
 from wavetally.sources.text_files import read_lines
-from wavetally.sources.workbooks import list_workbooks, read_file_tree, stream_file_tree
+from wavetally.sources.trees import WatchedTree, list_tree
+from wavetally.sources.workbooks import list_workbooks
 from wavetally.streaming.alerts import CancellationAlerts
 from wavetally.streaming.journal import FirstCancellations, PayerStates
 from wavetally.streaming.live_detail import LiveDetail
@@ -52,21 +57,36 @@ def day(text: str) -> date:
     return datetime.strptime(text, STRFTIME_DAY).date()
 
 
-def _source(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
-    """A source table from a data folder, or from the database that a TOML file describes."""
+def _database(args: Namespace) -> tuple[Database, dict] | None:
+    """The connection and the tables that a TOML file describes; None for a data folder."""
     if not args.data.endswith(".toml"):
-        return read_table(spark, args.data, table)
+        return None
     settings = tomllib.loads(Path(args.data).read_text(encoding="utf-8"))
-    rows = jdbc_scan(spark, Database(**settings["connection"]), **settings[table])
+    return Database(**settings.pop("connection")), settings
+
+
+def _source(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
+    """A source table from a data folder, or from a database with its names in lower case."""
+    if not (described := _database(args)):
+        return read_table(spark, args.data, table)
+    database, tables = described
+    rows = jdbc_scan(spark, database, **tables[table])
     return rows.toDF(*map(str.lower, rows.columns))
 
 
+def _ignored(args: Namespace) -> IgnoreRules:
+    return IgnoreRules(tuple(args.ignore), tuple(args.ignore_containing))
+
+
 def _both_sources(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     return [_source(spark, args, table) for table in (SERVICES, JOURNAL)]
 
 
 def service_report(spark: SparkSession, args: Namespace) -> str:
     """Save the current service rows of some waves, with and without cancelled payers."""
+    if database := _database(args):
+        reports = DatabaseReports(spark, *database)
+        return reports.save_service_report(args.waves, args.as_of, args.out, None, args.format).path
     return services.save_service_report(
         *_both_sources(spark, args), args.waves, args.as_of, args.out, file_format=args.format
     ).path
@@ -74,6 +94,9 @@ def service_report(spark: SparkSession, args: Namespace) -> str:
 
 def cancellation_report(spark: SparkSession, args: Namespace) -> str:
     """Save the cancelled accounts of some waves, oldest cancellation first."""
+    if database := _database(args):
+        reports = DatabaseReports(spark, *database)
+        return reports.save_cancellation_report(args.waves, args.out, None, args.format)
     return cancellations.save_cancellation_report(
         _source(spark, args, JOURNAL), args.waves, args.out, file_format=args.format
     )
@@ -102,33 +125,48 @@ def morning_runs(spark: SparkSession, args: Namespace) -> str:
 
 
 def compare_exports(spark: SparkSession, args: Namespace) -> str:
-    """Compare two Parquet exports or saved service reports."""
-    ignore = IgnoreRules(tuple(args.ignore), tuple(args.ignore_containing))
+    """Compare two Parquet exports, or two saved service reports of any format."""
+    rules = args.keys, _ignored(args), args.strict
     return comparison.compare_exports(
-        spark, args.old, args.new, args.out, args.keys, ignore, args.strict, file_format=args.format
+        spark, args.old, args.new, args.out, *rules, file_format=args.format
     ).path
 
 
 def compare_workbooks(spark: SparkSession, args: Namespace) -> str:
     """Compare the Detail sheets of two workbooks."""
-    return folders.compare_workbook_pair(spark, args.old, args.new, args.out)
+    return folders.compare_workbook_pair(
+        spark, args.old, args.new, args.out, args.keys, _ignored(args)
+    )
 
 
 def compare_folders(spark: SparkSession, args: Namespace) -> str:
     """Compare the two workbooks of a folder, and those of every folder below it."""
     if args.single:
-        list_workbooks(read_file_tree(spark, args.folder), expect=2)
-    return folders.compare_folder_tree(spark, args.folder, args.out)
+        list_workbooks(list_tree(spark, args.folder, args.skip), expect=2)
+    return folders.compare_folder_tree(spark, args.folder, args.out, skip=args.skip)
 
 
 def ingest_workbooks(spark: SparkSession, args: Namespace) -> str:
     """Load the Detail sheets of a tree of workbooks into one table."""
-    return archive.ingest_archive(read_file_tree(spark, args.folder), args.out)
+    return archive.ingest_archive(list_tree(spark, args.folder, args.skip), args.out)
+
+
+def scan_archive(spark: SparkSession, args: Namespace) -> str:
+    """Store the checksums of a tree's files, and what was added, altered or lost since last time."""
+    ArchiveManifest(spark, args.store).scan(list_tree(spark, args.folder, args.skip))
+    return args.store
+
+
+def sign_off(spark: SparkSession, args: Namespace) -> str:
+    """Save what became of every payer of the last export before the migration."""
+    snapshots, journal = _both_sources(spark, args)
+    plan = comparison.read_export(spark, args.plan)
+    return save_signoff(plan, journal, snapshots, args.out, file_format=args.format)
 
 
 def ingest_journal(spark: SparkSession, args: Namespace) -> str:
     """Add journal text files to the stored journal and to its first cancellations."""
-    journal, lines = _source(spark, args, JOURNAL), read_lines(spark, args.folder)
+    journal, lines = _source(spark, args, JOURNAL), read_lines(spark, args.folder, args.skip)
     store = journal_files.JournalStore(spark, args.store)
     store.start_from(journal)
     store.ingest(lines)
@@ -169,6 +207,14 @@ def merge_arrivals(spark: SparkSession, args: Namespace) -> str:
     return args.store
 
 
+def merge_discrepancies(spark: SparkSession, args: Namespace) -> str:
+    """Revise the register of contradicting services with the rows that arrived on some days."""
+    sources = _both_sources(spark, args)
+    arrivals = (filter_days(rows, args.first, args.last, "loaded_at") for rows in sources)
+    DiscrepancyRegister(spark, args.store).merge(*arrivals)
+    return args.store
+
+
 def watch(spark: SparkSession, args: Namespace) -> str:
     """Keep a stored table current as files arrive in the source tables."""
     job_type, options, tables = _STREAMS[args.stream]
@@ -180,8 +226,14 @@ def watch(spark: SparkSession, args: Namespace) -> str:
 
 def watch_inbox(spark: SparkSession, args: Namespace) -> str:
     """Compare each workbook that arrives in a tree of folders with the one before it."""
-    files = stream_file_tree(spark, args.folder)
-    WorkbookInbox(spark, args.store).start(files, every=args.every).awaitTermination()
+    tree = WatchedTree(spark, args.folder, f"{args.store}/arrivals", args.skip)
+    running = WorkbookInbox(spark, args.store).start(tree.stream(), every=args.every)
+    if args.every:
+        pause = "SELECT unix_seconds(timestamp_seconds(0) + CAST(:every AS INTERVAL))"
+        seconds = max(spark.sql(pause, {"every": args.every}).first()[0], 1)
+        while not running.awaitTermination(seconds):
+            tree.look()
+    running.awaitTermination()
     return args.store
 
 
@@ -199,16 +251,19 @@ _COMMANDS: dict[Command, str] = {
     history_csv: "--data --out",
     morning_runs: "--data --waves --first --until --store",
     compare_exports: "old new --keys --ignore --ignore-containing --strict --out --format",
-    compare_workbooks: "old new --out",
-    compare_folders: "folder --single --out",
-    ingest_workbooks: "folder --out",
-    ingest_journal: "folder --data --store",
+    compare_workbooks: "old new --keys --ignore --ignore-containing --out",
+    compare_folders: "folder --skip --single --out",
+    ingest_workbooks: "folder --skip --out",
+    scan_archive: "folder --skip --store",
+    sign_off: "plan --data --out --format",
+    ingest_journal: "folder --skip --data --store",
     store_snapshots: "--data --first --last --store",
     store_detail: "--data --first --last --store",
     store_changes: "--data --first --last --store",
     merge_arrivals: "--data --first --last --store",
+    merge_discrepancies: "--data --first --last --store",
     watch: "stream --data --waves --as-of --store --every",
-    watch_inbox: "folder --store --every",
+    watch_inbox: "folder --skip --store --every",
     query: "name --data --out --format",
 }
 
@@ -220,6 +275,7 @@ def _arguments() -> dict[str, dict]:
         "old": {"help": "the earlier export"},
         "new": {"help": "the later export"},
         "folder": {"help": "the folder with the input files"},
+        "plan": {"help": "the last export before the migration"},
         "stream": {"choices": list(_STREAMS)},
         "name": {"choices": sorted(ready_made_queries()), "metavar": "name", "help": "%(choices)s"},
         "--data": {"required": True, "help": "a data folder, or a database's TOML file"},
@@ -234,6 +290,7 @@ def _arguments() -> dict[str, dict]:
         "--keys": {"nargs": "+", "default": PAYER_KEY, "help": "the columns that pair rows"},
         "--ignore": {"nargs": "*", "default": TABLE_BOOKKEEPING.names, "metavar": "COLUMN"},
         "--ignore-containing": {"nargs": "*", "default": TABLE_BOOKKEEPING.contains},
+        "--skip": {"metavar": "PATTERN", "help": "names to pass over, such as half-copied files"},
         "--strict": {"action": "store_true", "help": "fail if a shared key repeats"},
         "--single": {"action": "store_true", "help": "fail unless there are just two workbooks"},
         "--every": {"help": "keep running and look for files this often, such as '5 minutes'"},

@@ -13,7 +13,7 @@ from wavetally.operators.columns import TABLE_BOOKKEEPING, IgnoreRules, select_o
 from wavetally.operators.diff import diff_tables
 from wavetally.plans.exports import PAYER_KEY
 from wavetally.sources.files import SharedPath
-from wavetally.sources.reports import read_report, write_report
+from wavetally.sources.reports import is_report, read_report, write_report
 from wavetally.vocabulary import (
     AMBIGUOUS_SHEET,
     CHANGES_SHEET,
@@ -56,9 +56,9 @@ class Comparison:
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet export with its own schema: a table, or the Detail sheet of a saved report."""
+    """An export with its own schema: a Parquet table, or Detail of a report in any format."""
     location = SharedPath(spark, path)
-    if location.is_folder() and (location / DETAIL_SHEET).exists():
+    if is_report(spark, path) or location.is_folder() and (location / DETAIL_SHEET).exists():
         return read_report(spark, path, DETAIL_SHEET)
     return spark.read.parquet(path)
 

@@ -16,6 +16,7 @@ from wavetally.sources.csv_files import write_csv
 from wavetally.sources.reports import mark_complete, run_name
 from wavetally.sources.stored import part_name
 from wavetally.sources.text_files import write_text_file
+from wavetally.sources.trees import list_tree
 from wavetally.sources.workbook_sink import DATA_ROWS_PER_SHEET, write_workbooks
 from wavetally.sources.workbooks import (
     cell_under,
@@ -23,7 +24,7 @@ from wavetally.sources.workbooks import (
     decode_sheets,
     headers_named,
     is_data_row,
-    read_file_tree,
+    must_be_readable,
 )
 from wavetally.vocabulary import DETAIL_SHEET, SUMMARY_SHEET
 
@@ -65,14 +66,13 @@ def export_wave_workbooks(
 
 def wave_workbook_totals(spark: SparkSession, export: str) -> DataFrame:
     """Control totals per wave and sheet, measured on the files that the teams will get."""
-    files = read_file_tree(spark, export).select("folder", "file_name", "file_bytes")
+    files = list_tree(spark, export)
 
     def value(header: str, data_type: T.DataType):
         return cell_value(cell_under(F.col("cells"), header), data_type)
 
     measured = headers_named("platce_id", "fee", "note")
-    readable = F.assert_true(~filled("problem"), F.concat_ws(": ", "folder", "problem")).isNull()
-    rows = decode_sheets(files, [DETAIL_SHEET, SUMMARY_SHEET], measured).where(readable)
+    rows = decode_sheets(files, [DETAIL_SHEET, SUMMARY_SHEET], measured).where(must_be_readable())
     totals = rows.groupBy("folder", "sheet").agg(
         F.count_if(is_data_row()).alias("data_rows"),
         F.count_distinct(value("platce_id", T.LongType())).alias("payers"),

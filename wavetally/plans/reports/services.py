@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavetally.operators.filters import Waves, filter_since, filter_state, filter_waves, parse_waves
-from wavetally.operators.grouping import count_since
 from wavetally.operators.joins import exclude_not_in
 from wavetally.sources.reports import query_sheet, read_report, write_report
 from wavetally.vocabulary import DETAIL_SHEET, QUERIES_SHEET, SUMMARY_SHEET
@@ -34,8 +33,12 @@ def effective_cutoff(services: DataFrame, as_of: date) -> date:
 
     Any wave's rows show that the load is there, and the fallback never reaches further back.
     """
-    loaded = count_since(services, as_of).first()["row_count"] > 0
-    return as_of if loaded else as_of - timedelta(days=1)
+    return cutoff_for(as_of, is_loaded=not filter_since(services, as_of).isEmpty())
+
+
+def cutoff_for(as_of: date, is_loaded: bool) -> date:
+    """The cutoff, once it is known whether the day's load has begun."""
+    return as_of if is_loaded else as_of - timedelta(days=1)
 
 
 def current_rows(rows: DataFrame, waves: Waves, cutoff: date) -> DataFrame:
@@ -115,8 +118,18 @@ def save_service_report(
     """Make the report under one cutoff and save it beside the earlier runs in `out_dir`."""
     waves = parse_waves(waves)
     cutoff = effective_cutoff(services, as_of)
-    sheets = report_sheets(
-        current_rows(services, waves, cutoff), current_rows(journal, waves, cutoff)
-    )
-    path = write_report(sheets, out_dir, "service_report", run_at, file_format)
-    return ServiceReport(path, cutoff)
+    current = (current_rows(rows, waves, cutoff) for rows in (services, journal))
+    return save_current_rows(*current, cutoff, out_dir, run_at, file_format)
+
+
+def save_current_rows(
+    current_services: DataFrame,
+    current_journal: DataFrame,
+    cutoff: date,
+    out_dir: str,
+    run_at: datetime | None = None,
+    file_format: str = "parquet",
+) -> ServiceReport:
+    """Save the report of rows that have already been selected by wave and cutoff."""
+    sheets = report_sheets(current_services, current_journal)
+    return ServiceReport(write_report(sheets, out_dir, "service_report", run_at, file_format), cutoff)

@@ -1,24 +1,31 @@
 """The two-workbook comparison, run over every folder of an archive at once.
 
 Layouts differ from folder to folder and a column may mix kinds of cell, so rows are compared as
-lists of cells rather than as typed columns.
+lists of cells rather than as typed columns. They first meet by key and digest alone, and only those
+with a finding are shuffled whole. A folder is spread over as many tasks as it has keys.
 """
 
 import posixpath
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wavetally.functions.values import filled
-from wavetally.operators.columns import SHEET_BOOKKEEPING, IgnoreRules
+from wavetally.functions.values import any_of, filled
+from wavetally.operators.columns import SHEET_BOOKKEEPING, TABLE_BOOKKEEPING, IgnoreRules
+from wavetally.operators.grouping import top_per_group
 from wavetally.operators.joins import join_lookup
+from wavetally.operators.sequences import number_rows
 from wavetally.plans.workbooks import PAYER_HEADER
 from wavetally.plans.workbooks.archive import folder_inventory
 from wavetally.sources import xlsx
 from wavetally.sources.reports import mark_complete, run_name
 from wavetally.sources.sheet_xml import row_of_cells, row_of_texts, sheet_cell
+from wavetally.sources.trees import list_tree
 from wavetally.sources.workbook_sink import write_rendered_rows
 from wavetally.sources.workbooks import (
     FILE_KEY,
@@ -27,9 +34,9 @@ from wavetally.sources.workbooks import (
     cell_value,
     decode_sheets,
     is_data_row,
-    read_file_tree,
 )
 from wavetally.vocabulary import (
+    AMBIGUOUS_SHEET,
     CHANGES_SHEET,
     COLUMN_HEADER,
     ONE_SIDED_SHEET,
@@ -41,73 +48,119 @@ from wavetally.workspace import materialize
 REPORTS_FOLDER = "reports"
 FAULTS_TABLE = "faulty_folders"
 
-_CONTEXT_HEADERS = [name.upper() for name in REFERENCES]
+_ROW_KEY = ["folder", "key"]
+
+
+@dataclass(frozen=True)
+class Pairing:
+    """The headers by which rows are paired, and the columns that are left out.
+
+    A `strict` comparison wants headers spelt exactly, whole numbers as keys, and no shared key
+    twice. Otherwise headers match in any letter case, and repeated keys get a sheet of their own.
+    """
+
+    keys: Sequence[str] = (PAYER_HEADER,)
+    ignore: IgnoreRules = SHEET_BOOKKEEPING
+    strict: bool = True
+
+    def name(self, header: Column) -> Column:
+        """A header in the form in which it is matched."""
+        return header if self.strict else F.upper(header)
+
+    def names(self, headers: Column) -> Column:
+        """The same for an array of headers."""
+        return headers if self.strict else F.transform(headers, self.name)
+
+    def cell(self, header: Column | str, cells: str = "cells") -> Column:
+        """A row's cell under the first such header."""
+        row = F.col(cells)
+        return cell_under(row, self.name(F.lit(header)), self.names(row["header"]))
+
+    @property
+    def shown(self) -> list[str]:
+        """The headers that stand before every changed cell."""
+        keys = [key.upper() for key in self.keys]
+        return [*self.keys, *(name for name in map(str.upper, REFERENCES) if name not in keys)]
 
 
 def compare_folder_tree(
-    spark: SparkSession, root: str, out_dir: str, run_at: datetime | None = None
+    spark: SparkSession,
+    root: str,
+    out_dir: str,
+    run_at: datetime | None = None,
+    skip: str | None = None,
 ) -> str:
-    """Compare the workbooks of `root` and of each folder below it, and save the reports."""
-    return FolderComparison(read_file_tree(spark, root)).save(out_dir, run_at)
+    """Compare the workbooks of `root` and of each folder below it, and save the reports.
+
+    Every file counts, unless its name or that of a folder above it matches the pattern `skip`.
+    """
+    return FolderComparison(list_tree(spark, root, skip)).save(out_dir, run_at)
 
 
 def compare_workbook_pair(
-    spark: SparkSession, old_path: str, new_path: str, out_dir: str, run_at: datetime | None = None
+    spark: SparkSession,
+    old_path: str,
+    new_path: str,
+    out_dir: str,
+    keys: Sequence[str] = (PAYER_HEADER,),
+    ignore: IgnoreRules = TABLE_BOOKKEEPING,
+    run_at: datetime | None = None,
 ) -> str:
-    """Compare two workbooks that may lie anywhere, and save the report. A fault fails the run."""
+    """Compare two workbooks that may lie anywhere, and save the report.
+
+    Headers match in any letter case. A workbook that cannot be read fails the run.
+    """
     old_name, new_name = map(posixpath.basename, (old_path, new_path))
     if old_name == new_name:
         old_name, new_name = f"old_{old_name}", f"new_{new_name}"
     old, new = (
-        read_file_tree(spark, path).withColumn("file_name", F.lit(name))
+        list_tree(spark, path).withColumn("file_name", F.lit(name))
         for path, name in ((old_path, old_name), (new_path, new_name))
     )
-    comparison = FolderComparison(old.union(new), old_file=old_name)
+    comparison = FolderComparison(old.union(new), Pairing(keys, ignore, strict=False), old_name)
     if fault := comparison.faults().first():
         raise ValueError(f"{old_name} and {new_name} cannot be compared: {fault['kind']}")
     return comparison.save(out_dir, run_at)
 
 
 class FolderComparison:
-    """The Detail sheets of each folder's two workbooks, compared by payer.
+    """The Detail sheets of each folder's two workbooks, compared by key.
 
     A folder is faulty if it has another number of workbooks ('file_count'), if one of them lacks a
-    Detail sheet with whole-number payers ('unreadable'), or if a shared payer repeats
-    ('ambiguous'). It is then named as such and holds up no other folder.
+    Detail sheet with usable keys ('unreadable'), or if a strict comparison meets a shared key that
+    repeats ('ambiguous'). It is then named as such and holds up no other folder.
 
     The workbook with the lower name is the old one, unless `old_file` names it.
     """
 
-    def __init__(
-        self, files: DataFrame, ignore: IgnoreRules = SHEET_BOOKKEEPING, old_file: str | None = None
-    ):
+    def __init__(self, files: DataFrame, pairing: Pairing = Pairing(), old_file: str | None = None):
+        self._pairing = pairing
         self._folders = materialize(folder_inventory(files).select("folder", "old_file"), "folders")
         is_old = F.col("file_name") == (old_file or F.col("old_file"))
-        paired = join_lookup(files, self._folders.where(filled("old_file")), ["folder"]).select(
-            *FILE_KEY, is_old.alias("is_old"), "file_bytes"
+        paired = join_lookup(files, self._folders.where(filled("old_file")), ["folder"])
+        decoded = decode_sheets(
+            paired.withColumn("is_old", is_old), headers=pairing.ignore.kept_pattern, carry=["is_old"]
         )
-        decoded = decode_sheets(paired, headers=ignore.kept_pattern)
-        self._rows = materialize(_rows_to_report(_keyed_rows(decoded)), "sheet-rows")
-        self._sound = self._rows.where(~filled("fault"))
+        self._rows = materialize(_keyed_rows(decoded, pairing), "sheet-rows")
+        self._keys = materialize(_keys_with_findings(self._rows), "sheet-keys")
 
     def faults(self) -> DataFrame:
         """Each faulty `folder` with the `kind` of its fault."""
-        faulty = self._rows.where(filled("fault")).select("folder", F.col("fault").alias("kind"))
         miscounted = self._folders.where(~filled("old_file")).select("folder", F.lit("file_count"))
-        return faulty.distinct().union(miscounted)
+        return self._faulty_pairs().union(miscounted)
 
     def findings(self) -> DataFrame:
         """All faults, 'new' and 'missing' rows and 'changed' cells, with values as text."""
+        payer = cell_value(self._pairing.cell(PAYER_HEADER), T.LongType()).alias("platce_id")
         changed = self._changed_cells().select(
             "folder",
-            F.lit("changed").alias("kind"),
-            "platce_id",
+            "kind",
+            payer,
             F.col("old.header").alias("sloupec"),
             cell_text(F.col("old")).alias("old_value"),
             cell_text(F.col("new")).alias("new_value"),
         )
-        side = F.when(F.col("is_old"), "missing").otherwise("new")
-        one_sided = self._one_sided().select("folder", side.alias("kind"), "platce_id")
+        one_sided = self._rows_of("missing", "new").select("folder", "kind", payer)
         rows = changed.unionByName(one_sided, allowMissingColumns=True)
         return rows.unionByName(self.faults(), allowMissingColumns=True)
 
@@ -119,12 +172,14 @@ class FolderComparison:
         spark = self._rows.sparkSession
         name = run_name(spark, out_dir, "folder_comparison", run_at)
         run = f"{out_dir}/{name}"
+        sheets = [ONE_SIDED_SHEET, CHANGES_SHEET, *([] if self._pairing.strict else [AMBIGUOUS_SHEET])]
         layouts = self._layouts()
-        headers = (F.array(row_of_texts(F.col(name))) for name in ("row_headers", "cell_headers"))
+        headers = F.array(*(row_of_texts(F.col(sheet)) for sheet in sheets))
+        as_in_source = ["file_name", "source_row", "index"]
         write_rendered_rows(
-            books=layouts.select("folder", F.array(*headers).alias("openings")),
-            rows=materialize(self._report_rows(layouts), "report-rows"),
-            sheets=[ONE_SIDED_SHEET, CHANGES_SHEET],
+            books=layouts.select("folder", headers.alias("headers")),
+            rows=number_rows(self._report_rows(layouts), as_in_source, within=["folder", "sheet"]),
+            sheets=sheets,
             path=f"{run}/{REPORTS_FOLDER}",
             stem=name,
         )
@@ -132,108 +187,128 @@ class FolderComparison:
         mark_complete(spark, run)
         return run
 
-    def _one_sided(self) -> DataFrame:
-        return self._sound.where("is_data AND NOT shared")
+    def _faulty_pairs(self) -> DataFrame:
+        faults = ("unreadable", "ambiguous") if self._pairing.strict else ("unreadable",)
+        faulty = self._keys.where(F.col("kind").isin(*faults))
+        return faulty.groupBy("folder").agg(F.max("kind").alias("kind"))
+
+    @cached_property
+    def _reported(self) -> DataFrame:
+        """The header rows and the rows with a finding, of the folders without a fault."""
+        sound = self._keys.join(self._faulty_pairs(), "folder", "anti")
+        return materialize(join_lookup(self._rows, sound, _ROW_KEY), "reported-rows")
+
+    def _rows_of(self, *kinds: str) -> DataFrame:
+        return self._reported.where(F.col("kind").isin(*kinds))
 
     def _changed_cells(self) -> DataFrame:
+        pairing, rows = self._pairing, self._rows_of("changed")
+        new_rows = rows.where("NOT is_old").select(*_ROW_KEY, F.col("cells").alias("new_cells"))
         old, new = F.col("old"), F.col("new")
-        first_of_its_header = F.array_position("cells.header", old["header"]) == F.col("index") + 1
+        first_place = F.array_position(pairing.names(F.col("cells.header")), pairing.name(old["header"]))
         same_value = old["value"].eqNullSafe(new["value"]) | (cell_text(old) == cell_text(new))
         return (
-            self._sound.where("is_data AND shared")
+            rows.where("is_old")
+            .join(new_rows, _ROW_KEY)
             .select("*", F.posexplode("cells").alias("index", "old"))
-            .withColumn("new", cell_under(F.col("new_cells"), old["header"]))
-            .where(~(old["kind"].eqNullSafe(new["kind"]) & same_value) & first_of_its_header)
+            .withColumn("new", pairing.cell(old["header"], "new_cells"))
+            .where(~(old["kind"].eqNullSafe(new["kind"]) & same_value))
+            .where(first_place == F.col("index") + 1)
         )
 
     def _layouts(self) -> DataFrame:
-        """Per compared folder, the headers of its report's two sheets."""
-        sheet = F.struct("file_name", F.col("cells.header").alias("headers"))
+        """Per compared folder, the headers of each sheet of its report, as the source spells them."""
+        pairing = self._pairing
+        sheet = F.struct("file_name", "cells")
         pairs = (
-            self._sound.where("NOT is_data")
+            self._rows_of("headers")
             .groupBy("folder")
             .agg(F.max_by(sheet, "is_old").alias("old"), F.min_by(sheet, "is_old").alias("new"))
         )
+
+        def spelt(headers: Sequence[str]) -> Column:
+            found = (pairing.cell(header, "old.cells")["header"] for header in headers)
+            return F.array(*map(F.coalesce, found, map(F.lit, headers)))
+
         in_rows = F.concat(
-            F.lit([PAYER_HEADER]), "old.headers", F.lit([SOURCE_HEADER]), "new.headers"
-        )
-        in_cells = F.concat(
-            F.lit([PAYER_HEADER, *_CONTEXT_HEADERS, COLUMN_HEADER]),
-            F.array("old.file_name", "new.file_name"),
+            spelt(pairing.keys), "old.cells.header", F.lit([SOURCE_HEADER]), "new.cells.header"
         )
+        names = pairing.names(in_rows)
+        distinct = F.filter(in_rows, lambda _, at: F.array_position(names, F.get(names, at)) == at + 1)
+        beside_cells = F.array(F.lit(COLUMN_HEADER), "old.file_name", "new.file_name")
         return pairs.select(
-            "folder", F.array_distinct(in_rows).alias("row_headers"), in_cells.alias("cell_headers")
+            "folder",
+            distinct.alias(ONE_SIDED_SHEET),
+            F.concat(spelt(pairing.shown), beside_cells).alias(CHANGES_SHEET),
+            spelt(pairing.keys).alias(AMBIGUOUS_SHEET),
         )
 
     def _report_rows(self, layouts: DataFrame) -> DataFrame:
-        def own_cell(header: Column) -> Column:
+        pairing = self._pairing
+
+        def own_cell(header: Column | str) -> Column:
             source = sheet_cell(xlsx.TEXT, F.col("file_name"))
-            found = _without_header(cell_under(F.col("cells"), header))
-            return F.when(header == SOURCE_HEADER, source).otherwise(found)
+            found = _without_header(pairing.cell(header))
+            return F.when(F.lit(header) == SOURCE_HEADER, source).otherwise(found)
+
+        def rendered(rows: DataFrame, sheet: str, cells: Column, index: Column) -> DataFrame:
+            shown = rows.select(*FILE_KEY, "row_no", index, F.lit(sheet), cells)
+            return shown.toDF(*FILE_KEY, "source_row", "index", "sheet", "cells")
 
         change = F.array(
-            *(own_cell(F.lit(header)) for header in (PAYER_HEADER, *_CONTEXT_HEADERS)),
+            *map(own_cell, pairing.shown),
             sheet_cell(xlsx.TEXT, F.col("old.header")),
             _without_header(F.col("old")),
             _without_header(F.col("new")),
         )
-        origin = [*FILE_KEY, "row_no"]
-        changes = self._changed_cells().select(
-            *origin, "index", F.lit(CHANGES_SHEET).alias("sheet"), change.alias("cells")
-        )
-        whole_rows = join_lookup(self._one_sided(), layouts, ["folder"]).select(
-            *origin, F.lit(0), F.lit(ONE_SIDED_SHEET), F.transform("row_headers", own_cell)
-        )
-        as_in_source = Window.partitionBy("folder", "sheet").orderBy("file_name", "row_no", "index")
-        return changes.union(whole_rows).select(
-            "folder",
-            "sheet",
-            F.row_number().over(as_in_source).alias("row_no"),
-            row_of_cells(F.col("cells")).alias("xml"),
-        )
+        one_sided = join_lookup(self._rows_of("missing", "new"), layouts, ["folder"])
+        sheets = [
+            rendered(one_sided, ONE_SIDED_SHEET, F.transform(ONE_SIDED_SHEET, own_cell), F.lit(0)),
+            rendered(self._changed_cells(), CHANGES_SHEET, change, F.col("index")),
+        ]
+        if not pairing.strict:
+            old_rows = self._rows_of("ambiguous").where("is_old")
+            firsts = top_per_group(old_rows, _ROW_KEY, [F.col("row_no")], size=1)
+            key_cells = F.array(*map(own_cell, pairing.keys))
+            sheets.append(rendered(firsts, AMBIGUOUS_SHEET, key_cells, F.lit(0)))
+        rows = reduce(DataFrame.union, sheets)
+        return rows.withColumn("xml", row_of_cells(F.col("cells"))).drop("cells")
 
 
 def _without_header(cell: Column) -> Column:
     return sheet_cell(cell["kind"], cell["value"])
 
 
-def _keyed_rows(decoded: DataFrame) -> DataFrame:
-    key_cell = cell_under(F.col("cells"), PAYER_HEADER)
-    payer = cell_value(key_cell, T.LongType())
+def _keyed_rows(decoded: DataFrame, pairing: Pairing) -> DataFrame:
+    """Rows with a `key` of one text per key cell, null if it is blank; header rows have none."""
+    cells = [pairing.cell(header) for header in pairing.keys]
+    unreadable = any_of(cell.isNull() for cell in cells)
+    if pairing.strict:
+        unreadable |= any_of(
+            cell["kind"].isNotNull() & cell_value(cell, T.LongType()).isNull() for cell in cells
+        )
+    key = F.array(*(F.concat(cell["kind"], F.lit(" "), cell["value"]) for cell in cells))
     return decoded.select(
         *FILE_KEY,
         "row_no",
         "is_old",
-        is_data_row().alias("is_data"),
-        (key_cell.isNull() | (key_cell["kind"].isNotNull() & payer.isNull())).alias("unreadable"),
-        payer.alias("platce_id"),
+        F.when(is_data_row(), key).otherwise(F.array()).alias("key"),
+        unreadable.alias("unreadable"),
+        F.xxhash64("cells").alias("digest"),
         "cells",
     )
 
 
-def _rows_to_report(rows: DataFrame) -> DataFrame:
-    """Header rows with their folder's `fault`, and the one-sided and changed rows of sound folders.
-
-    A changed row is the old one, with its `new_cells`. Only folders with two workbooks get here,
-    and the file format limits the length of a sheet, so these windows are bounded however lopsided
-    the archive is.
-    """
-    is_old, is_data = F.col("is_old"), F.col("is_data")
-    payer_rows = Window.partitionBy("folder", "platce_id")
-    counted = rows.repartition("folder").withColumns(
-        {
-            "old_rows": F.count_if(is_data & is_old).over(payer_rows),
-            "new_rows": F.count_if(is_data & ~is_old).over(payer_rows),
-            "new_cells": F.first(F.when(~is_old, F.col("cells")), True).over(payer_rows),
-        }
-    )
-    shared = F.least("old_rows", "new_rows") > 0
-    pairable = shared & filled("platce_id")
-    repeats = pairable & (F.greatest("old_rows", "new_rows") > 1)
-    folder_rows = Window.partitionBy("folder")
-    fault = F.when(F.bool_or("unreadable").over(folder_rows), "unreadable").when(
-        F.bool_or(repeats).over(folder_rows), "ambiguous"
+def _keys_with_findings(rows: DataFrame) -> DataFrame:
+    """The `kind` of finding of each key that has one. Blank keys match, but are never compared."""
+    old_rows, new_rows = F.count_if("is_old"), F.count_if(~F.col("is_old"))
+    kind = (
+        F.when(F.bool_or("unreadable"), "unreadable")
+        .when(F.size("key") == 0, "headers")
+        .when(new_rows == 0, "missing")
+        .when(old_rows == 0, "new")
+        .when(F.exists("key", lambda cell: cell.isNull()), None)
+        .when(old_rows + new_rows > 2, "ambiguous")
+        .when(F.min("digest") != F.max("digest"), "changed")
     )
-    may_differ = pairable & is_old & (F.col("cells") != F.col("new_cells"))
-    reported = ~is_data | (~filled("fault") & (~shared | may_differ))
-    return counted.withColumns({"shared": shared, "fault": fault}).where(reported)
+    return rows.groupBy(*_ROW_KEY).agg(kind.alias("kind")).where(filled("kind"))

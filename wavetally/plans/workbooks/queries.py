@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wavetally.plans.workbooks import archive, folders
+from wavetally.plans.workbooks.manifest import ArchiveManifest
 from wavetally.sources.reports import read_report
 from wavetally.sources.tables import WORKBOOK_FILES, read_table
 from wavetally.vocabulary import DETAIL_SHEET
@@ -31,3 +32,10 @@ def compare_workbook_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     outcome = folders.FolderComparison(read_table(spark, data_dir, WORKBOOK_FILES))
     outcome.save(new_folder(spark, "comparisons"))
     return outcome.findings()
+
+
+def export_archive_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every file's checksum and copies, and read the manifest back."""
+    manifest = ArchiveManifest(spark, new_folder(spark, "manifest"))
+    manifest.scan(read_table(spark, data_dir, WORKBOOK_FILES))
+    return manifest.files.read()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wavetally.functions.text import tuple_text
 from wavetally.sources import bound_sql, reports, text_files, workbook_sink, workbooks
 from wavetally.sources.tables import JOURNAL, OLD_EXPORT, SERVICES, WORKBOOK_FILES, read_table
+from wavetally.sources.trees import list_tree
 from wavetally.vocabulary import DETAIL_SHEET, FAILED
 from wavetally.workspace import new_folder
 
@@ -59,7 +60,7 @@ def write_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     export = read_table(spark, data_dir, OLD_EXPORT)
     folder = new_folder(spark, "workbooks")
     workbook_sink.write_workbooks({DETAIL_SHEET: export}, folder, "export", by="wave_id")
-    rows = workbooks.read_sheets(workbooks.read_file_tree(spark, folder), schema=export.schema)
+    rows = workbooks.read_sheets(list_tree(spark, folder), schema=export.schema)
     return rows.select(*export.columns)
 
 

@@ -1,14 +1,22 @@
 """UTF-8 text files in which the order of the lines matters."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from io import TextIOWrapper
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wavetally.operators.joins import join_lookup
 from wavetally.operators.sequences import number_saved_rows, sort_ascending
+from wavetally.session import task_count
 from wavetally.sources.files import SharedPath, path_below
+from wavetally.sources.trees import list_tree, open_file, relative_path
 from wavetally.workspace import materialize, new_folder
 
+_LINES_PER_BATCH = 10_000
+
 
 def write_lines(rows: DataFrame, line: Column, path: str, order_by: Sequence[str]) -> None:
     """Write one line per row into a new folder. Its files, taken by name, are in row order."""
@@ -29,17 +37,35 @@ def write_text_file(rows: DataFrame, line: Column, path: str, order_by: Sequence
     SharedPath(spark, path).fill_from(pieces)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, skip: str | None = None) -> DataFrame:
     """The lines of a file or a tree of files: `file_name`, `line_no` from 1 and `line_text`.
 
-    A large file is read and numbered by many tasks.
+    Every file counts, but for names that match the pattern `skip`. Spark reads a large file with
+    many tasks. A file that Spark passes over because of its name is streamed by one.
     """
+    files = list_tree(spark, path, skip).select(relative_path().alias("file_name"), "file_path")
+    file_name = path_below(SharedPath(spark, path)).alias("file_name")
     lines = spark.read.text(path, recursiveFileLookup=True).select(
-        path_below(SharedPath(spark, path)).alias("file_name"),
+        file_name,
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line_text"),
     )
+    if skip:
+        lines = join_lookup(lines, files, ["file_name"], "semi")
+    seen = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select(file_name)
+    passed_over = files.join(seen, "file_name", "anti").repartition(task_count(spark), "file_name")
     in_order = sort_ascending(lines, "file_name", "block", "read_order").drop("block", "read_order")
     numbered = number_saved_rows(materialize(in_order, "lines"), ["file_name"], "line_no")
-    return numbered.select("file_name", "line_no", "line_text")
+    streamed = passed_over.mapInArrow(_stream_lines, "file_name string, line_no bigint, line_text string")
+    return materialize(streamed, "lines").unionByName(numbered)
+
+
+def _stream_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        with TextIOWrapper(open_file(file["file_path"]), "utf-8-sig", "replace") as text:
+            lines = (
+                {"file_name": file["file_name"], "line_no": no, "line_text": line.removesuffix("\n")}
+                for no, line in enumerate(text, 1)
+            )
+            yield from map(pa.RecordBatch.from_pylist, map(list, batched(lines, _LINES_PER_BATCH)))

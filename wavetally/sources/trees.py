@@ -20,29 +20,30 @@ from pyspark.sql import functions as F
 
 from wavetally.session import task_count
 from wavetally.sources.files import SharedPath
-from wavetally.sources.tables import literal_table
-from wavetally.workspace import materialize
+from wavetally.sources.tables import ANY_FILE_AGE, literal_table
+from wavetally.workspace import materialize, scratch_scope
 
 ROOT_FOLDER = "."
 
 _ENTRY = "folder string, file_name string, modified bigint, file_size bigint, file_path string"
+_LISTED = _ENTRY.replace("modified bigint", "modified_at timestamp_ntz")
 _ENTRY_TYPES = (pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string())
 _ENTRIES_PER_BATCH = 10_000
 _READ_BUFFER_BYTES = 1 << 20
 
 
-def list_tree(spark: SparkSession, root: str, ignore: str | None = None) -> DataFrame:
+def list_tree(spark: SparkSession, root: str, skip: str | None = None) -> DataFrame:
     """Every file at or below `root`: `folder`, `file_name`, `modified_at`, `file_size`, `file_path`.
 
     Folders are named relative to the root, which is ".". The folders of one depth are listed in
-    parallel. Files and folders whose name matches the pattern `ignore` are left out; use it for
+    parallel. Files and folders whose name matches the pattern `skip` are left out; use it for
     files that are still being copied.
     """
     top = SharedPath(spark, root)
     if not top.exists():
         raise FileNotFoundError(root)
     folders = literal_table(spark, [[ROOT_FOLDER, str(top)]], "folder string, file_path string")
-    wanted = ~F.col("file_name").rlike(ignore) if ignore else F.lit(True)
+    wanted = ~F.col("file_name").rlike(skip) if skip else F.lit(True)
     is_folder, depths = F.col("file_size").isNull(), []
     while True:
         depths.append(materialize(folders.mapInArrow(_list, _ENTRY).where(wanted), "listing"))
@@ -55,6 +56,30 @@ def list_tree(spark: SparkSession, root: str, ignore: str | None = None) -> Data
     return files.select("folder", "file_name", modified_at, "file_size", "file_path")
 
 
+class WatchedTree:
+    """A tree as a stream. Each `look` adds the new files to a Parquet folder, which is streamed."""
+
+    def __init__(self, spark: SparkSession, root: str, log_path: str, skip: str | None = None):
+        self._spark, self._root, self._log_path, self._skip = spark, root, log_path, skip
+
+    @scratch_scope()
+    def look(self) -> None:
+        """Note the files that have arrived since the last look. Each is noted once."""
+        files = list_tree(self._spark, self._root, self._skip)
+        if SharedPath(self._spark, self._log_path).exists():
+            noted = self._spark.read.schema(_LISTED).parquet(self._log_path)
+            files = materialize(files.join(noted, ["folder", "file_name"], "anti"), "arrivals")
+            if files.isEmpty():
+                return
+        files.write.mode("append").parquet(self._log_path)
+
+    def stream(self) -> DataFrame:
+        """The files that are there now, and those that later looks find, as in `list_tree`."""
+        self.look()
+        reader = self._spark.readStream.schema(_LISTED).option("maxFileAge", ANY_FILE_AGE)
+        return reader.parquet(self._log_path)
+
+
 def relative_path() -> Column:
     """A listed file's path below the root."""
     return F.concat_ws("/", F.nullif("folder", F.lit(ROOT_FOLDER)), "file_name")

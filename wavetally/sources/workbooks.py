@@ -1,30 +1,32 @@
 """Archives of spreadsheet exports as tables.
 
-An archive is a table of files: `folder`, `file_name`, `modified_at` and `file_bytes`. Executors
-decode the files in parallel; headers, types and dates are then worked out by Spark expressions.
+An archive is a table of files: `folder`, `file_name`, `modified_at`, and either their `file_bytes` or,
+as `list_tree` gives it, their `file_path`. Executors decode the files in parallel; headers, types and
+dates are then worked out by Spark expressions.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from io import BytesIO
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wavetally.functions.text import name_matches, null_if_empty
+from wavetally.functions.text import name_matches
 from wavetally.session import task_count
 from wavetally.sources import xlsx
-from wavetally.sources.files import SharedPath, path_below
-from wavetally.sources.tables import ANY_FILE_AGE
+from wavetally.sources.trees import open_file
 from wavetally.vocabulary import DETAIL_SHEET
+from wavetally.workspace import materialize
 
 WORKBOOK_ENDINGS = (".xls", ".xlsx")
 FILE_KEY = ("folder", "file_name")
-ROOT_FOLDER = "."
+MAX_HELD_BYTES = 64 << 20
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _SHEET_ROW = (
     "struct<row_no: bigint, problem: string, "
     "cells: array<struct<header: string, kind: string, value: string>>>"
@@ -39,37 +41,6 @@ _ROWS_PER_BATCH = 10_000
 _CALENDAR_DAYS = (-693_593, 2_958_465.99999)
 
 
-def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
-    """The files under `root` as an archive with a further column `file_size`.
-
-    Folders are named relative to the root, which is ".". A file is opened only if `file_bytes`
-    is used. Spark skips empty files and names that start with "." or "_".
-    """
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    return _as_archive(found, root)
-
-
-def stream_file_tree(spark: SparkSession, root: str, files_per_batch: int = 100_000) -> DataFrame:
-    """The same archive as a stream of the files that are there and that arrive later."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    reader = reader.options(
-        recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE
-    )
-    return _as_archive(reader.load(root), root)
-
-
-def _as_archive(found: DataFrame, root: str) -> DataFrame:
-    path = path_below(SharedPath(found.sparkSession, root))
-    folder = null_if_empty(F.regexp_extract(path, r"(?s)\A(.*)/", 1))
-    return found.select(
-        F.coalesce(folder, F.lit(ROOT_FOLDER)).alias("folder"),
-        F.substring_index(path, "/", -1).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.col("content").alias("file_bytes"),
-        F.col("length").alias("file_size"),
-    )
-
-
 def is_workbook() -> Column:
     """Whether an archive's file is named like a workbook, whatever it holds."""
     return name_matches(F.col("file_name"), suffixes=WORKBOOK_ENDINGS)
@@ -92,46 +63,69 @@ def list_workbooks(files: DataFrame, expect: int | None = None) -> DataFrame:
 
 
 def decode_sheets(
-    files: DataFrame, sheets: Sequence[str] = (DETAIL_SHEET,), headers: str = ".*"
+    files: DataFrame,
+    sheets: Sequence[str] = (DETAIL_SHEET,),
+    headers: str = ".*",
+    carry: Sequence[str] = (),
+    empty_text: bool = False,
 ) -> DataFrame:
-    """The rows of the named sheets in all workbooks, after the archive's columns but the bytes.
+    """The rows of the named sheets in all workbooks, after file, `carry` columns and `sheet`.
 
     `cells` has one entry per header, in column order, with the `header` and, unless the cell is
-    empty, its `kind` and `value`. Spark cannot prune columns inside a file, so `headers` does: it
-    is a pattern that a header must match in upper case.
+    empty, its `kind` and `value`. An empty text is a value only with `empty_text`. Spark cannot
+    prune columns inside a file, so `headers` does: a header must match it in upper case.
 
     Every readable sheet gives its header row, with `row_no` 1, and the later rows that have a
     filled cell. Any other gives a single row that names the `problem`.
     """
-    wanted = re.compile(headers, re.DOTALL)
-
-    def decode_sheet(content: bytes, sheet: str) -> list[pa.Array]:
-        rows = ((no, None, cells) for no, cells in xlsx.read_sheet(content, sheet, wanted))
-        try:
-            return [pa.array(chunk, _ARROW_SHEET_ROW) for chunk in batched(rows, _ROWS_PER_BATCH)]
-        except MemoryError:
-            raise
-        except Exception as error:
-            # Damaged bytes fail in the zip, deflate and XML layers with unrelated exception types.
-            return [pa.array([(None, f"{type(error).__name__}: {error}", [])], _ARROW_SHEET_ROW)]
+    read = partial(xlsx.read_sheet, wanted=re.compile(headers, re.DOTALL), empty_text=empty_text)
+    in_table = "file_bytes" in files.columns
+    content, open_content = ("file_bytes", BytesIO) if in_table else ("file_path", _fetch)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            labels = batch.drop_columns("file_bytes")
-            for index, content in enumerate(batch["file_bytes"]):
-                for rows in decode_sheet(content.as_py(), batch["sheet"][index].as_py()):
+            labels = batch.drop_columns(content)
+            for index, (file, sheet) in enumerate(zip(batch[content], batch["sheet"])):
+                for rows in _all_or_nothing(partial(read, open_content(file.as_py()), sheet.as_py())):
                     yield labels.take(pa.repeat(index, len(rows))).append_column("row", rows)
 
     work = (
         files.where(is_workbook())
-        .withColumn("sheet", F.explode(F.lit(list(sheets))))
+        .select(*FILE_KEY, *carry, content, F.explode(F.lit(list(sheets))).alias("sheet"))
         .repartition(task_count(files.sparkSession), *FILE_KEY, "sheet")
     )
-    carried = work.drop("file_bytes").schema
+    carried = work.drop(content).schema
     schema = T.StructType([*carried, T.StructField("row", T.DataType.fromDDL(_SHEET_ROW))])
     return work.mapInArrow(decode, schema).select(*carried.names, "row.*")
 
 
+def _fetch(path: str) -> BytesIO:
+    """Fetched before it is decoded, so that a failure of the storage is no fault of the workbook."""
+    with open_file(path) as stream:
+        return BytesIO(stream.read())
+
+
+def _all_or_nothing(read_rows: Callable[[], Iterator[tuple]]) -> Iterable[pa.Array]:
+    """A sheet's rows, or its problem. A long sheet is read twice rather than held in memory."""
+
+    def chunks() -> Iterator[pa.Array]:
+        rows = ((row_no, None, cells) for row_no, cells in read_rows())
+        return (pa.array(chunk, _ARROW_SHEET_ROW) for chunk in batched(rows, _ROWS_PER_BATCH))
+
+    held, size = [], 0
+    try:
+        for chunk in chunks():
+            size += chunk.nbytes
+            if size <= MAX_HELD_BYTES:
+                held.append(chunk)
+    except MemoryError:
+        raise
+    except Exception as error:
+        # Damaged bytes fail in the zip, deflate and XML layers with unrelated exception types.
+        return [pa.array([(None, f"{type(error).__name__}: {error}", [])], _ARROW_SHEET_ROW)]
+    return held if size <= MAX_HELD_BYTES else chunks()
+
+
 def headers_named(*names: str) -> str:
     """The `headers` pattern for these names, in any letter case."""
     return "|".join(re.escape(name.upper()) for name in names)
@@ -142,6 +136,12 @@ def is_data_row() -> Column:
     return F.coalesce(F.col("row_no") > xlsx.HEADER_ROW, F.lit(False))
 
 
+def must_be_readable() -> Column:
+    """True for a decoded row, and an error for a workbook with a problem."""
+    complaint = F.concat_ws(": ", *FILE_KEY, "problem")
+    return F.assert_true(F.col("problem").isNull(), complaint).isNull()
+
+
 def cell_under(cells: Column, header: Column | str, headers: Column | None = None) -> Column:
     """The cell under the first such header, null if there is no such header.
 
@@ -201,10 +201,16 @@ def read_sheets(
     With a schema it has those columns. Without one it has a row per filled cell, which suits an
     archive whose files differ in layout.
     """
-    files, place = files.select(*FILE_KEY, "file_bytes"), [*FILE_KEY, "row_no"]
+    place = [*FILE_KEY, "row_no"]
+    headers = ".*" if schema is None else headers_named(*schema.names)
+    decoded = decode_sheets(files, [sheet], headers)
     if schema is not None:
-        decoded = decode_sheets(files, [sheet], headers_named(*schema.names))
         return typed_rows(decoded.where(is_data_row()), schema, place)
-    decoded = decode_sheets(files, [sheet])
     cells = decoded.select(*place, F.explode("cells").alias("cell")).where("cell.kind IS NOT NULL")
     return cells.select(*place, "cell.header", "cell.kind", cell_text(F.col("cell")).alias("value"))
+
+
+def read_sheet_as_table(files: DataFrame, sheet: str, schema: T.StructType) -> DataFrame:
+    """A table that was saved as this sheet of the workbooks. An unreadable one fails the read."""
+    decoded = decode_sheets(files, [sheet], headers_named(*schema.names), empty_text=True)
+    return materialize(typed_rows(decoded.where(must_be_readable() & is_data_row()), schema, []), "sheet")
