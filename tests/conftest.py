@@ -1,9 +1,11 @@
 import os
+from functools import partial
 from pathlib import Path
 
 import duckdb
 import pytest
 
+from tests.by_hand import query_lines
 from tests.odd_rows import write_tables_with_odd_rows
 from tests.workbook_support import read_workbook
 from wavetally.session import build_session
@@ -44,9 +46,17 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture
+def by_hand(spark, data_root, tmp_path):
+    """Runs a ready-made query on the given rows, and gives its result as sorted lines."""
+    return partial(query_lines, spark, data_root / "sf0.001", tmp_path)
+
+
 @pytest.fixture(scope="session")
 def data_dir(data_root, tmp_path_factory) -> str:
     """The smallest sample tables, with many odd rows added."""

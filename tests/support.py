@@ -97,3 +97,10 @@ def many_small_files(spark: SparkSession):
             "spark.sql.files.maxRecordsPerFile": "17",
         },
     )
+
+
+def generated_code(spark: SparkSession):
+    """Settings under which Spark compiles its plans, as it does outside the tests."""
+    return settings(
+        spark, {"spark.sql.codegen.factoryMode": "FALLBACK", "spark.sql.codegen.wholeStage": "true"}
+    )

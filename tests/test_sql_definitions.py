@@ -1,13 +1,22 @@
 """Every query whose result SQL can state returns exactly that, columns and rows."""
 
+import tomllib
+from pathlib import Path
+
 import pytest
+from pyspark.sql import types as T
 
-from tests.support import bag
+from tests.support import bag, generated_code
 from wavetally.catalog import ready_made_queries, sql_definition
 
 EXACT_QUERIES = {
     name: query for name, query in ready_made_queries().items() if sql_definition(query)
 }
+RESULT_COLUMNS = tomllib.loads(Path(__file__).with_name("result_columns.toml").read_text("utf-8"))
+MOST_USED = (
+    "service_report cancellation_report compare_exports diff_rows daily_change_log "
+    "payer_state_as_of wave_progress stream_first_cancellation"
+).split()
 
 
 @pytest.mark.parametrize("query", EXACT_QUERIES.values(), ids=EXACT_QUERIES)
@@ -19,3 +28,12 @@ def test_query_equals_its_sql(spark, duck, data_dir, query):
     assert expected_rows, "the sample tables do not exercise this query"
     assert result.columns == expected.columns
     assert bag(result) == expected_rows
+    if columns := RESULT_COLUMNS.get(query.__name__):
+        assert result.schema.simpleString() == T.DataType.fromDDL(columns).simpleString()
+
+
+@pytest.mark.parametrize("name", MOST_USED)
+def test_generated_code_gives_the_same_rows(spark, duck, data_dir, name):
+    query = EXACT_QUERIES[name]
+    with generated_code(spark):
+        assert bag(query(spark, data_dir)) == bag(duck.sql(sql_definition(query)).fetchall())
