@@ -1,6 +1,6 @@
 """The service report: the current rows of some waves, with and without cancelled payers."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wavetally.operators.filters import Waves, filter_since, filter_state, filter_waves, parse_waves
 from wavetally.operators.joins import exclude_not_in
-from wavetally.sources.reports import query_sheet, read_report, write_report
+from wavetally.sources.reports import ReportWriter, query_sheet, read_report
 from wavetally.vocabulary import DETAIL_SHEET, QUERIES_SHEET, SUMMARY_SHEET
 from wavetally.workspace import materialize
 
@@ -77,10 +77,13 @@ def service_detail(services: DataFrame, journal: DataFrame, waves: Waves, as_of:
 
 
 def report_sheets(
-    current_services: DataFrame, current_journal: DataFrame, within: Sequence[str] = ()
+    current_services: DataFrame,
+    current_journal: DataFrame,
+    within: Sequence[str] = (),
+    keep: Callable[[DataFrame, str], DataFrame] = materialize,
 ) -> dict[str, DataFrame]:
     """The three sheets. The source is read once, so a load under way cannot set them apart."""
-    summary = materialize(current_services, "summary")
+    summary = keep(current_services, SUMMARY_SHEET)
     return {
         DETAIL_SHEET: without_cancelled(summary, current_journal, within),
         SUMMARY_SHEET: summary,
@@ -131,5 +134,8 @@ def save_current_rows(
     file_format: str = "parquet",
 ) -> ServiceReport:
     """Save the report of rows that have already been selected by wave and cutoff."""
-    sheets = report_sheets(current_services, current_journal)
-    return ServiceReport(write_report(sheets, out_dir, "service_report", run_at, file_format), cutoff)
+    report = ReportWriter(
+        current_services.sparkSession, out_dir, "service_report", run_at, file_format
+    )
+    sheets = report_sheets(current_services, current_journal, keep=report.keep)
+    return ServiceReport(report.finish(sheets), cutoff)
