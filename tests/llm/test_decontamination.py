@@ -25,7 +25,9 @@ def by_brute_force(texts: list[str], items: list[str]) -> list[tuple]:
             for shift in range(-len(item), len(doc)) if window in TOLERATED else ():
                 equal = [at for at, word in enumerate(item) if doc.get(at + shift) == word]
                 windows = ([at for at in equal if 0 <= at - start < window] for start in equal)
-                hits = [at for own in windows if len(own) >= window - TOLERATED[window] for at in own]
+                hits = [
+                    at for own in windows if len(own) >= window - TOLERATED[window] for at in own
+                ]
                 if hits:
                     first, last = min(hits), max(hits)
                     inside = sum(first <= at <= last for at in equal)
@@ -52,8 +54,12 @@ def test_overlaps_equal_brute_force_whichever_way_they_are_joined(spark, broadca
     for number in range(120):
         item = draw.choice(items)
         part = item[draw.choice([0, 0, 2]) : draw.choice([None, None, 14])]
-        edited = replaced(part, draw.choices(range(len(part)), k=draw.randrange(len(part) // 3 + 1)))
-        texts.append(text_of(prose(number, draw.choice([0, 3, 245, 250])), edited, prose(-number, 2)))
+        edited = replaced(
+            part, draw.choices(range(len(part)), k=draw.randrange(len(part) // 3 + 1))
+        )
+        texts.append(
+            text_of(prose(number, draw.choice([0, 3, 245, 250])), edited, prose(-number, 2))
+        )
     items = list(map(" ".join, items))
     expected = by_brute_force(texts, items)
     found = find_overlaps(docs_of(spark, texts), benchmark_of(spark, items), broadcast_rows)
@@ -76,7 +82,10 @@ def test_case_and_punctuation_hide_nothing_but_a_fourth_substitution_does(spark)
 
 
 def test_odd_rows_are_judged_by_their_own_text(spark):
-    leaks = [text_of(prose("long", 60_000)[-20:]), *(text_of(prose(s, 30)) for s in ("twice", "nameless"))]
+    leaks = [
+        text_of(prose("long", 60_000)[-20:]),
+        *(text_of(prose(s, 30)) for s in ("twice", "nameless")),
+    ]
     docs, benchmark = odd_docs(spark), benchmark_of(spark, [*leaks, None, ""])
     assert bag(find_overlaps(docs, benchmark.union(benchmark))) == bag(
         [(5, 0, 59_980, 0, 20, 20), (7, 1, 0, 0, 30, 30), (None, 2, 0, 0, 30, 30)]

@@ -40,7 +40,9 @@ def test_odd_rows_get_fingerprints_of_one_size(spark):
     docs, kind = odd_docs(spark), MinHash(bins=64, bits=2)
     marked = add_fingerprints(docs, kind)
     assert [len(row.fingerprint) for row in marked.collect()] == [16] * docs.count()
-    assert marked.select(kind.likeness(F.col("fingerprint"), F.lit(None).cast("binary"))).first() == (None,)
+    assert marked.select(
+        kind.likeness(F.col("fingerprint"), F.lit(None).cast("binary"))
+    ).first() == (None,)
     assert add_fingerprints(docs_of(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="bits must be"):
         MinHash(bits=3)

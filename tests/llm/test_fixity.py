@@ -101,7 +101,9 @@ def test_swapped_lost_and_added_records_and_files_are_told_apart(spark, original
     (replica / FIRST_FILE).write_bytes(b"".join([stored[1], stored[0], *stored[2:-1]]))
     (replica / "new.warc.gz").write_bytes(stored[-1])
 
-    found = audit(tree, tree_of(spark, replica)).select("file", "finding", "offset", "replica_offset")
+    found = audit(tree, tree_of(spark, replica)).select(
+        "file", "finding", "offset", "replica_offset"
+    )
     assert bag(found) == bag(
         [
             (FIRST_FILE, "moved", 0, len(stored[1])),

@@ -41,7 +41,7 @@ def by_brute_force(texts: list, percent: int = 80) -> list[tuple]:
 
 
 def varied_texts() -> list:
-    """Groups of copies of every kind. The first text quotes them all, and so is their one anchor."""
+    """Groups of copies of every kind. The first text quotes them all, so it is their anchor."""
     draw = random.Random(3)
     bases = [prose(number, 90) for number in range(7)]
     texts = [text_of(*bases), None, "", "Two words", "two\tWORDS", "two words more"]

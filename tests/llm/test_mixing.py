@@ -61,7 +61,9 @@ def test_raking_keeps_the_odds_ratio_and_reports_targets_that_conflict():
 
 def test_words_are_counted_and_the_commonest_long_one_sets_the_topic(spark):
     texts = [None, "a a a Football, football harvest", "FOOTBALL", "harvest harvest football"]
-    described = docs_of(spark, texts).select(word_count(F.col("text")), keyword_topic(F.col("text"), 1000))
+    described = docs_of(spark, texts).select(
+        word_count(F.col("text")), keyword_topic(F.col("text"), 1000)
+    )
     counts, topics = zip(*described.collect())
     assert counts == (0, 6, 1, 3)
     assert topics[0] == 0 and topics[1] == topics[2] != topics[3]

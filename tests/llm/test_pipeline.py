@@ -18,10 +18,14 @@ def planted_dir(spark, tmp_path_factory) -> str:
     texts += [text_of(prose(no, 80), ["grobnik"]) for no in TOXIC]
     texts += [text_of(replaced(prose(no % 7, 80), range(no % 2))) for no in COPIES]
     texts += [text_of(prose(no, 80), replaced(item, [no % 30])) for no in LEAKS]
-    rows = [(no, text, "en", "web" if no % 4 else "books", len(text)) for no, text in enumerate(texts)]
+    rows = [
+        (no, text, "en", "web" if no % 4 else "books", len(text)) for no, text in enumerate(texts)
+    ]
     tables = {
         "documents": rows_of(spark, rows),
-        "labels": table(spark, "doc_id bigint, toxic int", [(n, int(n in TOXIC)) for n in range(240)]),
+        "labels": table(
+            spark, "doc_id bigint, toxic int", [(n, int(n in TOXIC)) for n in range(240)]
+        ),
         "benchmark": table(spark, "item_id bigint, text string", [(1, text_of(item))]),
     }
     folder: Path = tmp_path_factory.mktemp("planted")
@@ -38,7 +42,7 @@ def stage_results(spark, docs, data_dir: str) -> list:
     return results[1:]
 
 
-def test_each_stage_removes_its_own_cases_and_nothing_else(spark, planted_dir):
+def test_each_stage_removes_its_own_cases_and_nothing_else(spark, planted_dir, tmp_path):
     docs = spark.read.parquet(f"{planted_dir}/documents.parquet")
     civil, distinct, clean, mixed, sharded = stage_results(spark, docs, planted_dir)
 
@@ -48,7 +52,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, planted_dir):
     sources = dict(mixed.groupBy("source").count().collect())
     assert 100 < mixed.count() < 140 and sources["books"] / mixed.count() > 0.3
     assert bag(sharded.drop("shard", "slot")) == bag(mixed)
-    assert bag(corpus_pipeline.run(spark, planted_dir)) == bag(sharded)
+    corpus_pipeline.main([planted_dir, str(tmp_path / "shards")])
+    assert bag(spark.read.parquet(str(tmp_path / "shards")).select(sharded.columns)) == bag(sharded)
 
 
 def test_odd_rows_and_an_empty_table_pass_every_stage(spark, planted_dir):

@@ -33,7 +33,9 @@ def test_accuracies_are_recovered_without_any_label(spark):
     assert right[0] > right[1] + 0.03
 
     in_spark = table(spark, "votes array<int>", zip(patterns.tolist()))
-    posteriors = [chance for (chance,) in in_spark.select(model.posterior(F.col("votes"))).collect()]
+    posteriors = [
+        chance for (chance,) in in_spark.select(model.posterior(F.col("votes"))).collect()
+    ]
     assert posteriors == pytest.approx(list(model.chance_of_good(patterns)))
 
 
@@ -54,7 +56,12 @@ def test_measures_are_shares_of_words():
 def test_each_kind_of_junk_is_learnt_and_recognised_in_new_texts(spark):
     def texts(seed: int) -> list[str]:
         words = prose(seed, 60)
-        junk = [" | ".join(words), "!! ".join(words).upper(), "$$$ ".join(words), text_of(words[:1] * 60)]
+        junk = [
+            " | ".join(words),
+            "!! ".join(words).upper(),
+            "$$$ ".join(words),
+            text_of(words[:1] * 60),
+        ]
         return [*(text_of(prose(f"{seed}-{no}", 10 * no + 3)) for no in range(12)), *junk]
 
     model = fit_quality(docs_of(spark, [text for seed in range(25) for text in texts(seed)]))

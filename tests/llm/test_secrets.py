@@ -50,11 +50,17 @@ def test_candidates_are_found_at_their_places(spark):
 
 
 def test_features_are_as_worked_out_by_hand(spark, dictionary):
-    rows = [("a/tests/b", "tableReader9rare", "my_api_key: ", None, None), (None, "aaaa", None, "fake")]
-    first, second = secrets.describe(table(spark, FINDING, rows), dictionary).orderBy(F.desc("length")).collect()
+    rows = [
+        ("a/tests/b", "tableReader9rare", "my_api_key: ", None, None), (None, "aaaa", None, "fake")
+    ]
+    first, second = secrets.describe(
+        table(spark, FINDING, rows), dictionary
+    ).orderBy(F.desc("length")).collect()
     assert (first.length, first.transitions, first.dictionary_coverage) == (16, 4 / 16, 11 / 16)
     assert (first.in_test_path, first.after_credential_word, first.is_hexadecimal) == (1, 1, 0)
-    assert (second.transitions, second.dictionary_coverage, second.before_placeholder_word) == (0, 0, 1)
+    assert (
+        second.transitions, second.dictionary_coverage, second.before_placeholder_word
+    ) == (0, 0, 1)
 
 
 def test_held_out_findings_are_judged_right(spark, model):
@@ -88,6 +94,10 @@ def test_odd_rows_have_no_candidates_and_a_huge_one_is_judged_whole(spark, model
 
 @pytest.mark.parametrize(("verdict", "kept"), [(None, True), (True, True), (False, False)])
 def test_one_sided_labels_give_a_constant_verdict(spark, dictionary, verdict, kept):
-    labelled = table(spark, FINDING, [(None, KEY, None, None, verdict), ("a", "", "", "", not kept)])
+    labelled = table(
+        spark, FINDING, [(None, KEY, None, None, verdict), ("a", "", "", "", not kept)]
+    )
     model = secrets.fit_secret_model(labelled, dictionary)
-    assert values(secrets.scan_secrets(docs_of(spark, [KEY]), F.lit(""), model), "is_secret") == [kept]
+    assert values(
+        secrets.scan_secrets(docs_of(spark, [KEY]), F.lit(""), model), "is_secret"
+    ) == [kept]

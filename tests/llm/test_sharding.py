@@ -41,7 +41,9 @@ def test_places_among_billions_of_rows_need_no_table(spark):
 def test_the_result_does_not_depend_on_how_rows_are_stored(spark):
     docs = docs_of(spark, map(str, range(103)))
     sharded = assign_shards(docs, 10, seed=4).select("doc_id", "shard", "slot")
-    expected = [(no, place % 10, place // 10) for no, place in enumerate(places(spark, 103, seed=4))]
+    expected = [
+        (no, place % 10, place // 10) for no, place in enumerate(places(spark, 103, seed=4))
+    ]
     assert bag(sharded) == bag(expected)
     assert not runs_python(sharded)
     with many_small_files(spark):

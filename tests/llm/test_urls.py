@@ -10,12 +10,18 @@ SHALLOW = TreeSettings(max_depth=2)
 
 
 def judged(spark, urls, labelled=(), rules=(), settings=SHALLOW) -> dict:
-    pages, labels = table(spark, "url string", zip(urls)), table(spark, "url string, bad boolean", labelled)
+    pages, labels = table(spark, "url string", zip(urls)), table(
+        spark, "url string, bad boolean", labelled
+    )
     return {row.url: row for row in judge_urls(pages, labels, rules, settings).collect()}
 
 
 def test_the_longest_rule_that_fits_decides(spark):
-    rules = [Rule(ALLOW, "com"), Rule(BLOCK, "example.com", "/en/"), Rule(ALLOW, "www.example.com", "/en/")]
+    rules = [
+        Rule(ALLOW, "com"),
+        Rule(BLOCK, "example.com", "/en/"),
+        Rule(ALLOW, "www.example.com", "/en/"),
+    ]
     expected = {
         "http://A.Example.COM/en/x?u=b://c/": ("a.example.com", "/en/x", "example.com/en/", BLOCK),
         "x://www.example.com/en/#/": ("www.example.com", "/en/", "www.example.com/en/", ALLOW),
@@ -31,8 +37,16 @@ def test_the_longest_rule_that_fits_decides(spark):
 
 def test_similar_branches_merge_and_an_impure_template_is_rejected(spark):
     labelled = [
-        *((f"http://a.org/{lang}/news/{no}", False) for lang in ("cs", "de", "en") for no in range(20)),
-        *((f"http://a.org/{lang}/tag/{slug}", True) for lang in ("cs", "de", "en") for slug in prose(lang, 8)),
+        *(
+            (f"http://a.org/{lang}/news/{no}", False)
+            for lang in ("cs", "de", "en")
+            for no in range(20)
+        ),
+        *(
+            (f"http://a.org/{lang}/tag/{slug}", True)
+            for lang in ("cs", "de", "en")
+            for slug in prose(lang, 8)
+        ),
         *((f"http://b.org/en/tag/{slug}", False) for slug in prose("b", 20)),
     ]
     urls = ["http://a.org/fr/tag/unseen", "http://a.org/fr/news/777", "http://b.org/en/tag/unseen"]
@@ -70,7 +84,9 @@ def test_an_unknown_host_is_not_rejected_for_the_faults_of_others(spark):
 def test_odd_rows_each_get_a_verdict(spark):
     urls = [None, "", "://", *["http://a.org/" + "x/1f" * 20_000] * 2]
     pages = with_clashing_columns(table(spark, "url string", zip(urls)))
-    found = judge_urls(pages, table(spark, "url string, bad boolean", [(None, False)]), settings=SHALLOW)
+    found = judge_urls(
+        pages, table(spark, "url string, bad boolean", [(None, False)]), settings=SHALLOW
+    )
     assert [(row.verdict, row.shape) for row in found.collect()] == [(ALLOW, "extra")] * 5
     assert not runs_python(found)
     assert judged(spark, []) == {}

@@ -13,7 +13,9 @@ TEXTS = st.lists(st.none() | st.text("aAbÉé \t\x0b\n\x1c\u00a0\0😀", max_siz
 def test_hashed_sets_overlap_exactly_as_the_shingles_do(texts):
     hashed = [set(own.tolist()) for own in shingle_sets(pa.array(texts, pa.string()))]
     plain = list(map(shingle_set, texts))
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    assert [len(a & b) for a in hashed for b in hashed] == [
+        len(a & b) for a in plain for b in plain
+    ]
 
 
 def test_every_byte_of_a_long_word_counts():

@@ -66,7 +66,7 @@ class MinHash:
         return likeness(first, second)
 
     def _probes(self) -> np.ndarray:
-        """At [j, i]: `bins` times the attempt at which bin i tries bin j, plus j. Itself is first."""
+        """At [j, i]: `bins` times the attempt at which bin i tries bin j, plus j."""
         numbers = np.arange(self.bins, dtype=np.uint64)
         keys = chain(mix(numbers)[:, None], numbers)
         np.fill_diagonal(keys, 0)
@@ -89,7 +89,8 @@ class MinHash:
     def _pack(self, values: np.ndarray) -> np.ndarray:
         low_bits = values.astype(np.uint8) & (1 << self.bits) - 1
         shifts = np.arange(0, 8, self.bits, dtype=np.uint8)
-        return np.bitwise_or.reduce(low_bits.reshape(len(values), -1, len(shifts)) << shifts, axis=2)
+        by_byte = low_bits.reshape(len(values), -1, len(shifts))
+        return np.bitwise_or.reduce(by_byte << shifts, axis=2)
 
 
 def add_fingerprints(docs: DataFrame, kind: MinHash = MinHash()) -> DataFrame:

@@ -80,7 +80,8 @@ def differing_nodes(original: MerkleTree, replica: MerkleTree) -> list[DataFrame
             side.toDF("node", f"{name}_digest", name)
             for side, name in zip(sides, ("expected", "found"))
         )
-        differing = expected.join(found, "node", "full").where("NOT expected_digest <=> found_digest")
+        paired = expected.join(found, "node", "full")
+        differing = paired.where("expected_digest IS DISTINCT FROM found_digest")
         depths.append(materialize(differing.select("node", "expected", "found"), "differing"))
     return depths
 
@@ -116,7 +117,9 @@ def audit(original: MerkleTree, replica: MerkleTree) -> DataFrame:
         "expected.offset",
         "expected.length",
         "expected.target_uri",
-        *(F.col(f"found.{name}").alias(f"replica_{name}") for name in ("offset", "length", "readable")),
+        F.col("found.offset").alias("replica_offset"),
+        F.col("found.length").alias("replica_length"),
+        F.col("found.readable").alias("replica_readable"),
     )
 
 

@@ -46,7 +46,8 @@ def drop_near_copies(docs: DataFrame, settings: JoinSettings = SETTINGS) -> Data
 def _link(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     texts = texts.where(F.col("doc_id").isNotNull())
     sizes = materialize(texts.select("doc_id", _set_size(settings.width)), "set-sizes")
-    likeness = F.struct("n_shingles", "shared", "digest", F.array_min("reach.anchor").alias("anchor"))
+    first_anchor = F.array_min("reach.anchor").alias("anchor")
+    likeness = F.struct("n_shingles", "shared", "digest", first_anchor)
     profiles = profile_sharing(texts, sizes, settings).withColumn("likeness", likeness)
     classes = profiles.groupBy("likeness").agg(
         F.min("doc_id").alias("first_twin"), F.count("*").alias("weight")
@@ -66,7 +67,7 @@ def _link(texts: DataFrame, settings: JoinSettings) -> DataFrame:
 
 def _components(twins: DataFrame, links: DataFrame, percent: int) -> DataFrame:
     """Hand the component and the links of each first twin on to the others."""
-    roots = connected_groups(links.select(F.col("doc_id").alias("node"), F.col("root").alias("other")))
+    roots = connected_groups(links.select("doc_id", "root").toDF("node", "other"))
     counts = links.groupBy(F.col("doc_id").alias("node")).agg(F.sum("links").alias("links"))
     outward = counts.join(roots, "node", "left").withColumnRenamed("node", "first_twin")
     twins_link = 100 * F.col("shared") >= percent * (2 * F.col("n_shingles") - F.col("shared"))

@@ -5,7 +5,8 @@ window. Pivots can therefore only divide documents that have something in common
 
 Put all shingles in one order, rarest first. Two linked documents share so many that the first of
 them comes early in both (Chaudhuri, Ganti and Kaushik, 2006). Each shingle has an `anchor`, the
-first document that holds it, and a document joins the neighbourhoods of its early shingles' anchors.
+first document that holds it, and a document joins the neighbourhoods of its early shingles'
+anchors.
 """
 
 from collections.abc import Iterable, Iterator
@@ -105,7 +106,8 @@ def _postings(
     """The shingles of a bounded number of documents at a time, and the id that holds each."""
     ids, sets, pending = [], [], 0
     for batch in batches:
-        for doc_id, own in zip(batch["doc_id"].to_numpy(), shingle_sets(batch["text"], settings.width)):
+        own_sets = shingle_sets(batch["text"], settings.width)
+        for doc_id, own in zip(batch["doc_id"].to_numpy(), own_sets):
             ids.append(doc_id)
             sets.append(own)
             pending += len(own) + 1

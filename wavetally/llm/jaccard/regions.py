@@ -84,10 +84,9 @@ def _every_lot() -> Column:
 def _cut(large: DataFrame, sets: DataFrame, level: int, settings: JoinSettings) -> DataFrame:
     """Draw each region's pivots, and send them to its lots to give every member its `part`s."""
     chance = F.xxhash64("region", "doc_id")
-    drawn = large.groupBy("region", "lots", F.pmod(chance, F.lit(settings.pivots))).agg(
-        F.min_by("doc_id", chance).alias("doc_id")
-    )
-    pivots = materialize(drawn.join(sets, "doc_id").select("region", "lots", *sets.columns), "pivots")
+    urn = F.pmod(chance, F.lit(settings.pivots)).alias("urn")
+    drawn = large.groupBy("region", "lots", urn).agg(F.min_by("doc_id", chance).alias("doc_id"))
+    pivots = materialize(drawn.join(sets, "doc_id"), "pivots")
     lots = large.join(sets, "doc_id").withColumn("lot", _own_lot())
 
     def assign(lot: pa.Table, own_pivots: pa.Table) -> pa.Table:

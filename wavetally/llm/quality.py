@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wavetally.llm.documents import draw
 from wavetally.llm.ftrl import Features, LinearScorer, Training, feature_index, fit_scorer
-from wavetally.llm.word_shapes import MEASURES, ShapedWords
+from wavetally.llm.word_shapes import ShapedWords
 from wavetally.llm.words import chain, mix, slices
 
 JUNK, GOOD, ABSTAIN = range(3)
@@ -51,7 +51,7 @@ LABELLERS = (
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The `shares` of junk and good texts, and the chance of each vote at [labeller, vote, class]."""
+    """The `shares` of junk and good texts, and each vote's chance at [labeller, vote, class]."""
 
     shares: np.ndarray
     vote_chances: np.ndarray
@@ -106,7 +106,8 @@ def cast_votes(text: Column, labellers: Sequence[Labeller] = LABELLERS) -> Colum
         shares = ShapedWords.of(texts).measures()
         for rule in labellers:
             share = shares[rule.measure]
-            yield np.select([share >= rule.junk_from, share <= rule.good_up_to], [JUNK, GOOD], ABSTAIN)
+            beyond_limits = [share >= rule.junk_from, share <= rule.good_up_to]
+            yield np.select(beyond_limits, [JUNK, GOOD], ABSTAIN)
 
     @F.arrow_udf("array<int>")
     def votes(texts: pa.Array) -> pa.Array:
@@ -151,7 +152,8 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRES
     Both numbers are chances that the whole text is good. A null or wordless text scores 0.
     """
     text = F.col("text")
-    score = F.when(text.rlike(r"\S"), model.scorer.probability(docs.sparkSession, text)).otherwise(0)
+    learnt = model.scorer.probability(docs.sparkSession, text)
+    score = F.when(text.rlike(r"\S"), learnt).otherwise(0)
     weak_label = model.label_model.posterior(cast_votes(text, model.labellers))
     scored = docs.withColumns({"weak_label": weak_label, "score": score})
     return scored.withColumn("keep", F.col("score") >= threshold)

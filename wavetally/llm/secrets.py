@@ -181,7 +181,8 @@ def scan_secrets(
 
     The values themselves are left out, so that the report is safe to pass around.
     """
-    judged = judge_findings(materialize(find_candidates(docs, path), "candidates"), model, threshold)
+    candidates = materialize(find_candidates(docs, path), "candidates")
+    judged = judge_findings(candidates, model, threshold)
     return judged.select("doc_id", "path", "start", "length", "score", "is_secret")
 
 

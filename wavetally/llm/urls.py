@@ -1,8 +1,8 @@
 """Judging URLs by explicit rules and, where none fits, by a tree of path templates per host.
 
-Numbers and ids in a path become wildcards. Then the tree grows one segment at a time: branches whose
-labels do not set them apart merge, subtrees and all. A template's purity is its share of bad labels,
-smoothed towards that of its parent. Everything here is Spark expressions.
+Numbers and ids in a path become wildcards. Then the tree grows one segment at a time: branches
+whose labels do not set them apart merge, subtrees and all. A template's purity is its share of bad
+labels, smoothed towards that of its parent. Everything here is Spark expressions.
 """
 
 from collections.abc import Sequence
@@ -116,8 +116,8 @@ def grow_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) ->
 
     URLs are counted by shape first, so a large host costs only as much as it has shapes.
     """
-    url = F.col("url")
-    counted = urls.groupBy(url_host(url).alias("host"), _shape(url_path(url), settings).alias("shape"))
+    host, shape = url_host(F.col("url")), _shape(url_path(F.col("url")), settings)
+    counted = urls.groupBy(host.alias("host"), shape.alias("shape"))
     shapes = materialize(
         counted.agg(F.count("bad").alias("labels"), F.count_if("bad").alias("bad")), "url-shapes"
     )
@@ -176,7 +176,7 @@ def _grow(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
 
 
 def _band(settings: TreeSettings) -> Column:
-    """The range of a branch's bad share, if a two-proportion test sets it apart from its siblings."""
+    """The range of a branch's bad share, if a z-test sets it apart from its siblings."""
     labels, other_labels = F.col("labels"), F.col("node_labels") - F.col("labels")
     own = F.try_divide("bad", labels)
     others = F.try_divide(F.col("node_bad") - F.col("bad"), other_labels)

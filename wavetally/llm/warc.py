@@ -75,7 +75,7 @@ def write_warc(
 
 
 def hash_records(spark: SparkSession, root: str) -> DataFrame:
-    """The records of all `.warc` and `.warc.gz` files below `root`, with the SHA-256 of their bytes.
+    """The records of all `.warc` and `.warc.gz` files below `root`, each with its SHA-256.
 
     Gives `file`, `offset`, `length`, `digest`, `readable` and `target_uri`. Every byte belongs to
     one row: a stretch whose framing or checksum is broken is an unreadable row that ends where the
