@@ -5,19 +5,23 @@ Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the
 table passes through all of them, and texts of any length are read whole.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wavetally.llm.decontamination import drop_contaminated
 from wavetally.llm.jaccard.join import drop_near_copies
 from wavetally.llm.queries import BENCHMARK, DOCUMENTS, SHARDS, balanced_mixture, toxicity_model
-from wavetally.llm.sharding import assign_shards
+from wavetally.llm.sharding import assign_shards, write_shards
 from wavetally.llm.toxicity import drop_toxic
+from wavetally.session import build_session
 from wavetally.sources.tables import read_table
 from wavetally.workspace import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier trained on the folder's labels rejects. Null texts count as empty."""
+    """Drop what a classifier trained on the folder's labels rejects. Null texts count as empty."""
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
@@ -56,3 +60,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the stages on a data folder and write the shards."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="the folder with documents, labels and benchmark")
+    parser.add_argument("out", help="a new folder for the shards")
+    args = parser.parse_args(argv)
+    write_shards(run(build_session(), args.data), args.out)
+
+
+if __name__ == "__main__":
+    main()
