@@ -27,7 +27,9 @@ def test_any_exact_cancellation_explains_a_deactivation(by_hand):
 
 
 def test_a_service_may_stay_active_on_the_day_of_its_cancellation(by_hand):
-    services = [state(1, when, "ACTIVE") for when in ("03-01 23:00", "03-02", "03-02 09:00", "03-04")]
+    services = [
+        state(1, when, "ACTIVE") for when in ("03-01 23:00", "03-02", "03-02 09:00", "03-04")
+    ]
     services += [state(2, "03-01 23:00", "ACTIVE"), state(2, "03-02", "active")]
     journal = [entry(1, 8, "03-01 06:00"), entry(1, 8, "03-02", "nový"), entry(2, 7, "03-01")]
     found = by_hand("active_after_cancellation", services=services, journal=journal)
@@ -70,9 +72,13 @@ def test_a_withdrawn_cancellation_sets_no_due_day(by_hand):
 
 def test_a_done_payer_with_a_service_that_does_not_work_is_unfinished(by_hand):
     states = [" pending", "SUSPENDED", "ACTIVE"]
-    services = [state(1, "03-15", name, number, fee=Decimal(5)) for number, name in enumerate(states, 10)]
+    services = [
+        state(1, "03-15", name, number, fee=Decimal(5)) for number, name in enumerate(states, 10)
+    ]
     services += [state(2, "03-15", "PENDING"), state(3, "03-14", "PENDING")]
-    journal = [entry(payer, 7, "03-10", "hotovo") for payer in (1, 2, 3)] + [entry(2, 7, "03-11", "chyba")]
+    journal = [entry(payer, 7, "03-10", "hotovo") for payer in (1, 2, 3)] + [
+        entry(2, 7, "03-11", "chyba")
+    ]
     assert by_hand("unfinished_migrations", services=services, journal=journal) == ["1 3 1 1 10"]
 
 
@@ -85,11 +91,15 @@ def test_follow_up_lists_of_a_past_day_without_a_load_fall_back(spark):
 
 
 def test_every_payer_gets_the_first_outcome_that_applies(by_hand):
-    plan = [{"platce_id": payer, "wave_id": wave} for payer in (1, 2, 3, 4, None) for wave in (9, 8)]
+    plan = [
+        {"platce_id": payer, "wave_id": wave} for payer in (1, 2, 3, 4, None) for wave in (9, 8)
+    ]
     journal = [entry(1, 7, None, "hotovo"), entry(3, 7, "03-01"), entry(3, 6, "03-18", "hotovo")]
     journal += [entry(4, 7, "03-01"), entry(5, None, "03-01", None), entry(6, 7, "03-01", "hotovo")]
     services = [service(1, 7, None), service(2, 7, "03-01"), service(2, 7, "03-02")]
-    found = by_hand("migration_signoff", new=[*plan, {"platce_id": 5}], journal=journal, services=services)
+    found = by_hand(
+        "migration_signoff", new=[*plan, {"platce_id": 5}], journal=journal, services=services
+    )
     assert found == [
         "1 8 - - - lost",
         "2 8 - - 03-02 untracked",
@@ -124,4 +134,6 @@ def test_the_register_is_the_same_in_any_order_and_after_repeats(spark, duck, da
     sources = read_tables(spark, data_dir, SERVICES, JOURNAL)
     for piece in (1, 0, 1):
         register.merge(*(rows.where(f"report_id % 2 = {piece}") for rows in sources))
-    assert bag(register.read()) == bag(duck.sql(sql_definition(queries.discrepancy_cases)).fetchall())
+    assert bag(register.read()) == bag(
+        duck.sql(sql_definition(queries.discrepancy_cases)).fetchall()
+    )

@@ -6,7 +6,9 @@ from tests.support import entry
 def history(payer, *states, wave=7, **values) -> list[dict]:
     """An entry for each day from 03-01 on; `...` leaves a day out."""
     days = enumerate(states, 1)
-    return [entry(payer, wave, f"03-{day:02}", stav, **values) for day, stav in days if stav is not ...]
+    return [
+        entry(payer, wave, f"03-{day:02}", stav, **values) for day, stav in days if stav is not ...
+    ]
 
 
 def test_progress_takes_each_days_last_entry_and_carries_nothing_over(by_hand):
@@ -21,7 +23,11 @@ def test_progress_takes_each_days_last_entry_and_carries_nothing_over(by_hand):
 
 def test_a_payer_stalls_on_the_seventh_day(by_hand):
     since = {1: ("03-08", "chyba"), 2: ("03-09", "chyba"), 3: ("03-01", "hotovo")}
-    journal = [entry(payer, 7, day, stav) for payer, (first, stav) in since.items() for day in (first, "03-15")]
+    journal = [
+        entry(payer, 7, day, stav)
+        for payer, (first, stav) in since.items()
+        for day in (first, "03-15")
+    ]
     journal += [entry(1, 7, "03-07", "nový"), entry(1, 7, "03-16", "hotovo"), *history(4, "chyba")]
     assert by_hand("stalled_payers", journal=journal) == ["1 7 chyba 03-08 7"]
 
@@ -46,19 +52,28 @@ def test_a_step_belongs_to_the_later_wave_and_may_stay_in_its_state(by_hand):
 
 def test_moves_pass_over_days_without_a_wave(by_hand):
     waves = [7, None, 8, 7, 8]
-    journal = [entry(1, wave, f"03-0{day}", "storno" if day == 5 else "a") for day, wave in enumerate(waves, 1)]
-    assert by_hand("wave_moves", journal=journal * 2) == ["7 8 2 1 1 03-03 03-05", "8 7 1 1 0 03-04 03-04"]
+    journal = [
+        entry(1, wave, f"03-0{day}", "storno" if day == 5 else "a")
+        for day, wave in enumerate(waves, 1)
+    ]
+    assert by_hand("wave_moves", journal=journal * 2) == [
+        "7 8 2 1 1 03-03 03-05", "8 7 1 1 0 03-04 03-04"
+    ]
 
 
 def test_only_a_strictly_later_live_row_of_the_same_account_reverses(by_hand):
     journal = history(1, "storno", " Storno", None, "nový", "chyba", "storno")
-    journal += history(2, "storno") + history(2, "nový") + history(2, ..., "nový", ca_ref_no="other")
+    journal += history(2, "storno") + history(2, "nový") + history(
+        2, ..., "nový", ca_ref_no="other"
+    )
     assert by_hand("reversed_cancellations", journal=journal) == ["1 - - 03-01 03-04 nový True"]
 
 
 def test_a_misspelt_cancellation_is_missed_late_or_harmless(by_hand):
     journal = history(1, "Storno") * 2 + history(2, "storno ", "storno") + history(3, "storno")
-    journal += history(3, "STORNO") + history(4, "storno") + [entry(5, 7, None), *history(5, "Storno")]
+    journal += history(3, "STORNO") + history(4, "storno") + [
+        entry(5, 7, None), *history(5, "Storno")
+    ]
     assert by_hand("missed_cancellations", journal=journal) == [
         "1 0 1 - 03-01 missed",
         "2 1 1 03-02 03-01 late",

@@ -51,7 +51,9 @@ def test_stopped_runs_are_finished_and_finished_ones_are_left_alone(spark, tmp_p
 
 
 def test_a_morning_that_is_made_up_revises_the_run_after_it(spark, tmp_path):
-    services = services_of(spark, service(1, 7, "03-01"), service(2, 7, "03-02"), service(1, 7, "03-03"))
+    services = services_of(
+        spark, service(1, 7, "03-01"), service(2, 7, "03-02"), service(1, 7, "03-03")
+    )
     runs = MorningRuns(spark, str(tmp_path), "7")
     for first, last in [(THIRD, THIRD), (FIRST, FIRST), (FIRST, THIRD)]:
         ledger = runs.catch_up(services, journal_of(spark), first, last)

@@ -11,7 +11,12 @@ def payer(platce_id, **values) -> dict:
 
 def requests_for(*typed: tuple) -> list[dict]:
     return [
-        {"request_id": number, "requested_at": at("03-15 09:00"), "wave_list": waves, "as_of_text": day}
+        {
+            "request_id": number,
+            "requested_at": at("03-15 09:00"),
+            "wave_list": waves,
+            "as_of_text": day,
+        }
         for number, (waves, day) in enumerate(typed, 1)
     ]
 
@@ -46,7 +51,9 @@ def test_one_fresh_wave_leaves_the_others_stale(by_hand):
 
 def test_a_request_gets_the_first_status_that_applies(by_hand):
     requests = requests_for(
-        ("\t07,,7\n", None), (None, "x"), ("7,x", "1-3-2026"), ("8", "29-02-2026"), ("8", "01-03-2026")
+        (
+            "\t07,,7\n", None
+        ), (None, "x"), ("7,x", "1-3-2026"), ("8", "29-02-2026"), ("8", "01-03-2026")
     )
     assert by_hand("report_request_check", requests=requests, waves=[{"id": 7}]) == [
         "1 ['07', '7'] 03-15 14-03-2026 ok",
@@ -60,16 +67,22 @@ def test_a_request_gets_the_first_status_that_applies(by_hand):
 def test_each_request_is_counted_with_its_own_waves_and_cutoff(by_hand):
     services = [service(who, 7, "03-15") for who in (1, 2, None)]
     journal = [entry(1, 8, "03-15"), entry(None, 9, "03-15")]
-    requests = requests_for(("7,7", None), ("7,8", "16-03-2026"), ("7,9", None), ("7", "17-03-2026"), ("x", None))
+    requests = requests_for(
+        ("7,7", None), ("7,8", "16-03-2026"), ("7,9", None), ("7", "17-03-2026"), ("x", None)
+    )
     found = by_hand("report_request_counts", requests=requests, services=services, journal=journal)
     assert found == ["1 03-15 3 3", "2 03-15 3 1", "3 03-15 3 0", "4 03-16 0 0"]
 
 
 def test_patterns_name_the_columns_that_differ_exactly(by_hand):
     old = [payer(1, speed_mbps=1), payer(2), payer(3, discount_code=1, legacy_code="x"), payer(4)]
-    new = [payer(1, speed_mbps=1.0, zavaznost=3), payer(2, speed_mbps=float("nan"), sales_channel="x")]
+    new = [
+        payer(1, speed_mbps=1.0, zavaznost=3), payer(2, speed_mbps=float("nan"), sales_channel="x")
+    ]
     new += [payer(3, discount_code="1"), payer(4), payer(4)]
-    assert by_hand("change_patterns", old=old, new=new) == [" 0 2 1", "discount_code,legacy_code 2 1 3"]
+    assert by_hand("change_patterns", old=old, new=new) == [
+        " 0 2 1", "discount_code,legacy_code 2 1 3"
+    ]
 
 
 def test_a_cent_and_a_recoded_accent_are_cosmetic_but_a_dropped_accent_is_real(by_hand):
@@ -90,7 +103,14 @@ def test_a_cent_and_a_recoded_accent_are_cosmetic_but_a_dropped_accent_is_real(b
 
 def test_only_a_shared_repeated_key_blocks_a_comparison(by_hand):
     old = [payer(1, report_id=1), payer(1, report_id=2), payer(None), payer(3)]
-    new = [payer(1), payer(None), payer(3), payer(2), payer(2, speed_mbps=float("nan")), payer(2, note="")]
+    new = [
+        payer(1),
+        payer(None),
+        payer(3),
+        payer(2),
+        payer(2, speed_mbps=float("nan")),
+        payer(2, note=""),
+    ]
     assert by_hand("repeated_key_report", old=old, new=new) == [
         "- 1 1 1 1 False",
         "1 2 1 1 1 True",
@@ -99,7 +119,11 @@ def test_only_a_shared_repeated_key_blocks_a_comparison(by_hand):
 
 
 def test_a_payer_may_be_rekeyed_by_account_or_by_one_typo(by_hand):
-    old = [payer(1, payer_name="Anna "), payer(2, ca_ref_no="a", payer_name=" "), payer(9, payer_name="ann")]
+    old = [
+        payer(1, payer_name="Anna "),
+        payer(2, ca_ref_no="a", payer_name=" "),
+        payer(9, payer_name="ann"),
+    ]
     new = [payer(3, payer_name="an😀a"), payer(4, payer_name="nana"), payer(5, ca_ref_no=" A")]
     new += [payer(9), *[payer(6, payer_name="anna")] * 2]
     assert by_hand("rekeyed_payer_candidates", old=old, new=new) == ["1 3 False 1", "2 5 True -"]

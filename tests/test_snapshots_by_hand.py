@@ -54,7 +54,9 @@ def test_only_days_with_a_snapshot_count_as_missed(by_hand):
 
 def test_a_reissued_service_id_changes_no_bag(by_hand):
     services = [seen(1, "03-01"), seen(2, "03-03"), seen(9, "03-01", payer=None)]
-    services += [seen(no, when, payer=2, fee=5) for no, when in [(3, "03-01"), (4, "03-01"), (3, "03-03")]]
+    services += [
+        seen(no, when, payer=2, fee=5) for no, when in [(3, "03-01"), (4, "03-01"), (3, "03-03")]
+    ]
     assert by_hand("payer_bag_diff", services=services) == ["03-03 2 - - - 5 2 1"]
 
 
@@ -93,12 +95,16 @@ def test_a_change_of_wave_is_removed_from_one_and_added_to_the_other(by_hand):
         *(seen(2, "03-01", fee=20), seen(2, "03-03", wave=None, fee=25)),
         seen(3, "03-03", fee=4),
     ]
-    assert by_hand("fee_bridge", services=services) == ["- 03-03 0 25 0 0 25", "7 03-03 30 4 20 -10 4"]
+    assert by_hand("fee_bridge", services=services) == [
+        "- 03-03 0 25 0 0 25", "7 03-03 30 4 20 -10 4"
+    ]
 
 
 def test_loads_right_on_a_limit_are_normal_and_missing_days_lower_the_baseline(by_hand):
     sizes = {"03-01": 4, "03-02": 5, "03-03": 3, "03-04": 3, "03-06": 2}
-    services = [seen(number or None, when) for when, size in sizes.items() for number in range(size)]
+    services = [
+        seen(number or None, when) for when, size in sizes.items() for number in range(size)
+    ]
     assert by_hand("load_audit", services=services + services[-2:]) == [
         "7 03-01 4 4 3 - first",
         "7 03-02 5 5 4 4 normal",

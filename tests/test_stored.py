@@ -74,10 +74,14 @@ def test_a_small_upsert_writes_little_and_deletes_nothing(spark, tmp_path):
     original = spark.range(200_000).selectExpr("id AS key", "xxhash64(id) AS value")
     keyed(spark, tmp_path).upsert(original)
     before, bytes_before = keyed(spark, tmp_path).read(), stored_bytes()
-    keyed(spark, tmp_path).upsert(spark.range(0, 200_000, 1_000).selectExpr("id AS key", "0L AS value"))
+    keyed(spark, tmp_path).upsert(
+        spark.range(0, 200_000, 1_000).selectExpr("id AS key", "0L AS value")
+    )
 
     stored = keyed(spark, tmp_path)
-    assert stored.read().agg(F.count("*"), F.count_if(F.col("value") == 0)).first() == (200_000, 200)
+    assert stored.read().agg(
+        F.count("*"), F.count_if(F.col("value") == 0)
+    ).first() == (200_000, 200)
     assert stored_bytes() < 1.01 * bytes_before and not stored.superseded_folders()
     assert before.exceptAll(original).isEmpty()
 

@@ -182,7 +182,9 @@ def test_a_full_sheet_continues_in_order_in_further_files(spark, tmp_path):
 def test_files_roll_over_by_bytes_even_where_a_few_rows_are_long(spark, tmp_path):
     notes = [f"{number} {'x' * (4_000 if number < 12 else 100)}" for number in range(120)]
     rows = table(spark, "note string", zip(notes)).coalesce(1)
-    files = write_workbooks({"S": rows}, str(tmp_path), "b", rows_per_sheet=100, bytes_per_sheet=8_000)
+    files = write_workbooks(
+        {"S": rows}, str(tmp_path), "b", rows_per_sheet=100, bytes_per_sheet=8_000
+    )
     names = ["b.xlsx", *(f"part{number}_b.xlsx" for number in range(2, files.count() + 1))]
     sheets = [read_workbook((tmp_path / name).read_bytes())["S"][1:] for name in names]
     assert [note for sheet in sheets for (note,) in sheet] == notes
@@ -193,7 +195,9 @@ def test_a_long_shared_sheet_reaches_every_group_whole(spark, tmp_path):
     sheets = {"Own": table(spark, "team int", [(1,), (2,)]), "Legend": spark.range(1_000)}
     write_workbooks(sheets, str(tmp_path), "b", by="team", rows_per_sheet=600)
     for team in (1, 2):
-        books = [read_workbook(file.read_bytes()) for file in sorted((tmp_path / str(team)).iterdir())]
+        books = [
+            read_workbook(file.read_bytes()) for file in sorted((tmp_path / str(team)).iterdir())
+        ]
         assert [row for book in books for row in book["Own"][1:]] == [[team]]
         assert [row for book in books for (row,) in book["Legend"][1:]] == list(range(1_000))
 

@@ -152,7 +152,7 @@ def ingest_workbooks(spark: SparkSession, args: Namespace) -> str:
 
 
 def scan_archive(spark: SparkSession, args: Namespace) -> str:
-    """Store the checksums of a tree's files, and what was added, altered or lost since last time."""
+    """Store the checksums of a tree's files, and what was added, altered or lost since."""
     ArchiveManifest(spark, args.store).scan(list_tree(spark, args.folder, args.skip))
     return args.store
 

@@ -70,4 +70,5 @@ def _without_exponent(text: Column) -> Column:
     padded = F.concat(digits, F.repeat(F.lit("0"), exponent + 2 - F.length(digits)))
     large = F.overlay(padded, F.lit("."), exponent + 2, 0)
     small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
-    return F.concat(F.regexp_extract(text, r"\A-?", 0), F.when(exponent < 0, small).otherwise(large))
+    sign = F.regexp_extract(text, r"\A-?", 0)
+    return F.concat(sign, F.when(exponent < 0, small).otherwise(large))

@@ -1,8 +1,8 @@
 """A stored register of services that contradict the journal state of their payer.
 
-A service's last row of a day is 'still_active' if it is active although the payer's last state up to
-that day is cancelled, and 'cut_off' if it is deactivated although that is not so. A case is a longest
-run of a service's days with the same finding. Days without a row break no run.
+A service's last row of a day is 'still_active' if it is active although the payer's last state up
+to that day is cancelled, and 'cut_off' if it is deactivated although that is not so. A case is a
+longest run of a service's days with the same finding. Days without a row break no run.
 """
 
 from collections.abc import Sequence
@@ -32,7 +32,8 @@ class DailyLog:
 
     def add(self, rows: DataFrame) -> DataFrame:
         """Take in rows, and give for each of their keys the first day with news as `news_from`."""
-        dated = rows.where(filled(self._key, "report_date")).withColumn("day", F.to_date("report_date"))
+        usable = rows.where(filled(self._key, "report_date"))
+        dated = usable.withColumn("day", F.to_date("report_date"))
         days = materialize(self._last_rows(dated), "days")
         self.table.upsert(days)
         return materialize(earliest_by(days, [self._key], "day", "news_from"), "news")
@@ -63,7 +64,8 @@ class DiscrepancyRegister:
                 join_lookup(days, own, [key], "semi", also=F.col("day") >= F.col("news_from"))
                 for key, own in news.items()
             )
-            affected = materialize(self._affected(by_service.union(by_payer), cancelled), "affected")
+            touched = by_service.union(by_payer)
+            affected = materialize(self._affected(touched, cancelled), "affected")
             revised = _with_findings(join_lookup(days, affected, ["service_id"], "semi"), cancelled)
             (last_day,) = days.agg(F.max("day").cast("string")).first()
             self.cases.upsert(_cases(revised), removed=affected, last_day=last_day)
@@ -85,7 +87,9 @@ class DiscrepancyRegister:
         affected = services.where("has_finding")
         if self.cases.exists:
             reached = ~filled("closed_on") | (F.col("closed_on") >= F.col("news_from"))
-            with_case = join_lookup(services, self.cases.read(), ["service_id"], "semi", also=reached)
+            with_case = join_lookup(
+                services, self.cases.read(), ["service_id"], "semi", also=reached
+            )
             affected = affected.union(with_case)
         return affected.select("service_id").distinct()
 

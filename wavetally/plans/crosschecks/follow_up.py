@@ -85,7 +85,9 @@ def _last_states(entries: DataFrame) -> DataFrame:
     """Each payer's last state, and the place in report order of its last live one."""
     is_live = F.col("stav").isin(*PAYER_STATES) & ~is_cancellation()
     return entries.groupBy("platce_id").agg(
-        latest("stav")["stav"].alias("stav"), F.max(F.when(is_live, report_row())).alias("last_live")
+        latest("stav")["stav"].alias("stav"), F.max(
+            F.when(is_live, report_row())
+        ).alias("last_live")
     )
 
 

@@ -21,17 +21,17 @@ def payer_outcomes(plan: DataFrame, journal: DataFrame, services: DataFrame) ->
     """One row per payer of the last export before the migration, the journal or the snapshots.
 
     The `outcome` is the first that applies of 'unplanned', 'lost' (in neither source), 'untracked'
-    (not in the journal), 'done', 'cancelled' and 'unfinished'. Undated rows do not count. Each table
-    shrinks to a row per payer before they meet.
+    (not in the journal), 'done', 'cancelled' and 'unfinished'. Undated rows do not count. Each
+    table shrinks to a row per payer before they meet.
     """
     usable = filled("platce_id", "report_date")
     planned = plan.where(filled("platce_id")).groupBy("platce_id")
     tracked = latest_by(by_service_payer(journal).where(usable), ["platce_id"], ["wave_id", "stav"])
-    served = services.where(usable).groupBy("platce_id").agg(F.max("report_date").alias("last_service"))
+    served = services.where(usable).groupBy("platce_id")
     payers = (
         planned.agg(F.min("wave_id").alias("planned_wave"), F.lit(True).alias("planned"))
         .join(tracked.withColumn("tracked", F.lit(True)), "platce_id", "full")
-        .join(served, "platce_id", "full")
+        .join(served.agg(F.max("report_date").alias("last_service")), "platce_id", "full")
     )
     outcome = (
         F.when(~filled("planned"), "unplanned")

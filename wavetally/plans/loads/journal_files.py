@@ -1,6 +1,7 @@
 """Journal entries that arrive as text files with lines of six semicolon-separated fields."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,9 +105,8 @@ class JournalStore:
 
 def cancellation_store(spark: SparkSession, path: str) -> KeyedTable:
     """The stored first cancellation of every account."""
-    return KeyedTable(
-        spark, path, ACCOUNT, lambda rows: earliest_by(rows, ACCOUNT, FIRST_CANCELLED, FIRST_CANCELLED)
-    )
+    earliest = partial(earliest_by, keys=ACCOUNT, column=FIRST_CANCELLED, name=FIRST_CANCELLED)
+    return KeyedTable(spark, path, ACCOUNT, combine=earliest)
 
 
 def merge_cancellations(entries: DataFrame, store: KeyedTable) -> None:

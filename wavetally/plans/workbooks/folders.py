@@ -139,7 +139,9 @@ class FolderComparison:
         is_old = F.col("file_name") == (old_file or F.col("old_file"))
         paired = join_lookup(files, self._folders.where(filled("old_file")), ["folder"])
         decoded = decode_sheets(
-            paired.withColumn("is_old", is_old), headers=pairing.ignore.kept_pattern, carry=["is_old"]
+            paired.withColumn(
+                "is_old", is_old
+            ), headers=pairing.ignore.kept_pattern, carry=["is_old"]
         )
         self._rows = materialize(_keyed_rows(decoded, pairing), "sheet-rows")
         self._keys = materialize(_keys_with_findings(self._rows), "sheet-keys")
@@ -172,7 +174,9 @@ class FolderComparison:
         spark = self._rows.sparkSession
         name = run_name(spark, out_dir, "folder_comparison", run_at)
         run = f"{out_dir}/{name}"
-        sheets = [ONE_SIDED_SHEET, CHANGES_SHEET, *([] if self._pairing.strict else [AMBIGUOUS_SHEET])]
+        sheets = [ONE_SIDED_SHEET, CHANGES_SHEET]
+        if not self._pairing.strict:
+            sheets.append(AMBIGUOUS_SHEET)
         layouts = self._layouts()
         headers = F.array(*(row_of_texts(F.col(sheet)) for sheet in sheets))
         as_in_source = ["file_name", "source_row", "index"]
@@ -205,7 +209,8 @@ class FolderComparison:
         pairing, rows = self._pairing, self._rows_of("changed")
         new_rows = rows.where("NOT is_old").select(*_ROW_KEY, F.col("cells").alias("new_cells"))
         old, new = F.col("old"), F.col("new")
-        first_place = F.array_position(pairing.names(F.col("cells.header")), pairing.name(old["header"]))
+        old_names = pairing.names(F.col("cells.header"))
+        first_place = F.array_position(old_names, pairing.name(old["header"]))
         same_value = old["value"].eqNullSafe(new["value"]) | (cell_text(old) == cell_text(new))
         return (
             rows.where("is_old")
@@ -217,7 +222,7 @@ class FolderComparison:
         )
 
     def _layouts(self) -> DataFrame:
-        """Per compared folder, the headers of each sheet of its report, as the source spells them."""
+        """Per compared folder, the headers of its report's sheets, as the source spells them."""
         pairing = self._pairing
         sheet = F.struct("file_name", "cells")
         pairs = (
@@ -234,7 +239,9 @@ class FolderComparison:
             spelt(pairing.keys), "old.cells.header", F.lit([SOURCE_HEADER]), "new.cells.header"
         )
         names = pairing.names(in_rows)
-        distinct = F.filter(in_rows, lambda _, at: F.array_position(names, F.get(names, at)) == at + 1)
+        distinct = F.filter(
+            in_rows, lambda _, at: F.array_position(names, F.get(names, at)) == at + 1
+        )
         beside_cells = F.array(F.lit(COLUMN_HEADER), "old.file_name", "new.file_name")
         return pairs.select(
             "folder",

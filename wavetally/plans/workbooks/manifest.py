@@ -75,4 +75,5 @@ def _changes(stored: DataFrame, current: DataFrame) -> DataFrame:
         .when(~filled("new_checksum"), "lost")
         .when(F.col("old_checksum") != F.col("new_checksum"), "altered")
     )
-    return old.join(new, list(FILE_KEY), "full").withColumn("change", change).where(filled("change"))
+    paired = old.join(new, list(FILE_KEY), "full")
+    return paired.withColumn("change", change).where(filled("change"))

@@ -42,7 +42,7 @@ class KeyedTable(StoredTable):
         return self._settled(self._read([_CHANGES]))
 
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None, **progress) -> None:
-        """Store `rows` under their keys. Without `combine`, other `removed` keys lose their rows."""
+        """Store `rows` under their keys. Without `combine`, other keys can be `removed`."""
         if not self.exists:
             self.reset(rows, **progress)
             return
@@ -68,7 +68,9 @@ class KeyedTable(StoredTable):
             current = self._combine(earlier.unionByName(changes.drop(_UPDATE, _REMOVED)))
         else:
             in_force = (F.col(_UPDATE) == F.col("_latest")) & ~F.col(_REMOVED)
-            current = join_lookup(changes, latest, self.keys, "semi", nulls_match=True, also=in_force)
+            current = join_lookup(
+                changes, latest, self.keys, "semi", nulls_match=True, also=in_force
+            )
         return unchanged.unionByName(current.drop(_UPDATE, _REMOVED))
 
 

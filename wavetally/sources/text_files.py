@@ -15,6 +15,7 @@ from wavetally.sources.files import SharedPath, path_below
 from wavetally.sources.trees import list_tree, open_file, relative_path
 from wavetally.workspace import materialize, new_folder
 
+_LINE = "file_name string, line_no bigint, line_text string"
 _LINES_PER_BATCH = 10_000
 
 
@@ -57,7 +58,7 @@ def read_lines(spark: SparkSession, path: str, skip: str | None = None) -> DataF
     passed_over = files.join(seen, "file_name", "anti").repartition(task_count(spark), "file_name")
     in_order = sort_ascending(lines, "file_name", "block", "read_order").drop("block", "read_order")
     numbered = number_saved_rows(materialize(in_order, "lines"), ["file_name"], "line_no")
-    streamed = passed_over.mapInArrow(_stream_lines, "file_name string, line_no bigint, line_text string")
+    streamed = passed_over.mapInArrow(_stream_lines, _LINE)
     return materialize(streamed, "lines").unionByName(numbered)
 
 
@@ -65,7 +66,11 @@ def _stream_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for file in (file for batch in batches for file in batch.to_pylist()):
         with TextIOWrapper(open_file(file["file_path"]), "utf-8-sig", "replace") as text:
             lines = (
-                {"file_name": file["file_name"], "line_no": no, "line_text": line.removesuffix("\n")}
+                {
+                    "file_name": file["file_name"],
+                    "line_no": no,
+                    "line_text": line.removesuffix("\n"),
+                }
                 for no, line in enumerate(text, 1)
             )
             yield from map(pa.RecordBatch.from_pylist, map(list, batched(lines, _LINES_PER_BATCH)))

@@ -33,7 +33,7 @@ _READ_BUFFER_BYTES = 1 << 20
 
 
 def list_tree(spark: SparkSession, root: str, skip: str | None = None) -> DataFrame:
-    """Every file at or below `root`: `folder`, `file_name`, `modified_at`, `file_size`, `file_path`.
+    """Every file below `root`: `folder`, `file_name`, `modified_at`, `file_size`, `file_path`.
 
     Folders are named relative to the root, which is ".". The folders of one depth are listed in
     parallel. Files and folders whose name matches the pattern `skip` are left out; use it for

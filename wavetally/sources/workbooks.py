@@ -1,8 +1,8 @@
 """Archives of spreadsheet exports as tables.
 
-An archive is a table of files: `folder`, `file_name`, `modified_at`, and either their `file_bytes` or,
-as `list_tree` gives it, their `file_path`. Executors decode the files in parallel; headers, types and
-dates are then worked out by Spark expressions.
+An archive is a table of files: `folder`, `file_name`, `modified_at`, and either their `file_bytes`
+or, as `list_tree` gives it, their `file_path`. Executors decode the files in parallel; headers,
+types and dates are then worked out by Spark expressions.
 """
 
 import re
@@ -86,7 +86,8 @@ def decode_sheets(
         for batch in batches:
             labels = batch.drop_columns(content)
             for index, (file, sheet) in enumerate(zip(batch[content], batch["sheet"])):
-                for rows in _all_or_nothing(partial(read, open_content(file.as_py()), sheet.as_py())):
+                source = open_content(file.as_py())
+                for rows in _all_or_nothing(partial(read, source, sheet.as_py())):
                     yield labels.take(pa.repeat(index, len(rows))).append_column("row", rows)
 
     work = (
@@ -100,7 +101,7 @@ def decode_sheets(
 
 
 def _fetch(path: str) -> BytesIO:
-    """Fetched before it is decoded, so that a failure of the storage is no fault of the workbook."""
+    """Fetched before decoding, so that a failure of the storage is no fault of the workbook."""
     with open_file(path) as stream:
         return BytesIO(stream.read())
 
@@ -213,4 +214,5 @@ def read_sheets(
 def read_sheet_as_table(files: DataFrame, sheet: str, schema: T.StructType) -> DataFrame:
     """A table that was saved as this sheet of the workbooks. An unreadable one fails the read."""
     decoded = decode_sheets(files, [sheet], headers_named(*schema.names), empty_text=True)
-    return materialize(typed_rows(decoded.where(must_be_readable() & is_data_row()), schema, []), "sheet")
+    rows = decoded.where(F.when(must_be_readable(), is_data_row()))
+    return materialize(typed_rows(rows, schema, []), "sheet")

@@ -1,6 +1,7 @@
 """The Detail sheet per payer, kept current from the service and the journal stream."""
 
 from datetime import date, timedelta
+from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,7 +70,7 @@ class LiveDetail(StreamingJob):
         self._tallies.upsert(changed)
         before = self.table.progress.get("seen")
         flags = changed.agg(*(F.bool_or(F.expr(sign)).alias(name) for name, sign in _SIGNS.items()))
-        seen = sorted({*(before or []), *(name for name, on in flags.first().asDict().items() if on)})
+        seen = sorted({*(before or []), *compress(_SIGNS, flags.first())})
         tallies = self._tallies.read()
         if seen != before:
             self.table.reset(_view(tallies, seen), seen=seen)
