@@ -25,7 +25,7 @@ from wavetally.llm.words import Words, chain
 from wavetally.workspace import materialize
 
 THRESHOLD = 0.3
-TRAINING = Training(alpha=2.0, l1=1.2)
+TRAINING = Training(alpha=2.0, l1=2.0)
 
 MAX_SKIPPED_WORDS = 2
 
