@@ -97,7 +97,7 @@ def test_an_extract_of_the_last_rows_fills_every_connection(spark, database):
 
 
 def test_reports_from_a_database_keep_its_headers(spark, database, tmp_path):
-    schema = "Row_No bigint, REPORT_DATE timestamp_ntz, Wave_ID bigint, PLATCE_ID bigint, `ČÍSLO` int"
+    schema = "Row_No int, REPORT_DATE timestamp_ntz, Wave_ID bigint, PLATCE_ID bigint, `ČÍSLO` int"
     days = {1: "03-14", 2: "03-14", 3: "03-14", 4: "03-13"}
     services = table(spark, schema, [(payer, at(day), 7, payer, 5) for payer, day in days.items()])
     cancelled = entry(1, 7, "03-14"), entry(2, 7, "03-14", "storno "), entry(3, 7, "03-01")
