@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wavetally.operators.joins import join_lookup
 from wavetally.sources.stored import StoredTable
+from wavetally.workspace import materialize, scratch_scope
 
 # Changes are folded in once they have this share of the base's bytes. So a table is rewritten only
 # after a proportional amount of updates, and a read never has many changes to settle.
@@ -51,7 +52,7 @@ class KeyedTable(StoredTable):
             gone = _marked(removed.select(*self.keys), self.version, removed=True)
             changes = changes.unionByName(gone, allowMissingColumns=True)
         if self.size_of(_CHANGES) > FOLD_AT_SHARE * self.size_of(_BASE):
-            self.reset(self._settled(self._read([_CHANGES]).unionByName(changes)), **progress)
+            self._fold_in(changes, progress)
         else:
             self.append(changes, **progress)
 
@@ -59,6 +60,15 @@ class KeyedTable(StoredTable):
         """Make `rows` the whole table."""
         self.replace(_marked(rows, 0), self.parts, **progress)
 
+    @scratch_scope()
+    def _fold_in(self, changes: DataFrame, progress: dict) -> None:
+        """Rewrite the table with all its changes, unless this update brings none."""
+        saved = materialize(changes, "changes")
+        if saved.isEmpty():
+            self.append(saved, **progress)
+        else:
+            self.reset(self._settled(self._read([_CHANGES]).unionByName(saved)), **progress)
+
     def _settled(self, changes: DataFrame) -> DataFrame:
         base = self._read([_BASE]).drop(_UPDATE, _REMOVED)
         latest = changes.groupBy(*self.keys).agg(F.max(_UPDATE).alias("_latest"))
