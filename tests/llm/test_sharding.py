@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import docs_of, odd_docs, runs_python
-from tests.support import bag, many_small_files
+from tests.support import bag, many_small_files, settings
 from wavetally.llm.queries import shard_assignment
 from wavetally.llm.sharding import assign_shards, permuted, write_shards
 
@@ -51,6 +51,12 @@ def test_the_result_does_not_depend_on_how_rows_are_stored(spark):
         assert bag(scattered.select(sharded.columns)) == bag(expected)
 
 
+def test_texts_are_shuffled_only_once(spark, capsys):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assign_shards(docs_of(spark, "abc"), 2).explain()
+    assert "Exchange" not in capsys.readouterr().out.partition("SortMergeJoin")[0]
+
+
 def test_odd_rows_each_get_a_place_and_keep_their_columns(spark):
     docs = odd_docs(spark)
     sharded = assign_shards(docs, 4)

@@ -10,12 +10,13 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wavetally.llm.documents import row_key
 from wavetally.operators.sequences import number_saved_rows
 from wavetally.workspace import materialize
 
 FEISTEL_STEPS = 6
 
+_LOWEST_ID = -(1 << 63)
+
 
 def permuted(number: Column, count: int, seed: int) -> Column:
     """Where each of the numbers 0 to `count - 1` goes; no two go to the same place.
@@ -51,12 +52,16 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    keys = materialize(docs.select(row_key().alias("key")), "keys")
-    numbered = number_saved_rows(materialize(keys.orderBy("key"), "sorted-keys"))
-    firsts = numbered.groupBy("key").agg((F.min("row_no") - 1).alias("first"))
-    rows = docs.drop("shard", "slot").select(row_key().alias("key"), F.struct("*").alias("doc"))
-    earlier_repeats = F.row_number().over(Window.partitionBy("key").orderBy(F.lit(0))) - 1
-    counted = rows.join(firsts, "key").withColumn("number", F.col("first") + earlier_repeats)
+    # Plain columns without nulls, so that the join and the window share one shuffle.
+    key = {"id": F.coalesce("doc_id", F.lit(_LOWEST_ID)), "row_hash": F.xxhash64("doc_id", "text")}
+    rows = docs.drop("shard", "slot").select(
+        *(value.alias(name) for name, value in key.items()), F.struct("*").alias("doc")
+    )
+    keys = materialize(rows.select(*key), "keys")
+    numbered = number_saved_rows(materialize(keys.orderBy(*key), "sorted-keys"))
+    firsts = numbered.groupBy(*key).agg((F.min("row_no") - 1).alias("first"))
+    earlier_repeats = F.row_number().over(Window.partitionBy(*key).orderBy(F.lit(0))) - 1
+    counted = rows.join(firsts, list(key)).withColumn("number", F.col("first") + earlier_repeats)
     placed = counted.withColumn("place", permuted(F.col("number"), keys.count(), seed))
     return placed.select(
         "doc.*",
