@@ -63,20 +63,33 @@ def test_components_and_links_equal_brute_force(spark, percent):
     assert bag(found) == bag(by_brute_force(texts, percent))
 
 
-def test_regions_cut_across_tasks_stay_small_and_lose_no_link(spark, monkeypatch):
-    cut_to_size, members = regions._cut_to_size, []
+@pytest.fixture
+def region_loads(monkeypatch) -> dict[str, int]:
+    """After a join, the load of every region that went to a task."""
+    cut_to_size, loads = regions._cut_to_size, {}
 
     def watched(*arguments):
-        members.append(cut_to_size(*arguments))
-        return members[0]
+        members, core_links = cut_to_size(*arguments)
+        loads.update(members.groupBy("region").sum("load").collect())
+        return members, core_links
 
     monkeypatch.setattr(regions, "_cut_to_size", watched)
+    return loads
+
+
+def test_regions_cut_across_tasks_stay_small_and_lose_no_link(spark, region_loads):
     texts = varied_texts()
     assert bag(link_similar(docs_of(spark, texts), CRAMPED)) == bag(by_brute_force(texts))
+    assert any("/" in name for name in region_loads) and any("+" in name for name in region_loads)
+    assert max(region_loads.values()) <= 3 * CRAMPED.region_load
 
-    loads = dict(members[0].groupBy("region").sum("load").collect())
-    assert any("/" in name for name in loads) and any("+" in name for name in loads)
-    assert max(loads.values()) <= 3 * CRAMPED.region_load
+
+def test_a_large_group_of_close_copies_is_counted_and_not_compared_pairwise(spark, region_loads):
+    draw, base = random.Random(8), prose("base", 200)
+    texts = [text_of(replaced(base, draw.sample(range(200), 2))) for _ in range(300)]
+    texts.append(text_of(replaced(base, [20, 60, 100])))
+    assert bag(link_similar(docs_of(spark, texts), CRAMPED)) == bag(by_brute_force(texts))
+    assert sum(region_loads.values()) < 2 * len(texts) * len(base)
 
 
 def test_pivots_split_a_region_inside_a_task_and_count_each_link_once():

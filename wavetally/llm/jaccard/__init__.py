@@ -1,6 +1,6 @@
 """An exact self-join of documents by the Jaccard similarity of their word shingles.
 
 `join` has the entry points. `neighbourhoods` sets apart documents that have nothing rare in common,
-`regions` cuts what is left into Voronoi regions that fit a task, and `geometry` is the arithmetic
-that tasks do on one region.
+`regions` cuts what is left into Voronoi regions that fit a task, `dense` handles those that pivots
+cannot divide, and `geometry` is the arithmetic that tasks do on one region.
 """

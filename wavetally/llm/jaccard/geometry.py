@@ -60,15 +60,27 @@ class JoinSettings:
 def distances(region: pa.Table, pivots: pa.Table) -> np.ndarray:
     """The Jaccard distance of every document, by row, to every pivot, by column."""
     hashes, sizes = _shingles_of(region)
-    starts, columns = offsets_of(sizes)[:-1], []
+    columns = []
     for packed in pivots["shingles"].to_pylist():
         pivot = np.frombuffer(packed, dtype=np.uint64)
-        in_pivot = pivot.take(np.searchsorted(pivot, hashes), mode="clip") == hashes
-        shared = np.add.reduceat(in_pivot, starts, dtype=np.int64)
+        shared = _shared_with(pivot, hashes, sizes)
         columns.append(1 - shared / (sizes + len(pivot) - shared))
     return np.column_stack(columns)
 
 
+def is_central(region: pa.Table, pivots: pa.Table, percent: int) -> np.ndarray:
+    """Which documents lie so near what the pivots agree on that any two of them must link.
+
+    Two sets link if at most (100 - percent) / (100 + percent) of their summed sizes lie in only
+    one. That count is a metric too, so it is enough for each to use up no more than its own share.
+    """
+    shingles, votes = np.unique(_shingles_of(pivots)[0], return_counts=True)
+    centre = shingles[2 * votes >= votes.max()]
+    hashes, sizes = _shingles_of(region)
+    in_only_one = sizes + len(centre) - 2 * _shared_with(centre, hashes, sizes)
+    return (100 + percent) * in_only_one <= (100 - percent) * sizes
+
+
 def voronoi_regions(
     region: pa.Table, pivots: pa.Table, level: int, settings: JoinSettings
 ) -> list[pa.Table]:
@@ -127,6 +139,11 @@ def _shingles_of(region: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(packed), dtype=np.uint64), sizes
 
 
+def _shared_with(other: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    in_other = other.take(np.searchsorted(other, hashes), mode="clip") == hashes
+    return np.add.reduceat(in_other, offsets_of(sizes)[:-1], dtype=np.int64)
+
+
 def _compare(region: pa.Table, percent: int) -> pa.Table:
     """Each linked document's links here, and one `root` that it can reach. Pairs stay inside."""
     ids, guest, weight = (region[name].to_numpy() for name in ("doc_id", "guest", "weight"))

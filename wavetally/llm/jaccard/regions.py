@@ -1,8 +1,7 @@
 """Joining neighbourhoods of any size, by cutting them into regions that fit a task.
 
 A region that is too large is cut by pivots across the cluster, level by level. One that fits goes
-on being cut inside its task. Some regions are so dense that every window holds nearly all of them.
-Those are dealt into lots, and each tile of two lots is a region of its own.
+on being cut inside its task. One that pivots cannot divide is left to `dense`.
 
 Until a task needs them, shingles stay in their own table, and only ids are copied.
 """
@@ -10,14 +9,16 @@ Until a task needs them, shingles stay in their own table, and only ids are copi
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wavetally.llm.jaccard.dense import DenseRegions, every_lot, lots_needed, own_lot
 from wavetally.llm.jaccard.geometry import (
     LINK_SCHEMA,
     MAX_LEVEL,
     WORTHWHILE,
     JoinSettings,
+    is_central,
     join_region,
     voronoi_regions,
 )
@@ -47,38 +48,46 @@ def join_neighbourhoods(placed: DataFrame, sets: DataFrame, settings: JoinSettin
     def join(region: pa.Table) -> pa.Table:
         return pa.concat_tables(join_region(region, region["level"][0].as_py(), settings))
 
-    filled = _cut_to_size(members, sets, settings).join(sets, "doc_id")
-    spread = filled.repartition(task_count(placed.sparkSession), "region")
-    return spread.groupBy("region").applyInArrow(join, LINK_SCHEMA)
+    regions, core_links = _cut_to_size(members, sets, settings)
+    spread = regions.join(sets, "doc_id").repartition(task_count(placed.sparkSession), "region")
+    compared = spread.groupBy("region").applyInArrow(join, LINK_SCHEMA)
+    return reduce(DataFrame.union, core_links, compared)
 
 
-def _cut_to_size(members: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The members of regions that fit a task, with the `level` at which cutting may go on."""
-    finished = []
+def _cut_to_size(
+    members: DataFrame, sets: DataFrame, settings: JoinSettings
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Regions that fit a task, with the `level` at which cutting goes on, and the cores' links."""
+    finished, core_links = [], []
     for level in range(MAX_LEVEL + 1):
-        lots = F.ceil(F.sum("load") / settings.region_load).alias("lots")
-        sized = join_lookup(members, members.groupBy("region").agg(lots), ["region"])
-        members = materialize(sized, "regions")
-        fitting, large = members.where("lots = 1"), members.where("lots > 1")
-        finished.append(fitting.select("region", *_MEMBER, F.lit(level).alias("level")))
+        members = materialize(_sized(members, settings), "regions")
+        finished.append(members.where("lots = 1").withColumn("level", F.lit(level)))
+        large = members.where("lots > 1")
         if large.isEmpty():
             break
         parts = materialize(_cut(large, sets, level, settings), "region-parts")
-        paying = materialize(_paying_cuts(large, parts).where(F.lit(level < MAX_LEVEL)), "cuts")
-        finished.append(_tiles(large.join(paying, "region", "anti"), level))
+        cuts = materialize(_judge_cuts(large, parts, level), "cuts")
+        paying, in_vain = (cuts.where(test).select("region") for test in ("pays", "NOT pays"))
+        if not in_vain.isEmpty():
+            places = parts.select("region", "doc_id", "central").distinct()
+            uncut = large.join(in_vain, "region").join(places, ["region", "doc_id"])
+            dense = DenseRegions(uncut, settings)
+            finished.append(dense.tiles(level))
+            core_links.append(dense.core_links())
         if paying.isEmpty():
             break
         renamed = F.concat_ws("/", "region", "part").alias("region")
-        members = parts.join(paying, "region", "semi").select(renamed, *_MEMBER)
-    return reduce(DataFrame.unionByName, finished)
+        members = parts.join(paying, "region").select(renamed, *_MEMBER)
+    regions = (own.select("region", "level", *_MEMBER) for own in finished)
+    return reduce(DataFrame.union, regions), core_links
 
 
-def _own_lot() -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.col("lots"))
-
-
-def _every_lot() -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col("lots") - 1))
+def _sized(members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Add each region's `lots`. A region whose members have all met before is left out."""
+    first_seen = F.struct(F.get("earlier", 0).alias("anchor"))
+    has_met = (F.min(first_seen) == F.max(first_seen)) & (F.min(F.size("earlier")) > 0)
+    regions = members.groupBy("region").agg(lots_needed(settings), has_met.alias("has_met"))
+    return join_lookup(members, regions.where("NOT has_met").drop("has_met"), ["region"])
 
 
 def _cut(large: DataFrame, sets: DataFrame, level: int, settings: JoinSettings) -> DataFrame:
@@ -87,36 +96,26 @@ def _cut(large: DataFrame, sets: DataFrame, level: int, settings: JoinSettings)
     urn = F.pmod(chance, F.lit(settings.pivots)).alias("urn")
     drawn = large.groupBy("region", "lots", urn).agg(F.min_by("doc_id", chance).alias("doc_id"))
     pivots = materialize(drawn.join(sets, "doc_id"), "pivots")
-    lots = large.join(sets, "doc_id").withColumn("lot", _own_lot())
+    lots = large.join(sets, "doc_id").withColumn("lot", own_lot())
+    kept = ["region", *_MEMBER, "central"]
 
     def assign(lot: pa.Table, own_pivots: pa.Table) -> pa.Table:
+        lot = lot.append_column("central", pa.array(is_central(lot, own_pivots, settings.percent)))
         parts = voronoi_regions(lot, own_pivots.sort_by("doc_id"), level, settings)
         return pa.concat_tables(
-            part.select(["region", *_MEMBER]).append_column("part", pa.repeat(number, len(part)))
+            part.select(kept).append_column("part", pa.repeat(number, len(part)))
             for number, part in enumerate(parts)
         )
 
-    schema = large.select("region", *_MEMBER, F.col("lots").alias("part")).schema
-    for_every_lot = pivots.withColumn("lot", _every_lot()).groupBy("region", "lot")
+    schema = f"{large.select('region', *_MEMBER).schema.toDDL()}, central boolean, part bigint"
+    for_every_lot = pivots.withColumn("lot", every_lot()).groupBy("region", "lot")
     return lots.groupBy("region", "lot").cogroup(for_every_lot).applyInArrow(assign, schema)
 
 
-def _paying_cuts(large: DataFrame, parts: DataFrame) -> DataFrame:
+def _judge_cuts(large: DataFrame, parts: DataFrame, level: int) -> DataFrame:
+    """Whether each region's cut `pays`, by the pairs before and after it."""
     work = F.pow(F.sum("load"), 2)
     before = large.groupBy("region").agg((WORTHWHILE * work).alias("gain"))
     after = parts.groupBy("region", "part").agg((-work).alias("gain")).drop("part")
-    gains = before.unionByName(after).groupBy("region").agg(F.sum("gain").alias("gain"))
-    return gains.where("gain >= 0").select("region")
-
-
-def _tiles(dense: DataFrame, level: int) -> DataFrame:
-    """A region for every two lots. Each lot has a guest bit there, so it meets only the other."""
-    own, other = _own_lot(), F.col("other_lot")
-    bit = F.when(own < other, 1 << level).when(own > other, 2 << level).otherwise(0)
-    tiled = dense.withColumn("other_lot", _every_lot()).withColumns(
-        {
-            "region": F.concat_ws("+", "region", F.least(own, other), F.greatest(own, other)),
-            "guest": F.col("guest").bitwiseOR(bit.cast("bigint")),
-        }
-    )
-    return tiled.select("region", *_MEMBER, F.lit(level + 2).alias("level"))
+    pays = (F.sum("gain") >= 0) & F.lit(level < MAX_LEVEL)
+    return before.unionByName(after).groupBy("region").agg(pays.alias("pays"))
