@@ -23,7 +23,7 @@ from wavetally.llm.words import mix, run_starts, shingle_sets
 from wavetally.operators.joins import join_lookup
 from wavetally.session import task_count
 
-# Any shingle beyond this many holds too small a part of all shingles to overload a task.
+# A hot shingle makes up at least one part in this many of all, so there cannot be more of them.
 MAX_HOT_SHINGLES = 1 << 20
 
 _BUCKETS_PER_TASK = 4
@@ -76,13 +76,13 @@ def _tally_shared(docs: DataFrame, total: int, settings: JoinSettings) -> DataFr
     """Partial counts of each document's shared shingles, by number of `holders` and `anchor`."""
     spark = docs.sparkSession
     buckets = max(total // settings.bucket_shingles + 1, _BUCKETS_PER_TASK * task_count(spark))
-    hot = spark.sparkContext.broadcast(_hot_shingles(docs, settings))
+    hot = spark.sparkContext.broadcast(_hot_shingles(docs, total, settings))
     pack = partial(_pack_postings, hot, buckets, settings)
     packed = docs.mapInArrow(pack, "bucket bigint, hashes binary, ids binary")
     return packed.groupBy("bucket").applyInArrow(lambda rows: _tally(hot, rows), _TALLY_SCHEMA)
 
 
-def _hot_shingles(docs: DataFrame, settings: JoinSettings) -> tuple[np.ndarray, ...]:
+def _hot_shingles(docs: DataFrame, total: int, settings: JoinSettings) -> tuple[np.ndarray, ...]:
     """The commonest shingles in ascending order, with their holders and anchors.
 
     Their counts may be too low. That changes their order, but no link.
@@ -93,9 +93,8 @@ def _hot_shingles(docs: DataFrame, settings: JoinSettings) -> tuple[np.ndarray,
     counted = repeats.groupBy("shingle").agg(
         F.sum("holders").alias("holders"), F.min("anchor").alias("anchor")
     )
-    hot = counted.where(F.col("holders") >= settings.hot_documents)
-    commonest = hot.orderBy(F.desc("holders"), "shingle").limit(MAX_HOT_SHINGLES).toArrow()
-    shingles, holders, anchors = (column.to_numpy() for column in commonest.columns)
+    hot = counted.where(F.col("holders") >= max(settings.hot_documents, total / MAX_HOT_SHINGLES))
+    shingles, holders, anchors = (column.to_numpy() for column in hot.toArrow().columns)
     order = np.argsort(shingles.view(np.uint64))
     return shingles.view(np.uint64)[order], holders[order], anchors[order]
 
