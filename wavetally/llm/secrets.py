@@ -74,8 +74,10 @@ def build_dictionary(docs: DataFrame, size: int = DICTIONARY_WORDS) -> DataFrame
     """As a table of `word`s: the `size` commonest of the corpus, and those listed above."""
     pattern = rf"(?<![a-zA-Z0-9])[a-zA-Z]{{{SHORTEST_WORD},{LONGEST_WORD}}}+(?![a-zA-Z0-9])"
     found = docs.select(F.explode(F.regexp_extract_all("text", F.lit(pattern), 0)).alias("word"))
-    counted = found.groupBy(F.lower("word").alias("word")).count()
-    commonest = counted.orderBy(F.desc("count"), "word").limit(size).select("word")
+    counted = materialize(found.groupBy(F.lower("word").alias("word")).count(), "word-counts")
+    # Without this floor, every task would send its own commonest words to the one that ranks them.
+    contenders = counted.where(F.col("count") >= _count_reached_by(counted, size))
+    commonest = contenders.orderBy(F.desc("count"), "word").limit(size).select("word")
     listed = f"{CREDENTIAL_WORDS}|{IDENTIFIER_WORDS}|{PLACEHOLDER_WORDS}".split("|")
     fixed = literal_table(docs.sparkSession, zip(listed), "word string")
     return materialize(commonest.union(fixed), "dictionary")
@@ -186,6 +188,15 @@ def scan_secrets(
     return judged.select("doc_id", "path", "start", "length", "score", "is_secret")
 
 
+def _count_reached_by(counted: DataFrame, words: int) -> int:
+    """The largest power of two that the `count` of so many words reaches."""
+    digits = F.length(F.bin("count"))
+    for length, tally in sorted(counted.groupBy(digits).count().collect(), reverse=True):
+        if (words := words - tally) <= 0:
+            return 1 << length - 1
+    return 1
+
+
 def _covered_letters(keyed: DataFrame, dictionary: DataFrame) -> DataFrame:
     """For each `value_hash`, how many of the value's characters lie inside dictionary words."""
     letters_ahead = F.lit(f"(?s)(?=([a-z]{{0,{LONGEST_WORD}}})).")
