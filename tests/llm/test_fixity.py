@@ -72,6 +72,17 @@ def test_plain_archives_are_split_and_resumed_after_damage(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("piece_bytes", [3_000, 100_000])
+def test_a_file_hashed_in_pieces_gives_the_same_records(spark, replica, piece_bytes):
+    content = bytearray((replica / FIRST_FILE).read_bytes())
+    content[:4] = content[-4:] = bytes(4)
+    content[90_000:230_000] = bytes(140_000)
+    (replica / FIRST_FILE).write_bytes(content)
+    whole = hash_records(spark, str(replica))
+    assert whole.where("NOT readable").count() == 3
+    assert bag(hash_records(spark, str(replica), piece_bytes)) == bag(whole)
+
+
 def test_a_true_copy_is_settled_by_the_roots_alone(spark, original, replica):
     copy = tree_of(spark, replica)
     assert copy.root() == original[1].root() is not None

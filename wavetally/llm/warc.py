@@ -1,6 +1,6 @@
 """Web archive files (ISO 28500): writing pages into them, and hashing their records in place.
 
-A file is streamed by one task, so memory does not depend on its size or on that of a record.
+Files are streamed in pieces, so neither a task's work nor its memory depends on their size.
 """
 
 import hashlib
@@ -25,6 +25,7 @@ from wavetally.sources.trees import list_tree, new_file, open_file, relative_pat
 from wavetally.workspace import materialize
 
 FILE_BYTES = 1 << 30
+PIECE_BYTES = 1 << 27
 
 _RECORD = pa.schema(
     {
@@ -74,24 +75,28 @@ def write_warc(
     return materialize(fields.mapInArrow(write_files, "file string, records bigint"), "warc-files")
 
 
-def hash_records(spark: SparkSession, root: str) -> DataFrame:
+def hash_records(spark: SparkSession, root: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """The records of all `.warc` and `.warc.gz` files below `root`, each with its SHA-256.
 
     Gives `file`, `offset`, `length`, `digest`, `readable` and `target_uri`. Every byte belongs to
     one row: a stretch whose framing or checksum is broken is an unreadable row that ends where the
     next sound record starts. An empty file is one unreadable row of length 0.
+
+    A task takes the records that start in one piece of a file. Hash replicas with the same
+    `piece_bytes`: a record quoted inside another gets a row too if a piece happens to begin there.
     """
 
-    def hash_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = (file for batch in batches for file in batch.to_pylist())
-        records = (record for file in files for record in _hash_file(**file))
+    def hash_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = (piece for batch in batches for piece in batch.to_pylist())
+        records = (record for piece in own for record in _hash_piece(**piece))
         for chunk in batched(records, _RECORDS_PER_BATCH):
             yield pa.record_batch(list(zip(*chunk)), _RECORD)
 
     archives = list_tree(spark, root).where(F.col("file_name").rlike(r"(?i)\.warc(\.gz)?\z"))
-    files = archives.select(relative_path().alias("file"), "file_path", "file_size")
-    spread = files.repartition(task_count(spark))
-    return spread.mapInArrow(hash_files, from_arrow_schema(_RECORD))
+    begins = F.explode(F.sequence(F.lit(0), "file_size", F.lit(piece_bytes))).alias("begin")
+    pieces = archives.select(relative_path().alias("file"), "file_path", "file_size", begins)
+    spread = pieces.withColumn("stop", F.col("begin") + piece_bytes).repartition(task_count(spark))
+    return spread.mapInArrow(hash_pieces, from_arrow_schema(_RECORD))
 
 
 def _packed_record(
@@ -112,9 +117,12 @@ def _packed_record(
     return zlib.compress(header.encode() + _BLANK_LINE + block + _BLANK_LINE, wbits=_GZIP_FRAMING)
 
 
-def _hash_file(file: str, file_path: str, file_size: int) -> Iterator[tuple]:
+def _hash_piece(
+    file: str, file_path: str, file_size: int, begin: int, stop: int
+) -> Iterator[tuple]:
+    packed = file.lower().endswith(".gz")
     with open_file(file_path) as stream:
-        for start, end, header in _stretches(stream, file_size, file.lower().endswith(".gz")):
+        for start, end, header in _stretches(stream, file_size, packed, begin, stop):
             stream.seek(start)
             digest = hashlib.sha256()
             for at in range(start, end, _CHUNK_BYTES):
@@ -124,22 +132,25 @@ def _hash_file(file: str, file_path: str, file_size: int) -> Iterator[tuple]:
             yield file, start, end - start, digest.hexdigest(), header is not None, target
 
 
-def _stretches(stream: BinaryIO, size: int, packed: bool) -> Iterator[tuple]:
-    """The start, end and header of each record, and of what lies between them with no header."""
+def _stretches(stream: BinaryIO, size: int, packed: bool, begin: int, stop: int) -> Iterator[tuple]:
+    """The start, end and header of a piece's records, and of the damage after them."""
     skip_record, marker = (_skip_packed, _GZIP_START) if packed else (_skip_plain, _WARC_START)
-    covered = start = 0
-    while start < size:
+    # What comes before a later piece's first record belongs to an earlier piece.
+    start, covered = begin, size if begin else 0
+    while start < size and (start < stop or covered < size):
         stream.seek(start)
-        if header := skip_record(stream, size):
-            end = stream.tell()
-            if covered < start:
-                yield covered, start, None
-            yield start, end, header
-            covered = start = end
-        else:
+        if not (header := skip_record(stream, size)):
             start = _next_marker(stream, marker, start + 1, size)
-    if covered < size or not size:
-        yield covered, size, None
+            continue
+        if start >= stop:
+            break
+        end = stream.tell()
+        if covered < start:
+            yield covered, start, None
+        yield start, end, header
+        covered = start = end
+    if covered < start or not size:
+        yield covered, start, None
 
 
 def _next_marker(stream: BinaryIO, marker: bytes, start: int, size: int) -> int:
