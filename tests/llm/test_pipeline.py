@@ -1,6 +1,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import docs_of, odd_docs, prose, replaced, rows_of, text_of
@@ -57,7 +58,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, planted_dir, t
 
 
 def test_odd_rows_and_an_empty_table_pass_every_stage(spark, planted_dir):
-    *_, clean, mixed, sharded = stage_results(spark, odd_docs(spark), planted_dir)
-    assert {None, 1, 2, 3} <= set(values(clean, "doc_id"))
+    broken_encoding = F.expr("IF(doc_id = 4, CAST(X'61FF20C3' AS STRING), text)")
+    docs = odd_docs(spark).withColumn("text", broken_encoding)
+    *_, clean, mixed, sharded = stage_results(spark, docs, planted_dir)
+    assert {None, 1, 2, 3, 4} <= set(values(clean, "doc_id"))
     assert 0 < sharded.count() == mixed.count()
     assert stage_results(spark, docs_of(spark, []), planted_dir)[-1].isEmpty()

@@ -94,7 +94,7 @@ class LinearScorer:
                     margins[part] += np.bincount(found.owners, terms, part.stop - part.start)
                 yield pa.array(_sigmoid(margins))
 
-        return score(text)
+        return score(F.make_valid_utf8(text))
 
 
 def fit_scorer(sample: DataFrame, featurize: Featurizer, training: Training) -> LinearScorer:

@@ -84,7 +84,7 @@ def keyword_topic(text: Column, topics: int) -> Column:
             np.maximum.at(best[part], found.owners, found.values << 32 | found.indices)
         return pa.array((best & 0xFFFFFFFF) % topics, pa.int32())
 
-    return topic(text)
+    return topic(F.make_valid_utf8(text))
 
 
 def fit_mixture(docs: DataFrame, margins: Sequence[Margin], tokens: Column, keep: float) -> Mixture:
