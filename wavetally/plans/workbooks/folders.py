@@ -19,7 +19,6 @@ from wavetally.functions.values import any_of, filled
 from wavetally.operators.columns import SHEET_BOOKKEEPING, TABLE_BOOKKEEPING, IgnoreRules
 from wavetally.operators.grouping import top_per_group
 from wavetally.operators.joins import join_lookup
-from wavetally.operators.sequences import number_rows
 from wavetally.plans.workbooks import PAYER_HEADER
 from wavetally.plans.workbooks.archive import folder_inventory
 from wavetally.sources import xlsx
@@ -154,7 +153,7 @@ class FolderComparison:
     def findings(self) -> DataFrame:
         """All faults, 'new' and 'missing' rows and 'changed' cells, with values as text."""
         payer = cell_value(self._pairing.cell(PAYER_HEADER), T.LongType()).alias("platce_id")
-        changed = self._changed_cells().select(
+        changed = self._changed_cells.select(
             "folder",
             "kind",
             payer,
@@ -179,10 +178,9 @@ class FolderComparison:
             sheets.append(AMBIGUOUS_SHEET)
         layouts = self._layouts()
         headers = F.array(*(row_of_texts(F.col(sheet)) for sheet in sheets))
-        as_in_source = ["file_name", "source_row", "index"]
         write_rendered_rows(
             books=layouts.select("folder", headers.alias("headers")),
-            rows=number_rows(self._report_rows(layouts), as_in_source, within=["folder", "sheet"]),
+            saved=[materialize(self._report_rows(layouts), "report-rows")],
             sheets=sheets,
             path=f"{run}/{REPORTS_FOLDER}",
             stem=name,
@@ -205,6 +203,7 @@ class FolderComparison:
     def _rows_of(self, *kinds: str) -> DataFrame:
         return self._reported.where(F.col("kind").isin(*kinds))
 
+    @cached_property
     def _changed_cells(self) -> DataFrame:
         pairing, rows = self._pairing, self._rows_of("changed")
         new_rows = rows.where("NOT is_old").select(*_ROW_KEY, F.col("cells").alias("new_cells"))
@@ -212,7 +211,7 @@ class FolderComparison:
         old_names = pairing.names(F.col("cells.header"))
         first_place = F.array_position(old_names, pairing.name(old["header"]))
         same_value = old["value"].eqNullSafe(new["value"]) | (cell_text(old) == cell_text(new))
-        return (
+        changed = (
             rows.where("is_old")
             .join(new_rows, _ROW_KEY)
             .select("*", F.posexplode("cells").alias("index", "old"))
@@ -220,6 +219,9 @@ class FolderComparison:
             .where(~(old["kind"].eqNullSafe(new["kind"]) & same_value))
             .where(first_place == F.col("index") + 1)
         )
+        shown = F.array(*map(pairing.cell, pairing.shown)).alias("cells")
+        kept = changed.select(*FILE_KEY, "row_no", "kind", shown, "index", "old", "new")
+        return materialize(kept, "changed-cells")
 
     def _layouts(self) -> DataFrame:
         """Per compared folder, the headers of its report's sheets, as the source spells them."""
@@ -258,9 +260,9 @@ class FolderComparison:
             found = _without_header(pairing.cell(header))
             return F.when(F.lit(header) == SOURCE_HEADER, source).otherwise(found)
 
-        def rendered(rows: DataFrame, sheet: str, cells: Column, index: Column) -> DataFrame:
+        def on_sheet(rows: DataFrame, sheet: str, cells: Column, index: Column) -> DataFrame:
             shown = rows.select(*FILE_KEY, "row_no", index, F.lit(sheet), cells)
-            return shown.toDF(*FILE_KEY, "source_row", "index", "sheet", "cells")
+            return shown.toDF(*FILE_KEY, "row_no", "index", "sheet", "cells")
 
         change = F.array(
             *map(own_cell, pairing.shown),
@@ -270,16 +272,17 @@ class FolderComparison:
         )
         one_sided = join_lookup(self._rows_of("missing", "new"), layouts, ["folder"])
         sheets = [
-            rendered(one_sided, ONE_SIDED_SHEET, F.transform(ONE_SIDED_SHEET, own_cell), F.lit(0)),
-            rendered(self._changed_cells(), CHANGES_SHEET, change, F.col("index")),
+            on_sheet(one_sided, ONE_SIDED_SHEET, F.transform(ONE_SIDED_SHEET, own_cell), F.lit(0)),
+            on_sheet(self._changed_cells, CHANGES_SHEET, change, F.col("index")),
         ]
         if not pairing.strict:
             old_rows = self._rows_of("ambiguous").where("is_old")
             firsts = top_per_group(old_rows, _ROW_KEY, [F.col("row_no")], size=1)
             key_cells = F.array(*map(own_cell, pairing.keys))
-            sheets.append(rendered(firsts, AMBIGUOUS_SHEET, key_cells, F.lit(0)))
-        rows = reduce(DataFrame.union, sheets)
-        return rows.withColumn("xml", row_of_cells(F.col("cells"))).drop("cells")
+            sheets.append(on_sheet(firsts, AMBIGUOUS_SHEET, key_cells, F.lit(0)))
+        as_in_source = "folder", "sheet", "file_name", "row_no", "index"
+        rows = reduce(DataFrame.union, sheets).orderBy(*as_in_source)
+        return rows.select("folder", "sheet", row_of_cells(F.col("cells")).alias("xml"))
 
 
 def _without_header(cell: Column) -> Column:
