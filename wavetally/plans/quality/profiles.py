@@ -1,6 +1,7 @@
 """The shape of the snapshots' columns: how full, how varied, how stable and how identifying."""
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -84,21 +85,22 @@ def distribution_drift(services: DataFrame, columns: Sequence[str] = CATEGORIES)
     )
 
 
-def key_discovery(services: DataFrame, columns: Sequence[str] = KEY_CANDIDATES) -> DataFrame:
+def key_discovery(
+    services: DataFrame, columns: Sequence[str] = KEY_CANDIDATES, finest: str = "service_id"
+) -> DataFrame:
     """How well each column, and each two, tell apart the rows that share a report time.
 
-    A comparison can rely on a candidate with few `null_rows` and no `clashing_rows`.
+    A comparison can rely on a candidate with few `null_rows` and no `clashing_rows`. Candidates
+    without the `finest` column are counted from rows that are already grouped on all the others.
     """
     candidates = [*combinations(columns, 1), *combinations(columns, 2)]
     rows = dated(services).select("report_id", "report_date", *columns).distinct()
-    grouped = {name: F.grouping(name) == 0 for name in columns}
-    groups = rows.groupingSets(
-        [("report_date", *candidate) for candidate in candidates], "report_date", *columns
-    ).agg(
-        F.concat_ws(",", *(F.when(grouped[name], name) for name in columns)).alias("candidate"),
-        any_of(grouped[name] & F.col(name).isNull() for name in columns).alias("has_null"),
-        F.count("*").alias("rows"),
-    )
+    coarse_rows = rows.groupBy("report_date", *(name for name in columns if name != finest)).count()
+    lots = [
+        (rows.withColumn("count", F.lit(1)), [own for own in candidates if finest in own]),
+        (coarse_rows, [own for own in candidates if finest not in own]),
+    ]
+    groups = reduce(DataFrame.union, (_key_groups(*lot, columns) for lot in lots if lot[1]))
     size = F.when(~F.col("has_null"), F.col("rows"))
     measured = groups.groupBy("candidate").agg(
         F.sum(F.when(F.col("has_null"), F.col("rows"))).alias("null_rows"),
@@ -108,3 +110,18 @@ def key_discovery(services: DataFrame, columns: Sequence[str] = KEY_CANDIDATES)
     )
     names = literal_table(services.sparkSession, zip(map(",".join, candidates)), "candidate string")
     return names.join(measured, "candidate", "left").fillna(0)
+
+
+def _key_groups(
+    counted: DataFrame, candidates: Sequence[tuple], columns: Sequence[str]
+) -> DataFrame:
+    """The `rows` with each value of each `candidate` at each report time."""
+    used = [name for name in columns if any(name in own for own in candidates)]
+    grouped = {name: F.grouping(name) == 0 for name in used}
+    sets = [("report_date", *own) for own in candidates]
+    groups = counted.groupingSets(sets, "report_date", *used).agg(
+        F.concat_ws(",", *(F.when(grouped[name], name) for name in used)).alias("candidate"),
+        any_of(grouped[name] & F.col(name).isNull() for name in used).alias("has_null"),
+        F.sum("count").alias("rows"),
+    )
+    return groups.select("candidate", "has_null", "rows")
