@@ -7,6 +7,7 @@ sequential, so it runs in one task on a bounded sample. Scoring covers any amoun
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from wavetally.llm.words import run_starts, slices
 
 FEATURE_BITS = 22
 _INTERCEPT = 1 << FEATURE_BITS
+_VALUE_STEPS = 1000
 
 # The intercept is learnt as a feature of this value, so that the penalties barely touch it.
 _INTERCEPT_VALUE = 4.0
@@ -24,7 +26,7 @@ _INTERCEPT_VALUE = 4.0
 
 @dataclass(frozen=True)
 class Features:
-    """The sparse vectors of several texts, ordered by the number of the text that owns them."""
+    """The sparse vectors of several texts, by owner. For learning, values lie from 0 to 1."""
 
     owners: np.ndarray
     indices: np.ndarray
@@ -113,7 +115,7 @@ def fit_scorer(sample: DataFrame, featurize: Featurizer, training: Training) ->
     return LinearScorer(featurize, indices[is_feature], weights[is_feature], intercept)
 
 
-def learn_weights(examples: list[Example], training: Training) -> np.ndarray:
+def learn_weights(examples: Iterable[Example], training: Training) -> np.ndarray:
     """Run FTRL-proximal over `(indices, values, label)` and give every coordinate's weight."""
     l1, l2 = training.l1 * training.epochs, training.l2 * training.epochs
     pulls, norms = np.zeros(_INTERCEPT + 1), np.zeros(_INTERCEPT + 1)
@@ -122,40 +124,58 @@ def learn_weights(examples: list[Example], training: Training) -> np.ndarray:
         return (pull.clip(-l1, l1) - pull) / ((training.beta + norm) / training.alpha + l2)
 
     for _ in range(training.epochs):
-        for stored_indices, stored_values, label in examples:
-            indices, values = stored_indices.astype(np.intp), stored_values.astype(np.float64)
+        for indices, values, label in examples:
             pull, norm = pulls[indices], norms[indices]
             weights = weights_of(pull, norm)
             gradient = (_sigmoid((weights * values).sum()) - label) * values
             grown = np.sqrt(norm * norm + gradient * gradient)
             pulls[indices] = pull + gradient - (grown - norm) / training.alpha * weights
             norms[indices] = grown
-    return weights_of(pulls, norms)
+    active, final = (pulls < -l1) | (pulls > l1), np.zeros(len(pulls))
+    final[active] = weights_of(pulls[active], norms[active])
+    return final
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
+class _PackedSample:
+    """Examples in one block of four bytes a feature: its index, and above that its value."""
+
+    def __init__(self, training: Training):
+        self._training, self._labels, self._ends = training, [], [0]
+        self._cells = np.empty(training.max_features + _INTERCEPT, dtype=np.uint32)
+
+    def add(self, found: Features, labels: list[float]) -> None:
+        """Take in the examples of a slice, as far as there is room."""
+        cells = np.rint(
+            found.values * _VALUE_STEPS
+        ).astype(np.int64) << FEATURE_BITS | found.indices
+        cuts = np.searchsorted(found.owners, np.arange(1, len(labels)))
+        for own, label in zip(np.split(cells, cuts), labels):
+            start = self._ends[-1]
+            if len(
+                self._labels
+            ) < self._training.max_examples and start < self._training.max_features:
+                self._cells[start : start + len(own)] = own
+                self._ends.append(start + len(own))
+                self._labels.append(label)
+
+    def __iter__(self) -> Iterator[Example]:
+        for (start, end), label in zip(pairwise(self._ends), self._labels):
+            steps, indices = np.divmod(self._cells[start:end], _INTERCEPT)
+            values = np.append(steps / _VALUE_STEPS, _INTERCEPT_VALUE)
+            yield np.append(indices, _INTERCEPT), values, label
+
+
 def _learn_in_task(
     featurize: Featurizer, training: Training, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    examples, features = [], 0
-    for example in _examples(featurize, batches):
-        if len(examples) < training.max_examples and features < training.max_features:
-            examples.append(example)
-            features += len(example[0])
-    weights = learn_weights(examples, training)
-    kept = np.flatnonzero(weights)
-    yield pa.record_batch({"coordinate": kept, "weight": weights[kept]})
-
-
-def _examples(featurize: Featurizer, batches: Iterable[pa.RecordBatch]) -> Iterator[Example]:
+    sample = _PackedSample(training)
     for batch in batches:
         for part in slices(batch["text"]):
-            found, labels = featurize(batch["text"][part]), batch["label"][part].to_pylist()
-            cuts = np.searchsorted(found.owners, np.arange(len(labels) + 1))
-            for own, label in zip(map(slice, cuts, cuts[1:]), labels):
-                indices = np.append(found.indices[own], _INTERCEPT).astype(np.int32)
-                values = np.append(found.values[own], _INTERCEPT_VALUE).astype(np.float16)
-                yield indices, values, label
+            sample.add(featurize(batch["text"][part]), batch["label"][part].to_pylist())
+    weights = learn_weights(sample, training)
+    kept = np.flatnonzero(weights)
+    yield pa.record_batch({"coordinate": kept, "weight": weights[kept]})

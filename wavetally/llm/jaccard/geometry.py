@@ -47,9 +47,9 @@ class JoinSettings:
     width: int = SHINGLE_WORDS
     pivots: int = 8
     leaf_documents: int = 16
-    region_load: int = 1 << 21
+    region_load: int = 1 << 20
     document_load: int = 1 << 10
-    bucket_shingles: int = 1 << 20
+    bucket_shingles: int = 1 << 19
     hot_documents: int = 500
 
     def __post_init__(self):
