@@ -12,6 +12,7 @@ from tests.support import bag, table, values
 from wavetally.llm.ftrl import Training, learn_weights
 from wavetally.llm.queries import toxicity_scores
 from wavetally.llm.toxicity import TRAINING, drop_toxic, fit_toxicity, score_toxicity, word_grams
+from wavetally.sources.tables import read_tables
 
 # Made up for the tests: one insult, and two words that are harmless unless they come in this order.
 TOXIC = ["grobnik", "go away", "go far far away"]
@@ -36,10 +37,10 @@ def model(examples):
 
 
 def test_the_learner_follows_the_published_updates():
-    settings = Training(alpha=0.5, beta=1, l1=0.1, l2=0.2, epochs=3)
+    settings = Training(alpha=0.5, beta=1, l1=0.1, l2=0.2, epochs=3, snapshots=4)
     draw = np.random.default_rng(1)
     examples = [(draw.choice(9, 3, replace=False), draw.random(3), no % 2) for no in range(40)]
-    z, n = defaultdict(float), defaultdict(float)
+    z, n, history = defaultdict(float), defaultdict(float), []
 
     def weight(index: int) -> float:
         shrunk = math.copysign(max(abs(z[index]) - 0.3, 0), z[index])
@@ -51,7 +52,8 @@ def test_the_learner_follows_the_published_updates():
             sigma = (math.sqrt(n[index] + gradient**2) - math.sqrt(n[index])) / 0.5
             z[index] += gradient - sigma * weight(index)
             n[index] += gradient**2
-    assert list(learn_weights(examples, settings)[:9]) == pytest.approx(list(map(weight, range(9))))
+        history.append(list(map(weight, range(9))))
+    assert learn_weights(examples, settings)[:9] == pytest.approx(np.mean(history[89::10], axis=0))
 
 
 def test_features_do_not_reach_into_the_next_text():
@@ -103,3 +105,11 @@ def test_held_out_labels_of_the_sample_corpus_are_predicted(spark, large_dir):
     assert list(rows.held_out) == [zlib.crc32(str(no).encode()) % 4 == 2 for no in rows.doc_id]
     flagged = rows[rows.held_out].groupby("toxic").predicted.mean()
     assert flagged[1] > 0.8 and flagged[0] < 0.02
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_few_labels_in_any_order_leave_clean_documents_alone(spark, data_root, seed):
+    docs, labels = read_tables(spark, str(data_root / "sf0.01"), "documents", "labels")
+    model = fit_toxicity(docs, labels, replace(TRAINING, seed=seed))
+    rows = score_toxicity(docs, model).join(labels, "doc_id").toPandas()
+    assert rows[rows.toxic == 0].predicted.mean() < 0.02

@@ -4,7 +4,7 @@ See McMahan et al., "Ad Click Prediction: a View from the Trenches" (2013). The
 sequential, so it runs in one task on a bounded sample. Scoring covers any amount of text.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -64,6 +64,7 @@ class Training:
     l1: float = 1.0
     l2: float = 0.0
     epochs: int = 8
+    snapshots: int = 100
     max_examples: int = 20_000
     max_features: int = 40_000_000
     seed: int = 1
@@ -115,25 +116,31 @@ def fit_scorer(sample: DataFrame, featurize: Featurizer, training: Training) ->
     return LinearScorer(featurize, indices[is_feature], weights[is_feature], intercept)
 
 
-def learn_weights(examples: Iterable[Example], training: Training) -> np.ndarray:
-    """Run FTRL-proximal over `(indices, values, label)` and give every coordinate's weight."""
+def learn_weights(examples: Collection[Example], training: Training) -> np.ndarray:
+    """Run FTRL-proximal over `(indices, values, label)` and give every coordinate's weight.
+
+    One mistake moves the weights of all common words at once. So the result is not where the last
+    example happens to leave them, but their mean at evenly spaced steps of the last epoch.
+    """
     l1, l2 = training.l1 * training.epochs, training.l2 * training.epochs
-    pulls, norms = np.zeros(_INTERCEPT + 1), np.zeros(_INTERCEPT + 1)
+    pulls, norms, mean = (np.zeros(_INTERCEPT + 1) for _ in range(3))
+    snapshots = range(len(examples), 0, -max(len(examples) // training.snapshots, 1))
 
     def weights_of(pull: np.ndarray, norm: np.ndarray) -> np.ndarray:
         return (pull.clip(-l1, l1) - pull) / ((training.beta + norm) / training.alpha + l2)
 
-    for _ in range(training.epochs):
-        for indices, values, label in examples:
+    for epochs_left in reversed(range(training.epochs)):
+        for step, (indices, values, label) in enumerate(examples, 1):
             pull, norm = pulls[indices], norms[indices]
             weights = weights_of(pull, norm)
             gradient = (_sigmoid((weights * values).sum()) - label) * values
             grown = np.sqrt(norm * norm + gradient * gradient)
             pulls[indices] = pull + gradient - (grown - norm) / training.alpha * weights
             norms[indices] = grown
-    active, final = (pulls < -l1) | (pulls > l1), np.zeros(len(pulls))
-    final[active] = weights_of(pulls[active], norms[active])
-    return final
+            if not epochs_left and step in snapshots:
+                active = np.flatnonzero((pulls < -l1) | (pulls > l1))
+                mean[active] += weights_of(pulls[active], norms[active]) / len(snapshots)
+    return mean
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -162,6 +169,9 @@ class _PackedSample:
                 self._ends.append(start + len(own))
                 self._labels.append(label)
 
+    def __len__(self) -> int:
+        return len(self._labels)
+
     def __iter__(self) -> Iterator[Example]:
         for (start, end), label in zip(pairwise(self._ends), self._labels):
             steps, indices = np.divmod(self._cells[start:end], _INTERCEPT)
