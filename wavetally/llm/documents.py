@@ -19,6 +19,11 @@ def draw(seed: int, *columns: str | Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / float(1 << 53)
 
 
+def lowest_draws(rows: DataFrame, count: int, size: int, drawn: Column) -> DataFrame:
+    """A sample of up to `size` of the `count` rows. Few more reach the task that ranks them."""
+    return rows.where(drawn * count < 1.2 * size + 100).orderBy(drawn).limit(size)
+
+
 def broadcast_if_small(saved: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Count a narrow stored table, and spare the corpus a shuffle if it is small enough."""
     return F.broadcast(saved) if saved.count() <= max_rows else saved

@@ -11,7 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from wavetally.llm.documents import draw
+from wavetally.llm.documents import draw, lowest_draws
 from wavetally.operators.joins import join_lookup
 from wavetally.sources.files import SharedPath
 from wavetally.sources.tables import literal_table
@@ -144,9 +144,9 @@ def fit_secret_model(
     """
     label = F.col("is_secret").cast("int").alias("label")
     known = labelled.select("path", "value", "before", "after", label)
-    usable = known.where((F.col("value") != "") & F.col("label").isNotNull())
+    usable = materialize(known.where("value != '' AND label IS NOT NULL"), "labelled-findings")
     order = draw(forest.seed, *known.columns)
-    sample = materialize(usable.orderBy(order).limit(forest.max_examples), "labelled-findings")
+    sample = materialize(lowest_draws(usable, usable.count(), forest.max_examples, order), "sample")
     lowest, highest = sample.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
         return SecretModel(dictionary, ("0D" if highest == 0 else "1D",))

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavetally.llm.documents import draw
+from wavetally.llm.documents import draw, lowest_draws
 from wavetally.llm.ftrl import (
     FEATURE_BITS,
     Features,
@@ -64,10 +64,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = TRAINI
     if not any(sizes):
         return LinearScorer(word_grams, np.zeros(0, dtype=np.int64), np.zeros(0), -math.inf)
 
-    quota = training.max_examples // 2
+    quota, order = training.max_examples // 2, draw(training.seed, "doc_id")
     clean, toxic = (
-        usable.where(F.col("label") == label).orderBy(draw(training.seed, "doc_id")).limit(quota)
-        for label in (0, 1)
+        lowest_draws(usable.where(F.col("label") == label), size, quota, order)
+        for label, size in enumerate(sizes)
     )
     drawn = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
     sample = drawn.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
