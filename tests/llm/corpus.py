@@ -15,7 +15,7 @@ DOCUMENT_SCHEMA = "doc_id bigint, text string, lang string, source string, n_cha
 CLASHING = (
     "key text_hash listed_id count doc label score predicted first number place shard SLOT "
     "n_shingles component_id region weight item item_id seed hashes tokens value_0 votes keep "
-    "fingerprint path value matches host shape page rule"
+    "fingerprint path value matches host shape page rule cell probability sampled id repeat"
 ).split()
 
 _CAPITALS = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import docs_of, odd_docs, rows_of
 from tests.support import bag
-from wavetally.llm.mixing import Margin, fit_mixture, keyword_topic, rake, word_count
+from wavetally.llm.mixing import Margin, fit_mixture, keyword_topic, word_count
 from wavetally.llm.queries import KEPT_TOKEN_SHARE, balanced_mixture, source_mixture
+from wavetally.llm.raking import Raking, rake
 
 SOURCE, LANG, TOKENS = "source", "lang", "n_chars"
 
@@ -32,20 +33,43 @@ def test_all_targets_hold_in_expectation_and_nearly_in_the_sample(docs):
     targets = {SOURCE: {"web": 0.4, "books": 0.4, "code": 0.2}, LANG: {"en": 0.6, "cs": 0.4}}
     margins = [Margin(F.col(name), own) for name, own in targets.items()]
     mixture = fit_mixture(docs, margins, F.col(TOKENS), keep=0.45)
-    expected_tokens, sample = mixture.probability * F.col(TOKENS), docs.where(mixture.sampled())
+    weighted, sample = mixture.weighted(), mixture.sample()
+    expected_tokens = F.col("probability") * F.col(TOKENS)
 
     assert mixture.miss < 1e-8
-    assert docs.agg(F.sum(expected_tokens) / F.sum(TOKENS)).first()[0] == pytest.approx(0.45)
+    assert weighted.agg(F.sum(expected_tokens) / F.sum(TOKENS)).first()[0] == pytest.approx(0.45)
     for name, own in targets.items():
-        assert shares(docs, name, expected_tokens) == pytest.approx(own)
+        assert shares(weighted, name, expected_tokens) == pytest.approx(own)
         assert shares(sample, name, TOKENS) == pytest.approx(own, abs=0.025)
-    assert bag(sample) == bag(docs.repartition(5).where(mixture.sampled()))
+    assert bag(sample) == bag(weighted.where("sampled").select(docs.columns))
+    scattered = fit_mixture(docs.repartition(5), margins, F.col(TOKENS), keep=0.45)
+    assert bag(sample) == bag(scattered.sample())
+
+
+def test_each_of_a_thousand_sources_gets_its_own_share(docs):
+    hosts = docs.withColumn(SOURCE, F.expr("IF(doc_id < 2000, 'hot', string(doc_id % 1000))"))
+    margins = [Margin(F.col(SOURCE), exponent=0.5)]
+    weighted = fit_mixture(hosts, margins, F.col(TOKENS), keep=0.3).weighted()
+    roots = {host: share**0.5 for host, share in shares(hosts, SOURCE, TOKENS).items()}
+    tempered = {host: root / sum(roots.values()) for host, root in roots.items()}
+    assert shares(weighted, SOURCE, F.col("probability") * F.col(TOKENS)) == pytest.approx(tempered)
+
+
+def test_cells_too_many_to_hold_get_the_same_chances(docs):
+    hosts = docs.withColumn(SOURCE, F.expr("IF(source = 'web', NULL, source || doc_id % 40)"))
+    margins = [Margin(F.col(SOURCE), exponent=0.8), Margin(F.col(LANG), {"en": 0.6})]
+    held, spread = (
+        fit_mixture(hosts, margins, F.col(TOKENS), 0.6, Raking(max_sweeps=2, held_cells=cells))
+        for cells in (1_000, 10)
+    )
+    assert spread.miss == pytest.approx(held.miss) and held.miss > 0
+    assert bag(spread.weighted()) == bag(held.weighted())
 
 
 def test_a_scarce_source_is_taken_whole_and_an_unnamed_one_left_out(docs):
     margin = Margin(F.col(SOURCE), {"code": 0.5, "web": 0.5})
     mixture = fit_mixture(docs, [margin], F.col(TOKENS), keep=0.4)
-    chances = dict(docs.select(SOURCE, mixture.probability).distinct().collect())
+    chances = dict(mixture.weighted().select(SOURCE, "probability").distinct().collect())
     assert chances == pytest.approx({"code": 1, "web": 0.5, "books": 0}, abs=0.02)
 
 
@@ -72,12 +96,13 @@ def test_words_are_counted_and_the_commonest_long_one_sets_the_topic(spark):
 def test_odd_rows_get_a_probability_and_repeats_share_their_fate(spark):
     docs = odd_docs(spark)
     mixture = balanced_mixture(docs)
-    rows = docs.select("doc_id", mixture.probability, mixture.sampled()).collect()
+    rows = mixture.weighted().select("doc_id", "probability", "sampled").collect()
+    assert len(rows) == docs.count() and bag(mixture.sample()) <= bag(docs)
     assert all(0 <= chance <= 1 and sampled is not None for _, chance, sampled in rows)
     assert len({row for row in rows if row.doc_id == 7}) == 1
     for texts in ([], [None, ""]):
         wordless = docs_of(spark, texts)
-        assert wordless.where(balanced_mixture(wordless).sampled()).count() == len(texts)
+        assert balanced_mixture(wordless).sample().count() == len(texts)
 
 
 def test_the_sample_corpus_is_tempered_in_every_attribute(spark, data_root):

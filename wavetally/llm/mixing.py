@@ -1,10 +1,9 @@
 """Sampling a corpus so that its tokens meet target shares of several attributes at once.
 
-Iterative proportional fitting (Deming and Stephan, 1940) finds a factor for every source, language
-or topic. A document's chance of being sampled is the product of its factors, but at most 1.
+Raking finds a factor for every source, language or topic, however many there are. A document's
+chance of being sampled is the product of its factors, but at most 1.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -15,44 +14,61 @@ from pyspark.sql import functions as F
 
 from wavetally.llm.documents import draw
 from wavetally.llm.ftrl import Features, feature_index
+from wavetally.llm.raking import Raking, rake_in_memory, rake_on_cluster, tokens_by_value
 from wavetally.llm.words import Words, slices
+from wavetally.operators.joins import join_lookup
 from wavetally.workspace import materialize
 
-MAX_SWEEPS = 500
-TOLERANCE = 1e-9
-
 KEYWORD_BYTES = 6
 
-# Targets that contradict each other would drive factors beyond what a float can hold.
-_MAX_FACTOR = 1e12
-
 
 @dataclass(frozen=True)
 class Margin:
     """An attribute of documents, and the shares of the sampled tokens that its values should get.
 
     `shares` names them, and whatever they leave of 1 goes to all other values and null together.
-    Without it, the `max_values` largest values and that rest get their present share to the power
-    of `exponent`: 1 changes nothing, and 0 makes them equal. Shares are scaled to add up to 1.
+    Without it, every value, null too, gets its present share to the power of `exponent`: 1 changes
+    nothing, and 0 makes them equal. Shares are scaled to add up to 1.
     """
 
     attribute: Column
     shares: Mapping[str, float] | None = None
     exponent: float = 1.0
-    max_values: int = 200
+
+    def value(self) -> Column:
+        """A document's value as text. Those that `shares` does not name count as null."""
+        text = self.attribute.cast("string")
+        return text if self.shares is None else F.when(text.isin(*self.shares), text)
+
+    def share(self, value: Column, tokens: Column) -> Column:
+        """The unscaled share of a value that has so many tokens."""
+        if self.shares is None:
+            return F.pow(tokens, self.exponent)
+        named = (F.when(value == name, share) for name, share in self.shares.items())
+        return F.coalesce(*named, F.lit(max(round(1.0 - sum(self.shares.values()), 12), 0.0)))
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """A document's `attributes` and `probability`, and the largest share that a target misses."""
+    """Each `doc` with its `cell` and `probability`, and the largest share that a target misses.
 
-    attributes: Sequence[Column]
-    probability: Column
+    Repeats of a row are all in the sample or all out.
+    """
+
+    rows: DataFrame
     miss: float
 
-    def sampled(self, seed: int = 0) -> Column:
-        """Whether a document is in the sample. Repeats of a row are all in or all out."""
-        return draw(seed, "doc_id", "text") < self.probability
+    def weighted(self, seed: int = 0) -> DataFrame:
+        """Add each document's `cell` of values, its `probability` and whether it is `sampled`."""
+        added = {"cell": F.col("cell"), "probability": F.col("probability")}
+        doc = F.col("doc")
+        for name, value in {**added, "sampled": _is_drawn(seed)}.items():
+            doc = doc.withField(name, value)
+        return self.rows.select(doc.alias("doc")).select("doc.*")
+
+    def sample(self, seed: int = 0) -> DataFrame:
+        """The sampled documents, unchanged."""
+        return self.rows.where(_is_drawn(seed)).select("doc.*")
 
 
 def word_count(text: Column) -> Column:
@@ -87,92 +103,62 @@ def keyword_topic(text: Column, topics: int) -> Column:
     return topic(F.make_valid_utf8(text))
 
 
-def fit_mixture(docs: DataFrame, margins: Sequence[Margin], tokens: Column, keep: float) -> Mixture:
+def fit_mixture(
+    docs: DataFrame,
+    margins: Sequence[Margin],
+    tokens: Column,
+    keep: float,
+    raking: Raking = Raking(),
+) -> Mixture:
     """Calibrate a sample with the fraction `keep` of all `tokens` to the targets of `margins`.
 
     No document is repeated: a value with too few tokens is taken whole, and the others make up
     for it in proportion. Null token counts are 0; such documents are sampled like the others of
-    their kind. Spark sums the tokens of all documents, and only one sum per combination of
-    targeted values is fetched.
+    their kind. An empty table gives an empty sample.
+
+    At most `raking.held_cells` cells are broadcast: all of them, or else the large ones. Only the
+    documents of the others are shuffled, so a large source never meets in one task.
     """
     if not 0 < keep <= 1:
         raise ValueError("keep must be above 0 and at most 1")
-    names = [f"value_{number}" for number in range(len(margins))]
-    attributes = [margin.attribute.cast("string") for margin in margins]
-    described = docs.select(*attributes, F.coalesce(tokens, F.lit(0))).toDF(*names, "tokens")
-    total = F.sum("tokens").cast("double").alias("tokens")
-    sums = materialize(described.groupBy(*names).agg(total), "token-sums")
-
-    targeted = [_targeted_values(sums, name, margin) for name, margin in zip(names, margins)]
-    pooled = [_code(F.col(name), values).alias(name) for name, values in zip(names, targeted)]
-    cells = sums.groupBy(*pooled).agg(total).toArrow()
-    cells = cells.sort_by([(name, "ascending") for name in names])
-    codes, mass = [cells[name].to_numpy() for name in names], cells["tokens"].to_numpy()
-    targets = [
-        _target_tokens(margin, np.bincount(code, mass, len(values) + 1), keep * mass.sum())
-        for margin, code, values in zip(margins, codes, targeted)
-    ]
-    factors, miss = rake(codes, mass, targets)
-    product = math.prod(
-        F.get(F.lit(own.tolist()), _code(attribute, values))
-        for own, attribute, values in zip(factors, attributes, targeted)
-    )
-    return Mixture(attributes, F.least(product, F.lit(1.0)), miss)
-
-
-def rake(
-    codes: Sequence[np.ndarray], mass: np.ndarray, targets: Sequence[np.ndarray]
-) -> tuple[list[np.ndarray], float]:
-    """Scale one margin after the other to its targets, until all fit or `MAX_SWEEPS` is reached.
-
-    Cell i has `mass[i]` tokens and the value `codes[m][i]` of margin m. Gives each margin's
-    factors, and the largest remaining miss as a share of the sample.
+    cell = F.array(*(margin.value() for margin in margins)).alias("cell")
+    described = docs.select(cell, F.coalesce(tokens, F.lit(0)).alias("tokens"))
+    sums = F.sum("tokens").cast("double").alias("tokens"), F.count("*").alias("documents")
+    cells = materialize(described.groupBy("cell").agg(*sums), "cells")
+    count, documents, total = cells.agg(F.count("*"), F.sum("documents"), F.sum("tokens")).first()
+    targets = _target_tokens(cells, margins, keep * (total or 0))
+
+    rows = docs.select(F.struct("*").alias("doc"), cell)
+    if count <= raking.held_cells:
+        fitted, miss = rake_in_memory(cells, targets, len(margins), raking)
+        return Mixture(join_lookup(rows, F.broadcast(fitted), ["cell"], nulls_match=True), miss)
+    fitted, miss = rake_on_cluster(cells, targets, len(margins), raking)
+    large = F.broadcast(fitted.where(F.col("documents") * raking.held_cells >= documents))
+    scattered = rows.join(large, "cell", "anti").join(fitted, "cell")
+    return Mixture(rows.join(large, "cell").union(scattered), miss)
+
+
+def _is_drawn(seed: int) -> Column:
+    return draw(seed, "doc.doc_id", "doc.text") < F.col("probability")
+
+
+def _target_tokens(cells: DataFrame, margins: Sequence[Margin], budget: float) -> DataFrame:
+    """Share out the budget as a `target` for each `margin` and `value`, none above its tokens.
+
+    Each margin's rate of tokens per share rises until it uses up no further value.
     """
-    factors = [np.ones(len(target)) for target in targets]
-
-    def reached(margin: int) -> np.ndarray:
-        chances = np.minimum(math.prod(own[code] for own, code in zip(factors, codes)), 1)
-        return np.bincount(codes[margin], mass * chances, len(targets[margin]))
-
-    for _ in range(MAX_SWEEPS):
-        for margin, target in enumerate(targets):
-            now = reached(margin)
-            step = np.divide(target, now, out=np.ones(len(target)), where=now > 0)
-            factors[margin] = np.minimum(factors[margin] * step, _MAX_FACTOR)
-        missed = max(abs(reached(margin) - target).max() for margin, target in enumerate(targets))
-        miss = float(missed / (targets[0].sum() or 1))
-        if miss <= TOLERANCE:
-            break
-    return factors, miss
-
-
-def _targeted_values(sums: DataFrame, name: str, margin: Margin) -> list[str]:
-    if margin.shares is not None:
-        return list(margin.shares)
-    sizes = sums.where(F.col(name).isNotNull()).groupBy(name).agg(F.sum("tokens").alias("tokens"))
-    return [row[name] for row in sizes.orderBy(F.desc("tokens"), name).take(margin.max_values)]
-
-
-def _code(attribute: Column, values: list[str]) -> Column:
-    """The number, from 1, of a targeted value; 0 for any other and for null."""
-    position = F.array_position(F.lit(values).cast("array<string>"), attribute)
-    return F.coalesce(position, F.lit(0)).cast("int")
-
-
-def _target_tokens(margin: Margin, available: np.ndarray, budget: float) -> np.ndarray:
-    """Share out the budget, giving no value more tokens than it has."""
-    if margin.shares is None:
-        shares = available**margin.exponent
-    else:
-        named = list(margin.shares.values())
-        shares = np.array([max(round(1 - sum(named), 12), 0), *named], dtype=float)
-    target, has_more = np.zeros(len(available)), (available > 0) & (shares > 0)
-    while has_more.any():
-        left = budget - target[~has_more].sum()
-        target[has_more] = left * shares[has_more] / shares[has_more].sum()
-        used_up = has_more & (target > available)
-        if not used_up.any():
-            break
-        target[used_up] = available[used_up]
-        has_more &= ~used_up
-    return target
+    tokens, share, number = F.col("tokens"), F.col("share"), F.col("margin")
+    shares = F.array(*(margin.share(F.col("value"), tokens) for margin in margins))
+    values = materialize(tokens_by_value(cells).withColumn("share", shares[number]), "shares")
+    rates, taken_whole = [0.0] * len(margins), None
+    while True:
+        asked = F.lit(rates)[number] * share
+        used_up = tokens <= asked
+        left = budget - F.sum(F.when(used_up, tokens).otherwise(0))
+        rate = F.try_divide(left, F.sum(F.when(~used_up, share))).alias("rate")
+        found = values.groupBy(number).agg(rate, F.count_if(used_up).alias("whole")).collect()
+        before, taken_whole = taken_whole, sum(row.whole for row in found)
+        if taken_whole == before:
+            return values.select(number, "value", F.least(tokens, asked).alias("target"))
+        for row in found:
+            rates[row.margin] = max(rates[row.margin], row.rate or 0.0)

@@ -61,14 +61,13 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance of being in the balanced sample, and whether it is."""
-    docs = read_table(spark, data_dir, DOCUMENTS)
-    mixture = balanced_mixture(docs)
-    return docs.select(
+    mixture = balanced_mixture(read_table(spark, data_dir, DOCUMENTS))
+    return mixture.weighted().select(
         "doc_id",
-        *(own.alias(name) for own, name in zip(mixture.attributes, ("source", "lang", "topic"))),
+        *(F.col("cell")[at].alias(name) for at, name in enumerate(("source", "lang", "topic"))),
         word_count(F.col("text")).alias("tokens"),
-        mixture.probability.alias("probability"),
-        mixture.sampled().alias("sampled"),
+        "probability",
+        "sampled",
     )
 
 
