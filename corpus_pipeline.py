@@ -37,7 +37,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample to the target shares of source, language and topic. Nulls have a share too."""
-    return docs.where(balanced_mixture(docs).sampled())
+    return balanced_mixture(docs).sample()
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
