@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import docs_of, odd_docs, runs_python
+from tests.llm.corpus import docs_of, odd_docs, rows_of, runs_python
 from tests.support import bag, many_small_files, settings
 from wavetally.llm.queries import shard_assignment
 from wavetally.llm.sharding import assign_shards, permuted, write_shards
@@ -57,9 +57,26 @@ def test_texts_are_shuffled_only_once(spark, capsys):
     assert "Exchange" not in capsys.readouterr().out.partition("SortMergeJoin")[0]
 
 
-def test_odd_rows_each_get_a_place_and_keep_their_columns(spark):
+def test_a_row_that_is_a_third_of_the_table_is_spread_over_tasks(spark):
+    docs = rows_of(spark, [(no, str(no)) for no in range(200)] + [(50, "hot")] * 100).repartition(4)
+    with many_small_files(spark):
+        sharded = assign_shards(docs, 7, hot_repeats=10)
+        tasks = sharded.withColumn("task", F.spark_partition_id()).where("text = 'hot'")
+        assert max(bag(tasks.select("task")).values()) < 50
+        assert bag(sharded) == bag(assign_shards(docs, 7))
+        assert not runs_python(sharded)
+
+
+def test_rows_that_differ_only_in_their_source_keep_their_places(spark):
+    rows = [(1, "same", "en", str(source)) for source in range(20)]
+    forward, backward = (assign_shards(rows_of(spark, own), 3) for own in (rows, rows[::-1]))
+    assert bag(forward) == bag(backward)
+
+
+@pytest.mark.parametrize("hot_repeats", [1, 1_000])
+def test_odd_rows_each_get_a_place_and_keep_their_columns(spark, hot_repeats):
     docs = odd_docs(spark)
-    sharded = assign_shards(docs, 4)
+    sharded = assign_shards(docs, 4, hot_repeats=hot_repeats)
     assert bag(sharded.select("shard", "slot")) == full_shards(docs.count(), 4)
     assert bag(sharded.drop("shard", "slot")) == bag(docs.drop("shard", "slot"))
     assert assign_shards(docs_of(spark, []), 4).isEmpty()

@@ -10,12 +10,18 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wavetally.operators.sequences import number_saved_rows
+from wavetally.functions.values import named
+from wavetally.llm.documents import broadcast_if_small
+from wavetally.operators.sequences import number_rows, number_saved_rows
 from wavetally.workspace import materialize
 
 FEISTEL_STEPS = 6
 
+# One task numbers up to this many repeats of a row.
+HOT_REPEATS = 1_000
+
 _LOWEST_ID = -(1 << 63)
+_KEY = ["id", "row_hash"]
 
 
 def permuted(number: Column, count: int, seed: int) -> Column:
@@ -42,27 +48,26 @@ def permuted(number: Column, count: int, seed: int) -> Column:
     return F.when(landed < count, landed).otherwise(F.aggregate(spare_places, landed, walk))
 
 
-def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
+def assign_shards(
+    docs: DataFrame, shards: int, seed: int = 0, hot_repeats: int = HOT_REPEATS
+) -> DataFrame:
     """Add each row's `shard`, from 0, and its `slot` in that shard, from 0 without gaps.
 
-    Shard lengths differ by at most one. The result depends on the ids and the seed, not on how
+    Shard lengths differ by at most one. The result depends on the rows and the seed, not on how
     the input is stored. Null ids come first, rows that share an id are ordered by a hash of their
-    text, and every repeat of a row gets a slot of its own. Equal texts are scattered like any
+    columns, and every repeat of a row gets a slot of its own. Equal texts are scattered like any
     others. Only keys are sorted; texts cross the network once, to meet their number.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
+    docs = docs.drop("shard", "slot")
+    beside_text = F.struct(*map(named, docs.drop("text").columns)).cast("string")
     # Plain columns without nulls, so that the join and the window share one shuffle.
-    key = {"id": F.coalesce("doc_id", F.lit(_LOWEST_ID)), "row_hash": F.xxhash64("doc_id", "text")}
-    rows = docs.drop("shard", "slot").select(
-        *(value.alias(name) for name, value in key.items()), F.struct("*").alias("doc")
-    )
-    keys = materialize(rows.select(*key), "keys")
-    numbered = number_saved_rows(materialize(keys.orderBy(*key), "sorted-keys"))
-    firsts = numbered.groupBy(*key).agg((F.min("row_no") - 1).alias("first"))
-    earlier_repeats = F.row_number().over(Window.partitionBy(*key).orderBy(F.lit(0))) - 1
-    counted = rows.join(firsts, list(key)).withColumn("number", F.col("first") + earlier_repeats)
-    placed = counted.withColumn("place", permuted(F.col("number"), keys.count(), seed))
+    key = F.coalesce("doc_id", F.lit(_LOWEST_ID)), F.xxhash64("text", beside_text)
+    rows = docs.select(*key, F.struct("*")).toDF(*_KEY, "doc")
+    keys = materialize(rows.select(*_KEY), "keys")
+    numbered = _number_in_key_order(rows, keys, hot_repeats)
+    placed = numbered.withColumn("place", permuted(F.col("number"), keys.count(), seed))
     return placed.select(
         "doc.*",
         (F.col("place") % shards).cast("int").alias("shard"),
@@ -76,3 +81,21 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     A shard is written by as many tasks as its size calls for.
     """
     sharded.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
+def _number_in_key_order(rows: DataFrame, keys: DataFrame, hot_repeats: int) -> DataFrame:
+    """Give each row its `number` from 0. The repeats of a hot row are numbered where they lie."""
+    in_order = number_saved_rows(materialize(keys.orderBy(*_KEY), "sorted-keys"))
+    runs = in_order.groupBy(*_KEY).agg(
+        (F.min("row_no") - 1).alias("first"), F.count("*").alias("repeats")
+    )
+    hot = materialize(runs.where(F.col("repeats") > hot_repeats), "hot-rows")
+    repeat = F.row_number().over(Window.partitionBy(*_KEY).orderBy(F.lit(0)))
+    if hot.isEmpty():
+        counted = rows.join(runs, _KEY).withColumn("repeat", repeat)
+    else:
+        hot = broadcast_if_small(hot)
+        ordinary = rows.join(hot, _KEY, "anti").join(runs, _KEY).withColumn("repeat", repeat)
+        spread = number_rows(rows.join(hot, _KEY), within=_KEY, name="repeat")
+        counted = ordinary.unionByName(spread)
+    return counted.withColumn("number", F.col("first") + F.col("repeat") - 1)
