@@ -8,8 +8,9 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import docs_of, odd_docs, prose, replaced, shingle_set, text_of
-from tests.support import bag, values
+from tests.support import bag, settings, values
 from wavetally.catalog import sql_definition
+from wavetally.llm.documents import BATCH_SETTING
 from wavetally.llm.jaccard import geometry, regions
 from wavetally.llm.jaccard.join import SETTINGS, drop_near_copies, link_similar
 from wavetally.llm.queries import near_copy_groups
@@ -84,6 +85,12 @@ def test_regions_cut_across_tasks_stay_small_and_lose_no_link(spark, region_load
     assert max(region_loads.values()) <= 3 * CRAMPED.region_load
 
 
+def test_regions_that_arrive_in_many_batches_lose_no_link(spark):
+    texts = varied_texts()
+    with settings(spark, {BATCH_SETTING: "2k"}):
+        assert bag(link_similar(docs_of(spark, texts), CRAMPED)) == bag(by_brute_force(texts))
+
+
 def test_a_large_group_of_close_copies_is_counted_and_not_compared_pairwise(spark, region_loads):
     draw, base = random.Random(8), prose("base", 200)
     texts = [text_of(replaced(base, draw.sample(range(200), 2))) for _ in range(300)]

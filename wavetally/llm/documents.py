@@ -1,6 +1,6 @@
 """Identifying, drawing and selecting the rows of a corpus."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavetally.workspace import materialize
@@ -8,6 +8,20 @@ from wavetally.workspace import materialize
 # Narrow tables of at most this many rows, some tens of megabytes, are sent to every executor.
 BROADCAST_ROWS = 1_000_000
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts reach Python a few megabytes at a time, unless the session names its own size.
+
+    A batch is held several times over, outside the heap and in the worker, and neither hands that
+    memory back. At Spark's usual size this adds up to hundreds of megabytes a task. A text that is
+    longer than a batch still arrives whole.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def row_key() -> Column:
     """Tells documents apart even where their ids are null or repeat."""

@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wavetally.llm.documents import use_small_batches
 from wavetally.llm.words import SHINGLE_WORDS, chain, mix, shingles, slices
 
 _EMPTY = np.iinfo(np.uint64).max
@@ -95,4 +96,5 @@ class MinHash:
 
 def add_fingerprints(docs: DataFrame, kind: MinHash = MinHash()) -> DataFrame:
     """Add the `fingerprint` of every row's text. Equal texts get equal fingerprints."""
+    use_small_batches(docs.sparkSession)
     return docs.withColumn("fingerprint", kind.fingerprint(F.col("text")))

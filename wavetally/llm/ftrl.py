@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wavetally.llm.documents import use_small_batches
 from wavetally.llm.words import run_starts, slices
 
 FEATURE_BITS = 22
@@ -81,6 +82,7 @@ class LinearScorer:
 
     def probability(self, spark: SparkSession, text: Column) -> Column:
         """The chance of label 1 for each whole text. A null text counts as empty."""
+        use_small_batches(spark)
         # At most one weight per coordinate, however large the corpus.
         shared = spark.sparkContext.broadcast((self.indices, self.weights))
         featurize, intercept = self.featurize, self.intercept
@@ -105,6 +107,7 @@ def fit_scorer(sample: DataFrame, featurize: Featurizer, training: Training) ->
 
     The examples are visited in an order that only their content and the seed decide.
     """
+    use_small_batches(sample.sparkSession)
     order = F.xxhash64(F.lit(training.seed), "text", "doc_id")
     ordered = sample.repartition(1).sortWithinPartitions(order, "label")
     examples = ordered.select("text", F.col("label").cast("double"))

@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wavetally.llm.documents import one_row_per_id, with_ids
+from wavetally.llm.documents import one_row_per_id, use_small_batches, with_ids
 from wavetally.llm.jaccard.geometry import JoinSettings
 from wavetally.llm.jaccard.neighbourhoods import assign_neighbourhoods, profile_sharing
 from wavetally.llm.jaccard.regions import join_neighbourhoods
@@ -44,6 +44,7 @@ def drop_near_copies(docs: DataFrame, settings: JoinSettings = SETTINGS) -> Data
 
 
 def _link(texts: DataFrame, settings: JoinSettings) -> DataFrame:
+    use_small_batches(texts.sparkSession)
     texts = texts.where(F.col("doc_id").isNotNull())
     sizes = materialize(texts.select("doc_id", _set_size(settings.width)), "set-sizes")
     first_anchor = F.array_min("reach.anchor").alias("anchor")

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wavetally.llm.documents import draw
+from wavetally.llm.documents import draw, use_small_batches
 from wavetally.llm.ftrl import Features, feature_index
 from wavetally.llm.raking import Raking, rake_in_memory, rake_on_cluster, tokens_by_value
 from wavetally.llm.words import Words, slices
@@ -121,6 +121,7 @@ def fit_mixture(
     """
     if not 0 < keep <= 1:
         raise ValueError("keep must be above 0 and at most 1")
+    use_small_batches(docs.sparkSession)
     cell = F.array(*(margin.value() for margin in margins)).alias("cell")
     described = docs.select(cell, F.coalesce(tokens, F.lit(0)).alias("tokens"))
     sums = F.sum("tokens").cast("double").alias("tokens"), F.count("*").alias("documents")

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wavetally.llm.documents import draw
+from wavetally.llm.documents import draw, use_small_batches
 from wavetally.llm.ftrl import Features, LinearScorer, Training, feature_index, fit_scorer
 from wavetally.llm.word_shapes import ShapedWords
 from wavetally.llm.words import chain, mix, slices
@@ -136,6 +136,7 @@ def fit_quality(
 
     Only a count per combination of votes is fetched. Repeated rows count as often as they occur.
     """
+    use_small_batches(docs.sparkSession)
     votes = cast_votes(F.col("text"), labellers)
     patterns = sorted(docs.select(votes.alias("votes")).groupBy("votes").count().collect())
     counts = np.array([count for _, count in patterns])
