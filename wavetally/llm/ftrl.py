@@ -159,15 +159,12 @@ class _PackedSample:
 
     def add(self, found: Features, labels: list[float]) -> None:
         """Take in the examples of a slice, as far as there is room."""
-        cells = np.rint(
-            found.values * _VALUE_STEPS
-        ).astype(np.int64) << FEATURE_BITS | found.indices
+        steps = np.rint(found.values * _VALUE_STEPS).astype(np.int64)
+        cells, bounds = steps << FEATURE_BITS | found.indices, self._training
         cuts = np.searchsorted(found.owners, np.arange(1, len(labels)))
         for own, label in zip(np.split(cells, cuts), labels):
             start = self._ends[-1]
-            if len(
-                self._labels
-            ) < self._training.max_examples and start < self._training.max_features:
+            if len(self) < bounds.max_examples and start < bounds.max_features:
                 self._cells[start : start + len(own)] = own
                 self._ends.append(start + len(own))
                 self._labels.append(label)
