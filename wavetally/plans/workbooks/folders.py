@@ -137,11 +137,8 @@ class FolderComparison:
         self._folders = materialize(folder_inventory(files).select("folder", "old_file"), "folders")
         is_old = F.col("file_name") == (old_file or F.col("old_file"))
         paired = join_lookup(files, self._folders.where(filled("old_file")), ["folder"])
-        decoded = decode_sheets(
-            paired.withColumn(
-                "is_old", is_old
-            ), headers=pairing.ignore.kept_pattern, carry=["is_old"]
-        )
+        marked = paired.withColumn("is_old", is_old)
+        decoded = decode_sheets(marked, headers=pairing.ignore.kept_pattern, carry=["is_old"])
         self._rows = materialize(_keyed_rows(decoded, pairing), "sheet-rows")
         self._keys = materialize(_keys_with_findings(self._rows), "sheet-keys")
 
