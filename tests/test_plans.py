@@ -14,6 +14,7 @@ from wavetally.plans.daily import daily_services
 from wavetally.plans.exports.queries import diff_cells
 from wavetally.plans.reports.queries import first_cancellation, service_detail
 from wavetally.plans.reports.services import service_summary
+from wavetally.plans.snapshots.changes import payer_bag_diff
 from wavetally.sources.queries import bound_query
 from wavetally.sources.tables import SERVICES, read_table
 
@@ -29,6 +30,12 @@ def shuffles_in(plan: str) -> int:
     return len(re.findall(r"\bExchange ", plan))
 
 
+def most_groups_in(node) -> int:
+    own = node.metrics().apply("numOutputRows").value() if "Aggregate" in node.nodeName() else 0
+    children = node.children()
+    return max([own, *(most_groups_in(children.apply(no)) for no in range(children.size()))])
+
+
 def test_filters_and_columns_reach_the_scan(spark, data_dir):
     plan = plan_of(first_cancellation(spark, data_dir))
     assert "In(wave_id, [202602160001,202603020001])" in plan
@@ -65,6 +72,18 @@ def test_a_days_last_row_is_chosen_before_the_shuffle_too(spark, data_dir):
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .* Partial", plan)
 
 
+def test_unchanged_days_take_no_room_when_bags_are_counted(spark):
+    rows = [
+        service(no, 7, f"03-{day}", service_id=no, tariff="b" if (no, day) == (0, 29) else "a")
+        for no in range(50)
+        for day in range(10, 30)
+    ]
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        differences = payer_bag_diff(services_of(spark, *rows))
+        assert len(differences.collect()) == 2
+    assert most_groups_in(differences._jdf.queryExecution().executedPlan()) == 50 + 2
+
+
 def test_a_cell_comparison_shuffles_once_and_stays_in_the_jvm(spark, data_dir):
     with settings(spark, NO_BROADCAST):
         plan = plan_of(diff_cells(spark, data_dir))

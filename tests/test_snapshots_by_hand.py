@@ -60,6 +60,21 @@ def test_a_reissued_service_id_changes_no_bag(by_hand):
     assert by_hand("payer_bag_diff", services=services) == ["03-03 2 - - - 5 2 1"]
 
 
+def test_bags_follow_gaps_swaps_and_services_that_lose_their_payer(by_hand):
+    days = ("03-01", "03-02", "03-04", "03-05")
+    services = [seen(1, when) for when in days] + [seen(2, when) for when in ("03-01", "03-04")]
+    services += [seen(3, when, payer=payer) for when, payer in zip(days, [2, 2, None, 2])]
+    for number, tariffs in [(4, "abab"), (5, "baba")]:
+        services += [seen(number, when, payer=3, tariff=name) for when, name in zip(days, tariffs)]
+    assert by_hand("payer_bag_diff", services=services) == [
+        "03-02 1 - - - - 2 1",
+        "03-04 1 - - - - 1 2",
+        "03-04 2 - - - - 1 0",
+        "03-05 1 - - - - 2 1",
+        "03-05 2 - - - - 0 1",
+    ]
+
+
 def test_subtotals_tell_a_null_value_from_a_level_above(by_hand):
     services = [
         seen(1, "03-01", fee=99),

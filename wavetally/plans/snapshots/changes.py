@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavetally.functions.values import filled, named
@@ -19,6 +19,7 @@ from wavetally.plans.daily import (
     snapshot_days,
     with_calendar,
 )
+from wavetally.session import task_count
 from wavetally.sources.stored import StoredTable
 from wavetally.sources.tables import literal_table
 from wavetally.vocabulary import REFERENCES
@@ -147,22 +148,51 @@ def service_gaps(services: DataFrame) -> DataFrame:
 def payer_bag_diff(services: DataFrame, item: Sequence[str] = PAYER_ITEM) -> DataFrame:
     """The kinds of service of which a payer has more or fewer than in the snapshot before.
 
-    Services are counted by their content, so one that merely got a new id is no change.
+    Services are counted by their content, so one that merely got a new id is no change. A count is
+    the running total of the services that joined and left the item, so the days on which a service
+    stays as it was take no room in the aggregation.
     """
     daily = daily_services(services, item).where(filled("platce_id"))
+    items = daily.select("service_id", "report_day", F.struct(*map(named, item)).alias("item"))
+    gains = (
+        _item_moves(items, snapshot_days(services))
+        .groupBy("item", "report_day", "is_first_day")
+        .agg(F.sum("gain").alias("gain"))
+        .where("gain != 0")
+    )
+    counted = gains.withColumn("new_count", F.sum("gain").over(over_days("item")))
+    return counted.where(~F.col("is_first_day")).select(
+        "report_day", "item.*", (F.col("new_count") - F.col("gain")).alias("old_count"), "new_count"
+    )
+
+
+def _item_moves(items: DataFrame, days: DataFrame) -> DataFrame:
+    """A `gain` of 1 on each of `days` on which a service joins an `item`, and -1 when it leaves."""
+    history = over_days("service_id")
 
-    def counts_towards(day: str, is_old: bool):
-        return F.struct(F.col(day).alias("report_day"), F.lit(is_old).alias("is_old"))
+    def day_if_same_item(neighbour):
+        same = neighbour("item").over(history) == F.col("item")
+        return F.when(same, neighbour("report_day").over(history))
 
-    sides = unfold(
-        with_calendar(daily, snapshot_days(services)),
-        map(named, item),
+    def move(day: str, gain: int, is_first_day: Column):
+        return F.struct(
+            F.col(day).alias("report_day"),
+            F.lit(gain).alias("gain"),
+            is_first_day.alias("is_first_day"),
+        )
+
+    # These rows compress so well that tasks sized by shuffled bytes would each get millions.
+    steps = items.repartition(task_count(items.sparkSession), "service_id").withColumns(
+        {"same_before": day_if_same_item(F.lag), "same_after": day_if_same_item(F.lead)}
+    )
+    on_first_day = ~filled("previous_day")
+    joins = on_first_day | ~F.col("previous_day").eqNullSafe(F.col("same_before"))
+    leaves = filled("next_day") & ~F.col("next_day").eqNullSafe(F.col("same_after"))
+    return unfold(
+        with_calendar(steps, days),
+        ["item"],
         [
-            F.when(filled("next_day"), counts_towards("next_day", is_old=True)),
-            F.when(filled("previous_day"), counts_towards("report_day", is_old=False)),
+            F.when(joins, move("report_day", 1, on_first_day)),
+            F.when(leaves, move("next_day", -1, F.lit(False))),
         ],
     )
-    counted = sides.groupBy("report_day", *item).agg(
-        F.count_if("is_old").alias("old_count"), F.count_if(~F.col("is_old")).alias("new_count")
-    )
-    return counted.where("old_count != new_count")
