@@ -17,6 +17,7 @@ from wavetally.plans.reports.services import service_summary
 from wavetally.plans.snapshots.changes import payer_bag_diff
 from wavetally.sources.queries import bound_query
 from wavetally.sources.tables import SERVICES, read_table
+from wavetally.streaming.load_monitor import LoadMonitor
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -84,6 +85,15 @@ def test_unchanged_days_take_no_room_when_bags_are_counted(spark):
     assert most_groups_in(differences._jdf.queryExecution().executedPlan()) == 50 + 2
 
 
+def test_arrivals_are_spread_over_tasks_before_they_are_grouped(spark, tmp_path):
+    job, figures = LoadMonitor(spark, str(tmp_path)), []
+    job.table.replace = figures.append
+    job.apply(job.prepare(services_of(spark, service(1, 7, "03-01"))), batch_no=0)
+    before_grouping = plan_of(*figures).rpartition("HashAggregate")[2]
+    assert re.search(r"Exchange hashpartitioning\(report_id.* REPARTITION_BY_NUM", before_grouping)
+    assert "SPARK_PARTITION_ID()" in before_grouping
+
+
 def test_a_cell_comparison_shuffles_once_and_stays_in_the_jvm(spark, data_dir):
     with settings(spark, NO_BROADCAST):
         plan = plan_of(diff_cells(spark, data_dir))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wavetally.functions.dates import hour_start, seconds_between
 from wavetally.functions.values import filled
+from wavetally.session import task_count
 from wavetally.sources.stored import StoredTable
 from wavetally.streaming.job import StreamingJob, append_once
 
@@ -38,7 +39,7 @@ class LoadMonitor(StreamingJob):
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         append_once(self._arrivals, batch, batch_no)
         rows = (
-            self._arrivals.read(self._arrivals.last_written)
+            _spread(self._arrivals.read(self._arrivals.last_written))
             .groupBy(*batch.columns)
             .agg(F.count("*").alias("deliveries"))
         )
@@ -50,3 +51,13 @@ class LoadMonitor(StreamingJob):
                 F.count_if("keyless").alias("keyless_rows"),
             )
         )
+
+
+def _spread(arrivals: DataFrame) -> DataFrame:
+    """The arrivals dealt over many tasks, since grouping holds a task's distinct rows in memory.
+
+    A stored arrival takes only a few bytes, so one reading task can get tens of millions of them.
+    Copies stay together only if one task read them, so a much repeated row is spread as well.
+    """
+    tasks = task_count(arrivals.sparkSession)
+    return arrivals.repartition(tasks, "report_id", F.spark_partition_id())
