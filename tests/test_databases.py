@@ -96,6 +96,27 @@ def test_an_extract_of_the_last_rows_fills_every_connection(spark, database):
         assert (len(sizes), sum(sizes)) == (4, 100) and min(sizes) > 20
 
 
+def sharded(url: str, name: str, *shares) -> Database:
+    """A database with one shard for each of these shares of a table."""
+    first, *others = urls = [url.replace(";", f"{number};") for number in range(len(shares))]
+    for shard, rows in zip(urls, shares):
+        rows.write.jdbc(shard, name)
+    return Database(first, connections=2, other_shards=others)
+
+
+@pytest.mark.parametrize("in_sql", [True, False])
+def test_a_sharded_read_has_the_wanted_rows_of_every_shard_once(spark, embedded_database, in_sql):
+    shares = [], [(1, 7), (1, 7), (None, 7), (2, 8)], [(1, 7), (900, 7), (None, 7), (3, None)]
+    tables = (table(spark, "ID bigint, LOT int", rows) for rows in shares)
+    database = sharded(embedded_database, name := f"lots_{in_sql}", *tables)
+    where = "LOT = 7" if in_sql else F.col("lot") == 7
+    rows = jdbc_scan(spark, database, table=name, where=where, split_by="id")
+
+    assert bag(rows) == bag(row for share in shares for row in share if row[1] == 7)
+    assert rows.rdd.getNumPartitions() == 6
+    assert "derby" not in repr(database)
+
+
 def test_reports_from_a_database_keep_its_headers(spark, database, tmp_path):
     schema = "Row_No int, REPORT_DATE timestamp_ntz, Wave_ID bigint, PLATCE_ID bigint, `ČÍSLO` int"
     days = {1: "03-14", 2: "03-14", 3: "03-14", 4: "03-13"}
