@@ -12,7 +12,7 @@ from tests.workbook_support import read_workbook
 from wavetally.operators.filters import filter_since
 from wavetally.plans.reports.from_database import DatabaseReports
 from wavetally.sources.bound_sql import bound_query
-from wavetally.sources.jdbc import Database, jdbc_scan
+from wavetally.sources.jdbc import Database, DatabaseTable, jdbc_scan
 
 ROWS = [(key, " Ž ", at("03-08 02:30:00.000001")) for key in (None, -5, 1, 1, 2, 900)]
 
@@ -117,6 +117,12 @@ def test_a_sharded_read_has_the_wanted_rows_of_every_shard_once(spark, embedded_
     assert "derby" not in repr(database)
 
 
+def test_rows_are_counted_on_every_shard(spark, embedded_database):
+    days = (spark.range(last).toDF("DAY_NO") for last in (2, 5, 7))
+    database = sharded(embedded_database, "days", *days)
+    assert DatabaseTable(spark, database, table="days").count("DAY_NO >= 4") == 4
+
+
 def test_reports_from_a_database_keep_its_headers(spark, database, tmp_path):
     schema = "Row_No int, REPORT_DATE timestamp_ntz, Wave_ID bigint, PLATCE_ID bigint, `ČÍSLO` int"
     days = {1: "03-14", 2: "03-14", 3: "03-14", 4: "03-13"}
