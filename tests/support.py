@@ -75,6 +75,18 @@ def values(rows: DataFrame, column: str) -> list:
     return sorted(found, key=lambda value: (value is None, value))
 
 
+def plan_metrics(rows: DataFrame, operator: str, metric: str) -> list[int]:
+    """Run a plan that is not adaptive, and give a metric of every operator with this name."""
+    rows.collect()
+    nodes, found = [rows._jdf.queryExecution().executedPlan()], []
+    while nodes:
+        node = nodes.pop()
+        nodes.extend(node.children().apply(no) for no in range(node.children().size()))
+        if node.nodeName() == operator:
+            found.append(node.metrics().apply(metric).value())
+    return found
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
     """Other session settings for the length of a block."""

Hold fewer groups in each task of key_discovery

Symptom: key_discovery outgrew task memory on large snapshot tables and spilled to disk.
Evidence: Each task expanded its rows five or ten times into one hash table, and 2.2 million rows became 25.5 million shuffled groups.
Fix: Deal the rows out once per leading column and count its candidates where they land. Very frequent values are still combined before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1568 -> 968 s, shuffle 6.24 -> 3.70 GB, spill 2.91 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 56 -> 11 s, peak JVM execution memory of a task 2013 -> 537 MB; at 6 GB of input CPU 8503 -> 5022 s, shuffle 39.06 -> 22.95 GB, spill 19.10 -> 0.00 GB, read 1.71 -> 1.71 GB, longest task 53 -> 21 s, peak JVM execution memory of a task 1644 -> 638 MB; with hot keys, at 1 GB of input CPU 1609 -> 844 s, shuffle 5.94 -> 3.66 GB, spill 2.98 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 57 -> 10 s, peak JVM execution memory of a task 1376 -> 537 MB.

@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 from functools import reduce
 from itertools import combinations
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavetally.functions.aggregates import count_total
@@ -12,18 +13,26 @@ from wavetally.functions.dates import report_day
 from wavetally.functions.values import any_of, named
 from wavetally.operators.columns import other_columns
 from wavetally.operators.joins import join_lookup
+from wavetally.operators.sequences import HOT_KEY_ROWS
 from wavetally.plans.daily import dated, over_days
+from wavetally.session import task_count
 from wavetally.sources.tables import literal_table
 from wavetally.workspace import materialize
 
 CATEGORIES = ("service_type", "service_state", "status_reason", "tariff", "fee")
 KEY_CANDIDATES = ("ca_ref_no", "cu_ref_no", "platce_id", "service_id", "service_type")
 
+# Ordinary values leave a bucket at a small share of a task's rows, so a hot value stands out.
+BUCKETS_PER_TASK = 100
 
-def value_counts(rows: DataFrame, groups: Sequence[str], columns: Sequence[str]) -> DataFrame:
+
+def value_counts(
+    rows: DataFrame, groups: Sequence[str], columns: Sequence[str], weight: str | None = None
+) -> DataFrame:
     """Per group, column (`sloupec`) and value, the number of `rows`, from one pass over the table.
 
     The value lies in one of several `value_<type>` columns, so that none is converted to text.
+    A row counts once, or as often as its `weight` column says.
     """
     types = {name: rows.schema[name].dataType.simpleString() for name in columns}
     slots = dict.fromkeys(["string", *types.values()])
@@ -32,8 +41,9 @@ def value_counts(rows: DataFrame, groups: Sequence[str], columns: Sequence[str])
         cells.append(F.lit(name))
         cells.extend(named(name) if types[name] == t else F.lit(None).cast(t) for t in slots)
     names = ["sloupec", *(f"value_{slot}" for slot in slots)]
-    stacked = rows.select(*groups, F.stack(F.lit(len(columns)), *cells).alias(*names))
-    return stacked.groupBy(*groups, *map(named, names)).agg(F.count("*").alias("rows"))
+    kept, total = ([*groups, weight], F.sum(weight)) if weight else (groups, F.count("*"))
+    stacked = rows.select(*kept, F.stack(F.lit(len(columns)), *cells).alias(*names))
+    return stacked.groupBy(*groups, *map(named, names)).agg(total.alias("rows"))
 
 
 def _value_columns(counts: DataFrame) -> list[str]:
@@ -86,21 +96,26 @@ def distribution_drift(services: DataFrame, columns: Sequence[str] = CATEGORIES)
 
 
 def key_discovery(
-    services: DataFrame, columns: Sequence[str] = KEY_CANDIDATES, finest: str = "service_id"
+    services: DataFrame,
+    columns: Sequence[str] = KEY_CANDIDATES,
+    finest: str = "service_id",
+    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """How well each column, and each two, tell apart the rows that share a report time.
 
     A comparison can rely on a candidate with few `null_rows` and no `clashing_rows`. Candidates
     without the `finest` column are counted from rows that are already grouped on all the others.
+    `hot_key_rows` only chooses between two exact ways of counting.
     """
     candidates = [*combinations(columns, 1), *combinations(columns, 2)]
     rows = dated(services).select("report_id", "report_date", *columns).distinct()
-    coarse_rows = rows.groupBy("report_date", *(name for name in columns if name != finest)).count()
-    lots = [
-        (rows.withColumn("count", F.lit(1)), [own for own in candidates if finest in own]),
-        (coarse_rows, [own for own in candidates if finest not in own]),
-    ]
-    groups = reduce(DataFrame.union, (_key_groups(*lot, columns) for lot in lots if lot[1]))
+    coarse = [name for name in columns if name != finest]
+    coarse_rows = rows.groupBy("report_date", *coarse).count()
+    lots = [(coarse_rows, lead, coarse[no + 1 :]) for no, lead in enumerate(coarse)]
+    if finest in columns:
+        lots.append((rows.withColumn("count", F.lit(1)), finest, coarse))
+    hot = _hot_buckets(rows, [lead for _, lead, partners in lots if partners], hot_key_rows)
+    groups = reduce(DataFrame.union, (_key_groups(*lot, columns, hot) for lot in lots))
     size = F.when(~F.col("has_null"), F.col("rows"))
     measured = groups.groupBy("candidate").agg(
         F.sum(F.when(F.col("has_null"), F.col("rows"))).alias("null_rows"),
@@ -113,15 +128,43 @@ def key_discovery(
 
 
 def _key_groups(
-    counted: DataFrame, candidates: Sequence[tuple], columns: Sequence[str]
+    counted: DataFrame, lead: str, partners: Sequence[str], columns: Sequence[str], hot: DataFrame
 ) -> DataFrame:
-    """The `rows` with each value of each `candidate` at each report time."""
-    used = [name for name in columns if any(name in own for own in candidates)]
-    grouped = {name: F.grouping(name) == 0 for name in used}
-    sets = [("report_date", *own) for own in candidates]
-    groups = counted.groupingSets(sets, "report_date", *used).agg(
-        F.concat_ws(",", *(F.when(grouped[name], name) for name in used)).alias("candidate"),
-        any_of(grouped[name] & F.col(name).isNull() for name in used).alias("has_null"),
-        F.sum("count").alias("rows"),
+    """The `rows` with each value of each `candidate` at each report time.
+
+    The candidates are `lead` alone and with each of its `partners`. Once the rows of a lead value
+    lie in one task, all their groups are complete there and none is shuffled. Only the rows of
+    `hot` buckets, too many for one task, are grouped where they are and combined by a shuffle.
+    """
+    keys, used, parts = ["report_date", lead], [lead, *partners], [counted]
+    if partners:
+        bucketed = counted.withColumn("_bucket", _bucket(counted, lead))
+        # At most one row per bucket, whatever the size of the table.
+        marked = join_lookup(bucketed, F.broadcast(hot), ["_bucket"], "left", nulls_match=True)
+        # Every candidate can make a group per row, so more candidates get more tasks.
+        tasks = task_count(counted.sparkSession) * ceil(len(used) / 2)
+        is_hot = F.col("_bucket_rows").isNotNull()
+        parts = [marked.where(~is_hot).repartition(tasks, *keys), marked.where(is_hot)]
+    counts = reduce(DataFrame.union, (value_counts(part, keys, used, "count") for part in parts))
+    own = (F.when(F.lit(name).isin(lead, F.col("sloupec")), name) for name in columns)
+    has_partner = any_of(named(name).isNotNull() for name in _value_columns(counts.drop(lead)))
+    return counts.select(
+        F.concat_ws(",", *own).alias("candidate"),
+        (F.col(lead).isNull() | ~has_partner).alias("has_null"),
+        "rows",
     )
-    return groups.select("candidate", "has_null", "rows")
+
+
+def _bucket(rows: DataFrame, column: str) -> Column:
+    buckets = task_count(rows.sparkSession) * BUCKETS_PER_TASK
+    return F.pmod(F.xxhash64("report_date", column), F.lit(buckets))
+
+
+def _hot_buckets(rows: DataFrame, columns: Sequence[str], hot_key_rows: int) -> DataFrame:
+    """The buckets in which a value may have more than `hot_key_rows` rows at one report time.
+
+    Counting per bucket finds every such value without holding a counter for each value.
+    """
+    buckets = F.explode(F.array(*(_bucket(rows, name) for name in columns))).alias("_bucket")
+    sizes = rows.select(buckets).groupBy("_bucket").agg(F.count("*").alias("_bucket_rows"))
+    return sizes.where(F.col("_bucket_rows") > hot_key_rows)
