@@ -1,13 +1,14 @@
 """Profiles stay exact on odd rows, and keep few groups in each task."""
 
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from itertools import combinations
 from operator import itemgetter
 
 import pytest
 
 from tests.support import bag, plan_metrics, service, services_of, settings
-from wavetally.plans.quality.profiles import KEY_CANDIDATES, key_discovery
+from wavetally.plans.quality.profiles import KEY_CANDIDATES, column_profile, key_discovery
 
 FIXED_PLAN = {"spark.sql.adaptive.enabled": "false"}
 
@@ -80,3 +81,35 @@ def test_the_rows_of_a_hot_value_are_combined_before_they_are_shuffled(spark):
     *others, for_dropping_copies = sorted(shuffled)
     assert for_dropping_copies == 1_000
     assert max(others) < 100
+
+
+def test_a_profile_is_exact_with_nulls_copies_and_undated_rows(spark):
+    services, cells, expected = services_of(spark, *odd_services()), defaultdict(list), []
+    for row in services.collect():
+        for name, value in row.asDict().items():
+            cells[row.report_date and row.report_date.date(), name].append(value)
+    for (day, name), found in cells.items():
+        longest = max((len(value) for value in found if isinstance(value, str)), default=None)
+        distinct = len(set(found) - {None})
+        expected.append((day, name, len(found), found.count(None), distinct, longest))
+    assert bag(column_profile(services)) == bag(expected)
+
+
+def test_an_empty_table_has_an_empty_profile(spark):
+    assert column_profile(services_of(spark)).isEmpty()
+
+
+def test_no_task_of_a_profile_holds_the_values_of_two_identifiers(spark):
+    services = services_of(spark, *map(own_account, range(1_000)))
+    with settings(spark, FIXED_PLAN):
+        groups = plan_metrics(column_profile(services), "HashAggregate", "numOutputRows")
+    assert max(groups) == 1_000
+
+
+def test_a_profile_reads_no_column_twice_but_the_date(spark, tmp_path):
+    services_of(spark, own_account(1)).write.parquet(str(tmp_path / "services"))
+    services = spark.read.parquet(str(tmp_path / "services"))
+    plan = column_profile(services)._jdf.queryExecution().executedPlan().toString()
+    scans = re.findall(r"FileScan parquet \[(.*?)]", plan)
+    read = Counter(re.findall(r"(\w+)#", ",".join(scans)))
+    assert read == dict.fromkeys(services.columns, 1) | {"report_date": len(scans)}

Count each identifier by itself in column_profile

Symptom: column_profile outgrew task memory on large snapshot tables and spilled to disk.
Evidence: Each reading task kept the values of all 17 columns in one hash table under wide keys, 8.0 million entries for 2.2 million rows.
Fix: Count the five identifier columns one by one and the other columns together, under keys with a column number and only the value slots in use.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 509 -> 372 s, shuffle 0.73 -> 0.72 GB, spill 1.16 -> 0.00 GB, read 0.38 -> 0.41 GB, longest task 30 -> 7 s, peak JVM execution memory of a task 919 -> 235 MB; at 6 GB of input CPU 2438 -> 1534 s, shuffle 4.25 -> 4.30 GB, spill 7.40 -> 1.31 GB, read 2.26 -> 2.45 GB, longest task 61 -> 20 s, peak JVM execution memory of a task 1192 -> 873 MB; with hot keys, at 1 GB of input CPU 537 -> 322 s, shuffle 0.70 -> 0.69 GB, spill 1.11 -> 0.00 GB, read 0.37 -> 0.41 GB, longest task 31 -> 5 s, peak JVM execution memory of a task 919 -> 235 MB.

@@ -20,6 +20,7 @@ from wavetally.sources.tables import literal_table
 from wavetally.workspace import materialize
 
 CATEGORIES = ("service_type", "service_state", "status_reason", "tariff", "fee")
+IDENTIFIERS = ("report_id", "service_id", "platce_id", "cu_ref_no", "ca_ref_no")
 KEY_CANDIDATES = ("ca_ref_no", "cu_ref_no", "platce_id", "service_id", "service_type")
 
 # Ordinary values leave a bucket at a small share of a task's rows, so a hot value stands out.
@@ -35,31 +36,45 @@ def value_counts(
     A row counts once, or as often as its `weight` column says.
     """
     types = {name: rows.schema[name].dataType.simpleString() for name in columns}
-    slots = dict.fromkeys(["string", *types.values()])
+    slots = dict.fromkeys(types.values())
     cells = []
-    for name in columns:
-        cells.append(F.lit(name))
+    # Tasks hold a key for every value, so it has the column's number and only the slots in use.
+    for number, name in enumerate(columns):
+        cells.append(F.lit(number))
         cells.extend(named(name) if types[name] == t else F.lit(None).cast(t) for t in slots)
     names = ["sloupec", *(f"value_{slot}" for slot in slots)]
     kept, total = ([*groups, weight], F.sum(weight)) if weight else (groups, F.count("*"))
     stacked = rows.select(*kept, F.stack(F.lit(len(columns)), *cells).alias(*names))
-    return stacked.groupBy(*groups, *map(named, names)).agg(total.alias("rows"))
+    counts = stacked.groupBy(*groups, *map(named, names)).agg(total.alias("rows"))
+    return counts.withColumn("sloupec", F.get(F.lit(list(columns)), "sloupec"))
 
 
 def _value_columns(counts: DataFrame) -> list[str]:
     return [name for name in counts.columns if name.startswith("value_")]
 
 
-def column_profile(services: DataFrame) -> DataFrame:
-    """Per day and column, the rows, the nulls, the exact distinct values and the longest text."""
+def column_profile(services: DataFrame, identifiers: Sequence[str] = IDENTIFIERS) -> DataFrame:
+    """Per day and column, the rows, the nulls, the exact distinct values and the longest text.
+
+    The `identifiers` have about as many values as a day has rows. Each is read and counted by
+    itself, so that no task holds the values of several. All other columns share one pass.
+    """
     columns = other_columns(services, ["report_day"])
-    counts = value_counts(services.withColumn("report_day", report_day()), ["report_day"], columns)
+    rows = services.withColumn("report_day", report_day())
+    lots = [[name] for name in columns if name in identifiers]
+    lots.append([name for name in columns if name not in identifiers])
+    return reduce(DataFrame.union, (_profile(rows, lot) for lot in lots if lot))
+
+
+def _profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    counts = value_counts(rows, ["report_day"], columns)
     has_value = any_of(named(name).isNotNull() for name in _value_columns(counts))
+    length = F.length("value_string") if "value_string" in counts.columns else F.lit(None)
     return counts.groupBy("report_day", "sloupec").agg(
         F.sum("rows").alias("row_count"),
         count_total(F.when(~has_value, F.col("rows"))).alias("null_rows"),
         F.count_if(has_value).alias("distinct_values"),
-        F.max(F.length("value_string")).cast("bigint").alias("max_length"),
+        F.max(length.cast("bigint")).alias("max_length"),
     )
 
 
