@@ -129,6 +129,35 @@ def test_late_rows_open_split_and_withdraw_cases(spark, tmp_path):
     ]
 
 
+def test_superseded_keyless_and_repeated_rows_make_no_case(spark, tmp_path):
+    def cases_after(services=(), journal=()) -> list[str]:
+        register = DiscrepancyRegister(spark, str(tmp_path))
+        register.merge(services_of(spark, *services), journal_of(spark, *journal))
+        return lines_of(register.read())
+
+    services = [state(1, "03-02 09:00", "DEACTIVATED"), state(2, "03-02 09:00", "ACTIVE")]
+    services += [state(3, "03-02", "ACTIVE"), state(4, "03-02", "ACTIVE"), state(5, "03-02", None)]
+    services += [state(None, "03-02", "DEACTIVATED", 6), state(7, None, "DEACTIVATED")]
+    services += [service(8, 7, "03-09", service_state="DEACTIVATED")]
+    journal = [entry(payer, 7, "03-01") for payer in (3, 4, None)] + [entry(2, 7, None)]
+    assert cases_after(services * 2, journal * 2) == [
+        "1 03-02 cut_off 7 1 03-02 - open",
+        "3 03-02 still_active 7 3 03-02 - open",
+        "4 03-02 still_active 7 4 03-02 - open",
+    ]
+
+    corrected, outdated = state(1, "03-02 10:00", "ACTIVE"), state(2, "03-02 08:00", "DEACTIVATED")
+    moved_to_payer_4, withdrawn = state(4, "03-02 10:00", "ACTIVE", 5), entry(3, 7, "03-01", None)
+    revised = ["4 03-02 still_active 7 4 03-02 - open", "5 03-02 still_active 7 4 03-02 - open"]
+    assert cases_after([corrected, outdated, moved_to_payer_4], [withdrawn]) == revised
+    assert cases_after() == revised
+
+
+def test_a_register_can_start_without_rows(by_hand):
+    found = by_hand("discrepancy_cases", services=[state(1, "03-15", "DEACTIVATED")])
+    assert found == ["1 03-15 cut_off 7 1 03-15 - open"]
+
+
 def test_the_register_is_the_same_in_any_order_and_after_repeats(spark, duck, data_dir, tmp_path):
     register = DiscrepancyRegister(spark, str(tmp_path))
     sources = read_tables(spark, data_dir, SERVICES, JOURNAL)

@@ -4,12 +4,13 @@ import re
 from datetime import date
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import service, services_of, settings
+from tests.support import entry, journal_of, service, services_of, settings
 from wavetally.functions.dates import report_day
 from wavetally.operators.joins import exclude_not_in, join_lookup
+from wavetally.plans.crosschecks.cases import DiscrepancyRegister
 from wavetally.plans.daily import daily_services
 from wavetally.plans.exports.queries import diff_cells
 from wavetally.plans.reports.queries import first_cancellation, service_detail
@@ -94,6 +95,24 @@ def test_arrivals_are_spread_over_tasks_before_they_are_grouped(spark, tmp_path)
     assert "SPARK_PARTITION_ID()" in before_grouping
 
 
+def test_a_merge_scans_the_service_log_twice_and_the_payer_log_once(spark, tmp_path, monkeypatch):
+    register, write, plans = DiscrepancyRegister(spark, str(tmp_path)), DataFrameWriter.parquet, []
+
+    def merge(day: str) -> None:
+        services = services_of(spark, service(1, 7, day, service_id=1, service_state="ACTIVE"))
+        register.merge(services, journal_of(spark, entry(1, 7, day)))
+
+    def write_and_note_plan(writer: DataFrameWriter, path: str) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    merge("03-01")
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note_plan)
+    merge("03-02")
+    scanned = re.findall(r"FileScan .*/(services|payers)/data/", "\n".join(plans))
+    assert sorted(scanned) == ["payers", "services", "services"]
+
+
 def test_a_cell_comparison_shuffles_once_and_stays_in_the_jvm(spark, data_dir):
     with settings(spark, NO_BROADCAST):
         plan = plan_of(diff_cells(spark, data_dir))

@@ -101,6 +101,15 @@ def test_keys_have_the_rows_of_their_last_update_whenever_changes_are_folded_in(
     assert bool(keyed(spark, tmp_path).superseded_folders()) == (fold_at_share < 1_000)
 
 
+def test_an_unsettled_read_has_superseded_rows_but_no_removal_marks(spark, tmp_path):
+    stored = keyed(spark, tmp_path)
+    stored.upsert(rows(spark, ("a", 1), ("b", 1)))
+    assert not stored.has_changes
+    stored.upsert(rows(spark, ("a", 2)), removed=rows(spark, ("b", None)))
+    assert stored.has_changes
+    assert bag(stored.read_unsettled()) == bag([("a", 1), ("b", 1), ("a", 2)])
+
+
 def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     kept = materialize(spark.range(3), "kept")
     with scratch_scope():

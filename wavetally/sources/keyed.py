Stop re-reading the daily logs in discrepancy_cases

Symptom: discrepancy_cases read 46.4 million rows to process 3.6 million.
Evidence: A merge settled the whole stored service log six times, at two scans each, and the first merge also read each batch back twice.
Fix: Sum the log up once per service and payer, choose the services to revise from that summary and settle only their rows. A first batch goes straight into its log.
Effect: at 1 GB of input CPU 755 -> 556 s, shuffle 2.24 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 1.46 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 374 -> 235 MB; at 6 GB of input CPU 3842 -> 2200 s, shuffle 44.36 -> 14.33 GB, spill 0.33 -> 0.00 GB, read 22.43 -> 9.47 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 1107 -> 839 MB; with hot keys, at 1 GB of input CPU 644 -> 437 s, shuffle 1.91 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 1.37 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 407 -> 239 MB.

@@ -36,12 +36,21 @@ class KeyedTable(StoredTable):
         self.keys = list(keys)
         self._combine = combine
 
+    @property
+    def has_changes(self) -> bool:
+        """Whether some updates are not folded in yet, so that a read has keys to settle."""
+        return _CHANGES in self.parts
+
     def read(self) -> DataFrame:
         """The table's rows. Those of unchanged keys come straight from their files."""
         if _CHANGES not in self.parts:
             return self._read([_BASE]).drop(_UPDATE, _REMOVED)
         return self._settled(self._read([_CHANGES]))
 
+    def read_unsettled(self) -> DataFrame:
+        """The stored rows in one plain scan, with those that later updates have superseded."""
+        return self._read([_BASE, _CHANGES]).where(~F.col(_REMOVED)).drop(_UPDATE, _REMOVED)
+
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None, **progress) -> None:
         """Store `rows` under their keys. Without `combine`, other keys can be `removed`."""
         if not self.exists:
